@@ -1,0 +1,34 @@
+"""Tail probabilities that Spark SQL has no function for."""
+
+import math
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def chi_square_tail(statistic: float, degrees_of_freedom: int) -> float:
+    """The chance that a chi-square variable exceeds ``statistic``.
+
+    For whole degrees of freedom the tail is a finite sum of Poisson-like terms, plus a normal tail if they are odd
+    (Abramowitz and Stegun, 26.4.4 and 26.4.5). Terms far from the largest one vanish in double precision.
+    """
+    half = statistic / 2
+    if half <= 0:
+        return 1.0
+    terms, odd = divmod(degrees_of_freedom, 2)
+    reach = 10 * math.sqrt(half) + 40
+    first, last = max(0, int(min(half, terms) - reach)), min(terms, int(half + reach))
+    powers = (index + odd / 2 for index in range(first, last))
+    series = math.fsum(math.exp(power * math.log(half) - half - math.lgamma(power + 1)) for power in powers)
+    return min(1.0, series + odd * math.erfc(math.sqrt(half)))
+
+
+def chi_square_p_value(statistic: Column, degrees_of_freedom: Column) -> Column:
+    """:func:`chi_square_tail` as a column, meant for tables with one row per test."""
+
+    @F.pandas_udf("double")
+    def tails(statistics: pd.Series, degrees: pd.Series) -> pd.Series:
+        return pd.Series(map(chi_square_tail, statistics, degrees), dtype="float64")
+
+    return tails(statistic, degrees_of_freedom)
