@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillsight.concurrency import map_concurrently
 from tillsight.learning.encoder import Encoder
 from tillsight.learning.layout import HEAVY_PASS_ROWS, LIGHT_PASS_ROWS, training_layout
+from tillsight.learning.mllib_models import without_summary
 from tillsight.learning.predictor import Predictor
 from tillsight.operators.features import FeatureSet
 from tillsight.operators.sampling import TEST_SHARE, with_test_flag
@@ -62,7 +63,7 @@ class TrainingData:
             examples = examples.withMetadata("label", _BINARY_LABEL)
         task_rows = HEAVY_PASS_ROWS if learner.hasParam("maxDepth") else LIGHT_PASS_ROWS
         model = learner.fit(training_layout(examples, self.key, self.training_count, task_rows))
-        return Predictor(encoder, model, time.perf_counter() - started)
+        return Predictor(encoder, without_summary(model), time.perf_counter() - started)
 
     def fit_all(self, learners: Mapping[str, Estimator]) -> dict[str, Predictor]:
         """Fit several learners side by side."""

@@ -13,11 +13,12 @@ from typing import NamedTuple
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.concurrency import map_concurrently
 from tillsight.learning import learners
+from tillsight.learning.mllib_models import first_trees
 from tillsight.learning.predictor import Predictor
 from tillsight.learning.training import TrainingData
 from tillsight.operators.metrics import exact_auc
@@ -93,7 +94,7 @@ def validate(data: TrainingData, search: Search) -> Validation:
         fitted, held_out = trial
         predictor = data.fit(fitted.learner(), fold != held_out)
         scores = (
-            data.predictions(_cut_to(spark, predictor, setting))
+            data.predictions(_cut_to(predictor, setting))
             .where(~F.col("is_test") & (fold == held_out))
             .select(F.lit(position).alias("setting"), F.lit(held_out).alias("fold"), "label", "score")
             for position, setting in enumerate(settings)
@@ -117,18 +118,13 @@ def refit_best(data: TrainingData, validation: Validation, baseline: Predictor |
     """
     best = validation.best
     if baseline is not None and Setting.of(baseline).contains(best):
-        winner = _cut_to(data.rows.sparkSession, baseline, best)
+        winner = _cut_to(baseline, best)
     else:
         winner = data.fit(best.learner())
     return replace(winner, seconds=validation.seconds + winner.seconds)
 
 
-def _cut_to(spark: SparkSession, predictor: Predictor, setting: Setting) -> Predictor:
-    """The predictor made of the first ``setting.trees`` trees. Only MLlib's JVM class offers that constructor."""
+def _cut_to(predictor: Predictor, setting: Setting) -> Predictor:
     if predictor.model.getNumTrees == setting.trees:
         return predictor
-    whole, head = predictor.model._java_obj, spark._jvm.java.util.Arrays.copyOf
-    shorter = spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-        whole.uid(), head(whole.trees(), setting.trees), head(whole.treeWeights(), setting.trees)
-    )
-    return replace(predictor, model=GBTClassificationModel(shorter))
+    return replace(predictor, model=first_trees(predictor.model, setting.trees))
