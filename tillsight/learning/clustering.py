@@ -6,10 +6,12 @@ several models can be applied and judged in one pass, and segments are numbered
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from threading import Semaphore
 from typing import Protocol
 
 import numpy as np
+from pyspark.ml import Estimator, Model
 from pyspark.ml.clustering import GaussianMixture, KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.draws import SEED, uniform_draw
 from tillsight.functions.numeric import nearest_point, position_of_largest, weighted_sum
-from tillsight.learning.layout import training_layout
+from tillsight.learning.layout import fit_slots, laid_out, light_tasks
 from tillsight.operators.segment_quality import SegmentMoments, segment_moments
 
 Point = Sequence[float]
@@ -30,12 +32,26 @@ _MIXTURE_TOLERANCE_PER_ROW = 1e-5
 
 @dataclass(frozen=True)
 class Points:
-    """``count`` checkpointed rows with a unique ``key``, whose ``columns`` are the coordinates to cluster."""
+    """``count`` rows with a unique ``key``, whose ``columns`` are the coordinates to cluster."""
 
     rows: DataFrame
     key: str
     columns: Sequence[str]
     count: int
+    slots: Semaphore
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, columns: Sequence[str], count: int) -> "Points":
+        """Lay the ``count`` rows out once for all fits."""
+        if not count:
+            raise ValueError("there are no rows to segment")
+        spread = laid_out(rows.select(key, *columns), key, light_tasks(count))
+        return cls(spread, key, columns, count, fit_slots(rows.sparkSession, count))
+
+    def fit(self, learner: Estimator, coordinates: Sequence[Column | str]) -> Model:
+        """Fit an MLlib learner to the given coordinates of every row."""
+        with self.slots:
+            return learner.fit(self.rows.select(array_to_vector(F.array(*coordinates)).alias("features")))
 
 
 class Clustering(Protocol):
@@ -115,9 +131,10 @@ class Mixture:
 
 
 def fit_kmeans(points: Points, k: int, rounds: int = MAX_ROUNDS) -> NearestCentres:
-    """At most ``k`` centres, in ascending order. There are fewer if there are fewer distinct points."""
-    model = KMeans(k=k, maxIter=rounds, seed=SEED).fit(_vectors(points, [F.col(name) for name in points.columns]))
-    return NearestCentres(sorted(centre.tolist() for centre in model.clusterCenters()), model.summary.numIter)
+    """At most ``k`` centres, each with members, in ascending order. Few distinct points give fewer centres."""
+    model = points.fit(KMeans(k=k, maxIter=rounds, seed=SEED), points.columns)
+    sized = zip(model.clusterCenters(), model.summary.clusterSizes)
+    return NearestCentres(sorted(centre.tolist() for centre, size in sized if size), model.summary.numIter)
 
 
 def fit_bisecting(points: Points, k: int, rounds: int = MAX_ROUNDS) -> SplitTree:
@@ -130,7 +147,7 @@ def fit_bisecting(points: Points, k: int, rounds: int = MAX_ROUNDS) -> SplitTree
     for _ in range(k - 1):
         widest = max(segments, key=lambda segment: segment.squared_error)
         members = points.rows.where(SplitTree(splits).segment(points.columns) == widest.segment)
-        halves = fit_kmeans(Points(members, points.key, points.columns, widest.size), 2, rounds)
+        halves = fit_kmeans(replace(points, rows=members, count=widest.size), 2, rounds)
         if len(halves.centres) < 2:
             break
         splits.append((widest.segment, halves))
@@ -146,7 +163,7 @@ def fit_mixture(points: Points, k: int, rounds: int = MAX_ROUNDS) -> Mixture:
     """
     jittered = [F.col(name) + (uniform_draw(points.key, name) - 0.5) * _MIXTURE_JITTER for name in points.columns]
     learner = GaussianMixture(k=k, maxIter=rounds, tol=_MIXTURE_TOLERANCE_PER_ROW * points.count, seed=SEED)
-    model = learner.fit(_vectors(points, jittered))
+    model = points.fit(learner, jittered)
     components = sorted(
         (gaussian.mean.toArray().tolist(), gaussian.cov.toArray().tolist(), weight)
         for gaussian, weight in zip(model.gaussians, model.weights)
@@ -154,14 +171,5 @@ def fit_mixture(points: Points, k: int, rounds: int = MAX_ROUNDS) -> Mixture:
     return Mixture(*zip(*components))
 
 
-def _vectors(points: Points, coordinates: Sequence[Column]) -> DataFrame:
-    if not points.count:
-        raise ValueError("there are no rows to segment")
-    spread = training_layout(points.rows.select(points.key, *points.columns), points.key, points.count)
-    return spread.select(array_to_vector(F.array(*coordinates)).alias("features"))
-
-
 def _moments(points: Points, clustering: Clustering) -> list[SegmentMoments]:
-    if not points.count:
-        raise ValueError("there are no rows to segment")
     return segment_moments(points.rows, points.columns, {"only": clustering.segment(points.columns)})["only"]

@@ -1,7 +1,7 @@
 """Turning rows into the sparse feature vectors that MLlib learns from."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
 from pyspark.sql import DataFrame
@@ -43,6 +43,11 @@ class Encoder:
         """The name of each position of the vector."""
         return [*self.ranges, *self.indicators, *[f"tokens={term}" for term in self.term_weights]]
 
+    def keeping(self, names: Collection[str]) -> "Encoder":
+        """The same encoding with only the named numbers and indicators."""
+        ranges = {name: bounds for name, bounds in self.ranges.items() if name in names}
+        return replace(self, ranges=ranges, indicators=[name for name in self.indicators if name in names])
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the vector ``features``. Terms are counted in the array column ``tokens``."""
         numbers = {

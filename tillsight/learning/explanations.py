@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -54,9 +55,12 @@ def boosted_tree_contributions(rows: DataFrame, key: str, model_dir: str, fields
     spark = rows.sparkSession
     version = latest_version(spark, model_dir)
     predictor = Predictor.load_version(spark, version)
+    if not isinstance(predictor.model, GBTClassificationModel):
+        raise ValueError(f"{model_dir} holds a {type(predictor.model).__name__}, not boosted trees")
     # The saved node table is as large as the model, whatever the size of the data.
+    saved_nodes = spark.read.parquet(join_path(version, MLLIB_FOLDER, "data")).select("treeID", "nodeData")
     trees: dict[int, dict[int, Row]] = {}
-    for tree, node in spark.read.parquet(join_path(version, MLLIB_FOLDER, "data")).select("treeID", "nodeData").collect():
+    for tree, node in saved_nodes.collect():
         trees.setdefault(tree, {})[node.id] = node
 
     scales = [_MARGIN_TO_LOG_ODDS * weight for weight in predictor.model.treeWeights]

@@ -1,22 +1,43 @@
-"""How training rows are spread over tasks."""
+"""How training rows are spread over tasks, and how many fits may read them at once."""
 
 import math
+from threading import Semaphore
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tillsight.concurrency import MAX_CONCURRENT_JOBS
+from tillsight.sources.workspace import checkpointed
 
-# The rows that make a task worth starting: many if a pass does little per row (linear models, k-means), few if it
-# does much (trees).
-LIGHT_PASS_ROWS = 40_000
-HEAVY_PASS_ROWS = 5_000
 _MAX_ROWS_PER_TASK = 200_000
-_SMALL_FIT_TASKS = 8
+_CACHED_ROWS_PER_CORE = 1_000_000
+
+
+def tree_tasks(row_count: int) -> int:
+    """The number of tasks for a tree learner, whose passes do much per row."""
+    return _tasks(row_count, worth_a_task=5_000, small_fit_tasks=8)
+
+
+def light_tasks(row_count: int) -> int:
+    """The number of tasks for linear models and clustering, whose many passes do little per row."""
+    return _tasks(row_count, worth_a_task=40_000, small_fit_tasks=4)
 
 
-def training_layout(rows: DataFrame, key: str, row_count: int, task_rows: int = LIGHT_PASS_ROWS) -> DataFrame:
-    """Spread ``rows`` evenly by their unique ``key``, in an order that depends on nothing but the rows.
+def laid_out(rows: DataFrame, key: str, tasks: int) -> DataFrame:
+    """A checkpoint of ``rows``, spread evenly by their unique ``key`` in an order that depends only on the rows.
 
     MLlib seeds its random draws per partition, so a fixed layout makes a fit repeatable whatever the input files or
-    the cluster look like. An iterative fit pays for every task in every pass, so small inputs get few tasks.
+    the cluster look like, and a lost executor's rows come back exactly as they were.
     """
-    few = min(_SMALL_FIT_TASKS, math.ceil(row_count / task_rows))
-    return rows.repartition(max(1, few, math.ceil(row_count / _MAX_ROWS_PER_TASK)), key).sortWithinPartitions(key)
+    return checkpointed(rows.repartition(tasks, key).sortWithinPartitions(key))
+
+
+def fit_slots(spark: SparkSession, row_count: int) -> Semaphore:
+    """Admits fits to ``row_count`` rows. Each caches its own copy of them, so a large input gets fewer at a time."""
+    copies = spark.sparkContext.defaultParallelism * _CACHED_ROWS_PER_CORE // max(row_count, 1)
+    return Semaphore(min(max(copies, 1), 2 * MAX_CONCURRENT_JOBS))
+
+
+def _tasks(row_count: int, worth_a_task: int, small_fit_tasks: int) -> int:
+    """An iterative fit pays for every task in every pass, so a small input gets few."""
+    few = min(small_fit_tasks, math.ceil(row_count / worth_a_task))
+    return max(1, few, math.ceil(row_count / _MAX_ROWS_PER_TASK))

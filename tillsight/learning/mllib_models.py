@@ -2,9 +2,11 @@
 
 from pyspark import SparkContext
 from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.util import HasTrainingSummary
 
+Ensemble = GBTClassificationModel | RandomForestClassificationModel
+
 
 def without_summary(model: Model) -> Model:
     """Drop a model's training summary.
@@ -17,11 +19,13 @@ def without_summary(model: Model) -> Model:
     return model
 
 
-def first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
-    """The boosted model as it stood after ``count`` trees."""
-    whole = model._java_obj
-    trees = SparkContext._gateway.new_array(SparkContext._jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, count)
-    SparkContext._jvm.java.lang.System.arraycopy(whole.trees(), 0, trees, 0, count)
-    weights = SparkContext._jvm.java.util.Arrays.copyOf(whole.treeWeights(), count)
-    model_class = SparkContext._jvm.org.apache.spark.ml.classification.GBTClassificationModel
-    return GBTClassificationModel(model_class(whole.uid(), trees, weights))
+def first_trees(model: Ensemble, count: int) -> Ensemble:
+    """The ensemble made of a model's first ``count`` trees."""
+    jvm, whole = SparkContext._jvm, model._java_obj
+    trees = whole.trees()[:count]
+    if isinstance(model, GBTClassificationModel):
+        rest = [jvm.java.util.Arrays.copyOf(whole.treeWeights(), count)]
+    else:
+        rest = [whole.numFeatures(), whole.numClasses()]
+    jvm_class = getattr(jvm.org.apache.spark.ml.classification, type(model).__name__)
+    return type(model)(jvm_class(whole.uid(), trees, *rest))

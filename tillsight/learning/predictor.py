@@ -41,20 +41,16 @@ class Predictor:
     seconds: float
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Score a batch or stream of rows; see :meth:`predict_encoded` for the added columns."""
-        return self.predict_encoded(self.encoder.encode(rows)).drop("features")
-
-    def predict_encoded(self, encoded: DataFrame) -> DataFrame:
-        """Score rows that have ``features``.
+        """Score a batch or stream of rows.
 
         A regressor adds ``predicted``. A classifier adds ``prediction`` and ``score``, which is the probability of
         label 1, or the signed margin for a support vector machine.
         """
-        scored = self.model.transform(encoded)
+        scored = self.model.transform(self.encoder.encode(rows))
         if not isinstance(self.model, classification.ClassificationModel):
-            return scored.withColumnRenamed("prediction", "predicted")
+            return scored.select(*rows.columns, F.col("prediction").alias("predicted"))
         source, boundary = ("probability", 0.5) if "probability" in scored.columns else ("rawPrediction", 0.0)
-        scored = scored.select(*encoded.columns, vector_to_array(F.col(source))[1].alias("score"))
+        scored = scored.select(*rows.columns, vector_to_array(F.col(source))[1].alias("score"))
         return scored.withColumn("prediction", (F.col("score") > boundary).cast("int"))
 
     def top_features(self, spark: SparkSession, count: int) -> DataFrame:

@@ -15,11 +15,10 @@ from tillsight.operators.ranking import with_index
 from tillsight.operators.statistics import stack
 from tillsight.reporting import log
 from tillsight.sources.files import join_path
+from tillsight.sources.schemas import CUSTOMER, PRODUCT
 from tillsight.sources.versions import latest_version, publish_version
 from tillsight.sources.workspace import checkpointed, stored
 
-CUSTOMER = "customer_unique_id"
-PRODUCT = "product_id"
 ID_COLUMNS = {"customer": CUSTOMER, "product": PRODUCT}
 SCORE_DECIMALS = 4
 
@@ -34,7 +33,7 @@ def id_dictionaries(ratings: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Recommender:
-    """Two tables with the original id, ``id_index``, ``rating_count`` and ``factors`` of everyone and everything rated.
+    """Two tables with each rated customer's and product's id, ``id_index``, ``rating_count`` and ``factors``.
 
     Keeping each id beside its factors means that they can never be decoded with another fit's dictionary.
     """

@@ -2,8 +2,9 @@
 
 import time
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
-from functools import cached_property, reduce
+from dataclasses import replace
+from functools import reduce
+from threading import Lock
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import Classifier, NaiveBayes
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillsight.concurrency import map_concurrently
 from tillsight.learning.encoder import Encoder
-from tillsight.learning.layout import HEAVY_PASS_ROWS, LIGHT_PASS_ROWS, training_layout
+from tillsight.learning.layout import fit_slots, laid_out, light_tasks, tree_tasks
 from tillsight.learning.mllib_models import without_summary
 from tillsight.learning.predictor import Predictor
 from tillsight.operators.features import FeatureSet
@@ -23,23 +24,27 @@ from tillsight.sources.workspace import checkpointed
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-@dataclass(frozen=True)
 class TrainingData:
     """Checkpointed ``rows`` with a unique ``key``, ``label`` and ``is_test``. Test rows never reach a fit."""
 
-    rows: DataFrame
-    key: str
-    encoder: Encoder
-    training_count: int
-    test_count: int
+    def __init__(self, rows: DataFrame, key: str, encoder: Encoder, training_count: int, test_count: int) -> None:
+        self.rows = rows
+        self.key = key
+        self.encoder = encoder
+        self.training_count = training_count
+        self.test_count = test_count
+        self._fit_slots = fit_slots(rows.sparkSession, training_count)
+        self._examples: DataFrame | None = None
+        self._examples_lock = Lock()
 
     @classmethod
     def prepare(cls, rows: DataFrame, key: str, features: FeatureSet, test_share: float = TEST_SHARE) -> "TrainingData":
         """Hold out a repeatable ``test_share`` of the rows and learn the encoding from the rest."""
         split, is_test = checkpointed(with_test_flag(rows, key, test_share)), F.col("is_test")
         label = F.when(~is_test, F.col("label"))
-        training, test, varies = split.agg(F.count_if(~is_test), F.count_if(is_test), F.min(label) < F.max(label)).first()
-        if not varies:
+        sizes = split.agg(F.count_if(~is_test), F.count_if(is_test), F.min(label) < F.max(label))
+        training, test, label_varies = sizes.first()
+        if not label_varies:
             raise ValueError(f"the label doesn't vary over the {training} training rows, so there is nothing to learn")
         return cls(split, key, Encoder.fit(split.where(~is_test), features, training), training, test)
 
@@ -48,38 +53,58 @@ class TrainingData:
         """The number of training and test rows."""
         return self.training_count + self.test_count
 
-    @cached_property
-    def encoded(self) -> DataFrame:
-        """All rows with their ``features``."""
-        return self.encoder.encode(self.rows)
+    @property
+    def training_rows(self) -> DataFrame:
+        """The rows that encodings and models may learn from."""
+        return self.rows.where(~F.col("is_test"))
+
+    def with_encoder(self, encoder: Encoder) -> "TrainingData":
+        """The same rows and split under another encoding."""
+        return TrainingData(self.rows, self.key, encoder, self.training_count, self.test_count)
 
     def fit(self, learner: Estimator, subset: Column | None = None) -> Predictor:
-        """Fit a learner to the training rows, or to those of them for which ``subset`` holds."""
-        started = time.perf_counter()
-        encoder = replace(self.encoder, to_unit_range=isinstance(learner, NaiveBayes))
-        chosen = ~F.col("is_test") if subset is None else ~F.col("is_test") & subset
-        examples = self._encoded_by(encoder).where(chosen).select(self.key, "label", "features")
+        """Fit a learner to the training rows, or to those of them whose key meets the condition ``subset``."""
+        encoder, examples = self._input_for(learner)
+        if subset is not None:
+            examples = examples.where(subset)
         if isinstance(learner, Classifier):
             examples = examples.withMetadata("label", _BINARY_LABEL)
-        task_rows = HEAVY_PASS_ROWS if learner.hasParam("maxDepth") else LIGHT_PASS_ROWS
-        model = learner.fit(training_layout(examples, self.key, self.training_count, task_rows))
-        return Predictor(encoder, without_summary(model), time.perf_counter() - started)
+        with self._fit_slots:
+            started = time.perf_counter()
+            model = without_summary(learner.fit(examples))
+            return Predictor(encoder, model, time.perf_counter() - started)
 
     def fit_all(self, learners: Mapping[str, Estimator]) -> dict[str, Predictor]:
-        """Fit several learners side by side."""
+        """Fit several learners side by side. Their training times are those of sharing the cluster."""
         return dict(zip(learners, map_concurrently(self.rows.sparkSession, self.fit, learners.values())))
 
-    def predictions(self, predictor: Predictor) -> DataFrame:
-        """All rows as scored by a predictor. For a regressor they also get ``actual`` and ``residual``."""
-        scored = predictor.predict_encoded(self._encoded_by(predictor.encoder)).drop("features")
+    def predictions(self, predictor: Predictor, subset: Column | None = None) -> DataFrame:
+        """All rows, or a ``subset``, as scored by a predictor. A regressor's also get ``actual`` and ``residual``."""
+        scored = predictor.predict(self.rows if subset is None else self.rows.where(subset))
         if "predicted" not in scored.columns:
             return scored
         return scored.withColumns({"actual": F.col("label"), "residual": F.col("label") - F.col("predicted")})
 
     def test_predictions(self, predictors: Mapping[str, Predictor]) -> DataFrame:
-        """The test rows as scored by each predictor, whose name is in ``model``."""
-        scored = (self.predictions(predictor).withColumn("model", F.lit(name)) for name, predictor in predictors.items())
-        return reduce(DataFrame.unionByName, scored).where("is_test")
+        """Key, label and outcome of the test rows under each predictor, whose name is in ``model``."""
+        inputs = [name for name in self.rows.columns if name not in (self.key, "label")]
+
+        def scored_by(name: str) -> DataFrame:
+            # One job per model keeps every task from having to load all of them.
+            scored = self.predictions(predictors[name], F.col("is_test")).drop(*inputs)
+            return checkpointed(scored).withColumn("model", F.lit(name))
+
+        return reduce(DataFrame.unionByName, map_concurrently(self.rows.sparkSession, scored_by, predictors))
 
-    def _encoded_by(self, encoder: Encoder) -> DataFrame:
-        return self.encoded if encoder == self.encoder else encoder.encode(self.rows)
+    def _input_for(self, learner: Estimator) -> tuple[Encoder, DataFrame]:
+        """Naive Bayes reads its own encoding once; all other learners share one encoded checkpoint."""
+        if isinstance(learner, NaiveBayes):
+            encoder = replace(self.encoder, to_unit_range=True)
+            return encoder, encoder.encode(self.training_rows)
+        with self._examples_lock:
+            if self._examples is None:
+                encoded = self.encoder.encode(self.training_rows).select(self.key, "label", "features")
+                self._examples = laid_out(encoded, self.key, tree_tasks(self.training_count))
+        if learner.hasParam("maxDepth"):
+            return self.encoder, self._examples
+        return self.encoder, self._examples.coalesce(light_tasks(self.training_count))

@@ -1,7 +1,7 @@
 """Choosing the settings of a forest or boosted-tree classifier by the ROC area on validation folds.
 
-Boosting adds one tree at a time, so a short model is the start of a longer one with the same depth and step. Only
-the longest of those is fitted, and the others are cut from it.
+A forest's trees are drawn independently and boosting adds one tree at a time, so the first trees of an ensemble are
+themselves the smaller ensemble. Of settings that differ only in the number of trees, just the largest is fitted.
 """
 
 import time
@@ -45,9 +45,7 @@ class Setting(NamedTuple):
         return learners.forest(self.trees, self.depth) if self.step_size is None else learners.boosted_trees(*self)
 
     def contains(self, other: "Setting") -> bool:
-        """Whether a model fitted with this setting starts with the model of ``other``."""
-        if self.step_size is None:
-            return self == other
+        """Whether a model fitted with this setting starts with a model of ``other``."""
         return self.trees >= other.trees and (self.depth, self.step_size) == (other.depth, other.step_size)
 
 
@@ -88,24 +86,25 @@ def validate(data: TrainingData, search: Search) -> Validation:
     started, spark = time.perf_counter(), data.rows.sparkSession
     fold = fold_number(data.key, search.folds)
     settings = sorted(set(search.settings))
-    longest = {setting: max(other for other in settings if other.contains(setting)) for setting in settings}
+    largest = {setting: max(other for other in settings if other.contains(setting)) for setting in settings}
 
-    def held_out_scores(trial: tuple[Setting, int]) -> DataFrame:
+    def held_out_scores(trial: tuple[Setting, int]) -> list[DataFrame]:
         fitted, held_out = trial
         predictor = data.fit(fitted.learner(), fold != held_out)
         scores = (
-            data.predictions(_cut_to(predictor, setting))
-            .where(~F.col("is_test") & (fold == held_out))
-            .select(F.lit(position).alias("setting"), F.lit(held_out).alias("fold"), "label", "score")
+            data.predictions(_cut_to(predictor, setting), ~F.col("is_test") & (fold == held_out)).select(
+                F.lit(position).alias("setting"), F.lit(held_out).alias("fold"), "label", "score"
+            )
             for position, setting in enumerate(settings)
-            if longest[setting] == fitted
+            if largest[setting] == fitted
         )
-        # Scoring now keeps any one job from having to ship every fold's model.
-        return checkpointed(reduce(DataFrame.unionByName, scores))
+        # One job per model keeps every task from having to load all of them.
+        return [checkpointed(frame) for frame in scores]
 
-    trials = product(sorted(set(longest.values()), reverse=True), range(search.folds if search.cross_validate else 1))
-    scores = reduce(DataFrame.unionByName, map_concurrently(spark, held_out_scores, trials))
-    means = exact_auc(scores, ["setting", "fold"]).groupBy("setting").agg(F.avg("auc").alias("auc")).collect()
+    trials = product(sorted(set(largest.values()), reverse=True), range(search.folds if search.cross_validate else 1))
+    scores = [frame for frames in map_concurrently(spark, held_out_scores, trials) for frame in frames]
+    areas = exact_auc(reduce(DataFrame.unionByName, scores), ["setting", "fold"])
+    means = areas.groupBy("setting").agg(F.avg("auc").alias("auc")).collect()
     if len(means) < len(settings) or any(row.auc is None for row in means):
         raise ValueError("too few training rows: no validation fold holds both labels")
     return Validation({settings[row.setting]: row.auc for row in means}, time.perf_counter() - started)

@@ -4,17 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.distributions import chi_square_p_value
+from tillsight.operators.features import FeatureSet, feature_cells
 
 _COMPARED_DECIMALS = 10
 
 
-def chi_square_tests(cells: DataFrame, rows: int, positives: int) -> DataFrame:
-    """Pearson's test of each feature's values, taken as categories, against the label.
+def chi_square_tests(labelled: DataFrame, features: FeatureSet) -> DataFrame:
+    """Pearson's test of each feature's values, taken as categories, against the label. Reads ``labelled`` twice.
 
-    ``cells`` has ``label``, ``feature`` and ``value`` for ``rows`` rows, ``positives`` of them with label 1. A row
-    without a cell for a feature has the value 0. The contingency tables stay distributed, so a feature may have any
-    number of values. Constant features, and all features if only one label occurs, have no test.
+    The contingency tables stay distributed, so a feature may have any number of values; the counts of the value 0
+    follow from the totals. Constant features, and all features if only one label occurs, have no test.
     """
+    rows, positives = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     share = positives / max(rows, 1)
 
     def misfit(count: Column, ones: Column) -> Column:
@@ -22,7 +23,8 @@ def chi_square_tests(cells: DataFrame, rows: int, positives: int) -> DataFrame:
         return F.zeroifnull(F.try_divide(F.pow(ones - count * share, 2), count * share * (1 - share)))
 
     per_value = (
-        cells.where(F.col("value") != 0)
+        feature_cells(labelled, features, keep=["label"])
+        .where(F.col("value") != 0)
         .groupBy("feature", "value")
         .agg(F.count("*").alias("count"), F.sum("label").alias("ones"))
     )

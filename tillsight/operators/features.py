@@ -25,12 +25,13 @@ class FeatureSet:
 
     def among(self, available: Sequence[str]) -> "FeatureSet":
         """The same set without the columns that a table lacks."""
-        return FeatureSet(*[[name for name in names if name in available] for names in (self.numbers, self.categories)])
+        numbers = [name for name in self.numbers if name in available]
+        return FeatureSet(numbers, [name for name in self.categories if name in available])
 
 
 def number_value(name: str) -> Column:
-    """A numeric input as a double."""
-    return F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+    """A numeric input as a double, with 0 for null or NaN."""
+    return F.nanvl(F.zeroifnull(F.col(name).cast("double")), F.lit(0.0))
 
 
 def indicator_name(category: str) -> Column:

@@ -142,7 +142,8 @@ def _match_tile(shard: pa.Table, block: pa.Table, count: int, decimals: int) ->
             found.append((rows[kept] + start, columns[kept], scores[kept]))
 
     rows, columns, scores = map(np.concatenate, zip(*found))
-    entries = pa.StructArray.from_arrays([block["candidate"].combine_chunks().take(columns), scores], ["candidate", "score"])
+    matched = block["candidate"].combine_chunks().take(columns)
+    entries = pa.StructArray.from_arrays([matched, scores], ["candidate", "score"])
     offsets = np.searchsorted(rows, np.arange(shard.num_rows + 1)).astype(np.int32)
     return shard.select(["query", "factors"]).append_column("matches", pa.ListArray.from_arrays(offsets, entries))
 

@@ -2,6 +2,7 @@
 
 import math
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
@@ -10,23 +11,55 @@ from pyspark.sql import functions as F
 from tillsight.operators.joins import lookup
 from tillsight.sources.workspace import cached, stored
 
+# FP-growth merges all baskets with a given item into one task's tree, so it only gets inputs up to this size.
+MAX_TREE_BASKETS = 5_000_000
+
 
 def collect_baskets(purchases: DataFrame, key: str, item: str, min_size: int = 2) -> DataFrame:
-    """Each key's distinct items, if at least ``min_size``. Repeats are dropped within each task before the shuffle."""
+    """Each key's distinct items, if at least ``min_size``. For items from a short list, such as categories.
+
+    Repeats are dropped within each task before the shuffle, so a key may have any number of purchases.
+    """
     baskets = purchases.groupBy(key).agg(F.sort_array(F.collect_set(item)).alias("items"))
     return baskets.where(F.size("items") >= min_size)
 
 
 def frequent_sets(baskets: DataFrame, basket_total: int, min_support: float) -> DataFrame:
     """Every set of ``items`` in at least ``min_support`` of the ``basket_total`` baskets, with its ``basket_count``."""
-    # MLlib rounds support times total up in floating point; aiming half a basket lower makes equality count.
     min_count = max(math.ceil(_as_written(min_support) * basket_total), 1)
+    if basket_total > MAX_TREE_BASKETS:
+        return count_sets_by_size(baskets, min_count)
+    # MLlib rounds support times total up in floating point; aiming half a basket lower makes equality count.
     miner = FPGrowth(minSupport=(min_count - 0.5) / max(basket_total, 1))
     with cached(baskets.select("items")) as items:
         found = miner.fit(items).freqItemsets
         return stored(found.select(F.sort_array("items").alias("items"), F.col("freq").alias("basket_count")))
 
 
+def count_sets_by_size(baskets: DataFrame, min_count: int) -> DataFrame:
+    """The sets in at least ``min_count`` baskets, by one aggregation per set size; no task holds a group of baskets.
+
+    A row stands for all baskets that hold the frequent set ``items`` and the same ``later`` items. Moving one of
+    those into the set gives the candidates of the next size.
+    """
+    basket_count = F.sum("basket_count").alias("basket_count")
+    distinct = baskets.groupBy(F.col("items").alias("later")).agg(F.count("*").alias("basket_count"))
+    holders = stored(distinct.withColumn("items", F.slice("later", 1, 0)))
+    found = []
+    while True:
+        candidates = holders.select("*", F.posexplode("later").alias("position", "item")).select(
+            F.array_append("items", F.col("item")).alias("items"),
+            F.slice("later", F.col("position") + 2, F.size("later")).alias("later"),
+            "basket_count",
+        )
+        found.append(stored(candidates.groupBy("items").agg(basket_count).where(F.col("basket_count") >= min_count)))
+        if found[-1].isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        growing = candidates.where(F.size("later") > 0)
+        frequent = lookup(growing, found[-1].select("items"), "items", spread_by="later", how="inner")
+        holders = stored(frequent.groupBy("items", "later").agg(basket_count))
+
+
 def association_rules(sets: DataFrame, basket_total: int, min_confidence: float) -> DataFrame:
     """Rules from an ``antecedent`` set to one ``consequent`` item, with confidence, lift and support.
 
@@ -42,6 +75,7 @@ def association_rules(sets: DataFrame, basket_total: int, min_confidence: float)
         _item_counts(sets).toDF("consequent", "consequent_count"),
         "consequent",
         spread_by="antecedent",
+        keys_like=splits,
     )
     both, threshold = F.col("basket_count"), _as_written(min_confidence)
     confidence = both / F.col("antecedent_count")
@@ -57,18 +91,19 @@ def association_rules(sets: DataFrame, basket_total: int, min_confidence: float)
 def apply_rules(baskets: DataFrame, key: str, rules: DataFrame, sets: DataFrame) -> DataFrame:
     """Add ``suggestions``: what the rules whose antecedent a basket holds lead to, beyond the basket's own items.
 
-    Baskets without a suggestion are left out. An antecedent is filed under its rarest item, so a basket only meets
-    the rules filed under items that it has.
+    Baskets without a suggestion are left out. Equal baskets are matched once. An antecedent is filed under its rarest
+    item, so a basket only meets the rules filed under items that it has.
     """
     filed = stored(_filed_by_rarest_item(_without_implied_rules(rules), sets))
-    basket_items = baskets.select(key, "items", F.explode("items").alias("item"))
-    return (
-        lookup(basket_items, filed, "item", spread_by=key, how="inner")
+    contents = baskets.select("items").distinct().withColumn("item", F.explode("items"))
+    suggestions = (
+        lookup(contents, filed, "item", spread_by="items", how="inner")
         .where(F.size(F.array_except("antecedent", "items")) == 0)
-        .select(key, "items", F.explode(F.array_except("consequents", "items")).alias("suggestion"))
-        .groupBy(key, "items")
+        .select("items", F.explode(F.array_except("consequents", "items")).alias("suggestion"))
+        .groupBy("items")
         .agg(F.sort_array(F.collect_set("suggestion")).alias("suggestions"))
     )
+    return lookup(baskets, stored(suggestions), "items", spread_by=key, how="inner").select(key, "items", "suggestions")
 
 
 def _without_implied_rules(rules: DataFrame) -> DataFrame:

@@ -1,31 +1,22 @@
 """Joins from many rows to a lookup table that stay balanced when one key holds much of the data."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_HOT_KEYS = 1000
-_KEY_SAMPLE_BYTES = 32 * 2**20
-_MIN_SAMPLE_FRACTION = 1e-5
-_MAX_SAMPLE_FRACTION = 0.1
-_SALTS_PER_PARTITION = 4
+_SAMPLE_FRACTION = 0.01
+_MIN_SAMPLED_ROWS = 10
+# A hot key is cut into pieces of a quarter of an even shuffle partition, so that pieces sharing one don't overfill it.
+_PIECES_PER_PARTITION = 4
 _SALT = "_salt"
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate of ``frame`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(frame) <= threshold
-
-
-def hot_keys(frame: DataFrame, key: str) -> list:
-    """The keys that alone would fill more than half of a shuffle partition, judged from a sample of ``frame``."""
-    keys = frame.select(key).where(F.col(key).isNotNull())
-    fraction = _KEY_SAMPLE_BYTES / max(_estimated_bytes(keys), 1)
-    sample = keys.sample(min(max(fraction, _MIN_SAMPLE_FRACTION), _MAX_SAMPLE_FRACTION), seed=0)
-    # The rollup's grand total has a null key and the greatest count, so it comes first.
-    counts = sample.rollup(key).count().orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS + 1).collect()
-    partitions = _shuffle_partitions(frame)
-    return [row[key] for row in counts[1:] if 2 * partitions * row["count"] > counts[0]["count"]]
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
 def lookup(
@@ -39,9 +30,9 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on ``key``; ``how`` is "left" or "inner".
 
-    A table that Spark finds small enough is broadcast by Spark itself. Beyond that size, rows with a hot or null key
-    are salted by ``spread_by``, a column with many values, and the table's entries for the hot keys are copied to
-    every salt. The result is that of a plain join either way.
+    A table that Spark finds small enough is broadcast by Spark itself. Beyond that size, rows with a hot key, which
+    may be null, are salted by ``spread_by``, a column with many values, and the table's entries for that key are
+    copied to each of its salts. The result is that of a plain join either way.
 
     Hot keys are sought in ``keys_like`` if given: a table with the same key mix that is cheaper to scan than ``rows``.
     """
@@ -49,8 +40,16 @@ def lookup(
         raise ValueError(f"a lookup is 'left' or 'inner', not {how!r}")
     if fits_broadcast(table):
         return rows.join(table, key, how)
-    is_hot = F.col(key).isin(hot_keys(rows if keys_like is None else keys_like, key))
-    return _salted_join(rows, table, key, is_hot, spread_by, how)
+    key_hash = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+    hot = _salts_of_hot_keys(rows if keys_like is None else keys_like, key_hash)
+    if not hot:
+        return rows.join(table, key, how)
+
+    salts_by_hash = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+    salts = F.when(key_hash.isin(*hot), salts_by_hash[key_hash]).otherwise(1)
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [key, _SALT], how).drop(_SALT)
 
 
 def narrow_to(frame: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -59,17 +58,16 @@ def narrow_to(frame: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return frame.join(F.broadcast(keys), key, "left_semi").select(frame.columns) if fits_broadcast(keys) else frame
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, is_hot: Column, spread_by: str, how: str) -> DataFrame:
-    salts = _SALTS_PER_PARTITION * _shuffle_partitions(rows)
-    own_salt = F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int")
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    salted_rows = rows.withColumn(_SALT, F.when(F.col(key).isNull() | is_hot, own_salt).otherwise(0))
-    return salted_rows.join(table.withColumn(_SALT, F.explode(every_salt)), [key, _SALT], how).drop(_SALT)
+def _salts_of_hot_keys(frame: DataFrame, key_hash: Column) -> dict[int, int]:
+    """The number of salts for each key that needs several, by the key's hash, hottest first.
 
-
-def _estimated_bytes(frame: DataFrame) -> int:
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    Salts follow a key's share of a sample, so all copies together are about as many as there are pieces.
+    """
+    sample = frame.select(key_hash.alias("key_hash")).sample(_SAMPLE_FRACTION, seed=0)
+    # The rollup's grand total has a null hash and the greatest count, so it comes first.
+    counts = sample.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash").limit(MAX_HOT_KEYS + 1).collect()
+    if not counts:
+        return {}
+    pieces = _PIECES_PER_PARTITION * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece_rows = max(counts[0]["count"] / pieces, _MIN_SAMPLED_ROWS)
+    return {hashed: math.ceil(count / piece_rows) for hashed, count in counts[1:] if count > piece_rows}

@@ -1,7 +1,7 @@
 """Quality measures of predictions. Those that take ``groups`` measure many models in one pass.
 
 Classifiers' rows have ``label`` and ``prediction``, each 0 or 1, and a ``score`` that is higher where label 1 is
-more likely; a null score is below all others. Regressors' rows have ``actual``, ``predicted`` and ``residual``.
+more likely; a null or NaN score is below all others. Regressors' rows have ``actual``, ``predicted`` and ``residual``.
 """
 
 import math
@@ -33,12 +33,12 @@ def with_confusion_scores(confusion: DataFrame) -> DataFrame:
     tn, fp, fn, tp = map(F.col, CONFUSION_CELLS)
     total = tn + fp + fn + tp
     positive, negative = _class_scores(tp, fp, fn), _class_scores(tn, fn, fp)
-    weighted = {name: ratio_or_zero((tp + fn) * positive[name] + (tn + fp) * negative[name], total) for name in positive}
+    weighted = {name: (tp + fn) * positive[name] + (tn + fp) * negative[name] for name in positive}
     return confusion.withColumns(
         {
             "accuracy": ratio_or_zero(tn + tp, total),
             **{f"positive_{name}": score for name, score in positive.items()},
-            **{f"weighted_{name}": score for name, score in weighted.items()},
+            **{f"weighted_{name}": ratio_or_zero(score, total) for name, score in weighted.items()},
         }
     )
 
@@ -51,7 +51,7 @@ def balanced_accuracy() -> Column:
 
 def exact_auc(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """``positives``, ``negatives`` and the exact area under the ROC curve, null if a label is absent."""
-    per_score = scored.groupBy(*groups, "score").agg(*_label_counts())
+    per_score = scored.groupBy(*groups, _known_score()).agg(*_label_counts())
     return with_running_totals(per_score, ["score"], ["negatives"], groups).groupBy(*groups).agg(*_area_figures())
 
 
@@ -61,7 +61,7 @@ def binned_auc(scored: DataFrame, thresholds: int = 1000) -> DataFrame:
     Thresholds are quantiles of the score. Each also has a bin of its own, so a score that many rows share is not
     blurred with its neighbours.
     """
-    score = F.coalesce(F.col("score").cast("double"), F.lit(-math.inf))
+    score = F.coalesce(_known_score().cast("double"), F.lit(-math.inf))
     scores = checkpointed(scored.select("label", score.alias("score")))
     cuts = scores.approxQuantile("score", [step / thresholds for step in range(thresholds)], 0.1 / thresholds)
     splits = sorted({-math.inf, 0.0, math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts)})
@@ -77,7 +77,7 @@ def binned_auc(scored: DataFrame, thresholds: int = 1000) -> DataFrame:
 
 def classifier_quality(predictions: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """The confusion matrix, the weighted scores and the exact ROC area, from one pass over ``predictions``."""
-    per_score = predictions.groupBy(*groups, "score").agg(*_label_counts(), *_confusion_counts())
+    per_score = predictions.groupBy(*groups, _known_score()).agg(*_label_counts(), *_confusion_counts())
     totals = (
         with_running_totals(per_score, ["score"], ["negatives"], groups)
         .groupBy(*groups)
@@ -119,6 +119,27 @@ def regression_quality(predictions: DataFrame, groups: Sequence[str] = ()) -> Da
     )
 
 
+def calibration(predictions: DataFrame, key: str, band: tuple[float, float], coverage: float = 0.95) -> DataFrame:
+    """How positive predictions hold up in each tenth of the rows, from the lowest predicted values to the highest.
+
+    ``pct_in_band`` is the share of actual values between the ``band`` factors times the prediction. ``lower_factor``
+    and ``upper_factor`` estimate the factors that would have held the middle ``coverage`` of them.
+    """
+    numbered = with_running_totals(predictions.withColumn("row", F.lit(1)), ["predicted", key], ["row"])
+    decile = F.floor(10 * F.col("row_before") / F.col("row_total")).cast("int") + 1
+    ratio = F.col("actual") / F.col("predicted")
+    factors = F.percentile_approx(ratio, [(1 - coverage) / 2, (1 + coverage) / 2])
+    return numbered.groupBy(decile.alias("decile")).agg(
+        F.count("*").alias("rows"),
+        F.avg("predicted").alias("mean_predicted"),
+        F.avg("actual").alias("mean_actual"),
+        F.stddev_samp(F.col("actual") - F.col("predicted")).alias("residual_stddev"),
+        (100 * F.avg(ratio.between(*band).cast("double"))).alias("pct_in_band"),
+        factors[0].alias("lower_factor"),
+        factors[1].alias("upper_factor"),
+    )
+
+
 def smallest_errors(predictions: DataFrame, key: str, count: int = 20) -> DataFrame:
     """The ``count`` rows whose prediction is closest to the actual value; ties go to the lower key."""
     errors = predictions.select(key, "actual", "predicted", F.abs("residual").alias("abs_error"))
@@ -149,6 +170,10 @@ def plainly_named_scores() -> list[Column]:
     return [F.col(name).alias(name.removeprefix("weighted_")) for name in WEIGHTED_SCORES]
 
 
+def _known_score() -> Column:
+    return F.when(~F.isnan("score"), F.col("score")).alias("score")
+
+
 def _confusion_counts() -> list[Column]:
     return [
         F.count_if((F.col("label") == label) & (F.col("prediction") == prediction)).alias(cell)

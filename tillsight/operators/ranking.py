@@ -31,7 +31,9 @@ def top_ranked(frame: DataFrame, order: Ordering, count: int, groups: Sequence[s
     return ranked.select(*groups, "rank", *[name for name in frame.columns if name not in groups])
 
 
-def with_running_totals(frame: DataFrame, order: Ordering, weights: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+def with_running_totals(
+    frame: DataFrame, order: Ordering, weights: Sequence[str], groups: Sequence[str] = ()
+) -> DataFrame:
     """For each weight column add ``<weight>_before``, its sum over the group's earlier rows, and ``<weight>_total``.
 
     ``order`` must be unique within a group. The rows are cut into ranges of about equal size; each range is summed

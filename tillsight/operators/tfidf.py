@@ -18,7 +18,9 @@ def term_counts(documents: DataFrame, key: str, keep: Sequence[str] = ()) -> Dat
     Sorting a document's tokens makes each term a run whose length is its count, so nothing is shuffled.
     """
     tokens, starts = F.col("tokens"), F.col("starts")
-    run_starts = F.array_compact(F.transform(tokens, lambda term, at: F.when(~term.eqNullSafe(F.get(tokens, at - 1)), at)))
+
+    def run_start(term: Column, position: Column) -> Column:
+        return F.when(~term.eqNullSafe(F.get(tokens, position - 1)), position)
 
     def run(start: Column, number: Column) -> Column:
         end = F.coalesce(F.get(starts, number + 1), F.size(tokens))
@@ -26,7 +28,7 @@ def term_counts(documents: DataFrame, key: str, keep: Sequence[str] = ()) -> Dat
 
     return (
         documents.select(key, *keep, F.sort_array("tokens").alias("tokens"))
-        .withColumn("starts", run_starts)
+        .withColumn("starts", F.array_compact(F.transform(tokens, run_start)))
         .select(key, *keep, F.inline(F.transform(starts, run)))
     )
 

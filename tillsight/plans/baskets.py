@@ -13,10 +13,10 @@ from tillsight.functions.marketplace import UNKNOWN
 from tillsight.operators.itemsets import apply_rules, association_rules, collect_baskets, frequent_sets
 from tillsight.operators.ranking import top_ranked
 from tillsight.operators.statistics import describe, stack
-from tillsight.plans.customers import CUSTOMER
-from tillsight.plans.master import CATEGORY, master_orders
+from tillsight.plans.master import master_orders
 from tillsight.reporting import log
 from tillsight.sources.files import join_path
+from tillsight.sources.schemas import CATEGORY, CUSTOMER
 from tillsight.sources.text_files import read_csv, write_csv
 from tillsight.sources.workspace import checkpointed, output_folder, stored
 
@@ -161,7 +161,8 @@ def dashboard_rule_filter(
             (_compared("lift") >= HIGH_LIFT).alias("high_lift"),
         )
     )
-    selection = checkpointed(top_ranked(strong, [_compared("lift").desc(), "antecedent_text", "consequent_text"], count))
+    by_lift = [_compared("lift").desc(), "antecedent_text", "consequent_text"]
+    selection = checkpointed(top_ranked(strong, by_lift, count))
     write_csv(selection, join_path(folder, SELECTION_FILE))
     return selection
 

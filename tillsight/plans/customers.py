@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,9 @@ from tillsight.operators.scaling import Standardizer
 from tillsight.operators.statistics import describe
 from tillsight.plans.master import master_orders
 from tillsight.reporting import report
+from tillsight.sources.schemas import CUSTOMER
 from tillsight.sources.workspace import checkpointed
 
-CUSTOMER = "customer_unique_id"
 FIGURES = ("recency", "frequency", "monetary")
 PURCHASE_COLUMNS = (CUSTOMER, "purchase_date", "payment_value")
 # The day that recency counts up to: the day after the exports' last purchase.
@@ -36,10 +37,10 @@ class ScaledCustomers:
         scaling = Standardizer.fit(rows, FIGURES)
         return cls(scaling.apply(rows), scaling)
 
-    @property
+    @cached_property
     def points(self) -> Points:
         """The customers as input for clustering."""
-        return Points(self.rows, CUSTOMER, self.scaling.outputs, self.scaling.rows)
+        return Points.of(self.rows, CUSTOMER, self.scaling.outputs, self.scaling.rows)
 
 
 def purchase_totals(orders: DataFrame) -> DataFrame:

@@ -10,20 +10,26 @@ from tillsight.concurrency import map_concurrently, run_concurrently
 from tillsight.learning.learners import CLASSIFIERS
 from tillsight.operators.metrics import leaderboard
 from tillsight.plans import baskets, order_value, recommendations, satisfaction, segments
-from tillsight.plans.customers import CUSTOMER, FIGURES, REFERENCE_DATE, scaled_customers
+from tillsight.plans.customers import FIGURES, REFERENCE_DATE, scaled_customers
 from tillsight.plans.master import master_table, order_master
 from tillsight.plans.satisfaction_search import fit_and_tune
 from tillsight.plans.segment_views import PLOT_SAMPLE_SIZE, profile_segments, sample_segments, segment_boxes
 from tillsight.reporting import log
 from tillsight.sources.files import exists, join_path
 from tillsight.sources.literals import literal_table
-from tillsight.sources.schemas import ddl
+from tillsight.sources.schemas import CUSTOMER, ddl
 from tillsight.sources.text_files import read_csv, read_json, write_csv
 from tillsight.sources.workspace import output_folder
 
 SEGMENTS_FILE = "rfm_clusters.csv"
 # The header that the dashboard expects in the segments file.
-SEGMENTS_COLUMNS = {CUSTOMER: "string", "Recency": "int", "Frequency": "bigint", "Monetary": "double", "prediction": "int"}
+SEGMENTS_COLUMNS = {
+    CUSTOMER: "string",
+    "Recency": "int",
+    "Frequency": "bigint",
+    "Monetary": "double",
+    "prediction": "int",
+}
 FILE_SCHEMAS = {
     satisfaction.RESULTS_FILE: satisfaction.RESULTS_SCHEMA,
     order_value.RESULTS_FILE: order_value.RESULTS_SCHEMA,
@@ -70,7 +76,8 @@ def exported_leaderboard(spark: SparkSession, export_dir: str) -> DataFrame:
         board = leaderboard(results, results.columns[1:], lower_is_better=["rmse", "mae", "train_time"])
         return board.select(F.lit(task).alias("task"), "*")
 
-    return ranked("satisfaction", satisfaction.RESULTS_FILE).unionByName(ranked("order_value", order_value.RESULTS_FILE))
+    classifiers = ranked("satisfaction", satisfaction.RESULTS_FILE)
+    return classifiers.unionByName(ranked("order_value", order_value.RESULTS_FILE))
 
 
 def exported_segment_profile(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -111,20 +118,26 @@ def _build(spark: SparkSession, master_dir: str, folder: str, names: Sequence[st
         predictors, _ = fit_and_tune(data, list(CLASSIFIERS))
         satisfaction.write_results(satisfaction.held_out_quality(data, predictors), predictors, folder)
 
+    def regressors() -> None:
+        order_value.order_value_model_comparison(spark, master_dir, output_dir=folder)
+
     def customer_segments() -> None:
         customers = scaled_customers(spark, master_dir, reference_date)
         segmented = segments.segment_customers(customers, join_path(folder, segments.MODEL_FOLDER))
         write_csv(segmented.toDF(*SEGMENTS_COLUMNS), join_path(folder, SEGMENTS_FILE))
 
+    def rules() -> None:
+        baskets.association_rules_export(spark, master_dir, output_dir=folder)
+
     def dictionaries() -> None:
         kinds = [kind for kind, name in recommendations.DICTIONARY_FILES.items() if name in names]
         recommendations.export_dictionaries(recommendations.product_ratings(spark, master_dir), folder, kinds)
 
     builders = {
         satisfaction.RESULTS_FILE: classifiers,
-        order_value.RESULTS_FILE: lambda: order_value.order_value_model_comparison(spark, master_dir, output_dir=folder),
+        order_value.RESULTS_FILE: regressors,
         SEGMENTS_FILE: customer_segments,
-        baskets.RULES_FILE: lambda: baskets.association_rules_export(spark, master_dir, output_dir=folder),
+        baskets.RULES_FILE: rules,
         **dict.fromkeys(recommendations.DICTIONARY_FILES.values(), dictionaries),
     }
     run_concurrently(spark, *dict.fromkeys(builders[name] for name in names))

@@ -10,10 +10,9 @@ from tillsight.functions.marketplace import parse_score, year_month
 from tillsight.functions.money import money_sum
 from tillsight.operators.ranking import top_ranked
 from tillsight.operators.statistics import column_profile, describe, percent_of_total
-from tillsight.plans.master import CATEGORY
 from tillsight.plans.rollups import roll_up_payments
 from tillsight.sources.catalog import Catalog, table_path
-from tillsight.sources.schemas import SOURCE_TABLES
+from tillsight.sources.schemas import CATEGORY, SOURCE_TABLES
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ def load_source_csvs(
     folder = output_folder(spark, output_dir, *[f"{table}.parquet" for table in SOURCE_TABLES])
 
     def read(table: str) -> DataFrame:
-        return read_csv_by_name(spark, join_path(csv_dir, (file_names or {}).get(table, f"{table}.csv")), COLUMNS[table])
+        name = (file_names or {}).get(table, f"{table}.csv")
+        return read_csv_by_name(spark, join_path(csv_dir, name), COLUMNS[table])
 
     records = dict(zip(SOURCE_TABLES, map_concurrently(spark, read, SOURCE_TABLES)))
     summaries = map_concurrently(spark, lambda table: _store(records[table], table, folder), SOURCE_TABLES)

@@ -17,10 +17,9 @@ from tillsight.reporting import log
 from tillsight.sources.catalog import Catalog
 from tillsight.sources.files import join_path
 from tillsight.sources.keyed_table import KeyedTable
-from tillsight.sources.schemas import COLUMNS
+from tillsight.sources.schemas import CATEGORY, COLUMNS
 from tillsight.sources.workspace import output_folder
 
-CATEGORY = "product_category_name_english"
 PRODUCT_NUMBERS = tuple(name for name, data_type in COLUMNS["products"].items() if data_type == "int")
 _PRODUCT_COLUMNS = ("product_category_name", CATEGORY, *PRODUCT_NUMBERS)
 _SELLER_COLUMNS = ("seller_city", "seller_state")
@@ -129,7 +128,8 @@ def _described_lines(tables: Catalog, columns: Collection[str]) -> DataFrame:
     items = tables["order_items"]
     lines = roll_up_lines(items)
     if any(name in columns for name in _PRODUCT_COLUMNS):
-        lines = with_product_details(lines, tables, spread_by="order_id", keys_like=items, translate=CATEGORY in columns)
+        translate = CATEGORY in columns
+        lines = with_product_details(lines, tables, spread_by="order_id", keys_like=items, translate=translate)
     if any(name in columns for name in _SELLER_COLUMNS):
         lines = lookup(lines, tables["sellers"], "seller_id", spread_by="order_id", keys_like=items)
     return lines

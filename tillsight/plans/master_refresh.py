@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.marketplace import satisfaction_label
 from tillsight.operators.joins import narrow_to
-from tillsight.plans.master import DEFAULTS, MASTER_COLUMNS, REVIEW_FIELDS, build_master, master_table, tables_for_orders
+from tillsight.plans.master import (
+    DEFAULTS,
+    MASTER_COLUMNS,
+    REVIEW_FIELDS,
+    build_master,
+    master_table,
+    tables_for_orders,
+)
 from tillsight.plans.rollups import latest_reviews, newest_review, newest_review_rows
 from tillsight.reporting import log
 from tillsight.sources.catalog import Catalog
@@ -34,13 +41,16 @@ def merge_into_master(tables: Catalog, master_dir: str, new_orders: DataFrame, n
     log.info("Upserted %d orders into %s", changed, table.path)
 
     after = table.read().select("order_id", "payment_value", *REVIEW_FIELDS, "label")
-    return after.join(changes.select("order_id", "change_type"), "order_id", "left").fillna({"change_type": "unchanged"})
+    marked = after.join(changes.select("order_id", "change_type"), "order_id", "left")
+    return marked.fillna({"change_type": "unchanged"})
 
 
-def refresh_order_master(spark: SparkSession, data_dir: str, *, arrivals_dir: str, master_dir: str | None = None) -> DataFrame:
+def refresh_order_master(
+    spark: SparkSession, data_dir: str, *, arrivals_dir: str, master_dir: str | None = None
+) -> DataFrame:
     """Merge the ``shop_orders`` and ``order_reviews`` of ``arrivals_dir`` into the data folder's stored master."""
-    arrivals = Catalog(spark, arrivals_dir)
-    return merge_into_master(Catalog(spark, data_dir), master_dir or data_dir, arrivals["shop_orders"], arrivals["order_reviews"])
+    tables, arrivals = Catalog(spark, data_dir), Catalog(spark, arrivals_dir)
+    return merge_into_master(tables, master_dir or data_dir, arrivals["shop_orders"], arrivals["order_reviews"])
 
 
 def _remember(arrived: DataFrame, master_dir: str) -> DataFrame:
@@ -64,8 +74,9 @@ def _with_current_reviews(master: DataFrame, wanted: DataFrame, reviews: DataFra
 def _differing_rows(candidates: DataFrame, master: DataFrame) -> DataFrame:
     """The candidates that the master lacks or holds with other values, with their ``change_type``."""
     present = narrow_to(master, candidates, "order_id").select("order_id", F.struct(*MASTER_COLUMNS).alias("present"))
+    change_type = F.when(F.col("present").isNull(), "inserted").otherwise("updated")
     return (
         candidates.join(present, "order_id", "left")
         .where(~F.struct(*MASTER_COLUMNS).eqNullSafe(F.col("present")))
-        .select(*MASTER_COLUMNS, F.when(F.col("present").isNull(), "inserted").otherwise("updated").alias("change_type"))
+        .select(*MASTER_COLUMNS, change_type.alias("change_type"))
     )

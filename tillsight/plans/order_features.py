@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from tillsight.functions.draws import SEED
 from tillsight.functions.marketplace import category_text
 from tillsight.operators.chi_square import chi_square_tests, most_significant
-from tillsight.operators.features import FeatureSet, feature_cells, feature_statistics, scaled_features
+from tillsight.operators.features import FeatureSet, feature_statistics, scaled_features
 from tillsight.operators.ranking import with_index
 from tillsight.operators.sampling import TEST_SHARE, with_test_flag
 from tillsight.operators.scaling import min_max_scale
 from tillsight.operators.statistics import label_shares, stack
-from tillsight.plans.master import CATEGORY, master_orders
+from tillsight.plans.master import master_orders
 from tillsight.reporting import report
 from tillsight.sources.literals import literal_table
+from tillsight.sources.schemas import CATEGORY
 from tillsight.sources.workspace import checkpointed, stored
 
 ORDER_CATEGORIES = (CATEGORY, "payment_type", "customer_state", "seller_state", "purchase_month")
@@ -34,6 +35,7 @@ SATISFACTION_FEATURES = FeatureSet(
     ),
     categories=ORDER_CATEGORIES,
 )
+SELECTED_FEATURES = 40
 
 # Price plus freight is nearly the payment value, so no amount of money may help to predict it.
 AMOUNTS = ("total_price", "total_freight", "payment_value")
@@ -75,11 +77,11 @@ def category_value_index(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = master_orders(spark, data_dir, *ORDER_CATEGORIES)
     values = stack(orders, {name: category_text(name) for name in ORDER_CATEGORIES}, "column_name", "category_value")
     seen = values.groupBy("column_name", "category_value").agg(F.count("*").alias("order_count"))
-    unseen = literal_table(
-        spark, [(name, None, 0) for name in ORDER_CATEGORIES], "column_name string, category_value string, order_count bigint"
-    )
+    slots = [(name, None, 0) for name in ORDER_CATEGORIES]
+    unseen = literal_table(spark, slots, "column_name string, category_value string, order_count bigint")
     numbered = with_index(seen.unionByName(unseen), [F.desc("order_count"), "category_value"], ["column_name"])
-    return numbered.select("column_name", F.col("index").cast("int").alias("value_index"), "category_value", "order_count")
+    value_index = F.col("index").cast("int").alias("value_index")
+    return numbered.select("column_name", value_index, "category_value", "order_count")
 
 
 def minmax_order_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,15 +90,15 @@ def minmax_order_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return min_max_scale(checkpointed(orders), SATISFACTION_FEATURES.numbers)
 
 
-def chi_square_feature_selection(spark: SparkSession, data_dir: str, *, count: int = 40) -> DataFrame:
+def chi_square_feature_selection(spark: SparkSession, data_dir: str, *, count: int = SELECTED_FEATURES) -> DataFrame:
     """Select the features most associated with satisfaction by a chi-square test."""
     orders = checkpointed(master_orders(spark, data_dir, "label", *SATISFACTION_FEATURES.columns))
-    rows, positives = orders.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    cells = feature_cells(orders, SATISFACTION_FEATURES, keep=["label"])
-    return most_significant(chi_square_tests(cells, rows, positives), count)
+    return most_significant(chi_square_tests(orders, SATISFACTION_FEATURES), count)
 
 
-def train_test_split(spark: SparkSession, data_dir: str, *, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+def train_test_split(
+    spark: SparkSession, data_dir: str, *, test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
     """Split the orders at random into training and test rows. With the defaults, this is the models' own split."""
     orders = master_orders(spark, data_dir, "order_id", "label")
     split = checkpointed(with_test_flag(orders, "order_id", test_share, seed))

@@ -65,11 +65,11 @@ def order_value_feature_importance(spark: SparkSession, data_dir: str, *, count:
 
 
 def order_value_model_comparison(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Train three regressors, compare them on the test orders, and export the results and the best one's predictions."""
+    """Train three regressors, compare them on the test orders, and export the results and the best predictions."""
     folder = output_folder(spark, output_dir, RESULTS_FILE)
     data = order_value_data(spark, data_dir)
     predictors = data.fit_all({name: learner() for name, learner in learners.REGRESSORS.items()})
-    predictions = checkpointed(data.test_predictions(predictors).select("model", *_OUTCOME_COLUMNS))
+    predictions = data.test_predictions(predictors).select("model", *_OUTCOME_COLUMNS)
     quality = checkpointed(with_best_marked(regression_quality(predictions, ["model"]), [F.desc("r2"), "model"]))
 
     best = predictions.where(F.col("model") == quality.where("is_best").select("model").scalar())

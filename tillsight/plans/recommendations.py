@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from tillsight.concurrency import map_concurrently
 from tillsight.functions.marketplace import category_text
-from tillsight.learning.recommender import CUSTOMER, PRODUCT, Recommender, id_dictionaries
+from tillsight.learning.recommender import Recommender, id_dictionaries
 from tillsight.operators.sampling import with_test_flag
 from tillsight.operators.statistics import estimate_distinct
-from tillsight.plans.master import CATEGORY, master_orders, with_product_details
+from tillsight.plans.master import master_orders, with_product_details
 from tillsight.reporting import log, report
 from tillsight.sources.catalog import Catalog
 from tillsight.sources.files import join_path
 from tillsight.sources.literals import literal_table
+from tillsight.sources.schemas import CATEGORY, CUSTOMER, PRODUCT
 from tillsight.sources.text_files import write_csv, write_json
 from tillsight.sources.versions import latest_version, publish_version
 from tillsight.sources.workspace import checkpointed, output_folder, stored
@@ -36,7 +37,8 @@ _UNROUNDED_DECIMALS = 12
 def product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List customer, product and rating of every order with a valid review score and a product."""
     orders = master_orders(spark, data_dir, "order_id", CUSTOMER, PRODUCT, "review_score")
-    return orders.where((F.col("review_score") > 0) & F.col(PRODUCT).isNotNull()).withColumnRenamed("review_score", "rating")
+    rated = orders.where((F.col("review_score") > 0) & F.col(PRODUCT).isNotNull())
+    return rated.withColumnRenamed("review_score", "rating")
 
 
 def export_dictionaries(ratings: DataFrame, folder: str, kinds: Sequence[str] = tuple(DICTIONARY_FILES)) -> DataFrame:
@@ -75,7 +77,9 @@ def rating_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.withColumn("test_rmse", F.lit(test_rmse).cast("double"))
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, count: int = 10) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, count: int = 10
+) -> DataFrame:
     """Fit and save the recommender, and store every rating customer's best products under their real ids."""
     folder, model = output_folder(spark, output_dir), _recommender(spark, data_dir)
     products, ratings = model.products.agg(F.count("*"), F.zeroifnull(F.sum("rating_count"))).first()

@@ -1,7 +1,7 @@
 """Answering the dashboard's two prediction forms with saved models.
 
-Each job takes a ``model_dir`` with a model that an earlier run saved. Without one it first trains on all master
-orders and saves the model below its output folder; the answers always come from the loaded copy.
+A scoring job takes a ``model_dir`` with a model that an earlier run saved. Without one it first trains on all
+master orders and saves the model below its output folder; the answers always come from the loaded copy.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -18,12 +18,14 @@ from tillsight.learning.explanations import boosted_tree_contributions, linear_c
 from tillsight.learning.predictor import Predictor
 from tillsight.learning.training import TrainingData
 from tillsight.operators.features import FeatureSet
+from tillsight.operators.metrics import calibration
 from tillsight.operators.scaling import Standardizer
-from tillsight.plans.master import CATEGORY, master_orders
+from tillsight.plans.master import master_orders
 from tillsight.plans.order_features import valued_orders
 from tillsight.sources.catalog import Catalog
 from tillsight.sources.files import join_path
-from tillsight.sources.workspace import output_folder
+from tillsight.sources.schemas import CATEGORY
+from tillsight.sources.workspace import checkpointed, output_folder
 
 VALUE_BAND = (0.8, 1.2)
 # A linear model can go below zero, but no order is worth less than a cent.
@@ -48,12 +50,17 @@ class Form:
         within = [F.col(name).between(low, high) for name, (low, high) in self.limits.items()]
         return F.coalesce(reduce(and_, within), F.lit(False))
 
-    def train(self, orders: DataFrame, model: str, model_dir: str) -> None:
-        """Fit one of the form's models to all labelled ``orders`` and save it with its encoding."""
+    def learner(self, model: str) -> Estimator:
+        """One of the form's models, unfitted."""
         if model not in self.models:
             raise ValueError(f"the form offers the models {', '.join(self.models)}, but not {model!r}")
+        return self.models[model]()
+
+    def train(self, orders: DataFrame, model: str, model_dir: str) -> None:
+        """Fit one of the form's models to all labelled ``orders`` and save it with its encoding."""
+        learner = self.learner(model)
         data = TrainingData.prepare(orders, "order_id", self.features, test_share=0.0)
-        data.fit(self.models[model]()).save(orders.sparkSession, model_dir)
+        data.fit(learner).save(orders.sparkSession, model_dir)
 
 
 SATISFACTION_FORM = Form(
@@ -95,7 +102,7 @@ def answer_satisfaction(requests: DataFrame, predictor: Predictor) -> DataFrame:
 def answer_order_value(requests: DataFrame, predictor: Predictor) -> DataFrame:
     """One answer per request id: whether the form accepts it and, if so, the estimated value with a band around it."""
     accepted, (lower, upper) = ORDER_VALUE_FORM.accepts(), VALUE_BAND
-    value = F.when(accepted, F.greatest("predicted", F.lit(LOWEST_VALUE)))
+    value = F.when(accepted, _quoted_value())
     return predictor.predict(_distinct(requests)).select(
         "request_id",
         accepted.alias("accepted"),
@@ -115,7 +122,9 @@ def train_satisfaction_form(
     return model_dir
 
 
-def train_order_value_form(spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = "forest") -> str:
+def train_order_value_form(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str = "forest"
+) -> str:
     """Train and save a model for the order value form, and return its folder."""
     model_dir = join_path(output_folder(spark, output_dir), "models", f"order_value_form_{model}")
     ORDER_VALUE_FORM.train(valued_orders(spark, data_dir, ORDER_VALUE_FORM.features), model, model_dir)
@@ -148,6 +157,16 @@ def score_order_value_requests(
     return answer_order_value(Catalog(spark, data_dir)["prediction_requests"], predictor)
 
 
+def order_value_calibration(spark: SparkSession, data_dir: str, *, model: str = "forest") -> DataFrame:
+    """Check the order value form on held-out orders: how far off it is, and how often its band holds, by decile."""
+    form = ORDER_VALUE_FORM
+    learner = form.learner(model)
+    data = TrainingData.prepare(valued_orders(spark, data_dir, form.features), "order_id", form.features)
+    tested = data.predictions(data.fit(learner), F.col("is_test"))
+    quoted = checkpointed(tested.select("order_id", "actual", _quoted_value().alias("predicted")))
+    return calibration(quoted, "order_id", VALUE_BAND).withColumnRenamed("rows", "order_count")
+
+
 def explain_satisfaction_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each accepted request's logistic log odds into one contribution per number of the form."""
     numbers = list(SATISFACTION_FORM.limits)
@@ -166,6 +185,10 @@ def explain_satisfaction_trees(
     return boosted_tree_contributions(_accepted_requests(spark, data_dir), "request_id", model_dir, fields)
 
 
+def _quoted_value() -> Column:
+    return F.greatest("predicted", F.lit(LOWEST_VALUE))
+
+
 def _accepted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _distinct(Catalog(spark, data_dir)["prediction_requests"].where(SATISFACTION_FORM.accepts()))
 

@@ -15,7 +15,12 @@ from tillsight.learning.training import TrainingData
 from tillsight.operators.metrics import exact_auc, regression_quality
 from tillsight.operators.sampling import TEST_SHARE
 from tillsight.plans.master import master_orders
-from tillsight.plans.order_features import ORDER_CATEGORIES, ORDER_VALUE_FEATURES, SATISFACTION_FEATURES, with_value_label
+from tillsight.plans.order_features import (
+    ORDER_CATEGORIES,
+    ORDER_VALUE_FEATURES,
+    SATISFACTION_FEATURES,
+    with_value_label,
+)
 from tillsight.sources.files import join_path
 from tillsight.sources.literals import literal_table
 from tillsight.sources.text_files import MISFIT, csv_header, read_csv_by_name
@@ -37,7 +42,9 @@ LIMITS = {
     "forest_depth": (5, 15),
 }
 BOOSTING_STEPS = (0.01, 0.05, 0.1, 0.2)
-_RESULT_SCHEMA = "label_column string, model string, total_rows bigint, test_rows bigint, metric string, metric_value double"
+_RESULT_SCHEMA = (
+    "label_column string, model string, total_rows bigint, test_rows bigint, metric string, metric_value double"
+)
 
 
 @dataclass(frozen=True)
@@ -101,10 +108,8 @@ def _retrain_satisfaction(orders: DataFrame, settings: RetrainSettings, models_d
     label = satisfaction_label(parse_score(F.col("review_score").cast("string")))
     rows = orders.select("order_id", label.alias("label"), *features.columns)
     data = TrainingData.prepare(rows, "order_id", features, settings.test_share)
-    models = {
-        "boosted_trees": learners.boosted_trees(settings.boosting_trees, settings.boosting_depth, settings.boosting_step),
-        "forest": learners.forest(settings.forest_trees, settings.forest_depth),
-    }
+    boosting = learners.boosted_trees(settings.boosting_trees, settings.boosting_depth, settings.boosting_step)
+    models = {"boosted_trees": boosting, "forest": learners.forest(settings.forest_trees, settings.forest_depth)}
     predictions = _fit_save_and_test(data, models, join_path(models_dir, "satisfaction"))
     return _result_rows(data, exact_auc(predictions, ["model"]), "auc")
 

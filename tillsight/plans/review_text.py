@@ -10,9 +10,9 @@ from tillsight.operators.ranking import top_ranked
 from tillsight.operators.tfidf import learn_vocabulary, term_counts, weigh_terms
 from tillsight.plans.master import master_orders
 from tillsight.reporting import log
+from tillsight.sources.schemas import COMMENT
 from tillsight.sources.workspace import checkpointed, stored
 
-COMMENT = "review_comment_message"
 _REPORTED_TERMS = 10
 _COMPARED_DECIMALS = 6
 

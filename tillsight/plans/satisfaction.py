@@ -7,22 +7,27 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.concurrency import map_concurrently
 from tillsight.learning import learners
 from tillsight.learning.predictor import Predictor, training_seconds
 from tillsight.learning.training import TrainingData
+from tillsight.operators.chi_square import chi_square_tests, most_significant
 from tillsight.operators.metrics import classifier_quality, confusion_matrix, overfit_gaps, plainly_named_scores
 from tillsight.operators.ranking import with_best_marked
 from tillsight.operators.tfidf import learn_vocabulary, term_counts
 from tillsight.plans.master import master_orders
-from tillsight.plans.order_features import SATISFACTION_FEATURES, report_label_balance
-from tillsight.plans.review_text import COMMENT, with_tokens
+from tillsight.plans.order_features import SATISFACTION_FEATURES, SELECTED_FEATURES, report_label_balance
+from tillsight.plans.review_text import with_tokens
 from tillsight.reporting import report
 from tillsight.sources.files import join_path
+from tillsight.sources.schemas import COMMENT
 from tillsight.sources.text_files import write_csv
 from tillsight.sources.workspace import checkpointed, output_folder
 
 RESULTS_FILE = "clf_results.csv"
-RESULTS_SCHEMA = "model string, accuracy double, precision double, recall double, f1 double, auc double, train_time double"
+RESULTS_SCHEMA = (
+    "model string, accuracy double, precision double, recall double, f1 double, auc double, train_time double"
+)
 
 
 def satisfaction_data(spark: SparkSession, data_dir: str, reviewed_only: bool = False) -> TrainingData:
@@ -75,9 +80,9 @@ def satisfaction_with_review_text(spark: SparkSession, data_dir: str) -> DataFra
     """Score every order with logistic regression on its features and the TF-IDF weights of its comment."""
     orders = with_tokens(master_orders(spark, data_dir, "order_id", "label", COMMENT, *SATISFACTION_FEATURES.columns))
     data = TrainingData.prepare(orders, "order_id", SATISFACTION_FEATURES)
-    vocabulary = learn_vocabulary(term_counts(data.rows.where(~F.col("is_test")), "order_id"), data.training_count)
+    vocabulary = learn_vocabulary(term_counts(data.training_rows, "order_id"), data.training_count)
     weights = dict(sorted(vocabulary.select("term", "idf").collect()))
-    data = replace(data, encoder=replace(data.encoder, term_weights=weights))
+    data = data.with_encoder(replace(data.encoder, term_weights=weights))
     return data.predictions(data.fit(learners.logistic())).select(
         "order_id",
         "label",
@@ -88,6 +93,17 @@ def satisfaction_with_review_text(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def satisfaction_selection_check(spark: SparkSession, data_dir: str, *, count: int = SELECTED_FEATURES) -> DataFrame:
+    """Show what logistic regression gains or loses on the test orders by using only the chi-square selection."""
+    data = satisfaction_data(spark, data_dir)
+    selection = most_significant(chi_square_tests(data.training_rows, SATISFACTION_FEATURES), count)
+    selected = data.with_encoder(data.encoder.keeping({row.feature for row in selection.collect()}))
+    variants = {"all_features": data, "selected_features": selected}
+    fits = map_concurrently(spark, lambda variant: variant.fit(learners.logistic()), variants.values())
+    width = F.when(F.col("model") == "all_features", len(data.encoder.names)).otherwise(len(selected.encoder.names))
+    return held_out_quality(data, dict(zip(variants, fits))).withColumn("feature_count", width)
+
+
 def satisfaction_feature_importance(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
     """Name the features that matter most to the satisfaction forest."""
     return satisfaction_data(spark, data_dir).fit(learners.forest()).top_features(spark, count)

@@ -12,7 +12,6 @@ from tillsight.learning.tuning import Search, Validation, grid, refit_best, vali
 from tillsight.plans.satisfaction import held_out_quality, satisfaction_data
 from tillsight.reporting import log, report
 from tillsight.sources.literals import literal_table
-from tillsight.sources.workspace import cached
 
 SEARCHES = {
     "forest": Search(grid(trees=[50, 100], depths=[5, 8]), folds=3),
@@ -23,16 +22,15 @@ _SETTINGS_SCHEMA = "trees int, depth int, step_size double, validation_auc doubl
 
 
 def fit_and_tune(data: TrainingData, models: Sequence[str]) -> tuple[dict[str, Predictor], dict[str, Validation]]:
-    """Fit ``models`` with their standard settings while both searches run, then add each winner as ``<model>_tuned``."""
+    """Fit ``models`` with standard settings while both searches run, then add each winner as ``<model>_tuned``."""
     spark = data.rows.sparkSession
-    with cached(data.encoded):
-        predictors, searched = run_concurrently(
-            spark,
-            lambda: data.fit_all({name: CLASSIFIERS[name]() for name in models}),
-            lambda: map_concurrently(spark, lambda search: validate(data, search), SEARCHES.values()),
-        )
-        validations = dict(zip(SEARCHES, searched))
-        winners = map_concurrently(spark, lambda name: refit_best(data, validations[name], predictors.get(name)), SEARCHES)
+    predictors, searched = run_concurrently(
+        spark,
+        lambda: data.fit_all({name: CLASSIFIERS[name]() for name in models}),
+        lambda: map_concurrently(spark, lambda search: validate(data, search), SEARCHES.values()),
+    )
+    validations = dict(zip(SEARCHES, searched))
+    winners = map_concurrently(spark, lambda name: refit_best(data, validations[name], predictors.get(name)), SEARCHES)
     for (name, search), winner in zip(SEARCHES.items(), winners):
         log.info("Tuned %s by %s over %d settings in %.1f s", name, search.method, len(search.settings), winner.seconds)
         predictors[f"{name}_tuned"] = winner
@@ -55,9 +53,8 @@ def satisfaction_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_boosting_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search the full grid of boosted-tree settings by cross-validation and measure the winner on the test rows."""
     data = satisfaction_data(spark, data_dir)
-    with cached(data.encoded):
-        validation = validate(data, FULL_BOOSTING_SEARCH)
-        winner = refit_best(data, validation)
+    validation = validate(data, FULL_BOOSTING_SEARCH)
+    winner = refit_best(data, validation)
     test_auc = _test_areas(data, {"boosted_trees_tuned": winner}).get("boosted_trees_tuned")
     return literal_table(spark, _setting_rows(validation, test_auc), _SETTINGS_SCHEMA)
 

@@ -11,8 +11,9 @@ from tillsight.operators.quantiles import QUARTILES, exact_summary
 from tillsight.operators.sampling import sample_exactly
 from tillsight.operators.segment_quality import segmentation_quality
 from tillsight.operators.statistics import as_doubles, percent_of_total, stack
-from tillsight.plans.customers import CUSTOMER, FIGURES, ScaledCustomers
+from tillsight.plans.customers import FIGURES, ScaledCustomers
 from tillsight.sources.literals import literal_table
+from tillsight.sources.schemas import CUSTOMER
 
 PLOT_SAMPLE_SIZE = 3000
 

@@ -12,13 +12,14 @@ from tillsight.functions.numeric import nearest_point
 from tillsight.learning.clustering import Clustering, NearestCentres, Point, fit_bisecting, fit_kmeans, fit_mixture
 from tillsight.operators.principal_components import with_principal_components
 from tillsight.operators.scaling import Standardizer
-from tillsight.operators.segment_quality import Quality, segmentation_quality
+from tillsight.operators.segment_quality import Name, Quality, segmentation_quality
 from tillsight.operators.statistics import stack
-from tillsight.plans.customers import CUSTOMER, FIGURES, REFERENCE_DATE, ScaledCustomers, scaled_customers
+from tillsight.plans.customers import FIGURES, REFERENCE_DATE, ScaledCustomers, scaled_customers
 from tillsight.plans.segment_views import profile_segments
 from tillsight.reporting import log, report
 from tillsight.sources.files import join_path, read_document, write_document
 from tillsight.sources.literals import literal_table
+from tillsight.sources.schemas import CUSTOMER
 from tillsight.sources.text_files import write_csv
 from tillsight.sources.versions import latest_version, publish_version
 from tillsight.sources.workspace import output_folder
@@ -49,7 +50,8 @@ class SegmentModel:
     def with_centres(self, assigned: DataFrame) -> DataFrame:
         """Add the centre of each row's segment, in the figures' own units."""
         by_figure = zip(self.scaling.columns, zip(*map(self.scaling.restore, self.centres)))
-        return assigned.withColumns({f"centre_{name}": F.get(F.lit(list(values)), "segment") for name, values in by_figure})
+        centre = {f"centre_{name}": F.get(F.lit(list(values)), "segment") for name, values in by_figure}
+        return assigned.withColumns(centre)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save as the folder's newest version, which replaces the earlier one for :meth:`load`."""
@@ -73,9 +75,9 @@ class Sweep:
     @classmethod
     def run(cls, customers: ScaledCustomers, counts: Sequence[int] = SEGMENT_COUNTS) -> "Sweep":
         """Fit all counts side by side and judge them together."""
-        fits = map_concurrently(customers.rows.sparkSession, lambda k: fit_kmeans(customers.points, k, SWEEP_ROUNDS), counts)
-        models = dict(zip(counts, fits))
-        return cls(models, segmentation_quality(customers.rows, customers.scaling.outputs, _segments(customers, models)))
+        spark, points = customers.rows.sparkSession, customers.points
+        models = dict(zip(counts, map_concurrently(spark, lambda k: fit_kmeans(points, k, SWEEP_ROUNDS), counts)))
+        return cls(models, _qualities(customers, models))
 
     @property
     def best_count(self) -> int:
@@ -149,7 +151,7 @@ def segment_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare k-means, bisecting k-means and a Gaussian mixture, all with k-means' best number of segments."""
     customers = scaled_customers(spark, data_dir)
     k, models = _rival_models(customers)
-    qualities = segmentation_quality(customers.rows, customers.scaling.outputs, _segments(customers, models))
+    qualities = _qualities(customers, models)
     sizes = [
         (name, segment.segment, segment.size, *customers.scaling.restore(segment.mean))
         for name, quality in qualities.items()
@@ -161,7 +163,8 @@ def segment_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         (name, k, quality.rows, len(quality.segments), quality.silhouette, quality.squared_error(models[name].centres))
         for name, quality in qualities.items()
     ]
-    return literal_table(spark, results, "model string, k int, customers bigint, segments int, silhouette double, wssse double")
+    schema = "model string, k int, customers bigint, segments int, silhouette double, wssse double"
+    return literal_table(spark, results, schema)
 
 
 def segment_model_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,5 +186,9 @@ def _rival_models(customers: ScaledCustomers) -> tuple[int, dict[str, Clustering
     return sweep.best_count, dict(zip(fits, run_concurrently(customers.rows.sparkSession, *fits.values())))
 
 
-def _segments(customers: ScaledCustomers, models: Mapping[object, Clustering]) -> dict[object, Column]:
+def _qualities(customers: ScaledCustomers, models: Mapping[Name, Clustering]) -> dict[Name, Quality]:
+    return segmentation_quality(customers.rows, customers.scaling.outputs, _segments(customers, models))
+
+
+def _segments(customers: ScaledCustomers, models: Mapping[Name, Clustering]) -> dict[Name, Column]:
     return {name: model.segment(customers.scaling.outputs) for name, model in models.items()}

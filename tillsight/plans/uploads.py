@@ -1,6 +1,6 @@
 """Customer files uploaded to the dashboard: checking their lines and placing their customers in saved segments."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.learning.clustering import fit_kmeans
@@ -15,7 +15,7 @@ INVALID_LINES_FILE = "invalid_upload_lines.csv"
 
 # The fields of a line in order, each with the pattern its whole text must match and its type.
 FIELDS = {
-    "customer_unique_id": (r'[^"]+', "string"),
+    "customer_unique_id": (r'[^",]++', "string"),
     "recency": (r"[0-9]{1,9}", "int"),
     "frequency": (r"[0-9]{1,9}", "bigint"),
     "monetary": (r"[0-9]{1,12}(\.[0-9]+)?", "double"),
@@ -27,19 +27,17 @@ def parse_upload_lines(lines: DataFrame) -> DataFrame:
 
     A line may end in a carriage return, and a field may be padded with spaces and enclosed in double quotes.
     """
-    # One piece more than there are fields is enough to tell that a line has too many.
-    pieces = F.split(F.regexp_replace("line_text", r"\r\z", ""), ",", len(FIELDS) + 1)
-    unquoted = F.transform(pieces, lambda piece: F.regexp_replace(F.trim(piece), r'(?s)\A"(.*)"\z', "$1"))
-    texts = {name: F.get("fields", position) for position, name in enumerate(FIELDS)}
-    valid = F.size("fields") == len(FIELDS)
-    for name, (pattern, _) in FIELDS.items():
-        valid &= texts[name].rlike(rf"\A{pattern}\z")
+    line = F.regexp_replace("line_text", r"\r\z", "")
+    valid_line = ",".join(f' *+(?:"{pattern}"|{pattern}) *+' for pattern, _ in FIELDS.values())
+
+    def value(number: int, data_type: str) -> Column:
+        text = F.btrim(F.trim(F.split_part(line, F.lit(","), F.lit(number))), F.lit('"'))
+        return F.when(F.col("valid"), text.try_cast(data_type))
+
     return (
         lines.where(F.col("line_no") > 1)
-        .withColumn("fields", unquoted)
-        .withColumn("valid", F.coalesce(valid, F.lit(False)))
-        .withColumns({name: F.when(F.col("valid"), texts[name].try_cast(kind)) for name, (_, kind) in FIELDS.items()})
-        .drop("fields")
+        .withColumn("valid", F.coalesce(line.rlike(rf"\A{valid_line}\z"), F.lit(False)))
+        .withColumns({name: value(number, FIELDS[name][1]) for number, name in enumerate(FIELDS, start=1)})
     )
 
 

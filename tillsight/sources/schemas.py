@@ -2,6 +2,12 @@
 
 from collections.abc import Mapping
 
+# Long column names that many jobs share. A customer is the person, who gets a fresh customer_id with each order.
+CUSTOMER = "customer_unique_id"
+PRODUCT = "product_id"
+CATEGORY = "product_category_name_english"
+COMMENT = "review_comment_message"
+
 COLUMNS: dict[str, dict[str, str]] = {
     "shop_orders": {
         "order_id": "string",

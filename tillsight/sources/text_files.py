@@ -3,12 +3,15 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.reporting import log
-from tillsight.sources.files import exists, publish
+from tillsight.sources.files import exists, largest_file_bytes, publish
 from tillsight.sources.schemas import ddl
 
 MISFIT = "misfit_record"
+# A CSV file beyond this size is worth splitting among tasks.
+SPLIT_FROM_BYTES = 256 * 2**20
 
 # RFC 4180: quotes are doubled, backslashes and outer white space are plain text.
 _CSV_DIALECT = {
@@ -35,14 +38,13 @@ def write_json(frame: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read headered CSV with exactly the columns of ``schema``, failing on any record that doesn't fit."""
-    return _csv_reader(spark).csv(path, schema=schema, mode="FAILFAST")
+    return _csv_reader(spark, _reads_by_line(spark, path)).csv(path, schema=schema, mode="FAILFAST")
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:
     """The column names of a CSV file."""
-    if not exists(spark, path):
-        raise FileNotFoundError(f"the CSV file {path} is missing")
-    return _csv_reader(spark).csv(path).columns
+    _require_file(spark, path)
+    return _csv_reader(spark, by_line=False).csv(path).columns
 
 
 def read_csv_by_name(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
@@ -54,7 +56,7 @@ def read_csv_by_name(spark: SparkSession, path: str, columns: Mapping[str, str])
     if missing := [name for name in columns if name not in header]:
         raise ValueError(f"the CSV file {path} lacks the columns {', '.join(missing)}")
     schema = ddl({**{name: columns.get(name, "string") for name in header}, MISFIT: "string"})
-    records = _csv_reader(spark).option("columnPruning", False)
+    records = _csv_reader(spark, _reads_by_line(spark, path)).option("columnPruning", False)
     return records.csv(path, schema=schema, columnNameOfCorruptRecord=MISFIT).select(*columns, MISFIT)
 
 
@@ -63,6 +65,22 @@ def read_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.json(path, schema=schema, mode="FAILFAST")
 
 
-def _csv_reader(spark: SparkSession) -> DataFrameReader:
-    """Fields may span lines, so each piece is read by one task. Every piece's header is checked against the schema."""
-    return spark.read.options(**_CSV_DIALECT, multiLine=True, enforceSchema=False)
+def _require_file(spark: SparkSession, path: str) -> None:
+    if not exists(spark, path):
+        raise FileNotFoundError(f"the CSV file {path} is missing")
+
+
+def _reads_by_line(spark: SparkSession, path: str) -> bool:
+    """Whether a file is large and can be split at any line, because no line leaves a quoted field open.
+
+    Otherwise each piece is read by one task.
+    """
+    _require_file(spark, path)
+    if largest_file_bytes(spark, path) < SPLIT_FROM_BYTES:
+        return False
+    return spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
+def _csv_reader(spark: SparkSession, by_line: bool) -> DataFrameReader:
+    """Every piece's header is checked against the schema."""
+    return spark.read.options(**_CSV_DIALECT, multiLine=not by_line, enforceSchema=False)

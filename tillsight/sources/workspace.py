@@ -25,8 +25,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return join_path(shared_folder(spark), "tillsight", f"{purpose}-{uuid.uuid4().hex}")
+    """An unused path in the shared folder, below the application's id so that old runs are easy to clear."""
+    application = spark.sparkContext.applicationId
+    return join_path(shared_folder(spark), "tillsight", application, f"{purpose}-{uuid.uuid4().hex}")
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, *new_names: str) -> str:

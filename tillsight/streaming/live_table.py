@@ -15,7 +15,9 @@ from tillsight.sources.keyed_table import KeyedTable
 from tillsight.sources.schemas import schema_of
 
 
-def read_table_stream(spark: SparkSession, landing_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def read_table_stream(
+    spark: SparkSession, landing_dir: str, table: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files that arrive in ``landing_dir``, as a stream with the declared schema of ``table``."""
     reader = spark.readStream.schema(schema_of(table))
     if files_per_batch is not None:
@@ -40,10 +42,14 @@ class LiveTable:
 
         The stream's checkpoint lies inside the table's folder, because neither makes sense without the other.
         """
-        writer = stream.writeStream.foreachBatch(lambda batch, number: self.table.upsert(self.reduce_batch(batch), number))
+        writer = stream.writeStream.foreachBatch(self.apply_batch)
         writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
         return writer.option("checkpointLocation", join_path(self.table.path, "checkpoint")).start()
 
+    def apply_batch(self, batch: DataFrame, number: int) -> None:
+        """Upsert one batch of the stream, unless it is already stored."""
+        self.table.upsert(self.reduce_batch(batch), number)
+
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
         rows = self.table.read()

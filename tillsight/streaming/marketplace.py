@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tillsight.functions.money import money_sum
 from tillsight.learning.predictor import Predictor
 from tillsight.operators.joins import narrow_to
-from tillsight.plans.customers import CUSTOMER, PURCHASE_COLUMNS, REFERENCE_DATE, purchase_totals, with_recency
+from tillsight.plans.customers import PURCHASE_COLUMNS, REFERENCE_DATE, purchase_totals, with_recency
 from tillsight.plans.exploration import purchase_months
 from tillsight.plans.master import build_master, tables_for_orders
 from tillsight.plans.request_scoring import answer_satisfaction
 from tillsight.plans.rollups import latest_reviews, newest_review, roll_up_payments
 from tillsight.sources.catalog import Catalog
 from tillsight.sources.keyed_table import VERSION, KeyedTable
+from tillsight.sources.schemas import CUSTOMER
 from tillsight.streaming.live_table import LiveTable, read_table_stream
 
 
