@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.draws import SEED, uniform_draw
 from tillsight.functions.numeric import nearest_point, position_of_largest, weighted_sum
 from tillsight.learning.layout import fit_slots, laid_out, light_tasks
+from tillsight.operators.scaling import Standardizer
 from tillsight.operators.segment_quality import SegmentMoments, segment_moments
 
 Point = Sequence[float]
@@ -32,21 +33,23 @@ _MIXTURE_TOLERANCE_PER_ROW = 1e-5
 
 @dataclass(frozen=True)
 class Points:
-    """``count`` rows with a unique ``key``, whose ``columns`` are the coordinates to cluster."""
+    """``count`` rows with a unique ``key``, whose standardised ``columns`` are the coordinates to cluster."""
 
     rows: DataFrame
     key: str
     columns: Sequence[str]
     count: int
+    all_equal: bool
     slots: Semaphore
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, columns: Sequence[str], count: int) -> "Points":
-        """Lay the ``count`` rows out once for all fits."""
-        if not count:
+    def of(cls, rows: DataFrame, key: str, scaling: Standardizer) -> "Points":
+        """Lay out, once for all fits, rows that ``scaling`` was fitted to and applied to."""
+        if not scaling.rows:
             raise ValueError("there are no rows to segment")
-        spread = laid_out(rows.select(key, *columns), key, light_tasks(count))
-        return cls(spread, key, columns, count, fit_slots(rows.sparkSession, count))
+        spread = laid_out(rows.select(key, *scaling.outputs), key, light_tasks(scaling.rows))
+        slots = fit_slots(rows.sparkSession, scaling.rows)
+        return cls(spread, key, scaling.outputs, scaling.rows, not any(scaling.deviations), slots)
 
     def fit(self, learner: Estimator, coordinates: Sequence[Column | str]) -> Model:
         """Fit an MLlib learner to the given coordinates of every row."""
@@ -132,6 +135,9 @@ class Mixture:
 
 def fit_kmeans(points: Points, k: int, rounds: int = MAX_ROUNDS) -> NearestCentres:
     """At most ``k`` centres, each with members, in ascending order. Few distinct points give fewer centres."""
+    if points.all_equal:
+        # MLlib fails when it finds only one starting centre.
+        return NearestCentres([[0.0] * len(points.columns)], rounds=0)
     model = points.fit(KMeans(k=k, maxIter=rounds, seed=SEED), points.columns)
     sized = zip(model.clusterCenters(), model.summary.clusterSizes)
     return NearestCentres(sorted(centre.tolist() for centre, size in sized if size), model.summary.numIter)
@@ -146,10 +152,10 @@ def fit_bisecting(points: Points, k: int, rounds: int = MAX_ROUNDS) -> SplitTree
     segments = _moments(points, SplitTree(splits))
     for _ in range(k - 1):
         widest = max(segments, key=lambda segment: segment.squared_error)
+        if not widest.squared_error:
+            break
         members = points.rows.where(SplitTree(splits).segment(points.columns) == widest.segment)
         halves = fit_kmeans(replace(points, rows=members, count=widest.size), 2, rounds)
-        if len(halves.centres) < 2:
-            break
         splits.append((widest.segment, halves))
         segments = _moments(points, SplitTree(splits))
     return SplitTree(splits, [segment.mean for segment in segments])

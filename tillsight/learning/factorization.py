@@ -58,13 +58,11 @@ def factorize_in_blocks(ratings: DataFrame, settings: AlsSettings, total: int) -
     return model.userFactors.toDF("id", "factors"), model.itemFactors.toDF("id", "factors")
 
 
-def factorize_in_parts(
-    ratings: DataFrame, settings: AlsSettings, part_size: int = RATINGS_PER_PART
-) -> tuple[DataFrame, DataFrame]:
-    """Fit with joins in which no key has more than about ``part_size`` ratings."""
+def factorize_in_parts(ratings: DataFrame, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
+    """Fit with joins in which no key has more than about ``RATINGS_PER_PART`` ratings."""
 
     def parts(side: str) -> Column:
-        return F.ceil(F.col(f"{side}_count") / part_size)
+        return F.ceil(F.col(f"{side}_count") / RATINGS_PER_PART)
 
     def solve_side(side: str, other: str, other_factors: DataFrame) -> DataFrame:
         copies = other_factors.select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.numeric import ratio_or_zero
 from tillsight.operators.ranking import Ordering, top_ranked, with_rank, with_running_totals
-from tillsight.operators.statistics import as_doubles, stack
+from tillsight.operators.statistics import as_doubles, stack, summarize_columns
 from tillsight.sources.workspace import checkpointed
 
 # The cells of the confusion matrix, by label and prediction.
@@ -25,7 +25,7 @@ _COMPARED_DECIMALS = 9
 
 def confusion_matrix(predictions: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """The counts ``tn``, ``fp``, ``fn`` and ``tp``."""
-    return predictions.groupBy(*groups).agg(*_confusion_counts())
+    return predictions.groupBy(*groups).agg(*_confusion_counts(F.col("prediction")))
 
 
 def with_confusion_scores(confusion: DataFrame) -> DataFrame:
@@ -77,7 +77,8 @@ def binned_auc(scored: DataFrame, thresholds: int = 1000) -> DataFrame:
 
 def classifier_quality(predictions: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """The confusion matrix, the weighted scores and the exact ROC area, from one pass over ``predictions``."""
-    per_score = predictions.groupBy(*groups, _known_score()).agg(*_label_counts(), *_confusion_counts())
+    counts = [*_label_counts(), *_confusion_counts(F.col("prediction"))]
+    per_score = predictions.groupBy(*groups, _known_score()).agg(*counts)
     totals = (
         with_running_totals(per_score, ["score"], ["negatives"], groups)
         .groupBy(*groups)
@@ -157,12 +158,12 @@ def leaderboard(
     return ranked.select("model", "metric", "score", "rank", (F.col("rank") == 1).alias("is_best"))
 
 
-def classifier_leaderboard(predictions: DataFrame, ties: Ordering = ("model",)) -> DataFrame:
-    """The :func:`leaderboard` of several models' yes-or-no predictions, told apart by ``model``."""
-    results = with_confusion_scores(confusion_matrix(predictions, ["model"])).select(
-        "model", *plainly_named_scores(), balanced_accuracy().alias("auc")
-    )
-    return leaderboard(results, results.columns[1:], ties=ties)
+def classifier_leaderboard(predictions: DataFrame, models: Sequence[str]) -> DataFrame:
+    """The :func:`leaderboard` of yes-or-no predictions, one column per model. Ties go to the model listed first."""
+    confusion = summarize_columns(predictions, models, _confusion_counts, name="model")
+    auc = balanced_accuracy().alias("auc")
+    results = with_confusion_scores(confusion).select("model", *plainly_named_scores(), auc)
+    return leaderboard(results, results.columns[1:], ties=[F.array_position(F.lit(list(models)), F.col("model"))])
 
 
 def plainly_named_scores() -> list[Column]:
@@ -174,10 +175,10 @@ def _known_score() -> Column:
     return F.when(~F.isnan("score"), F.col("score")).alias("score")
 
 
-def _confusion_counts() -> list[Column]:
+def _confusion_counts(prediction: Column) -> list[Column]:
     return [
-        F.count_if((F.col("label") == label) & (F.col("prediction") == prediction)).alias(cell)
-        for cell, (label, prediction) in CONFUSION_CELLS.items()
+        F.count_if((F.col("label") == label) & (prediction == predicted)).alias(cell)
+        for cell, (label, predicted) in CONFUSION_CELLS.items()
     ]
 
 

@@ -56,9 +56,10 @@ def segment_moments(
     assigned = rows.select(*columns, F.posexplode(F.array(*segmentations.values())).alias("position", "segment"))
     # Taking a constant as it is keeps distances among equal points at exactly 0.
     means = [F.when(F.min(name) < F.max(name), F.avg(name)).otherwise(F.min(name)) for name in columns]
+    variances = [F.when(F.min(name) < F.max(name), F.var_pop(name)).otherwise(0.0) for name in columns]
     found = (
         assigned.groupBy("position", "segment")
-        .agg(F.count("*"), F.array(*means), F.count("*") * sum(F.var_pop(name) for name in columns))
+        .agg(F.count("*"), F.array(*means), F.count("*") * sum(variances))
         .orderBy("position", "segment")
         .limit(MAX_SEGMENTS + 1)
         .collect()

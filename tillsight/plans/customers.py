@@ -40,7 +40,7 @@ class ScaledCustomers:
     @cached_property
     def points(self) -> Points:
         """The customers as input for clustering."""
-        return Points.of(self.rows, CUSTOMER, self.scaling.outputs, self.scaling.rows)
+        return Points.of(self.rows, CUSTOMER, self.scaling)
 
 
 def purchase_totals(orders: DataFrame) -> DataFrame:
