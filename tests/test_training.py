@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, pairwise_auc
 from tillsight.functions.draws import uniform_draw
 from tillsight.learning import learners
-from tillsight.learning.layout import fit_slots, light_tasks, tree_tasks
+from tillsight.learning.layout import fit_slots, laid_out, light_tasks, tree_tasks
 from tillsight.learning.mllib_models import first_trees
 from tillsight.learning.predictor import Predictor
 from tillsight.learning.training import TrainingData
@@ -41,6 +41,18 @@ def test_constants_are_dropped_and_unseen_or_missing_values_set_nothing(spark, d
     assert [list(row.features.toArray()) for row in encoded] == [[0.5, 0, 1, 0], [0, 0, 0, 0], [0, 0, 0, 1]]
 
 
+def test_paired_indicators_give_the_boosted_trees_of_plain_ones(spark, data):
+    paired = data.fit(learners.boosted_trees(trees=3, depth=2))
+    assert paired.encoder.names == ["size", "colour=blue or colour=red", "colour=unknown"]
+    later = literal_table(spark, [(0.5, name) for name in ("blue", "red", None, "new")], "size double, colour string")
+    vectors = [list(row.features.toArray()) for row in paired.encoder.encode(later).collect()]
+    assert vectors == [[0.5, -1, 0], [0.5, 1, 0], [0.5, 0, -1], [0.5, 0, 0]]
+
+    examples = laid_out(data.encoder.encode(data.training_rows), "id", tree_tasks(data.training_count))
+    plain = Predictor(data.encoder, learners.boosted_trees(trees=3, depth=2).fit(examples), 0.0)
+    assert_same_rows(data.predictions(paired).toArrow(), data.predictions(plain).toArrow())
+
+
 def test_a_fit_depends_neither_on_the_test_rows_nor_on_the_order_of_the_rows(rows, data):
     spoiled = {"size": F.lit(99.0), "colour": F.lit("leaked"), "label": 1 - F.col("label")}
     changed = with_test_flag(rows, "id").withColumns(

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,7 +12,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 16
 
 
 def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -27,3 +29,14 @@ def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items:
 def run_concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Call every job, side by side, and return their results in order."""
     return map_concurrently(spark, lambda job: job(), jobs)
+
+
+def once_per_item(work: Callable[[Item], Result]) -> Callable[[Item], Result]:
+    """Remember the results of ``work``. A thread that asks for an item in progress waits rather than repeating it."""
+    remembered, locks = cache(work), {}
+
+    def result_for(item: Item) -> Result:
+        with locks.setdefault(item, Lock()):
+            return remembered(item)
+
+    return result_for

@@ -21,7 +21,7 @@ from tillsight.functions.draws import SEED, uniform_draw
 from tillsight.functions.numeric import nearest_point, position_of_largest, weighted_sum
 from tillsight.learning.layout import fit_slots, laid_out, light_tasks
 from tillsight.operators.scaling import Standardizer
-from tillsight.operators.segment_quality import SegmentMoments, segment_moments
+from tillsight.operators.segment_quality import Quality, SegmentMoments, segment_moments, segmentation_quality
 
 Point = Sequence[float]
 
@@ -177,5 +177,10 @@ def fit_mixture(points: Points, k: int, rounds: int = MAX_ROUNDS) -> Mixture:
     return Mixture(*zip(*components))
 
 
+def quality_of(points: Points, clustering: Clustering) -> Quality:
+    """How well a clustering separates the points."""
+    return segmentation_quality(points.rows, points.columns, clustering.segment(points.columns))
+
+
 def _moments(points: Points, clustering: Clustering) -> list[SegmentMoments]:
-    return segment_moments(points.rows, points.columns, {"only": clustering.segment(points.columns)})["only"]
+    return segment_moments(points.rows, points.columns, clustering.segment(points.columns))

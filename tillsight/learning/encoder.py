@@ -1,31 +1,47 @@
 """Turning rows into the sparse feature vectors that MLlib learns from."""
 
+import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from enum import StrEnum
+from itertools import groupby
 
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.operators.features import FeatureSet, feature_statistics, indicator_name, number_value
+from tillsight.operators.features import FeatureSet, feature_statistics, indicator_name, number_value, source_column
 from tillsight.operators.scaling import unit_range
 
 MAX_FEATURES = 100_000
 
 
+class Coding(StrEnum):
+    """How features are written into the vector.
+
+    ``UNIT_RANGE`` scales numbers from 0 to 1, as naive Bayes needs. ``PAIRED`` puts two indicators of one column into
+    one position, as -1 and 1. A threshold on it splits off one value or the other, so a tree that considers all
+    features has exactly the same splits to choose from, in half the positions.
+    """
+
+    PLAIN = "plain"
+    UNIT_RANGE = "unit_range"
+    PAIRED = "paired"
+
+
 @dataclass(frozen=True)
 class Encoder:
-    """The features that varied in the training rows: numbers with their ranges, indicators and optional terms.
+    """The features that varied in the training rows: numbers with their ranges, sorted indicators and optional terms.
 
     Values are not divided by their deviation here: the linear learners do that themselves on the training rows, and
     trees don't depend on scale. A category value or word that training didn't see sets no feature.
     """
 
     ranges: Mapping[str, Sequence[float]]
-    categories: Sequence[str]
     indicators: Sequence[str]
     term_weights: Mapping[str, float] = field(default_factory=dict)
-    to_unit_range: bool = False
+    coding: Coding = Coding.PLAIN
 
     @classmethod
     def fit(cls, training: DataFrame, features: FeatureSet, row_count: int) -> "Encoder":
@@ -36,12 +52,15 @@ class Encoder:
         if not found:
             raise ValueError(f"no feature varies over the {row_count} training rows, so there is nothing to learn")
         ranges = {row.feature: [row.minimum, row.maximum] for row in found if not row.is_indicator}
-        return cls(ranges, list(features.categories), [row.feature for row in found if row.is_indicator])
+        return cls(ranges, [row.feature for row in found if row.is_indicator])
 
     @property
     def names(self) -> list[str]:
         """The name of each position of the vector."""
-        return [*self.ranges, *self.indicators, *[f"tokens={term}" for term in self.term_weights]]
+        step = 2 if self.coding == Coding.PAIRED else 1
+        groups = self._indicators_by_column().values()
+        indicators = [" or ".join(names[at : at + step]) for names in groups for at in range(0, len(names), step)]
+        return [*self.ranges, *indicators, *[f"tokens={term}" for term in self.term_weights]]
 
     def keeping(self, names: Collection[str]) -> "Encoder":
         """The same encoding with only the named numbers and indicators."""
@@ -50,22 +69,46 @@ class Encoder:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the vector ``features``. Terms are counted in the array column ``tokens``."""
-        numbers = {
-            f"_{name}": unit_range(number_value(name), *bounds) if self.to_unit_range else number_value(name)
-            for name, bounds in self.ranges.items()
-        }
+        numbers = {f"_{name}": self._number(name) for name in self.ranges}
         encoded, parts = rows.withColumns(numbers), list(numbers)
         if self.indicators:
-            named = encoded.withColumn("_names", F.array(*map(indicator_name, self.categories)))
-            encoded = CountVectorizerModel.from_vocabulary(list(self.indicators), "_names", "_set").transform(named)
-            parts.append("_set")
+            encoded = self._with_indicators(encoded, "_indicators")
+            parts.append("_indicators")
         if self.term_weights:
-            counter = CountVectorizerModel.from_vocabulary(list(self.term_weights), "tokens", "_counts")
-            weigher = ElementwiseProduct(
-                scalingVec=list(self.term_weights.values()), inputCol="_counts", outputCol="_terms"
-            )
-            encoded = weigher.transform(counter.transform(encoded))
+            encoded = self._with_terms(encoded, "_terms")
             parts.append("_terms")
         assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(encoded)
-        width = {"ml_attr": {"num_attrs": len(self.names)}}
-        return assembled.select(*rows.columns, F.col("features").alias("features", metadata=width))
+        return assembled.select(*rows.columns, _sized(F.col("features"), "features", len(self.names)))
+
+    def _number(self, name: str) -> Column:
+        value = number_value(name)
+        return unit_range(value, *self.ranges[name]) if self.coding == Coding.UNIT_RANGE else value
+
+    def _indicators_by_column(self) -> dict[str, list[str]]:
+        return {column: list(names) for column, names in groupby(self.indicators, source_column)}
+
+    def _with_indicators(self, rows: DataFrame, output: str) -> DataFrame:
+        by_column = self._indicators_by_column()
+        if self.coding == Coding.PAIRED:
+            pairs = array_to_vector(F.concat(*[_paired(column, names) for column, names in by_column.items()]))
+            return rows.select("*", _sized(pairs, output, len(self.names) - len(self.ranges) - len(self.term_weights)))
+        named = rows.withColumn("_names", F.array(*map(indicator_name, by_column)))
+        return CountVectorizerModel.from_vocabulary(list(self.indicators), "_names", output).transform(named)
+
+    def _with_terms(self, rows: DataFrame, output: str) -> DataFrame:
+        counter = CountVectorizerModel.from_vocabulary(list(self.term_weights), "tokens", "_counts")
+        weigher = ElementwiseProduct(scalingVec=list(self.term_weights.values()), inputCol="_counts", outputCol=output)
+        return weigher.transform(counter.transform(rows))
+
+
+def _paired(column: str, indicators: list[str]) -> Column:
+    """An array with one entry per two indicators: -1 if the row sets the first of them, 1 if the second, else 0."""
+    number = F.array_position(F.lit(indicators), indicator_name(column))
+    sign = F.when(number == 0, 0.0).when(number % 2 == 1, -1.0).otherwise(1.0)
+    zeros = F.array_repeat(F.lit(0.0), math.ceil(len(indicators) / 2) - 1)
+    return F.array_insert(zeros, F.greatest(F.ceil(number / 2), F.lit(1)).cast("int"), sign)
+
+
+def _sized(vector: Column, name: str, size: int) -> Column:
+    """Declaring a vector's size spares MLlib a look at the data, which a stream wouldn't allow."""
+    return vector.alias(name, metadata={"ml_attr": {"num_attrs": size}})

@@ -34,7 +34,7 @@ def laid_out(rows: DataFrame, key: str, tasks: int) -> DataFrame:
 def fit_slots(spark: SparkSession, row_count: int) -> Semaphore:
     """Admits fits to ``row_count`` rows. Each caches its own copy of them, so a large input gets fewer at a time."""
     copies = spark.sparkContext.defaultParallelism * _CACHED_ROWS_PER_CORE // max(row_count, 1)
-    return Semaphore(min(max(copies, 1), 2 * MAX_CONCURRENT_JOBS))
+    return Semaphore(min(max(copies, 1), MAX_CONCURRENT_JOBS))
 
 
 def _tasks(row_count: int, worth_a_task: int, small_fit_tasks: int) -> int:

@@ -4,15 +4,14 @@ import time
 from collections.abc import Mapping
 from dataclasses import replace
 from functools import reduce
-from threading import Lock
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import Classifier, NaiveBayes
+from pyspark.ml.classification import Classifier, GBTClassifier, NaiveBayes
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.concurrency import map_concurrently
-from tillsight.learning.encoder import Encoder
+from tillsight.concurrency import map_concurrently, once_per_item
+from tillsight.learning.encoder import Coding, Encoder
 from tillsight.learning.layout import fit_slots, laid_out, light_tasks, tree_tasks
 from tillsight.learning.mllib_models import without_summary
 from tillsight.learning.predictor import Predictor
@@ -22,6 +21,7 @@ from tillsight.sources.workspace import checkpointed
 
 # Declaring two classes spares every classifier a pass to count them.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+_CODINGS = {NaiveBayes: Coding.UNIT_RANGE, GBTClassifier: Coding.PAIRED}
 
 
 class TrainingData:
@@ -34,8 +34,7 @@ class TrainingData:
         self.training_count = training_count
         self.test_count = test_count
         self._fit_slots = fit_slots(rows.sparkSession, training_count)
-        self._examples: DataFrame | None = None
-        self._examples_lock = Lock()
+        self._examples = once_per_item(self._encode_examples)
 
     @classmethod
     def prepare(cls, rows: DataFrame, key: str, features: FeatureSet, test_share: float = TEST_SHARE) -> "TrainingData":
@@ -62,9 +61,15 @@ class TrainingData:
         """The same rows and split under another encoding."""
         return TrainingData(self.rows, self.key, encoder, self.training_count, self.test_count)
 
-    def fit(self, learner: Estimator, subset: Column | None = None) -> Predictor:
-        """Fit a learner to the training rows, or to those of them whose key meets the condition ``subset``."""
-        encoder, examples = self._input_for(learner)
+    def fit(self, learner: Estimator, subset: Column | None = None, one_of_many: bool = False) -> Predictor:
+        """Fit a learner to the training rows, or to those of them whose key meets the condition ``subset``.
+
+        A fit that is ``one_of_many`` running side by side gets fewer tasks, since together they fill the cores.
+        """
+        encoder = replace(self.encoder, coding=_CODINGS.get(type(learner), Coding.PLAIN))
+        examples = self._examples(encoder.coding)
+        if one_of_many or not learner.hasParam("maxDepth"):
+            examples = examples.coalesce(light_tasks(self.training_count))
         if subset is not None:
             examples = examples.where(subset)
         if isinstance(learner, Classifier):
@@ -96,15 +101,9 @@ class TrainingData:
 
         return reduce(DataFrame.unionByName, map_concurrently(self.rows.sparkSession, scored_by, predictors))
 
-    def _input_for(self, learner: Estimator) -> tuple[Encoder, DataFrame]:
-        """Naive Bayes reads its own encoding once; all other learners share one encoded checkpoint."""
-        if isinstance(learner, NaiveBayes):
-            encoder = replace(self.encoder, to_unit_range=True)
-            return encoder, encoder.encode(self.training_rows)
-        with self._examples_lock:
-            if self._examples is None:
-                encoded = self.encoder.encode(self.training_rows).select(self.key, "label", "features")
-                self._examples = laid_out(encoded, self.key, tree_tasks(self.training_count))
-        if learner.hasParam("maxDepth"):
-            return self.encoder, self._examples
-        return self.encoder, self._examples.coalesce(light_tasks(self.training_count))
+    def _encode_examples(self, coding: Coding) -> DataFrame:
+        examples = replace(self.encoder, coding=coding).encode(self.training_rows).select(self.key, "label", "features")
+        # Naive Bayes reads its input once and draws nothing at random.
+        if coding == Coding.UNIT_RANGE:
+            return examples
+        return laid_out(examples, self.key, tree_tasks(self.training_count))

@@ -12,7 +12,7 @@ from itertools import product
 from typing import NamedTuple
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,11 +34,11 @@ class Setting(NamedTuple):
     step_size: float | None = None
 
     @classmethod
-    def of(cls, predictor: Predictor) -> "Setting":
-        """The setting of a fitted ensemble."""
-        model = predictor.model
-        step_size = model.getStepSize() if isinstance(model, GBTClassificationModel) else None
-        return cls(model.getNumTrees, model.getMaxDepth(), step_size)
+    def of(cls, learner: Estimator) -> "Setting":
+        """The setting of an unfitted ensemble."""
+        if isinstance(learner, GBTClassifier):
+            return cls(learner.getMaxIter(), learner.getMaxDepth(), learner.getStepSize())
+        return cls(learner.getNumTrees(), learner.getMaxDepth())
 
     def learner(self) -> Estimator:
         """The unfitted classifier."""
@@ -90,7 +90,7 @@ def validate(data: TrainingData, search: Search) -> Validation:
 
     def held_out_scores(trial: tuple[Setting, int]) -> list[DataFrame]:
         fitted, held_out = trial
-        predictor = data.fit(fitted.learner(), fold != held_out)
+        predictor = data.fit(fitted.learner(), fold != held_out, one_of_many=True)
         scores = (
             data.predictions(_cut_to(predictor, setting), ~F.col("is_test") & (fold == held_out)).select(
                 F.lit(position).alias("setting"), F.lit(held_out).alias("fold"), "label", "score"
@@ -110,16 +110,12 @@ def validate(data: TrainingData, search: Search) -> Validation:
     return Validation({settings[row.setting]: row.auc for row in means}, time.perf_counter() - started)
 
 
-def refit_best(data: TrainingData, validation: Validation, baseline: Predictor | None = None) -> Predictor:
-    """The best setting's model on all training rows, cut from an already fitted ``baseline`` that contains it.
+def refit_best(data: TrainingData, validation: Validation, container: Predictor | None = None) -> Predictor:
+    """The best setting's model on all training rows, cut from a ``container`` if one that contains it is given.
 
     Its training time includes the validation.
     """
-    best = validation.best
-    if baseline is not None and Setting.of(baseline).contains(best):
-        winner = _cut_to(baseline, best)
-    else:
-        winner = data.fit(best.learner())
+    winner = _cut_to(container or data.fit(validation.best.learner()), validation.best)
     return replace(winner, seconds=validation.seconds + winner.seconds)
 
 

@@ -1,20 +1,17 @@
-"""Exact silhouette and squared error of segmentations, in two passes however many there are.
+"""Exact silhouette and squared error of a segmentation, in two passes.
 
 Under squared Euclidean distance, a point's mean distance to a segment's members is its distance to their mean plus
 their variance. So a segment's size, mean and squared error stand in for all its members, and no pair is formed.
 """
 
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.numeric import ratio_or_zero, squared_distance
 
-Name = TypeVar("Name", bound=Hashable)
-
 MAX_SEGMENTS = 1000
 
 
@@ -49,57 +46,36 @@ class Quality:
         return total
 
 
-def segment_moments(
-    rows: DataFrame, columns: Sequence[str], segmentations: Mapping[Name, Column]
-) -> dict[Name, list[SegmentMoments]]:
-    """The moments of every segment, in order, for segmentations given as null-free expressions over ``rows``."""
-    assigned = rows.select(*columns, F.posexplode(F.array(*segmentations.values())).alias("position", "segment"))
+def segment_moments(rows: DataFrame, columns: Sequence[str], segment: Column) -> list[SegmentMoments]:
+    """The moments of every segment, in order; ``segment`` is a null-free expression over ``rows``."""
     # Taking a constant as it is keeps distances among equal points at exactly 0.
-    means = [F.when(F.min(name) < F.max(name), F.avg(name)).otherwise(F.min(name)) for name in columns]
-    variances = [F.when(F.min(name) < F.max(name), F.var_pop(name)).otherwise(0.0) for name in columns]
-    found = (
-        assigned.groupBy("position", "segment")
-        .agg(F.count("*"), F.array(*means), F.count("*") * sum(variances))
-        .orderBy("position", "segment")
-        .limit(MAX_SEGMENTS + 1)
-        .collect()
-    )
+    varies = {name: F.min(name) < F.max(name) for name in columns}
+    mean = F.array(*[F.when(varies[name], F.avg(name)).otherwise(F.min(name)) for name in columns])
+    variance = sum(F.when(varies[name], F.var_pop(name)).otherwise(0.0) for name in columns)
+    moments = rows.groupBy(segment.alias("_segment")).agg(F.count("*"), mean, F.count("*") * variance)
+    found = moments.orderBy("_segment").limit(MAX_SEGMENTS + 1).collect()
     if len(found) > MAX_SEGMENTS:
         raise ValueError(f"more than {MAX_SEGMENTS} segments; is the segment column an id?")
-    return {
-        name: [SegmentMoments(*row[1:]) for row in found if row.position == position]
-        for position, name in enumerate(segmentations)
-    }
-
-
-def segmentation_quality(
-    rows: DataFrame, columns: Sequence[str], segmentations: Mapping[Name, Column]
-) -> dict[Name, Quality]:
-    """The quality of every segmentation of ``rows``, which should be checkpointed."""
-    moments = segment_moments(rows, columns, segmentations)
-    judged = {name: f"_segment_{position}" for position, name in enumerate(moments) if len(moments[name]) > 1}
-    silhouettes = {}
-    if judged:
-        assigned = rows.select(*columns, *[segmentations[name].alias(alias) for name, alias in judged.items()])
-        distances = assigned.select(
-            [_mean_distances(F.col(alias), columns, moments[name]).alias(alias) for name, alias in judged.items()]
-        )
-        means = distances.agg(*[F.avg(_silhouette(F.col(alias))) for alias in judged.values()]).first()
-        silhouettes = dict(zip(judged, means))
-    return {name: Quality(segments, silhouettes.get(name)) for name, segments in moments.items()}
-
-
-def _mean_distances(own_segment: Column, columns: Sequence[str], segments: Sequence[SegmentMoments]) -> Column:
-    """A row's mean distance to the rest of its ``own`` segment (null if alone) and to the nearest ``other`` one."""
-    own, others = [], []
-    for segment in segments:
-        to_members = squared_distance(columns, segment.mean) + segment.squared_error / segment.size
-        others.append(F.when(own_segment != segment.segment, to_members))
-        if segment.size > 1:
-            own.append(F.when(own_segment == segment.segment, to_members * (segment.size / (segment.size - 1))))
-    return F.struct(F.coalesce(*own, F.lit(None).cast("double")).alias("own"), F.least(*others).alias("other"))
-
-
-def _silhouette(distances: Column) -> Column:
-    own, other = distances["own"], distances["other"]
-    return ratio_or_zero(other - own, F.greatest(own, other))
+    return [SegmentMoments(*row) for row in found]
+
+
+def segmentation_quality(rows: DataFrame, columns: Sequence[str], segment: Column) -> Quality:
+    """The quality of a segmentation of ``rows``, which should be checkpointed."""
+    segments = segment_moments(rows, columns, segment)
+    return Quality(segments, _mean_silhouette(rows, columns, segment, segments) if len(segments) > 1 else None)
+
+
+def _mean_silhouette(
+    rows: DataFrame, columns: Sequence[str], own_segment: Column, segments: Sequence[SegmentMoments]
+) -> float:
+    to_members = [squared_distance(columns, each.mean) + each.squared_error / each.size for each in segments]
+    # A row isn't its own neighbour, and one that is alone has none.
+    without_itself = [each.size / (each.size - 1) if each.size > 1 else None for each in segments]
+    own_position = F.array_position(F.lit([each.segment for each in segments]), own_segment).cast("int") - 1
+    measured = rows.select(own_position.alias("position"), F.array(*to_members).alias("distances"))
+
+    to_own, ascending = F.get("distances", "position"), F.sort_array("distances")
+    own = to_own * F.get(F.lit(without_itself).cast("array<double>"), "position")
+    other = F.when(ascending[0] < to_own, ascending[0]).otherwise(ascending[1])
+    nearness = measured.select(own.alias("own"), other.alias("other"))
+    return nearness.agg(F.avg(ratio_or_zero(F.col("other") - F.col("own"), F.greatest("own", "other")))).first()[0]

@@ -14,8 +14,7 @@ _SKETCH_BITS = 14
 
 def stack(frame: DataFrame, values: Mapping[str, Column], name: str, value: str, keep: Sequence[str] = ()) -> DataFrame:
     """Wide to long: for each row and entry of ``values``, the ``keep`` columns, the entry's key and its value."""
-    cells = [F.struct(F.lit(label).alias(name), column.alias(value)) for label, column in values.items()]
-    return frame.select(*keep, F.inline(F.array(*cells)))
+    return frame.unpivot(list(keep), [column.alias(label) for label, column in values.items()], name, value)
 
 
 def as_doubles(columns: Sequence[str]) -> dict[str, Column]:

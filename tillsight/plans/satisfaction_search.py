@@ -1,14 +1,15 @@
 """Tuning the satisfaction forest and boosted trees. Test rows only measure the winners; they never pick them."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.concurrency import map_concurrently, run_concurrently
+from tillsight.concurrency import once_per_item, run_concurrently
 from tillsight.learning.learners import CLASSIFIERS
 from tillsight.learning.predictor import Predictor
 from tillsight.learning.training import TrainingData
-from tillsight.learning.tuning import Search, Validation, grid, refit_best, validate
+from tillsight.learning.tuning import Search, Setting, Validation, grid, refit_best, validate
 from tillsight.plans.satisfaction import held_out_quality, satisfaction_data
 from tillsight.reporting import log, report
 from tillsight.sources.literals import literal_table
@@ -23,18 +24,23 @@ _SETTINGS_SCHEMA = "trees int, depth int, step_size double, validation_auc doubl
 
 def fit_and_tune(data: TrainingData, models: Sequence[str]) -> tuple[dict[str, Predictor], dict[str, Validation]]:
     """Fit ``models`` with standard settings while both searches run, then add each winner as ``<model>_tuned``."""
-    spark = data.rows.sparkSession
-    predictors, searched = run_concurrently(
-        spark,
-        lambda: data.fit_all({name: CLASSIFIERS[name]() for name in models}),
-        lambda: map_concurrently(spark, lambda search: validate(data, search), SEARCHES.values()),
-    )
-    validations = dict(zip(SEARCHES, searched))
-    winners = map_concurrently(spark, lambda name: refit_best(data, validations[name], predictors.get(name)), SEARCHES)
-    for (name, search), winner in zip(SEARCHES.items(), winners):
+    validations = {}
+
+    @once_per_item
+    def standard(name: str) -> Predictor:
+        return data.fit(CLASSIFIERS[name]())
+
+    def tuned(name: str) -> Predictor:
+        search = SEARCHES[name]
+        validation = validations[name] = validate(data, search)
+        is_contained = Setting.of(CLASSIFIERS[name]()).contains(validation.best)
+        winner = refit_best(data, validation, standard(name) if is_contained else None)
         log.info("Tuned %s by %s over %d settings in %.1f s", name, search.method, len(search.settings), winner.seconds)
-        predictors[f"{name}_tuned"] = winner
-    return predictors, validations
+        return winner
+
+    fits = {name: partial(standard, name) for name in models}
+    fits |= {f"{name}_tuned": partial(tuned, name) for name in SEARCHES}
+    return dict(zip(fits, run_concurrently(data.rows.sparkSession, *fits.values()))), validations
 
 
 def satisfaction_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +50,7 @@ def satisfaction_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     areas = _test_areas(data, predictors)
     rows = [
         (name, *row, areas.get(name))
-        for name, validation in validations.items()
+        for name, validation in sorted(validations.items())
         for row in _setting_rows(validation, areas.get(f"{name}_tuned"))
     ]
     return literal_table(spark, rows, f"model string, {_SETTINGS_SCHEMA}, baseline_auc double")

@@ -62,7 +62,7 @@ def segment_boxes(customers: DataFrame) -> DataFrame:
 def score_segmentation(customers: DataFrame) -> DataFrame:
     """One row with the exact squared error and silhouette over all customers' standardised figures."""
     scaled = ScaledCustomers.of(customers.select("segment", *FIGURES))
-    quality = segmentation_quality(scaled.rows, scaled.scaling.outputs, {"given": F.col("segment")})["given"]
+    quality = segmentation_quality(scaled.rows, scaled.scaling.outputs, F.col("segment"))
     return literal_table(
         customers.sparkSession,
         [(quality.rows, len(quality.segments), quality.squared_error(), quality.silhouette)],

@@ -3,17 +3,25 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.concurrency import map_concurrently, run_concurrently
 from tillsight.functions.numeric import nearest_point
-from tillsight.learning.clustering import Clustering, NearestCentres, Point, fit_bisecting, fit_kmeans, fit_mixture
+from tillsight.learning.clustering import (
+    Clustering,
+    NearestCentres,
+    Point,
+    fit_bisecting,
+    fit_kmeans,
+    fit_mixture,
+    quality_of,
+)
 from tillsight.operators.principal_components import with_principal_components
 from tillsight.operators.scaling import Standardizer
-from tillsight.operators.segment_quality import Name, Quality, segmentation_quality
-from tillsight.operators.statistics import stack
+from tillsight.operators.segment_quality import Quality
 from tillsight.plans.customers import FIGURES, REFERENCE_DATE, ScaledCustomers, scaled_customers
 from tillsight.plans.segment_views import profile_segments
 from tillsight.reporting import log, report
@@ -74,10 +82,15 @@ class Sweep:
 
     @classmethod
     def run(cls, customers: ScaledCustomers, counts: Sequence[int] = SEGMENT_COUNTS) -> "Sweep":
-        """Fit all counts side by side and judge them together."""
-        spark, points = customers.rows.sparkSession, customers.points
-        models = dict(zip(counts, map_concurrently(spark, lambda k: fit_kmeans(points, k, SWEEP_ROUNDS), counts)))
-        return cls(models, _qualities(customers, models))
+        """Fit and judge all counts side by side."""
+        points = customers.points
+
+        def trial(k: int) -> tuple[NearestCentres, Quality]:
+            model = fit_kmeans(points, k, SWEEP_ROUNDS)
+            return model, quality_of(points, model)
+
+        models, qualities = zip(*map_concurrently(points.rows.sparkSession, trial, counts))
+        return cls(dict(zip(counts, models)), dict(zip(counts, qualities)))
 
     @property
     def best_count(self) -> int:
@@ -151,7 +164,7 @@ def segment_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare k-means, bisecting k-means and a Gaussian mixture, all with k-means' best number of segments."""
     customers = scaled_customers(spark, data_dir)
     k, models = _rival_models(customers)
-    qualities = _qualities(customers, models)
+    qualities = dict(zip(models, map_concurrently(spark, partial(quality_of, customers.points), models.values())))
     sizes = [
         (name, segment.segment, segment.size, *customers.scaling.restore(segment.mean))
         for name, quality in qualities.items()
@@ -170,9 +183,10 @@ def segment_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_model_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every customer on two common principal axes with their segment under each of the three models."""
     customers = scaled_customers(spark, data_dir)
-    segments = _segments(customers, _rival_models(customers)[1])
+    _, models = _rival_models(customers)
+    segments = {name: model.segment(customers.scaling.outputs) for name, model in models.items()}
     projected = with_principal_components(customers.rows, customers.scaling.outputs)
-    placed = stack(projected, segments, "model", "segment", keep=[CUSTOMER, "pc1", "pc2"])
+    placed = projected.withColumns(segments).unpivot([CUSTOMER, "pc1", "pc2"], list(segments), "model", "segment")
     return placed.select("model", CUSTOMER, "segment", "pc1", "pc2")
 
 
@@ -184,11 +198,3 @@ def _rival_models(customers: ScaledCustomers) -> tuple[int, dict[str, Clustering
         "gaussian_mixture": lambda: fit_mixture(customers.points, sweep.best_count),
     }
     return sweep.best_count, dict(zip(fits, run_concurrently(customers.rows.sparkSession, *fits.values())))
-
-
-def _qualities(customers: ScaledCustomers, models: Mapping[Name, Clustering]) -> dict[Name, Quality]:
-    return segmentation_quality(customers.rows, customers.scaling.outputs, _segments(customers, models))
-
-
-def _segments(customers: ScaledCustomers, models: Mapping[Name, Clustering]) -> dict[Name, Column]:
-    return {name: model.segment(customers.scaling.outputs) for name, model in models.items()}
