@@ -23,7 +23,7 @@ def factor_table(spark, name, values):
 
 @pytest.mark.parametrize(
     ("queries", "candidates", "tile_rows", "decimals"),
-    [(150, 700, 1000, 4), (150, 700, 100, 4), (150, 700, 100, 0), (20, 3, 1000, 4), (0, 9, 1000, 4), (9, 0, 1000, 4)],
+    [(600, 5000, 9000, 4), (150, 700, 100, 4), (150, 700, 100, 0), (20, 3, 100, 4), (0, 9, 100, 4), (9, 0, 100, 4)],
     ids=["one_block", "many_blocks", "many_ties", "few_candidates", "no_queries", "no_candidates"],
 )
 def test_top_matches_equal_brute_force(spark, queries, candidates, tile_rows, decimals):

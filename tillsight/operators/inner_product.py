@@ -5,8 +5,9 @@ and one block, both of bounded size, multiplies them as matrices and keeps the b
 
 Every query first meets the block of the longest candidates, which sets the score that later matches must reach. As
 a product is at most the product of the two lengths, the query then meets only those blocks whose candidates are long
-enough to reach it (Teflioudi, Gemulla and Mykytiuk, "LEMP", SIGMOD 2015). Nothing that could rank is skipped, so
-where lengths are alike the arithmetic still grows with queries times candidates.
+enough to reach it, and leaves a block at the first that are too short (Teflioudi, Gemulla and Mykytiuk, "LEMP",
+SIGMOD 2015). Nothing that could rank is skipped, so where lengths are alike the arithmetic still grows with queries
+times candidates.
 """
 
 import math
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillsight.functions.numeric import dot_product
@@ -25,8 +26,11 @@ TILE_ROWS = 32_768
 _MIN_SHARD_ROWS = 1_000
 _MAX_TASKS = 50_000
 _MAX_LENGTH_MARKS = 1_024
-_SCORES_PER_STEP = 2**20
-_STRIPES = 16
+_QUERIES_PER_STEP = 256
+_MIN_STRIPES = 64
+_STRIPE_DEPTH = 32
+_SINGLE_ERROR = 4 * float(np.finfo(np.float32).eps)
+_NO_MATCHES = (np.empty(0, int), np.empty(0, int), np.empty(0))
 _TILE_SCHEMA = "query string, factors array<float>, matches array<struct<candidate: string, score: double>>"
 
 
@@ -71,13 +75,14 @@ class _Tiles:
     decimals: int
 
     def match(self, asking: DataFrame, offered: DataFrame, blocks: int) -> DataFrame:
-        count, decimals, tile = self.count, self.decimals, ["block", "shard"]
-        # A tile is small but costly, so the number of tasks follows the tiles rather than their bytes.
-        tasks = min(2 * blocks * self.shards, _MAX_TASKS)
+        count, decimals = self.count, self.decimals
+        # A tile is small but costly, so tiles are dealt out to the tasks in turn, whatever their bytes.
+        tasks = min(blocks * self.shards, _MAX_TASKS)
 
-        def tiled(rows: DataFrame, shard: Column):
-            placed = rows.withColumns({"block": F.col("block").cast("long"), "shard": shard})
-            return placed.repartition(tasks, *tile).groupBy(*tile)
+        def tiled(rows: DataFrame, shard: Column) -> GroupedData:
+            tile = F.col("block").cast("long") * self.shards + F.col("shard")
+            placed = rows.withColumn("shard", shard).withColumns({"tile": tile, "task": (tile % tasks).cast("int")})
+            return placed.drop("block", "shard").repartitionById(tasks, "task").groupBy("task", "tile")
 
         own_shard = F.pmod(F.xxhash64("query"), F.lit(self.shards)).cast("int")
         every_shard = F.explode(F.sequence(F.lit(0), F.lit(self.shards - 1)))
@@ -126,20 +131,19 @@ def _match_by_falling_length(asking: DataFrame, offered: DataFrame, tiles: _Tile
 def _match_tile(shard: pa.Table, block: pa.Table, count: int, decimals: int) -> pa.Table:
     """For each query of the shard, the block's best matches that could reach the query's ``floor``, best first."""
     block = block.sort_by("candidate")
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    found = [_NO_MATCHES]
     if shard.num_rows and block.num_rows:
         asking, offered, floors = _matrix(shard), _matrix(block), shard["floor"].to_numpy()
-        # How far rounding and single precision can move one score against another.
-        lengths = np.linalg.norm(asking, axis=1) * np.linalg.norm(offered, axis=1).max()
-        slack = 10.0**-decimals + 4 * asking.shape[1] * np.finfo(np.float32).eps * lengths
-        step = max(1, _SCORES_PER_STEP // block.num_rows)
-        for start in range(0, shard.num_rows, step):
-            part = slice(start, start + step)
-            rows, columns = _shortlist(asking[part] @ offered.T, count, floors[part], slack[part])
-            scores = np.einsum("ij,ij->i", asking[part][rows], offered[columns], dtype=np.float64).round(decimals)
+        by_length = np.argsort(-np.linalg.norm(offered, axis=1))
+        longest_first = offered[by_length]
+        for start in range(0, shard.num_rows, _QUERIES_PER_STEP):
+            part = slice(start, start + _QUERIES_PER_STEP)
+            rows, places = _shortlist(asking[part], longest_first, floors[part], count, decimals)
+            rows, columns = rows + start, by_length[places]
+            scores = np.einsum("ij,ij->i", asking[rows], offered[columns], dtype=np.float64).round(decimals)
             order = np.lexsort((columns, -scores, rows))
-            kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
-            found.append((rows[kept] + start, columns[kept], scores[kept]))
+            kept = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < count]
+            found.append((rows[kept], columns[kept], scores[kept]))
 
     rows, columns, scores = map(np.concatenate, zip(*found))
     matched = block["candidate"].combine_chunks().take(columns)
@@ -148,15 +152,39 @@ def _match_tile(shard: pa.Table, block: pa.Table, count: int, decimals: int) ->
     return shard.select(["query", "factors"]).append_column("matches", pa.ListArray.from_arrays(offsets, entries))
 
 
-def _shortlist(scores: np.ndarray, count: int, floors: np.ndarray, slack: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of a few scores per row, among them all that can rank. Rows come in ascending order."""
-    width = scores.shape[1]
-    # The best scores of disjoint sets of columns bound the cut-off from below at a fraction of the cost.
-    usable = width - width % _STRIPES
-    peaks = scores[:, :usable].reshape(len(scores), _STRIPES, -1).max(axis=1) if usable >= _STRIPES * count else scores
-    if width >= count:
-        floors = np.maximum(floors, np.partition(peaks, -count, axis=1)[:, -count])
-    return np.divmod(np.flatnonzero(scores >= (floors - slack).astype(np.float32)[:, None]), width)
+def _shortlist(
+    asking: np.ndarray, longest_first: np.ndarray, floors: np.ndarray, count: int, decimals: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of a few query-candidate pairs, among them all that can rank, found in single precision.
+
+    Candidates are dealt out to stripes. The best scores of the stripes belong to different candidates, so the
+    ``count``-th best of them is a lower bound of the score that a match needs, and stripes below it aren't searched.
+    """
+    lengths, stripes = np.linalg.norm(asking, axis=1), max(_MIN_STRIPES, 2 * count)
+    step = stripes * _STRIPE_DEPTH
+    # How far rounding and single precision can move one score against another.
+    slack = 10.0**-decimals + _SINGLE_ERROR * asking.shape[1] * lengths * np.linalg.norm(longest_first[0])
+    needed = (floors - slack).astype(np.float32)
+    peaks = np.full((len(asking), stripes), -np.inf, np.float32)
+    found = [_NO_MATCHES]
+    for start in range(0, len(longest_first), step):
+        active = np.flatnonzero(lengths * np.linalg.norm(longest_first[start]) >= needed)
+        if not len(active):
+            break
+        scores = longest_first[start : start + step] @ asking[active].T
+        if len(scores) % stripes:
+            scores = np.pad(scores, [(0, -len(scores) % stripes), (0, 0)], constant_values=-np.inf)
+        dealt = scores.reshape(-1, stripes, len(active))
+        step_peaks = dealt.max(axis=0)
+        peaks[active] = best = np.maximum(peaks[active], step_peaks.T)
+        needed[active] = np.maximum(needed[active], np.partition(best, -count)[:, -count] - slack[active])
+        stripe, query = np.nonzero(step_peaks > needed[active])
+        depth, hit = np.nonzero(dealt[:, stripe, query] > needed[active[query]])
+        places, query = depth * stripes + stripe[hit], query[hit]
+        found.append((active[query], places + start, scores[places, query]))
+    rows, places, scores = map(np.concatenate, zip(*found))
+    still_in = scores >= needed[rows]
+    return rows[still_in], places[still_in]
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
