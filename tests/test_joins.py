@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, plan_of, rows_of
 from tillsight.operators.joins import fits_broadcast, lookup, narrow_to
+from tillsight.sources.workspace import stored
 
 ROWS = 90_000
 
@@ -27,6 +28,14 @@ def test_a_salted_lookup_equals_a_plain_join(spark_without_broadcasts, how):
     assert_same_rows(found.toArrow(), rows.join(table, "key", how).toArrow())
 
 
+def test_a_hot_key_may_be_an_array(spark_without_broadcasts):
+    rows = skewed_rows(spark_without_broadcasts).withColumn("key", F.array(F.zeroifnull("key")))
+    table = stored(names(spark_without_broadcasts).withColumn("key", F.array("key")))
+    found = lookup(rows, table, "key", spread_by="id")
+    assert "_salt" in plan_of(found)
+    assert_same_rows(found.toArrow(), rows.join(table, "key", "left").toArrow())
+
+
 def test_hot_and_null_keys_are_spread_over_the_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

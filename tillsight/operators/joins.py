@@ -40,7 +40,8 @@ def lookup(
         raise ValueError(f"a lookup is 'left' or 'inner', not {how!r}")
     if fits_broadcast(table):
         return rows.join(table, key, how)
-    key_hash = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+    # Equal keys of different types, such as int and bigint, would hash differently.
+    key_hash = F.xxhash64(F.col(key).try_cast(dict(rows.dtypes)[key]))
     hot = _salts_of_hot_keys(rows if keys_like is None else keys_like, key_hash)
     if not hot:
         return rows.join(table, key, how)

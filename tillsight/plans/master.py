@@ -6,12 +6,13 @@ joins just the source tables behind those columns.
 """
 
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.marketplace import UNKNOWN, satisfaction_label
-from tillsight.operators.joins import lookup, narrow_to
+from tillsight.operators.joins import fits_broadcast, lookup, narrow_to
 from tillsight.plans.rollups import latest_reviews, prefix_centroids, roll_up_lines, roll_up_payments
 from tillsight.reporting import log
 from tillsight.sources.catalog import Catalog
@@ -78,10 +79,14 @@ def with_product_details(
     rows: DataFrame, tables: Catalog, *, spread_by: str, keys_like: DataFrame | None = None, translate: bool = True
 ) -> DataFrame:
     """Add the catalogue entry of each row's product and, if ``translate`` is set, its English category name."""
-    rows = lookup(rows, tables["products"], "product_id", spread_by=spread_by, keys_like=keys_like)
-    if translate:
-        rows = lookup(rows, tables["category_translation"], "product_category_name", spread_by=spread_by)
-    return rows
+    with_entries = partial(lookup, rows, key="product_id", spread_by=spread_by, keys_like=keys_like)
+    if not translate:
+        return with_entries(tables["products"])
+    products, names = tables["products"], tables["category_translation"]
+    if fits_broadcast(names):
+        # Translating last keeps the catalogue's size known, so that a small one is broadcast too.
+        return with_entries(products).join(names, "product_category_name", "left")
+    return with_entries(lookup(products, names, "product_category_name", spread_by="product_id"))
 
 
 def order_master(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
