@@ -43,6 +43,11 @@ def test_a_refused_setting_is_explained(capsys):
     assert "forest_trees must be from 50 to 300" in capsys.readouterr().err
 
 
+def test_a_missing_table_is_named(run, tmp_path, reports):
+    assert run("order_status_counts", tmp_path) == 1
+    assert "shop_orders.parquet" in reports.text
+
+
 def test_a_result_is_shown_or_saved_but_never_overwritten(run, spark, odd_dir, tmp_path, capsys, reports):
     assert run("order_status_counts", odd_dir) == 0
     assert "cancelled" in capsys.readouterr().out

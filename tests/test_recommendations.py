@@ -113,7 +113,7 @@ def test_each_customers_factors_are_the_ridge_solution(spark, odd_dir, monkeypat
     monkeypatch.setattr(factorization, "MAX_RATINGS_PER_TASK", ratings_per_task)
     monkeypatch.setattr(factorization, "RATINGS_PER_PART", 4)
     given = stored(recommendations.product_ratings(spark, odd_dir))
-    model = Recommender.fit(given, AlsSettings(rank=4, rounds=2))
+    model = Recommender.fit(given, AlsSettings(rank=4, iterations=2))
     customers, products = factors(model.customers, CUSTOMER), factors(model.products, PRODUCT)
     for customer, own in given.toPandas().groupby(CUSTOMER):
         rated = products.loc[own[PRODUCT]].to_numpy()

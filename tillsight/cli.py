@@ -10,6 +10,8 @@ from datetime import date
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
 
+from pyspark.errors import AnalysisException
+
 from tillsight.jobs import JOBS, Job
 from tillsight.reporting import log
 from tillsight.session import build_session
@@ -31,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             log.info("Wrote %s", save)
         else:
             job(spark, **options).show(show, truncate=60)
-    except (ValueError, OSError) as error:
+    except (ValueError, OSError, AnalysisException) as error:
         log.error("%s stopped: %s", job.__name__, error)
         return 1
     return 0

@@ -25,7 +25,7 @@ from tillsight.operators.segment_quality import Quality, SegmentMoments, segment
 
 Point = Sequence[float]
 
-MAX_ROUNDS = 100
+MAX_ITERATIONS = 100
 # The width, in standard deviations, of the noise that keeps a Gaussian from collapsing onto one shared value.
 _MIXTURE_JITTER = 0.1
 _MIXTURE_TOLERANCE_PER_ROW = 1e-5
@@ -68,10 +68,10 @@ class Clustering(Protocol):
 
 @dataclass(frozen=True)
 class NearestCentres:
-    """A k-means model, with the number of rounds its fit took."""
+    """A k-means model, with the number of iterations its fit took."""
 
     centres: Sequence[Point]
-    rounds: int
+    iterations: int
 
     def segment(self, columns: Sequence[str]) -> Column:
         """The nearest centre."""
@@ -133,17 +133,17 @@ class Mixture:
         return F.array(*densities)
 
 
-def fit_kmeans(points: Points, k: int, rounds: int = MAX_ROUNDS) -> NearestCentres:
+def fit_kmeans(points: Points, k: int, iterations: int = MAX_ITERATIONS) -> NearestCentres:
     """At most ``k`` centres, each with members, in ascending order. Few distinct points give fewer centres."""
     if points.all_equal:
         # MLlib fails when it finds only one starting centre.
-        return NearestCentres([[0.0] * len(points.columns)], rounds=0)
-    model = points.fit(KMeans(k=k, maxIter=rounds, seed=SEED), points.columns)
+        return NearestCentres([[0.0] * len(points.columns)], iterations=0)
+    model = points.fit(KMeans(k=k, maxIter=iterations, seed=SEED), points.columns)
     sized = zip(model.clusterCenters(), model.summary.clusterSizes)
     return NearestCentres(sorted(centre.tolist() for centre, size in sized if size), model.summary.numIter)
 
 
-def fit_bisecting(points: Points, k: int, rounds: int = MAX_ROUNDS) -> SplitTree:
+def fit_bisecting(points: Points, k: int, iterations: int = MAX_ITERATIONS) -> SplitTree:
     """Split the segment with the greatest squared error in two until there are ``k``, or none can be split.
 
     MLlib's own bisecting k-means can't make its first split on centred data, and never stops a split early.
@@ -155,20 +155,20 @@ def fit_bisecting(points: Points, k: int, rounds: int = MAX_ROUNDS) -> SplitTree
         if not widest.squared_error:
             break
         members = points.rows.where(SplitTree(splits).segment(points.columns) == widest.segment)
-        halves = fit_kmeans(replace(points, rows=members, count=widest.size), 2, rounds)
+        halves = fit_kmeans(replace(points, rows=members, count=widest.size), 2, iterations)
         splits.append((widest.segment, halves))
         segments = _moments(points, SplitTree(splits))
     return SplitTree(splits, [segment.mean for segment in segments])
 
 
-def fit_mixture(points: Points, k: int, rounds: int = MAX_ROUNDS) -> Mixture:
+def fit_mixture(points: Points, k: int, iterations: int = MAX_ITERATIONS) -> Mixture:
     """Fit ``k`` Gaussians by expectation-maximisation.
 
     Where many rows share a value, such as a count of 1, the likelihood grows without limit as a component narrows
     onto it. A little repeatable noise on the training copy puts a floor under every variance.
     """
     jittered = [F.col(name) + (uniform_draw(points.key, name) - 0.5) * _MIXTURE_JITTER for name in points.columns]
-    learner = GaussianMixture(k=k, maxIter=rounds, tol=_MIXTURE_TOLERANCE_PER_ROW * points.count, seed=SEED)
+    learner = GaussianMixture(k=k, maxIter=iterations, tol=_MIXTURE_TOLERANCE_PER_ROW * points.count, seed=SEED)
     model = points.fit(learner, jittered)
     components = sorted(
         (gaussian.mean.toArray().tolist(), gaussian.cov.toArray().tolist(), weight)

@@ -30,10 +30,10 @@ _RATINGS_PER_BLOCK_PAIR = 5_000
 
 @dataclass(frozen=True)
 class AlsSettings:
-    """The number of factors, the number of rounds and the penalty per rating."""
+    """The number of factors, the number of iterations and the penalty per rating."""
 
     rank: int = 20
-    rounds: int = 15
+    iterations: int = 15
     penalty: float = 0.1
 
 
@@ -53,7 +53,7 @@ def factorize(ratings: DataFrame, settings: AlsSettings) -> tuple[DataFrame, Dat
 def factorize_in_blocks(ratings: DataFrame, settings: AlsSettings, total: int) -> tuple[DataFrame, DataFrame]:
     """Fit with MLlib. Its starting factors depend on the number of blocks, so that follows from ``total`` alone."""
     blocks = math.ceil(math.sqrt(total / _RATINGS_PER_BLOCK_PAIR))
-    learner = ALS(rank=settings.rank, maxIter=settings.rounds, regParam=settings.penalty, seed=SEED)
+    learner = ALS(rank=settings.rank, maxIter=settings.iterations, regParam=settings.penalty, seed=SEED)
     model = learner.setNumBlocks(blocks).fit(ratings)
     return model.userFactors.toDF("id", "factors"), model.itemFactors.toDF("id", "factors")
 
@@ -77,7 +77,7 @@ def factorize_in_parts(ratings: DataFrame, settings: AlsSettings) -> tuple[DataF
     start = F.array(*[uniform_draw("id", f"factor {position}") - 0.5 for position in range(settings.rank)])
     users = ratings.select(F.col("user").alias("id"), parts("user").alias("parts")).distinct()
     users, items = users.withColumn("factors", start.cast("array<float>")), None
-    for _ in range(settings.rounds):
+    for _ in range(settings.iterations):
         items = solve_side("item", "user", users)
         users = solve_side("user", "item", items)
     return users.drop("parts"), items.drop("parts")

@@ -71,8 +71,8 @@ def read_training_csv(spark: SparkSession, path: str, labels: tuple[str, ...] =
     present = {"order_id", *labels, *csv_header(spark, path)}
     columns = {name: kind for name, kind in TRAINING_COLUMNS.items() if name in present}
     records = checkpointed(read_csv_by_name(spark, path, columns))
-    if misfit := records.where(F.col(MISFIT).isNotNull()).first():
-        raise ValueError(f"{path} has records that don't fit its columns, such as: {misfit[MISFIT]}")
+    if misfit := records.where(F.col(MISFIT).isNotNull() | F.col("order_id").isNull()).first():
+        raise ValueError(f"{path} has records that don't fit or lack an order_id, such as: {misfit[MISFIT] or misfit}")
     return records.drop(MISFIT)
 
 

@@ -34,7 +34,7 @@ from tillsight.sources.workspace import output_folder
 
 SEGMENT_COUNTS = range(2, 9)
 DEFAULT_SEGMENTS = 4
-SWEEP_ROUNDS = 50
+SWEEP_ITERATIONS = 50
 SEGMENTS_FILE = "customer_segments.csv"
 MODEL_FOLDER = "models/segments"
 _DOCUMENT = "segments.json"
@@ -86,7 +86,7 @@ class Sweep:
         points = customers.points
 
         def trial(k: int) -> tuple[NearestCentres, Quality]:
-            model = fit_kmeans(points, k, SWEEP_ROUNDS)
+            model = fit_kmeans(points, k, SWEEP_ITERATIONS)
             return model, quality_of(points, model)
 
         models, qualities = zip(*map_concurrently(points.rows.sparkSession, trial, counts))
@@ -99,9 +99,11 @@ class Sweep:
         return max(judged, key=lambda k: self.qualities[k].silhouette, default=min(self.qualities))
 
     def best_model(self, customers: ScaledCustomers) -> NearestCentres:
-        """The best count's model with the full number of rounds. A fit that converged early would only be repeated."""
+        """The best count's model, refitted with the full number of iterations unless it had already converged."""
         model = self.models[self.best_count]
-        return in_role_order(model if model.rounds < SWEEP_ROUNDS else fit_kmeans(customers.points, self.best_count))
+        if model.iterations >= SWEEP_ITERATIONS:
+            model = fit_kmeans(customers.points, self.best_count)
+        return in_role_order(model)
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per count."""
