@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.joins import lookup
-from tillsight.sources.workspace import cached, stored
+from tillsight.sources.workspace import stored
 
 # FP-growth merges all baskets with a given item into one task's tree, so it only gets inputs up to this size.
 MAX_TREE_BASKETS = 5_000_000
@@ -25,15 +25,16 @@ def collect_baskets(purchases: DataFrame, key: str, item: str, min_size: int = 2
 
 
 def frequent_sets(baskets: DataFrame, basket_total: int, min_support: float) -> DataFrame:
-    """Every set of ``items`` in at least ``min_support`` of the ``basket_total`` baskets, with its ``basket_count``."""
+    """Every set of ``items`` in at least ``min_support`` of the ``basket_total`` baskets, with its ``basket_count``.
+
+    The baskets are read several times and should be checkpointed.
+    """
     min_count = max(math.ceil(_as_written(min_support) * basket_total), 1)
     if basket_total > MAX_TREE_BASKETS:
         return count_sets_by_size(baskets, min_count)
     # MLlib rounds support times total up in floating point; aiming half a basket lower makes equality count.
-    miner = FPGrowth(minSupport=(min_count - 0.5) / max(basket_total, 1))
-    with cached(baskets.select("items")) as items:
-        found = miner.fit(items).freqItemsets
-        return stored(found.select(F.sort_array("items").alias("items"), F.col("freq").alias("basket_count")))
+    found = FPGrowth(minSupport=(min_count - 0.5) / max(basket_total, 1)).fit(baskets).freqItemsets
+    return stored(found.select(F.sort_array("items").alias("items"), F.col("freq").alias("basket_count")))
 
 
 def count_sets_by_size(baskets: DataFrame, min_count: int) -> DataFrame:

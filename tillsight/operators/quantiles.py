@@ -45,6 +45,7 @@ def exact_column_summaries(frame: DataFrame, columns: Sequence[str]) -> DataFram
     """:func:`exact_summary` of several columns in one pass: a row per column, even one without values."""
     summaries = exact_summary(stack(frame, as_doubles(columns), "column_name", "value"), "value", ["column_name"])
     names = literal_table(frame.sparkSession, [[name] for name in columns], "column_name string")
+    # There is at most one summary per column.
     return names.join(F.broadcast(summaries), "column_name", "left").fillna({"value_count": 0})
 
 

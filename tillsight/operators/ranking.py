@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillsight.sources.workspace import checkpointed
 
 Ordering = Sequence[Column | str]
+_RANGE = "_range"
 _SLICE = "_slice"
 
 
@@ -40,19 +41,19 @@ def with_running_totals(
     on its own and shifted by the totals of the ranges before it. The checkpoint fixes the sampled range bounds, so
     both steps see the same ranges even if a task is retried.
     """
-    sliced = checkpointed(
-        frame.repartitionByRange(*groups, *order).withColumn(
-            _SLICE, F.struct(F.spark_partition_id().alias("_range"), *groups)
-        )
-    )
+    ranged = checkpointed(frame.repartitionByRange(*groups, *order).withColumn(_RANGE, F.spark_partition_id()))
+    ranges = max(ranged.rdd.getNumPartitions(), 1)
+    # A slice is one group's part of one range. As a struct, it also joins where a group value is null.
+    sliced = ranged.withColumn(_SLICE, F.struct(_RANGE, *groups))
     whole_group = Window.partitionBy(*[F.col(_SLICE)[name] for name in groups])
-    earlier_slices = whole_group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_slices = whole_group.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(_RANGE, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
     offsets = (
-        sliced.groupBy(_SLICE)
+        sliced.groupBy(_RANGE, _SLICE)
         .agg(*[F.sum(weight).alias(weight) for weight in weights])
         .select(
+            _RANGE,
             _SLICE,
             *[F.zeroifnull(F.sum(weight).over(earlier_slices)).alias(f"{weight}_before") for weight in weights],
             *[F.sum(weight).over(whole_group).alias(f"{weight}_total") for weight in weights],
@@ -62,7 +63,8 @@ def with_running_totals(
         f"{weight}_before": F.col(f"{weight}_before") + F.zeroifnull(F.sum(weight).over(earlier_rows))
         for weight in weights
     }
-    return sliced.join(offsets, _SLICE).withColumns(shifted).drop(_SLICE)
+    joined = sliced.repartitionById(ranges, _RANGE).join(offsets.repartitionById(ranges, _RANGE), [_RANGE, _SLICE])
+    return joined.withColumns(shifted).drop(_RANGE, _SLICE)
 
 
 def with_index(frame: DataFrame, order: Ordering, groups: Sequence[str] = ()) -> DataFrame:

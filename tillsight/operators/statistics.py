@@ -102,6 +102,7 @@ def clipped_histogram(frame: DataFrame, value: str, low: float, high: float, bin
     clipped = F.greatest(F.least(F.col(value), F.lit(high)), F.lit(low))
     position = F.least(F.floor((clipped - low) / width), F.lit(bins - 1))
     counts = frame.where(F.col(value).isNotNull()).groupBy(position.alias("id")).count()
+    # There is at most one count per bin.
     return (
         frame.sparkSession.range(0, bins, numPartitions=1)
         .join(F.broadcast(counts), "id", "left")

@@ -33,10 +33,9 @@ def fit_and_tune(data: TrainingData, models: Sequence[str]) -> tuple[dict[str, P
     def tuned(name: str) -> Predictor:
         search = SEARCHES[name]
         validation = validations[name] = validate(data, search)
+        log.info("Tuned %s by %s: %d settings, %.1f s", name, search.method, len(search.settings), validation.seconds)
         is_contained = Setting.of(CLASSIFIERS[name]()).contains(validation.best)
-        winner = refit_best(data, validation, standard(name) if is_contained else None)
-        log.info("Tuned %s by %s over %d settings in %.1f s", name, search.method, len(search.settings), winner.seconds)
-        return winner
+        return refit_best(data, validation, standard(name) if is_contained else None)
 
     fits = {name: partial(standard, name) for name in models}
     fits |= {f"{name}_tuned": partial(tuned, name) for name in SEARCHES}

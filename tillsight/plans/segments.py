@@ -128,7 +128,7 @@ def segment_customers(customers: ScaledCustomers, model_dir: str) -> DataFrame:
     model = SegmentModel(customers.scaling, sweep.best_model(customers).centres)
     model.save(spark, model_dir)
     segmented = model.assign(customers.rows.select(CUSTOMER, *FIGURES))
-    report("Segments", profile_segments(segmented))
+    report("Segments", profile_segments(segmented).orderBy("segment"))
     return segmented
 
 

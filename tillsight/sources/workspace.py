@@ -3,8 +3,6 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,13 +52,3 @@ def stored(frame: DataFrame) -> DataFrame:
     path = fresh_folder(spark, "table")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` on the executors while an iterative fit reads it."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
