@@ -1,12 +1,10 @@
 """Column expressions. The garbled texts are made up for these tests."""
 
 import ast
-import math
 
 import pytest
 from pyspark.sql import functions as F
 
-from tillsight.functions.distributions import chi_square_tail
 from tillsight.functions.draws import uniform_draw
 from tillsight.functions.list_text import format_list, parse_list
 from tillsight.functions.marketplace import parse_score
@@ -65,11 +63,3 @@ def test_the_first_of_equally_near_points_wins(spark):
     nearest = applied(spark, lambda _: nearest_point(["value"], [[-1.0], [1.0], [1e-7]]), [-3.0, 0.9, 0.0], "double")
     assert nearest == [0, 1, 2]
     assert applied(spark, lambda _: nearest_point(["value"], [[1.0], [-1.0]]), [0.0], "double") == [0]
-
-
-@pytest.mark.parametrize("degrees", [1, 2, 7, 40, 3001, 200_000])
-def test_chi_square_tail_agrees_with_the_gamma_function(spark, degrees):
-    upper_gamma = spark._jvm.org.apache.commons.math3.special.Gamma.regularizedGammaQ
-    for deviations in (-20, -2, 0, 0.5, 3, 40):
-        statistic = max(degrees + deviations * math.sqrt(2 * degrees), 0.0)
-        assert chi_square_tail(statistic, degrees) == pytest.approx(upper_gamma(degrees / 2, statistic / 2), abs=1e-9)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, query, rows_of
-from tillsight.functions.distributions import chi_square_tail
+from tillsight.operators.chi_square import p_value
 from tillsight.operators.quantiles import QUARTILES, exact_summary
 from tillsight.operators.sampling import sample_exactly, with_test_flag
 from tillsight.operators.statistics import clipped_histogram, estimate_distinct
@@ -27,6 +27,16 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+def chi_square_tail(statistic, degrees):
+    """The tail as a finite sum (Abramowitz and Stegun, 26.4.4 and 26.4.5)."""
+    half, (terms, odd) = statistic / 2, divmod(degrees, 2)
+    if not half:
+        return 1.0
+    powers = (index + odd / 2 for index in range(terms))
+    series = math.fsum(math.exp(power * math.log(half) - half - math.lgamma(power + 1)) for power in powers)
+    return series + odd * math.erfc(math.sqrt(half))
+
+
 def test_exact_quartiles_interpolate_like_numpy(spark):
     draw = np.random.default_rng(2)
     groups = {"one": [4.0], "two": [1.0, 2.0], "ties": [0.0] * 70 + [-3.0, 9.0] * 15, "many": draw.normal(size=998)}
@@ -72,6 +82,16 @@ def test_customers_and_products_are_estimated_closely(spark, data_dir):
     assert dict(distinct_counts_approx(spark, data_dir).collect()) == pytest.approx(exact, rel=0.03)
 
 
+def test_p_values_hold_from_one_degree_of_freedom_to_very_many(spark):
+    tests = [
+        (max(degrees + deviations * math.sqrt(2 * degrees), 0.0), degrees)
+        for degrees in (1, 2, 7, 40, 3001, 200_000)
+        for deviations in (-20, -2, 0, 0.5, 3, 40, 1e9)
+    ]
+    found = literal_table(spark, tests, "chi_square double, degrees_of_freedom bigint").select(p_value()).collect()
+    assert [row[0] for row in found] == pytest.approx([chi_square_tail(*test) for test in tests], abs=1e-9)
+
+
 def test_the_forty_smallest_p_values_are_selected(spark, data_dir):
     tests = query(data_dir, CHI_SQUARE_TESTS)
     merits = [

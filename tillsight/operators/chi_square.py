@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.distributions import chi_square_p_value
 from tillsight.operators.features import FeatureSet, feature_cells
 
 _COMPARED_DECIMALS = 10
+# Spark SQL has no gamma function of its own, but ships this class.
+_GAMMA = "org.apache.commons.math3.special.Gamma"
 
 
 def chi_square_tests(labelled: DataFrame, features: FeatureSet) -> DataFrame:
@@ -36,8 +37,13 @@ def chi_square_tests(labelled: DataFrame, features: FeatureSet) -> DataFrame:
     return tests.where((F.col("degrees_of_freedom") > 0) & F.lit(0 < positives < rows))
 
 
+def p_value() -> Column:
+    """The chance that a chi-square variable with a test's degrees of freedom exceeds its statistic."""
+    halves = F.col("degrees_of_freedom") / 2, F.col("chi_square") / 2
+    return F.java_method(F.lit(_GAMMA), F.lit("regularizedGammaQ"), *halves).cast("double")
+
+
 def most_significant(tests: DataFrame, count: int) -> DataFrame:
     """The ``count`` tests with the smallest p-values; ties go to the lower feature name."""
-    p_value = chi_square_p_value(F.col("chi_square"), F.col("degrees_of_freedom"))
-    ranked = tests.withColumn("p_value", F.round(p_value, _COMPARED_DECIMALS)).orderBy("p_value", "feature")
+    ranked = tests.withColumn("p_value", F.round(p_value(), _COMPARED_DECIMALS)).orderBy("p_value", "feature")
     return ranked.limit(count).drop("p_value")

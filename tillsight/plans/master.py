@@ -53,8 +53,9 @@ def master_table(spark: SparkSession, folder: str) -> KeyedTable:
 def master_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The named master columns of every complete order, from the stored master if ``data_dir`` has one."""
     table = master_table(spark, data_dir)
-    if table.version() is not None:
-        return table.read().select(*columns)
+    if (version := table.version()) is not None:
+        log.info("Reading version %d of %s", version, table.path)
+        return table.read(version).select(*columns)
     return build_master(Catalog(spark, data_dir), columns)
 
 
