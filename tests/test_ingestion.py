@@ -1,6 +1,7 @@
 """Loading CSV exports. The broken records are made up for these tests."""
 
 import csv
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ from tests.support import rows_of
 from tillsight.plans.ingestion import load_source_csvs
 from tillsight.sources import text_files
 from tillsight.sources.catalog import Catalog, table_path
+from tillsight.sources.literals import literal_table
 from tillsight.sources.schemas import COLUMNS, SOURCE_TABLES, schema_of
 from tillsight.sources.text_files import MISFIT, read_csv, write_csv
 
@@ -47,6 +49,14 @@ def test_written_csv_reads_back_unchanged(spark, odd_dir, tmp_path):
     assert sorted(rows_of(read_back), key=repr) == without_empty_text(reviews.collect())
 
 
+def test_every_short_run_of_awkward_characters_survives_a_file(spark, tmp_path):
+    texts = ["".join(run) for run in product(["", "a", *',"\\\n\r #\0\ufeff'], repeat=3)]
+    rows = list(zip(texts, reversed(texts)))
+    write_csv(literal_table(spark, rows, "first string, last string"), str(tmp_path / "runs.csv"))
+    read_back = read_csv(spark, str(tmp_path / "runs.csv"), "first string, last string")
+    assert sorted(rows_of(read_back), key=repr) == without_empty_text(rows)
+
+
 def test_columns_are_found_by_name_and_misfits_are_set_aside(spark, csv_dir, reports):
     header = ["payment_value", "note", "payment_installments", "payment_type", "payment_sequential", "order_id"]
     records = [[9.5, "fine", 2, "card", 1, "a"], ["much", "", 1, "card", 1, "b"], [1, "short"], [*"1234567"]]

@@ -1,7 +1,7 @@
 """K-means, bisecting k-means and Gaussian mixtures over a few standardised columns.
 
 MLlib does the fitting. A fitted model is kept as plain numbers and assigns segments with a column expression, so
-several models can be applied and judged in one pass, and segments are numbered by their centres rather than by chance.
+all three kinds are applied and judged alike, and segments are numbered by their centres rather than by chance.
 """
 
 import math
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.draws import SEED, uniform_draw
-from tillsight.functions.numeric import nearest_point, position_of_largest, weighted_sum
+from tillsight.functions.numeric import nearest_point, position_of_largest, squared_distance, weighted_sum
 from tillsight.learning.layout import fit_slots, laid_out, light_tasks
 from tillsight.operators.scaling import Standardizer
 from tillsight.operators.segment_quality import Quality, SegmentMoments, segment_moments, segmentation_quality
@@ -28,6 +28,7 @@ Point = Sequence[float]
 MAX_ITERATIONS = 100
 # The width, in standard deviations, of the noise that keeps a Gaussian from collapsing onto one shared value.
 _MIXTURE_JITTER = 0.1
+# MLlib's tolerance applies to the likelihood summed over all rows, so it has to grow with them.
 _MIXTURE_TOLERANCE_PER_ROW = 1e-5
 
 
@@ -91,7 +92,8 @@ class SplitTree:
         def descend(segment: int, start: int) -> Column:
             for step, (divided, halves) in enumerate(self.splits[start:], start + 1):
                 if divided == segment:
-                    return F.when(halves.segment(columns) == 0, descend(segment, step)).otherwise(descend(step, step))
+                    to_first, to_second = (squared_distance(columns, centre) for centre in halves.centres)
+                    return F.when(to_first <= to_second, descend(segment, step)).otherwise(descend(step, step))
             return F.lit(segment)
 
         return descend(0, 0)

@@ -69,10 +69,13 @@ def tables_for_orders(tables: Catalog, orders: DataFrame) -> Catalog:
 
     If the orders are few, the large tables are filtered while they are scanned rather than shuffled whole.
     """
-    keys = dict.fromkeys(("order_items", "order_payments", "order_reviews"), "order_id")
-    narrowed = {
-        name: narrow_to(tables[name], orders, key) for name, key in {**keys, "shop_customers": "customer_id"}.items()
+    keys = {
+        "order_items": "order_id",
+        "order_payments": "order_id",
+        "order_reviews": "order_id",
+        "shop_customers": "customer_id",
     }
+    narrowed = {name: narrow_to(tables[name], orders, key) for name, key in keys.items()}
     return tables.with_tables(shop_orders=orders, **narrowed)
 
 

@@ -13,11 +13,12 @@ MISFIT = "misfit_record"
 # A CSV file beyond this size is worth splitting among tasks.
 SPLIT_FROM_BYTES = 256 * 2**20
 
-# RFC 4180: quotes are doubled, backslashes and outer white space are plain text.
+# RFC 4180: quotes are doubled, backslashes, NUL characters and outer white space are plain text.
 _CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -78,7 +79,10 @@ def _reads_by_line(spark: SparkSession, path: str) -> bool:
     _require_file(spark, path)
     if largest_file_bytes(spark, path) < SPLIT_FROM_BYTES:
         return False
-    return spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+    if spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty():
+        return True
+    log.warning("%s has records that span lines, so it can't be split; smaller pieces would load faster", path)
+    return False
 
 
 def _csv_reader(spark: SparkSession, by_line: bool) -> DataFrameReader:
