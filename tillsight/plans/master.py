@@ -67,7 +67,7 @@ def build_master(tables: Catalog, columns: Sequence[str] = MASTER_COLUMNS) -> Da
 def tables_for_orders(tables: Catalog, orders: DataFrame) -> Catalog:
     """A catalog for building the master rows of just ``orders``.
 
-    If the orders are few, the large tables are filtered while they are scanned rather than shuffled whole.
+    The large tables are filtered while they are scanned rather than shuffled whole.
     """
     keys = {
         "order_items": "order_id",

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators.joins import fits_broadcast
+from tillsight.operators.joins import split_by_keys
 from tillsight.sources.files import join_path, list_names, publish
 
 FOLD_EVERY = 8
@@ -106,12 +106,9 @@ class KeyedTable:
         reader = self.spark.read.schema(oldest.schema)
         base, *later = [reader.parquet(self._path(layer)).withColumn(VERSION, F.lit(layer.last)) for layer in layers]
         changes = reduce(DataFrame.unionByName, later)
-        if not fits_broadcast(changes.select(self.key)):
-            return self._one_row_per_key(base.unionByName(changes))
-        # Few keys changed: the bulk of the oldest layer passes through without a shuffle.
-        changed_keys = F.broadcast(changes.select(self.key))
-        changed = self._one_row_per_key(base.join(changed_keys, self.key, "left_semi").unionByName(changes))
-        return oldest.join(changed_keys, self.key, "left_anti").unionByName(changed).select(oldest.columns)
+        # The bulk of the oldest layer passes through without a shuffle.
+        touched, untouched = split_by_keys(base, changes, self.key)
+        return untouched.drop(VERSION).unionByName(self._one_row_per_key(touched.unionByName(changes)))
 
     def _one_row_per_key(self, rows: DataFrame) -> DataFrame:
         columns = [name for name in rows.columns if name != VERSION]

@@ -1,6 +1,5 @@
 """Intermediate results, kept in the shared folder named by ``spark.checkpoint.dir`` so they outlive any executor."""
 
-import re
 import tempfile
 import uuid
 
@@ -14,7 +13,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="tillsight-")
     if context.getCheckpointDir() is None:
