@@ -42,6 +42,11 @@ def test_a_restart_builds_only_what_is_missing(export_dir, stopped_run):
     assert {path.parent.name for path in changed} == {baskets.RULES_FILE}
 
 
+def test_files_that_did_not_appear_are_named(spark, tiny_dir):
+    with patch.object(dashboard, "_build"), pytest.raises(FileNotFoundError, match=", ".join(dashboard.FILE_SCHEMAS)):
+        dashboard.dashboard_export(spark, tiny_dir)
+
+
 def test_all_six_files_hold_each_record_once(spark, tiny_dir, export_dir, record_counts):
     ids = query(tiny_dir, RATING_ID_DICTIONARIES).to_pandas().groupby("kind")
     assert record_counts == {

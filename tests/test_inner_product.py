@@ -38,3 +38,9 @@ def test_top_matches_equal_brute_force(spark, queries, candidates, tile_rows, de
     found = top_inner_products(*tables, count=5, decimals=decimals, tile_rows=tile_rows)
     assert rows_of(found) == expected
     assert "NestedLoop" not in plan_of(found) and "Cartesian" not in plan_of(found)
+
+
+def test_of_many_copies_the_first_ones_rank(spark):
+    ones = np.ones((300, 6), np.float32)
+    found = top_inner_products(factor_table(spark, "q", ones[:1]), "q", factor_table(spark, "c", ones), "c", 2, 4, 100)
+    assert rows_of(found) == [("q0000", 1, "c0000", 6.0), ("q0000", 2, "c0001", 6.0)]

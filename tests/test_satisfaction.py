@@ -92,6 +92,11 @@ def test_each_model_fits_its_own_loss(results):
     assert log_loss < -share * np.log(share) - (1 - share) * np.log(1 - share)
 
 
+def test_orders_without_a_usable_review_can_be_left_out(spark, sample_dir, orders):
+    data = satisfaction.satisfaction_data(spark, sample_dir, reviewed_only=True)
+    assert data.total_count == (orders.review_score > 0).sum() < len(orders)
+
+
 def test_comments_help_where_there_are_any(results, sample_dir):
     scored = results["text"].merge(query(sample_dir, REVIEW_TOKENS).to_pandas())
     assert (scored.has_comment == (scored.tokens.map(len) > 0)).all()

@@ -5,12 +5,14 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests import odd_marketplace
 from tests.support import Results, pairwise_silhouette, query, rows_of
 from tillsight.learning.clustering import fit_bisecting, fit_kmeans
+from tillsight.operators.segment_quality import MAX_SEGMENTS, segment_moments
 from tillsight.plans import segments
-from tillsight.plans.customers import FIGURES, ScaledCustomers, rfm_principal_components
+from tillsight.plans.customers import FIGURES, ScaledCustomers, rfm_principal_components, scaled_customers
 from tillsight.plans.customers_sql import CUSTOMER_RFM
 from tillsight.plans.segment_views import profile_segments, score_segmentation
 from tillsight.plans.uploads import INVALID_LINES_FILE, uploaded_customer_segments
@@ -168,6 +170,17 @@ def test_copies_of_two_customers_are_split_only_once(spark):
     assert len(fit_bisecting(points, 4).centres) == len(fit_kmeans(points, 4).centres) == 2
 
 
+def test_a_winner_that_had_not_converged_is_refitted(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(segments, "SWEEP_ITERATIONS", 1)
+    scaled = scaled_customers(spark, tiny_dir)
+    assert segments.Sweep.run(scaled, [3]).best_model(scaled).iterations > 1
+
+
+def test_an_id_is_not_taken_for_a_segment(spark):
+    with pytest.raises(ValueError, match="an id"):
+        segment_moments(spark.range(MAX_SEGMENTS + 1), ["id"], F.col("id"))
+
+
 def test_segmenting_nobody_is_refused(spark, empty_dir):
     with pytest.raises(ValueError, match="no rows"):
         segments.customer_segmentation(spark, empty_dir)

@@ -1,5 +1,6 @@
 """The shared folder, published files, model versions and keyed tables."""
 
+import tempfile
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -29,12 +30,17 @@ def test_intermediate_results_lie_in_the_folder_that_the_session_names(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = Mock()
-    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
+def test_only_a_single_machine_may_do_without_a_shared_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    session = Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(cluster)
+        workspace.shared_folder(session)
+    session.sparkContext.master = "local[2]"
+    folder = workspace.shared_folder(session)
+    assert Path(folder).parent == tmp_path
+    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
 
 
 def test_an_existing_result_is_never_overwritten(spark, tmp_path):
@@ -80,6 +86,8 @@ def test_totals_survive_replays_and_folding(spark, tmp_path):
         table.upsert(pairs(spark, all=1), 0)
 
 
-def test_reading_a_table_that_was_never_written_says_so(spark, tmp_path):
+def test_reading_what_was_never_written_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no table"):
         KeyedTable(spark, str(tmp_path), "name").read()
+    with pytest.raises(FileNotFoundError, match="nothing has been saved"):
+        latest_version(spark, str(tmp_path))

@@ -12,8 +12,8 @@ from tillsight.plans.customers_sql import CUSTOMER_RFM
 from tillsight.plans.exploration_sql import MONTHLY_REVENUE
 from tillsight.plans.request_scoring import score_satisfaction_requests, train_satisfaction_form
 from tillsight.plans.rollups_sql import LATEST_REVIEW_PER_ORDER
-from tillsight.streaming.live_table import LiveTable
-from tillsight.streaming.marketplace import follow_stream
+from tillsight.streaming.live_table import LiveTable, read_table_stream
+from tillsight.streaming.marketplace import follow_stream, live_latest_reviews
 
 
 def streamed_with_a_crash(spark, folder, source, **options):
@@ -46,6 +46,21 @@ def test_latest_reviews(spark, odd_dir, tmp_path):
     assert_same_rows(live.toArrow(), query(odd_dir, LATEST_REVIEW_PER_ORDER))
 
 
+def test_a_running_stream_picks_up_new_files_and_ignores_an_older_review(spark, tmp_path):
+    landing, live = tmp_path / "landing", live_latest_reviews(spark, str(tmp_path / "live"))
+    landing.mkdir()
+    running = live.follow(read_table_stream(spark, str(landing), live.source), interval="200 milliseconds")
+    newest, older, undated = odd_marketplace.REVIEWS[:3]
+    try:
+        for arrival, expected in ((older, older), (newest, newest), (undated, newest)):
+            pq.write_table(arrow_table(live.source, [arrival]), tmp_path / "arriving")
+            (tmp_path / "arriving").rename(landing / f"{arrival[0]}.parquet")
+            running.processAllAvailable()
+            assert [row.review_id for row in live.read().collect()] == [expected[0]]
+    finally:
+        running.stop()
+
+
 def test_monthly_revenue(spark, odd_dir, tmp_path):
     live = streamed_with_a_crash(spark, tmp_path, "order_payments", table="monthly_revenue", data_dir=odd_dir)
     months = live.toPandas().set_index("year_month")

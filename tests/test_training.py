@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, pairwise_auc
 from tillsight.functions.draws import uniform_draw
 from tillsight.learning import learners
+from tillsight.learning.encoder import MAX_FEATURES, Encoder
 from tillsight.learning.layout import fit_slots, laid_out, light_tasks, tree_tasks
 from tillsight.learning.mllib_models import first_trees
 from tillsight.learning.predictor import Predictor
@@ -111,6 +112,11 @@ def test_rows_with_nothing_to_learn_are_refused(rows):
         TrainingData.prepare(rows, "id", FeatureSet(["constant"]))
 
 
+def test_an_id_is_not_taken_for_a_category(spark):
+    with pytest.raises(ValueError, match="too many for categories"):
+        Encoder.fit(spark.range(MAX_FEATURES + 1), FeatureSet([], ["id"]), MAX_FEATURES + 1)
+
+
 def test_large_inputs_get_many_tasks_and_one_fit_at_a_time(spark):
     assert tree_tasks(0) == light_tasks(10) == 1
     assert tree_tasks(10**10) == light_tasks(10**10) == 50_000
