@@ -120,6 +120,24 @@ def logistic_optimum(features: np.ndarray, labels: np.ndarray, penalty: float =
     return weights[:-1], weights[-1]
 
 
+def logistic_chances(features: pd.DataFrame, labels: pd.Series, is_training: pd.Series) -> pd.Series:
+    """Every row's probability under the logistic optimum of the training rows, scaled to unit deviation."""
+    scaled = features / features[is_training].std()
+    weights, intercept = logistic_optimum(scaled[is_training].to_numpy(), labels[is_training].to_numpy())
+    return (1 + np.tanh((scaled @ weights + intercept) / 2)) / 2
+
+
+def naive_bayes_chances(features: pd.DataFrame, labels: pd.Series, is_training: pd.Series) -> pd.Series:
+    """Every row's multinomial posterior, with the features scaled to their training range as counts."""
+    low, high = features[is_training].min(), features[is_training].max()
+    counts = ((features - low) / (high - low)).clip(0, 1)
+    totals = counts[is_training].groupby(labels).sum() + 1
+    log_shares = np.log(totals.div(totals.sum(axis=1), axis=0))
+    prior = labels[is_training].mean()
+    log_odds = counts @ (log_shares.loc[1] - log_shares.loc[0]) + np.log(prior / (1 - prior))
+    return 1 / (1 + np.exp(-log_odds))
+
+
 def pairwise_silhouette(points: np.ndarray, segments: np.ndarray) -> float:
     """The mean silhouette under squared Euclidean distance, from all distances."""
     scores = []

@@ -5,7 +5,7 @@ from functools import partial
 import numpy as np
 import pytest
 
-from tests.support import Results, feature_matrix, logistic_optimum, pairwise_auc, query
+from tests.support import Results, feature_matrix, logistic_chances, naive_bayes_chances, pairwise_auc, query
 from tillsight.plans import satisfaction, satisfaction_search
 from tillsight.plans.master_sql import ORDER_MASTER
 from tillsight.plans.order_features import SATISFACTION_FEATURES
@@ -61,26 +61,14 @@ def test_every_order_is_scored_and_held_out_ones_better_than_by_chance(results,
     assert 0.6 < held_out_auc(scored) < 0.9
 
 
-def test_logistic_regression_finds_the_optimum_of_the_training_rows(results, orders):
-    scored = results["logistic"].merge(orders)
-    training = ~scored.is_test
-    features = feature_matrix(scored, SATISFACTION_FEATURES, training)
-    features /= features[training].std()
-    weights, intercept = logistic_optimum(features[training].to_numpy(), scored.label[training].to_numpy())
-    np.testing.assert_allclose(scored.probability, 1 / (1 + np.exp(-features @ weights - intercept)), atol=0.005)
-
-
-def test_naive_bayes_gives_the_posterior_of_the_training_counts(results, orders):
-    scored = results["naive_bayes"].merge(orders)
-    training = ~scored.is_test
-    features = feature_matrix(scored, SATISFACTION_FEATURES, training)
-    low, high = features[training].min(), features[training].max()
-    features = ((features - low) / (high - low)).clip(0, 1)
-    totals = features[training].groupby(scored.label).sum() + 1
-    log_shares = np.log(totals.div(totals.sum(axis=1), axis=0))
-    prior = scored.label[training].mean()
-    log_odds = features @ (log_shares.loc[1] - log_shares.loc[0]) + np.log(prior / (1 - prior))
-    np.testing.assert_allclose(scored.probability, 1 / (1 + np.exp(-log_odds)), atol=0.001)
+@pytest.mark.parametrize(
+    ("model", "exact", "tolerance"),
+    [("logistic", logistic_chances, 0.005), ("naive_bayes", naive_bayes_chances, 0.001)],
+)
+def test_probabilities_are_those_of_the_exact_model_of_the_training_rows(results, orders, model, exact, tolerance):
+    scored = results[model].merge(orders)
+    features = feature_matrix(scored, SATISFACTION_FEATURES, ~scored.is_test)
+    np.testing.assert_allclose(scored.probability, exact(features, scored.label, ~scored.is_test), atol=tolerance)
 
 
 def test_each_model_fits_its_own_loss(results):
