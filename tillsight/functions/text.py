@@ -14,12 +14,13 @@ STOP_WORDS = tuple(
     """.split()
 )
 
-# Anything but ASCII letters and U+00C0 to U+00FF separates words.
-_SEPARATORS = "[^a-zA-ZÀ-ÿ]+"
+# A word is a run of ASCII letters and characters from U+00C0 to U+00FF.
+_WORD = "[a-zÀ-ÿ]+"
+_CAPITALS = "".join(filter(str.isupper, map(chr, range(0x100))))
 
 
 def words(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
     """The lower-cased words of a text in order, with repeats and without stop words; empty for a null text."""
-    # Separators go first: lower-casing would turn some of them, such as the Kelvin sign, into letters.
-    letters = F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), _SEPARATORS, " "))
-    return F.filter(F.split(letters, " "), lambda word: ~word.isin("", *stop_words))
+    # Full lower-casing would turn some separators, such as the Kelvin sign, into letters.
+    lowered = F.translate(F.coalesce(text, F.lit("")), _CAPITALS, _CAPITALS.lower())
+    return F.filter(F.regexp_extract_all(lowered, F.lit(_WORD), 0), lambda word: ~word.isin(*stop_words))
