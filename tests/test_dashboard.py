@@ -5,7 +5,7 @@ from unittest.mock import patch
 import pytest
 
 from tests.support import query
-from tillsight.plans import baskets, dashboard, recommendations
+from tillsight.plans import baskets, dashboard, order_value, recommendations
 from tillsight.plans.baskets_sql import ASSOCIATION_RULES
 from tillsight.plans.customers_sql import CUSTOMER_RFM
 from tillsight.plans.recommendations_sql import RATING_ID_DICTIONARIES
@@ -73,10 +73,22 @@ def test_the_leaderboard_ranks_measured_metrics(spark, export_dir):
         assert list(scores.score[scores.is_best]) == [pytest.approx(best)]
 
 
+def test_the_error_views_describe_the_best_exported_regressor(spark, export_dir):
+    errors = dashboard.exported_value_errors(spark, export_dir).first()
+    regressors = dashboard.read_export(spark, export_dir, order_value.RESULTS_FILE).toPandas()
+    assert errors.r2 == pytest.approx(regressors.r2.max())
+    assert dashboard.exported_residual_histogram(spark, export_dir).toPandas().order_count.sum() == errors.order_count
+    closest = dashboard.exported_closest_predictions(spark, export_dir, count=errors.order_count).toPandas()
+    assert closest.sort_values("rank").abs_error.is_monotonic_increasing
+    assert closest.abs_error.mean() == pytest.approx(errors.mae)
+
+
 def test_the_segment_pages_cover_all_exported_customers(spark, export_dir, record_counts):
     profile = dashboard.exported_segment_profile(spark, export_dir).toPandas()
     assert profile.customers.sum() == record_counts[dashboard.SEGMENTS_FILE]
     assert dashboard.exported_segment_boxes(spark, export_dir).count() == 3 * len(profile)
+    quality = dashboard.exported_segment_quality(spark, export_dir).first()
+    assert (quality.customers, quality.segments) == (profile.customers.sum(), len(profile))
     largest = int(profile.segment[profile.customers.idxmax()])
     sample = dashboard.exported_segment_sample(spark, export_dir, chosen=[largest], size=5)
     assert [row.segment for row in sample.collect()] == [largest] * 5

@@ -11,8 +11,3 @@ def money_sum(amount: str) -> Column:
     thresholds, ties and every model fitted to such totals the same from run to run.
     """
     return F.sum(F.rint(F.col(amount) * 100)) / 100
-
-
-def to_cents(amount: Column) -> Column:
-    """An amount rounded to whole cents, which removes the noise that arithmetic on doubles leaves."""
-    return F.rint(amount * 100) / 100

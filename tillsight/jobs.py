@@ -115,6 +115,10 @@ JOBS: tuple[Job, ...] = (
     baskets.dashboard_rule_filter,
     dashboard.dashboard_export,
     dashboard.exported_leaderboard,
+    dashboard.exported_value_errors,
+    dashboard.exported_residual_histogram,
+    dashboard.exported_closest_predictions,
+    dashboard.exported_segment_quality,
     dashboard.exported_segment_profile,
     dashboard.exported_segment_boxes,
     dashboard.exported_segment_sample,

@@ -1,7 +1,7 @@
 """K-means, bisecting k-means and Gaussian mixtures over a few standardised columns.
 
 MLlib does the fitting. A fitted model is kept as plain numbers and assigns segments with a column expression, so
-all three kinds are applied and judged alike, and segments are numbered by their centres rather than by chance.
+all three kinds are applied and scored alike, and segments are numbered by their centres rather than by chance.
 """
 
 import math

@@ -8,17 +8,24 @@ from pyspark.sql import functions as F
 
 from tillsight.concurrency import map_concurrently, run_concurrently
 from tillsight.learning.learners import CLASSIFIERS
-from tillsight.operators.metrics import leaderboard
+from tillsight.operators.metrics import leaderboard, smallest_errors
 from tillsight.plans import baskets, order_value, recommendations, satisfaction, segments
 from tillsight.plans.customers import FIGURES, REFERENCE_DATE, scaled_customers
 from tillsight.plans.master import master_table, order_master
 from tillsight.plans.satisfaction_search import fit_and_tune
-from tillsight.plans.segment_views import PLOT_SAMPLE_SIZE, profile_segments, sample_segments, segment_boxes
+from tillsight.plans.segment_views import (
+    PLOT_SAMPLE_SIZE,
+    profile_segments,
+    sample_segments,
+    score_segmentation,
+    segment_boxes,
+)
 from tillsight.reporting import log
 from tillsight.sources.files import exists, join_path
 from tillsight.sources.literals import literal_table
 from tillsight.sources.schemas import CUSTOMER, ddl
 from tillsight.sources.text_files import read_csv, read_json, write_csv
+from tillsight.sources.versions import latest_version
 from tillsight.sources.workspace import output_folder
 
 SEGMENTS_FILE = "rfm_clusters.csv"
@@ -80,6 +87,26 @@ def exported_leaderboard(spark: SparkSession, export_dir: str) -> DataFrame:
     return classifiers.unionByName(ranked("order_value", order_value.RESULTS_FILE))
 
 
+def exported_value_errors(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Summarise the errors of the best order value model on its test orders."""
+    return order_value.summarize_errors(_best_predictions(spark, export_dir))
+
+
+def exported_residual_histogram(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Bin the residuals of the best order value model on its test orders."""
+    return order_value.bin_residuals(_best_predictions(spark, export_dir))
+
+
+def exported_closest_predictions(spark: SparkSession, export_dir: str, *, count: int = 20) -> DataFrame:
+    """List the test orders that the best order value model predicted most closely."""
+    return smallest_errors(_best_predictions(spark, export_dir), "order_id", count)
+
+
+def exported_segment_quality(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Score the exported segmentation by exact silhouette and squared error."""
+    return score_segmentation(_exported_customers(spark, export_dir))
+
+
 def exported_segment_profile(spark: SparkSession, export_dir: str) -> DataFrame:
     """Describe each exported segment by role, size, and mean and spread of its figures."""
     return profile_segments(_exported_customers(spark, export_dir))
@@ -97,6 +124,10 @@ def exported_segment_sample(
     return sample_segments(_exported_customers(spark, export_dir), chosen, size)
 
 
+def _best_predictions(spark: SparkSession, export_dir: str) -> DataFrame:
+    return spark.read.parquet(latest_version(spark, join_path(export_dir, order_value.BEST_PREDICTIONS_FOLDER)))
+
+
 def _exported_customers(spark: SparkSession, export_dir: str) -> DataFrame:
     return read_export(spark, export_dir, SEGMENTS_FILE).toDF(CUSTOMER, *FIGURES, "segment")
 

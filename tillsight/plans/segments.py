@@ -82,7 +82,7 @@ class Sweep:
 
     @classmethod
     def run(cls, customers: ScaledCustomers, counts: Sequence[int] = SEGMENT_COUNTS) -> "Sweep":
-        """Fit and judge all counts side by side."""
+        """Fit and score all counts side by side."""
         points = customers.points
 
         def trial(k: int) -> tuple[NearestCentres, Quality]:
@@ -95,8 +95,8 @@ class Sweep:
     @property
     def best_count(self) -> int:
         """The count with the highest silhouette; ties go to the smaller."""
-        judged = [k for k in sorted(self.qualities) if self.qualities[k].silhouette is not None]
-        return max(judged, key=lambda k: self.qualities[k].silhouette, default=min(self.qualities))
+        scored = [k for k in sorted(self.qualities) if self.qualities[k].silhouette is not None]
+        return max(scored, key=lambda k: self.qualities[k].silhouette, default=min(self.qualities))
 
     def best_model(self, customers: ScaledCustomers) -> NearestCentres:
         """The best count's model, refitted with the full number of iterations unless it had already converged."""
