@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import cache
 from threading import Lock
 from typing import TypeVar
@@ -16,13 +17,13 @@ MAX_CONCURRENT_JOBS = 16
 
 
 def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Apply ``work`` to every item in threads that keep the caller's job group; results keep the items' order.
+    """Apply ``work`` to every item in threads that keep the caller's job group and scratch scope.
 
-    All items are tried even if one fails; the first failure is raised afterwards.
+    Results keep the items' order. All items are tried even if one fails; the first failure is raised afterwards.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         # Wrapping once per item gives each thread its own copy of the job properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]
 
 

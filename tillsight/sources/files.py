@@ -1,7 +1,8 @@
 """Folders and small files on whatever file system a path names (HDFS, an object store or the local disk).
 
-Nothing here deletes or overwrites. Results are written under a hidden name and renamed into place, so a path is
-either complete or absent wherever renames are atomic, as Structured Streaming's checkpoints also require.
+Nothing here overwrites, and only scratch folders are deleted. Results are written under a hidden name and renamed
+into place, so a path is either complete or absent wherever renames are atomic, as Structured Streaming's checkpoints
+also require.
 """
 
 import json
@@ -13,6 +14,22 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class ScratchFolder:
+    """A new, empty folder below ``parent`` that lasts until it is released or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = join_path(parent, f"scratch-{uuid.uuid4().hex}")
+        self._store, self._made = _file_system(spark, self.path), _hadoop_path(spark, self.path)
+        if not self._store.mkdirs(self._made):
+            raise OSError(f"could not create {self.path}")
+        self._store.deleteOnExit(self._made)
+
+    def release(self) -> None:
+        """Remove the folder and all that was written into it."""
+        self._store.delete(self._made, True)
+        self._store.cancelDeleteOnExit(self._made)
+
+
 def join_path(folder: str, *names: str) -> str:
     """A path below ``folder``."""
     return "/".join([str(folder).rstrip("/"), *names])
@@ -44,10 +61,10 @@ def require_absent(spark: SparkSession, path: str) -> None:
 
 
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
-    """Let ``write`` fill a hidden folder beside ``path``, then rename that folder to ``path``."""
+    """Let ``write`` fill a hidden folder beside ``path``, given as a full URI, then rename that folder to ``path``."""
     require_absent(spark, path)
-    parent, slash, _ = str(path).rstrip("/").rpartition("/")
-    staging = f"{parent}{slash}_staging-{uuid.uuid4().hex}"
+    parent = _file_system(spark, path).makeQualified(_hadoop_path(spark, path)).getParent().toString()
+    staging = join_path(parent, f"_staging-{uuid.uuid4().hex}")
     write(staging)
     require_absent(spark, path)
     if not _file_system(spark, path).rename(_hadoop_path(spark, staging), _hadoop_path(spark, path)):

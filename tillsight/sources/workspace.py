@@ -1,21 +1,30 @@
-"""Intermediate results, kept in the shared folder named by ``spark.checkpoint.dir`` so they outlive any executor."""
+"""Intermediate results, kept in the shared folder named by ``spark.checkpoint.dir`` so they outlive any executor.
+
+A scratch table belongs to the :func:`scratch_scope` in which it was made, or else to the application, and is
+removed when its owner ends.
+"""
 
-import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tillsight.sources.files import ScratchFolder, join_path, require_absent
 
-from tillsight.sources.files import join_path, require_absent
+_scope: ContextVar[list[ScratchFolder]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a single-machine session may leave it unset."""
+    """The folder that all executors can reach: the checkpoint folder, or else one in the session's warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        folder = join_path(spark.conf.get("spark.sql.warehouse.dir"), "_scratch")
+        if folder.startswith("file:") and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tillsight-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -23,8 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, below the application's id so that old runs are easy to clear."""
-    application = spark.sparkContext.applicationId
-    return join_path(shared_folder(spark), "tillsight", application, f"{purpose}-{uuid.uuid4().hex}")
+    return join_path(_application_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, *new_names: str) -> str:
@@ -39,6 +47,19 @@ def output_folder(spark: SparkSession, output_dir: str | None, *new_names: str)
     return str(output_dir)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends. Results that read them must be used up by then."""
+    folders: list[ScratchFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.release()
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and fix its rows, partitions and row order for all later passes."""
     shared_folder(frame.sparkSession)
@@ -46,8 +67,18 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 
 def stored(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into Parquet. Unlike a checkpoint, the copy has a measured size for joins to go by."""
-    spark = frame.sparkSession
-    path = fresh_folder(spark, "table")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    """Compute ``frame`` once into a scratch table. Unlike a checkpoint, it has a measured size for joins to go by."""
+    return stored_together(frame.sparkSession, [frame], frame.schema)
+
+
+def stored_together(spark: SparkSession, frames: Iterable[DataFrame], schema: StructType) -> DataFrame:
+    """Compute any number of frames into one scratch table, one after another."""
+    folder = ScratchFolder(spark, _application_folder(spark))
+    _scope.get([]).append(folder)
+    for frame in frames:
+        frame.write.mode("append").parquet(folder.path)
+    return spark.read.schema(schema).parquet(folder.path)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return join_path(shared_folder(spark), "tillsight", spark.sparkContext.applicationId)
