@@ -1,4 +1,4 @@
-"""Folding disguised spellings onto plain ones, so that "1d10t", "ÍDIOT" and its Cyrillic look-alike read the same."""
+"""Folding disguised spellings onto plain ones, so that "1d10t", "IDIOT" and its Cyrillic look-alike read the same."""
 
 import re
 import unicodedata
@@ -10,6 +10,7 @@ _HOMOGLYPHS = {
     "s": "ѕЅꜱ", "t": "тТτΤᴛ", "u": "υμᴜ", "v": "νᴠ", "w": "ԝωᴡ", "x": "хХχΧ", "y": "уУγΥʏ", "z": "Ζᴢ",
 }
 _LATIN = {glyph: letter for letter, glyphs in _HOMOGLYPHS.items() for glyph in glyphs}
+_STRAY_MARKS = range(0x300, 0x370)
 # Digits and signs that stand in for letters. As "1" may be "i" or "l", those two letters count as one.
 _SIGNS = "@$!"
 _STAND_INS = bytes.maketrans(b"01345789@$!l", b"oieastbgasii")
@@ -21,20 +22,23 @@ class Folder(dict):
     """Folds texts, and remembers what each character that it met folds to."""
 
     def words(self, text: str) -> list[str]:
-        """The folded words of a text. Accents and invisible characters vanish, and punctuation separates words."""
-        plain = _NO_DISGUISE.sub("", f" {text} ".translate(self))
+        """The folded words of a text. Punctuation separates words, and invisible characters and stray marks vanish.
+
+        Accented letters stay as they are, since they tell words apart in many languages.
+        """
+        plain = _NO_DISGUISE.sub("", unicodedata.normalize("NFC", f" {text} ").translate(self))
         return plain.encode().translate(_STAND_INS).decode().split()
 
     def __missing__(self, code: int) -> str:
-        parts = _LATIN.get(chr(code)) or unicodedata.normalize("NFKD", chr(code))
+        parts = _LATIN.get(chr(code)) or unicodedata.normalize("NFKC", chr(code))
         self[code] = "".join(map(_folded_character, parts))
         return self[code]
 
 
 def _folded_character(character: str) -> str:
     category = unicodedata.category(character)
-    if category[0] == "M" or category == "Cf":
+    if category == "Cf" or ord(character) in _STRAY_MARKS:
         return ""
-    if category[0] in "LN" or character in _SIGNS:
+    if category[0] in "LMN" or character in _SIGNS:
         return _LATIN.get(character) or _LATIN.get(character.casefold(), character.casefold())
     return " "
