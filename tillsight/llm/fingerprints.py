@@ -42,7 +42,7 @@ def with_sketches(
     return docs.withColumn(sketch_col, rescaled(hashes, scale))
 
 
-def rescaled(sketch: Column, scale: int) -> Column:
+def rescaled(sketch: Column | str, scale: int) -> Column:
     """The sketch that the same text has at a coarser ``scale``."""
     if scale < 1:
         raise ValueError(f"the scale must be at least 1, not {scale}")
@@ -54,22 +54,22 @@ def rescaled(sketch: Column, scale: int) -> Column:
     return F.sort_array(F.array_distinct(let(sketch, lowest)))
 
 
-def merged(left: Column, right: Column, scale: int = SCALE) -> Column:
+def merged(left: Column | str, right: Column | str, scale: int = SCALE) -> Column:
     """The sketch of the shingles of both texts together."""
     return rescaled(F.concat(left, right), scale)
 
 
-def containment(part: Column, whole: Column) -> Column:
+def containment(part: Column | str, whole: Column | str) -> Column:
     """The estimated share of the shingles of ``part`` that ``whole`` has. An empty text is only in an empty one."""
     share = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
     return F.coalesce(share, (F.size(whole) == 0).cast("double"))
 
 
-def resemblance(left: Column, right: Column) -> Column:
+def resemblance(left: Column | str, right: Column | str) -> Column:
     """The estimated Jaccard similarity of two texts' shingles; 1 if both are empty."""
     return containment(F.array_union(left, right), F.array_intersect(left, right))
 
 
-def as_hex(sketch: Column) -> Column:
+def as_hex(sketch: Column | str) -> Column:
     """A sketch as text, with 16 lower-case hex digits per hash."""
     return F.lower(F.array_join(F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0")), ""))

@@ -117,3 +117,16 @@ def near_duplicates(spark: SparkSession, data_dir: str, *, settings: SimHash = S
     """Give every document's SimHash in hex and the smallest id in its group of near copies."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), settings)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+JOBS = (
+    archive_pages,
+    document_languages,
+    boilerplate_removal,
+    near_duplicates,
+    repeated_passage_removal,
+    benchmark_leaks,
+    document_secrets,
+    document_toxicity,
+    document_tokens,
+)
