@@ -9,11 +9,10 @@ import pytest
 from tests import odd_marketplace
 from tests.support import rows_of
 from tillsight.plans.ingestion import load_source_csvs
-from tillsight.sources import text_files
 from tillsight.sources.catalog import Catalog, table_path
 from tillsight.sources.literals import literal_table
 from tillsight.sources.schemas import COLUMNS, SOURCE_TABLES, schema_of
-from tillsight.sources.text_files import MISFIT, read_csv, write_csv
+from tillsight.sources.text_files import MISFIT, read_csv, read_csv_by_name, write_csv
 
 
 def export(path, header, rows=()):
@@ -78,13 +77,41 @@ def test_a_missing_file_or_column_stops_the_load_before_anything_is_written(spar
     assert not (csv_dir / "out").exists()
 
 
-@pytest.mark.parametrize(("text", "is_split"), [('a "quoted", word', True), ("two\nlines", False)])
-def test_a_large_file_is_split_among_tasks_unless_a_record_spans_lines(spark, tmp_path, monkeypatch, text, is_split):
-    monkeypatch.setattr(text_files, "SPLIT_FROM_BYTES", 1000)
+def read_bytes(spark, folder, content, multi_line):
+    (folder / "file.csv").write_bytes(content)
+    return rows_of(read_csv_by_name(spark, str(folder / "file.csv"), {"id": "string", "state": "string"}, multi_line))
+
+
+@pytest.mark.parametrize("content", [b"id,state\r\n1,AA\n2,BB\n3,CC\r\n", b"id,state\n1,AA\r\n2,BB\n3,CC"])
+def test_mixed_line_endings_are_loaded_or_refused_but_never_misread(spark, tmp_path, content):
+    assert read_bytes(spark, tmp_path, content, False) == [("1", "AA", None), ("2", "BB", None), ("3", "CC", None)]
+    with pytest.raises(ValueError, match="some records with CRLF and others with LF"):
+        read_bytes(spark, tmp_path, content, True)
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_a_line_of_blanks_is_no_record(spark, tmp_path, multi_line):
+    assert read_bytes(spark, tmp_path, b"id,state\r\n   \r\n1,AA", multi_line) == [("1", "AA", None)]
+
+
+def test_a_line_break_in_a_field_is_kept_or_refused_but_never_cut(spark, tmp_path):
+    content = b'id,state\n5" disk,"first\nsecond"\n'
+    assert read_bytes(spark, tmp_path, content, True) == [('5" disk', "first\nsecond", None)]
+    with pytest.raises(ValueError, match="isn't declared multi-line"):
+        read_bytes(spark, tmp_path, content, False)
+
+
+def test_the_lines_that_an_unclosed_quote_swallows_are_counted(spark, csv_dir, reports):
+    lines = [",".join(COLUMNS["order_reviews"]), 'a,o,5,"never closed,', "b,o,4,,", "c,o,3,,", "d,o,2,,", ""]
+    (csv_dir / "order_reviews.csv").write_text("\n".join(lines))
+    load_source_csvs(spark, str(csv_dir))
+    assert "order_reviews: 1 records don't fit the schema; their 4 lines were left out" in reports.text
+
+
+def test_a_file_without_line_breaks_in_fields_is_split_among_tasks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    rows = [(number, text) for number in range(200)]
+    rows = [(number, 'a "quoted", word') for number in range(200)]
     export(tmp_path / "large.csv", ["number", "text"], rows)
-    loaded = read_csv(session, str(tmp_path / "large.csv"), "number int, text string")
-    assert rows_of(loaded) == rows
-    assert (loaded.rdd.getNumPartitions() > 1) == is_split
+    loaded = read_csv(session, str(tmp_path / "large.csv"), "number int, text string", multi_line=False)
+    assert rows_of(loaded) == rows and loaded.rdd.getNumPartitions() > 1

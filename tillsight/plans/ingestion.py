@@ -1,6 +1,6 @@
 """Loading the marketplace's CSV exports into the typed tables of a data folder."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,18 +18,24 @@ _SUMMARY_SCHEMA = "table_name string, row_count bigint, column_count int, null_c
 
 
 def load_source_csvs(
-    spark: SparkSession, csv_dir: str, *, output_dir: str | None = None, file_names: Mapping[str, str] | None = None
+    spark: SparkSession,
+    csv_dir: str,
+    *,
+    output_dir: str | None = None,
+    file_names: Mapping[str, str] | None = None,
+    multi_line_tables: Sequence[str] = ("order_reviews",),
 ) -> DataFrame:
     """Check the nine CSV exports, store them as typed tables and summarise what was loaded.
 
-    A table's file is ``<table>.csv`` unless ``file_names`` gives another. Nothing is written if a file or column is
-    missing. Records that don't fit their schema are left out, counted in a warning and kept in ``misfits``.
+    A table's file is ``<table>.csv`` unless ``file_names`` gives another. Only the ``multi_line_tables`` may have
+    line breaks inside fields; deliver large ones in pieces. Nothing is written if a file or column is missing or
+    a file would be misread. Records that don't fit their schema are left out, counted and kept in ``misfits``.
     """
     folder = output_folder(spark, output_dir, *[f"{table}.parquet" for table in SOURCE_TABLES])
 
     def read(table: str) -> DataFrame:
         name = (file_names or {}).get(table, f"{table}.csv")
-        return read_csv_by_name(spark, join_path(csv_dir, name), COLUMNS[table])
+        return read_csv_by_name(spark, join_path(csv_dir, name), COLUMNS[table], table in multi_line_tables)
 
     records = dict(zip(SOURCE_TABLES, map_concurrently(spark, read, SOURCE_TABLES)))
     summaries = map_concurrently(spark, lambda table: _store(records[table], table, folder), SOURCE_TABLES)
@@ -46,6 +52,7 @@ def _store(records: DataFrame, table: str, folder: str) -> tuple:
         measured,
         F.count_if(fits).alias("rows"),
         F.count_if(~fits).alias("misfits"),
+        F.sum(F.regexp_count(MISFIT, F.lit(r"\n(?!\z)")) + 1).alias("misfit_lines"),
         F.sum(F.when(fits, nulls)).alias("nulls"),
         F.sum(F.when(fits, length)).alias("length"),
     )
@@ -53,7 +60,8 @@ def _store(records: DataFrame, table: str, folder: str) -> tuple:
 
     figures = measured.get
     if figures["misfits"]:
-        log.warning("%s: %d records don't fit the schema and were left out", table, figures["misfits"])
+        left_out = figures["misfits"], figures["misfit_lines"]
+        log.warning("%s: %d records don't fit the schema; their %d lines were left out", table, *left_out)
         write_json(records.where(~fits), join_path(folder, "misfits", f"{table}.json"))
     else:
         log.info("%s: all %d records fit the schema", table, figures["rows"])

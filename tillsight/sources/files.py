@@ -48,12 +48,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
-def largest_file_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of the largest file in a folder."""
-    entries = _file_system(spark, path).listStatus(_hadoop_path(spark, path))
-    return max((entry.getLen() for entry in entries), default=0)
-
-
 def require_absent(spark: SparkSession, path: str) -> None:
     """Refuse a path that already holds something."""
     if exists(spark, path):

@@ -1,17 +1,19 @@
-"""CSV and JSON files. A written "file" is a folder of pieces, one per task, and appears only when complete."""
+"""CSV and JSON files. A written "file" is a folder of pieces, one per task, and appears only when complete.
+
+The caller says whether CSV fields may hold line breaks. If not, files of any size are split among the tasks; if so,
+each piece is read by one task. A file that the chosen way would misread is refused.
+"""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.reporting import log
-from tillsight.sources.files import exists, largest_file_bytes, publish
+from tillsight.sources.files import exists, publish
 from tillsight.sources.schemas import ddl
 
 MISFIT = "misfit_record"
-# A CSV file beyond this size is worth splitting among tasks.
-SPLIT_FROM_BYTES = 256 * 2**20
 
 # RFC 4180: quotes are doubled, backslashes, NUL characters and outer white space are plain text.
 _CSV_DIALECT = {
@@ -22,6 +24,8 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_INSIDE_QUOTES = '(?:[^"]++|"")*+'
+_ENDS_INSIDE_A_FIELD = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -37,28 +41,30 @@ def write_json(frame: DataFrame, path: str) -> None:
     log.info("Wrote %s", path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str, multi_line: bool = True) -> DataFrame:
     """Read headered CSV with exactly the columns of ``schema``, failing on any record that doesn't fit."""
-    return _csv_reader(spark, _reads_by_line(spark, path)).csv(path, schema=schema, mode="FAILFAST")
+    return _checked_reader(spark, path, multi_line).csv(path, schema=schema, mode="FAILFAST")
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:
     """The column names of a CSV file."""
     _require_file(spark, path)
-    return _csv_reader(spark, by_line=False).csv(path).columns
+    return spark.read.options(**_CSV_DIALECT).csv(path).columns
 
 
-def read_csv_by_name(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+def read_csv_by_name(spark: SparkSession, path: str, columns: Mapping[str, str], multi_line: bool = True) -> DataFrame:
     """Read the named, typed ``columns`` from CSV that may have them in any order and among others.
 
-    The extra column ``MISFIT`` holds the text of a record that doesn't fit and is null otherwise.
+    The extra column ``MISFIT`` holds the text of a record that doesn't fit and is null otherwise. A line of blanks
+    is no record.
     """
     header = csv_header(spark, path)
     if missing := [name for name in columns if name not in header]:
         raise ValueError(f"the CSV file {path} lacks the columns {', '.join(missing)}")
     schema = ddl({**{name: columns.get(name, "string") for name in header}, MISFIT: "string"})
-    records = _csv_reader(spark, _reads_by_line(spark, path)).option("columnPruning", False)
-    return records.csv(path, schema=schema, columnNameOfCorruptRecord=MISFIT).select(*columns, MISFIT)
+    reader = _checked_reader(spark, path, multi_line).option("columnPruning", False)
+    records = reader.csv(path, schema=schema, columnNameOfCorruptRecord=MISFIT).select(*columns, MISFIT)
+    return records.where(F.col(MISFIT).isNull() | F.col(MISFIT).rlike(r"\S"))
 
 
 def read_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -71,20 +77,28 @@ def _require_file(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"the CSV file {path} is missing")
 
 
-def _reads_by_line(spark: SparkSession, path: str) -> bool:
-    """Whether a file is large and can be split at any line, because no line leaves a quoted field open.
-
-    Otherwise each piece is read by one task.
-    """
-    _require_file(spark, path)
-    if largest_file_bytes(spark, path) < SPLIT_FROM_BYTES:
-        return False
-    if spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty():
-        return True
-    log.warning("%s has records that span lines, so it can't be split; smaller pieces would load faster", path)
-    return False
-
-
-def _csv_reader(spark: SparkSession, by_line: bool) -> DataFrameReader:
+def _checked_reader(spark: SparkSession, path: str, multi_line: bool) -> DataFrameReader:
     """Every piece's header is checked against the schema."""
-    return spark.read.options(**_CSV_DIALECT, multiLine=not by_line, enforceSchema=False)
+    _require_file(spark, path)
+    if multi_line and _mixes_record_endings(spark, path):
+        raise ValueError(f"the CSV file {path} ends some records with CRLF and others with LF; use one throughout")
+    if not multi_line and (line := spark.read.text(path).where(F.col("value").rlike(_ENDS_INSIDE_A_FIELD)).first()):
+        raise ValueError(f"the CSV file {path} isn't declared multi-line, but a quote stays open in {line[0][:200]!r}")
+    return spark.read.options(**_CSV_DIALECT, multiLine=multi_line, enforceSchema=False)
+
+
+def _mixes_record_endings(spark: SparkSession, path: str) -> bool:
+    """Spark's multi-line parser takes a piece's first line ending for all. A record ends where all quotes are closed."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("place"),
+        F.regexp_count("value", F.lit('"')).alias("quotes"),
+        F.col("value").endswith("\r").alias("is_crlf"),
+    )
+    piece = Window.partitionBy("file_path").orderBy("file_block_start", "place")
+    # The last line may have no ending at all.
+    has_ending = F.col("is_crlf") | F.lead("place").over(piece).isNotNull()
+    endings = lines.withColumn("ends_record", has_ending & (F.sum("quotes").over(piece) % 2 == 0)).where("ends_record")
+    is_mixed = F.min("is_crlf") != F.max("is_crlf")
+    return not endings.groupBy("file_path").agg(is_mixed.alias("is_mixed")).where("is_mixed").isEmpty()
