@@ -1,4 +1,4 @@
-"""Frequent sets and rules: both ways of mining, the thresholds and the exported files."""
+"""Frequent sets and rules: the mining, the thresholds and the exported files."""
 
 import random
 from collections import Counter
@@ -20,9 +20,7 @@ def counts_by_set(sets):
     return {"".join(items): count for items, count in sets.collect()}
 
 
-@pytest.mark.parametrize("max_tree_baskets", [itemsets.MAX_TREE_BASKETS, 0], ids=["fp_growth", "by_size"])
-def test_frequent_sets_equal_counting_every_subset(spark, monkeypatch, max_tree_baskets):
-    monkeypatch.setattr(itemsets, "MAX_TREE_BASKETS", max_tree_baskets)
+def test_frequent_sets_equal_counting_every_subset(spark):
     draw = random.Random(5)
     contents = [sorted({"a", *draw.choices("bcdefgh", range(7, 0, -1), k=draw.randrange(5))}) for _ in range(300)]
     subsets = Counter("".join(part) for items in contents for size in range(1, 6) for part in combinations(items, size))

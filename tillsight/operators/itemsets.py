@@ -4,16 +4,12 @@ import math
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.joins import lookup
 from tillsight.sources.workspace import stored
 
-# FP-growth merges all baskets with a given item into one task's tree, so it only gets inputs up to this size.
-MAX_TREE_BASKETS = 5_000_000
-
 
 def collect_baskets(purchases: DataFrame, key: str, item: str, min_size: int = 2) -> DataFrame:
     """Each key's distinct items, if at least ``min_size``. For items from a short list, such as categories.
@@ -27,22 +23,11 @@ def collect_baskets(purchases: DataFrame, key: str, item: str, min_size: int = 2
 def frequent_sets(baskets: DataFrame, basket_total: int, min_support: float) -> DataFrame:
     """Every set of ``items`` in at least ``min_support`` of the ``basket_total`` baskets, with its ``basket_count``.
 
-    The baskets are read several times and should be checkpointed.
+    One aggregation counts all sets of a size, so no task holds the baskets of an item. A row stands for all baskets
+    that hold the frequent set ``items`` and the same ``later`` items. Moving one of those into the set gives the
+    candidates of the next size.
     """
     min_count = max(math.ceil(_as_written(min_support) * basket_total), 1)
-    if basket_total > MAX_TREE_BASKETS:
-        return count_sets_by_size(baskets, min_count)
-    # MLlib rounds support times total up in floating point; aiming half a basket lower makes equality count.
-    found = FPGrowth(minSupport=(min_count - 0.5) / max(basket_total, 1)).fit(baskets).freqItemsets
-    return stored(found.select(F.sort_array("items").alias("items"), F.col("freq").alias("basket_count")))
-
-
-def count_sets_by_size(baskets: DataFrame, min_count: int) -> DataFrame:
-    """The sets in at least ``min_count`` baskets, by one aggregation per set size; no task holds a group of baskets.
-
-    A row stands for all baskets that hold the frequent set ``items`` and the same ``later`` items. Moving one of
-    those into the set gives the candidates of the next size.
-    """
     basket_count = F.sum("basket_count").alias("basket_count")
     distinct = baskets.groupBy(F.col("items").alias("later")).agg(F.count("*").alias("basket_count"))
     holders = stored(distinct.withColumn("items", F.slice("later", 1, 0)))
