@@ -3,29 +3,33 @@
 Ratings have the dense numbers ``user`` and ``item``, their ``user_count`` and ``item_count``, a ``rating`` and a
 ``draw`` in [0, 1). The result is a table of ``id`` and ``factors`` for each side.
 
-MLlib is the fast way, but it holds all ratings of one id in one task and has only 32-bit ids. Beyond either limit
-the same model is fitted with joins: an id's ratings are split into parts of bounded size, and since its normal
-equations are sums over ratings, the parts are summed separately and added up.
+MLlib would hold all ratings of a best-seller in one task. Here an id's ratings are cut into parts of bounded size,
+which are dealt out to blocks. An id in one part is solved in its block. For any other, the blocks' normal equations
+are added up and solved where they are used. So an id's ``state`` is either its factors or its equations.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.draws import SEED, uniform_draw
-from tillsight.sources.workspace import checkpointed
+from tillsight.functions.draws import uniform_draw
+from tillsight.sources.workspace import stored
 
-MAX_RATINGS_PER_TASK = 2_000_000
-RATINGS_PER_PART = 500
-_MAX_MLLIB_ID = 2**31 - 1
-_RATINGS_PER_BLOCK_PAIR = 5_000
+RATINGS_PER_PART = 250
+_RATINGS_PER_BLOCK = 200_000
+_RATINGS_WORTH_A_TASK = 4_000
+_IDS_PER_STEP = 512
+# All ids start near one direction. From unrelated directions, ids that share few ratings would predict about 0 for
+# each other however long the fit runs.
+_COMMON_START = 2.0
+_OTHER_SIDE = {"item": "user", "user": "item"}
 
 
 @dataclass(frozen=True)
@@ -38,68 +42,78 @@ class AlsSettings:
 
 
 def factorize(ratings: DataFrame, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
-    """The user and item factors of checkpointed ``ratings``, by the way that suits their size and skew."""
-    total, busiest, last_id = ratings.agg(
-        F.count("*"), F.max(F.greatest("user_count", "item_count")), F.max(F.greatest("user", "item"))
-    ).first()
-    if not total:
-        no_factors = ratings.select(F.col("user").alias("id"), F.array().cast("array<float>").alias("factors"))
-        return no_factors, no_factors
-    if busiest > MAX_RATINGS_PER_TASK or last_id > _MAX_MLLIB_ID:
-        return factorize_in_parts(ratings, settings)
-    return factorize_in_blocks(ratings, settings, total)
-
-
-def factorize_in_blocks(ratings: DataFrame, settings: AlsSettings, total: int) -> tuple[DataFrame, DataFrame]:
-    """Fit with MLlib. Its starting factors depend on the number of blocks, so that follows from ``total`` alone."""
-    blocks = math.ceil(math.sqrt(total / _RATINGS_PER_BLOCK_PAIR))
-    learner = ALS(rank=settings.rank, maxIter=settings.iterations, regParam=settings.penalty, seed=SEED)
-    model = learner.setNumBlocks(blocks).fit(ratings)
-    return model.userFactors.toDF("id", "factors"), model.itemFactors.toDF("id", "factors")
-
-
-def factorize_in_parts(ratings: DataFrame, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
-    """Fit with joins in which no key has more than about ``RATINGS_PER_PART`` ratings."""
-
-    def parts(side: str) -> Column:
-        return F.ceil(F.col(f"{side}_count") / RATINGS_PER_PART)
-
-    def solve_side(side: str, other: str, other_factors: DataFrame) -> DataFrame:
-        copies = other_factors.select(
-            F.col("id").alias(other), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "factors"
+    """The user and item factors of stored ``ratings``. The number of blocks changes only the order of additions."""
+    total, cores = ratings.count(), ratings.sparkSession.sparkContext.defaultParallelism
+    blocks = max(1, math.ceil(total / _RATINGS_PER_BLOCK), min(cores, total // _RATINGS_WORTH_A_TASK))
+
+    def block(side: str) -> Column:
+        part = F.floor(F.col("draw") * F.ceil(F.col(f"{side}_count") / RATINGS_PER_PART))
+        return F.pmod(F.xxhash64(side, part), F.lit(blocks)).cast("int").alias("block")
+
+    # For each side, which of its blocks need which id of the other side.
+    needs = {
+        side: stored(ratings.select(F.col(other).alias("id"), block(side)).distinct())
+        for side, other in _OTHER_SIDE.items()
+    }
+
+    def solved(side: str, known: DataFrame) -> DataFrame:
+        is_split = F.col(f"{side}_count") > RATINGS_PER_PART
+        own = ratings.select(side, _OTHER_SIDE[side], "rating", is_split, block(side))
+        own, others = (
+            rows.repartitionById(blocks, "block").groupBy("block")
+            for rows in (own.toDF("id", "other", "rating", "is_split", "block"), known.join(needs[side], "id"))
         )
-        rated = ratings.withColumn("part", F.floor(F.col("draw") * parts(other))).join(copies, [other, "part"])
-        pieces = rated.groupBy(
-            F.col(side).alias("id"), parts(side).alias("parts"), F.floor(F.col("draw") * parts(side))
-        ).agg(F.flatten(F.collect_list(F.array_append("factors", F.col("rating").cast("float")))).alias("rows"))
-        return checkpointed(_solve_pieces(pieces, settings))
-
-    start = F.array(*[uniform_draw("id", f"factor {position}") - 0.5 for position in range(settings.rank)])
-    users = ratings.select(F.col("user").alias("id"), parts("user").alias("parts")).distinct()
-    users, items = users.withColumn("factors", start.cast("array<float>")), None
-    for _ in range(settings.iterations):
-        items = solve_side("item", "user", users)
-        users = solve_side("user", "item", items)
-    return users.drop("parts"), items.drop("parts")
-
-
-def _solve_pieces(pieces: DataFrame, settings: AlsSettings) -> DataFrame:
-    """Each id's factors from its pieces, whose ``rows`` are the other side's factors, each followed by the rating."""
-    rank, penalty = settings.rank, settings.penalty
-
-    @F.pandas_udf("array<double>")
-    def normal_equations(flat_rows: pd.Series) -> pd.Series:
-        matrices = (np.reshape(flat, (-1, rank + 1)).astype(np.float64) for flat in flat_rows)
-        ridge = penalty * np.eye(rank, rank + 1)
-        return pd.Series([(rows[:, :rank].T @ rows + len(rows) * ridge).ravel() for rows in matrices])
-
-    @F.pandas_udf("array<float>")
-    def solution(equations: pd.Series) -> pd.Series:
-        systems = np.stack(equations).reshape(-1, rank, rank + 1)
-        return pd.Series(list(np.linalg.solve(systems[..., :rank], systems[..., rank:])[..., 0].astype(np.float32)))
-
-    summed = pieces.select("id", "parts", normal_equations("rows").alias("equations"))
-    whole = summed.where(F.col("parts") == 1)
-    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("equations"))))
-    split = summed.where(F.col("parts") > 1).groupBy("id", "parts").agg(total.alias("equations"))
-    return whole.unionByName(split).select("id", "parts", solution("equations").alias("factors"))
+        shares = own.cogroup(others).applyInArrow(
+            lambda rated, states: _solve_block(rated, states, settings), "id long, state array<double>"
+        )
+        return shares.groupBy("id").agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("state")))).alias("state"))
+
+    first, *rest = [uniform_draw("id", f"factor {position}") - 0.5 for position in range(settings.rank)]
+    users = needs["item"].select("id").distinct().withColumn("state", F.array(first + _COMMON_START, *rest))
+    for _ in range(settings.iterations - 1):
+        users = stored(solved("user", solved("item", users)))
+    items = stored(solved("item", users))
+    return _as_factors(solved("user", items), settings.rank), _as_factors(items, settings.rank)
+
+
+def _solve_block(rated: pa.Table, states: pa.Table, settings: AlsSettings) -> pa.Table:
+    """The state of each id of a block. Ids with equally many ratings are solved together."""
+    rank, states = settings.rank, states.sort_by("id")
+    rated = rated.sort_by([(name, "ascending") for name in ("id", "other", "rating")])
+    factors = _factors(states["state"].combine_chunks(), rank)
+    other = np.searchsorted(states["id"].to_numpy(), rated["other"].to_numpy())
+    rows = np.column_stack([factors[other], rated["rating"].to_numpy()])
+    ids, starts, counts = np.unique(rated["id"].to_numpy(), return_index=True, return_counts=True)
+    is_split, results = rated["is_split"].to_numpy()[starts], []
+    for count, split in sorted(set(zip(counts.tolist(), is_split.tolist()))):
+        alike = np.flatnonzero((counts == count) & (is_split == split))
+        for some in np.array_split(alike, math.ceil(len(alike) / _IDS_PER_STEP)):
+            own = rows[starts[some, None] + np.arange(count)]
+            equations = own[..., :rank].mT @ own + count * settings.penalty * np.eye(rank, rank + 1)
+            results.append(pa.table({"id": ids[some], "state": _lists(equations if split else _solution(equations))}))
+    return pa.concat_tables(results)
+
+
+def _as_factors(states: DataFrame, rank: int) -> DataFrame:
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            factors = _factors(batch["state"], rank).astype(np.float32)
+            yield pa.record_batch({"id": batch["id"], "factors": _lists(factors)})
+
+    return states.mapInArrow(solve, "id long, factors array<float>")
+
+
+def _factors(states: pa.ListArray, rank: int) -> np.ndarray:
+    is_solved, factors = states.value_lengths().to_numpy() == rank, np.empty((len(states), rank))
+    factors[is_solved] = states.filter(is_solved).flatten().to_numpy().reshape(-1, rank)
+    factors[~is_solved] = _solution(states.filter(~is_solved).flatten().to_numpy().reshape(-1, rank, rank + 1))
+    return factors
+
+
+def _solution(equations: np.ndarray) -> np.ndarray:
+    return np.linalg.solve(equations[..., :-1], equations[..., -1:])[..., 0]
+
+
+def _lists(values: np.ndarray) -> pa.ListArray:
+    offsets = np.arange(len(values) + 1, dtype=np.int32) * math.prod(values.shape[1:])
+    return pa.ListArray.from_arrays(offsets, values.ravel())

@@ -17,7 +17,7 @@ from tillsight.reporting import log
 from tillsight.sources.files import join_path
 from tillsight.sources.schemas import CUSTOMER, PRODUCT
 from tillsight.sources.versions import latest_version, publish_version
-from tillsight.sources.workspace import checkpointed, stored
+from tillsight.sources.workspace import stored
 
 ID_COLUMNS = {"customer": CUSTOMER, "product": PRODUCT}
 SCORE_DECIMALS = 4
@@ -53,7 +53,7 @@ class Recommender:
         for ids in (customers.toDF(CUSTOMER, "user", "user_count"), products.toDF(PRODUCT, "item", "item_count")):
             numbered = lookup(numbered, ids, ids.columns[0], spread_by="order_id", keys_like=ratings)
         numbered = numbered.withColumn("draw", uniform_draw("order_id", "part"))
-        factors = factorize(checkpointed(numbered.drop("order_id", CUSTOMER, PRODUCT)), settings)
+        factors = factorize(stored(numbered.drop("order_id", CUSTOMER, PRODUCT)), settings)
 
         def beside_ids(side: tuple[DataFrame, DataFrame]) -> DataFrame:
             ids, fitted = side
