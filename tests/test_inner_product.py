@@ -1,5 +1,7 @@
 """Top matches by inner product equal those of scoring every pair."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -23,8 +25,8 @@ def factor_table(spark, name, values):
 
 @pytest.mark.parametrize(
     ("queries", "candidates", "tile_rows", "decimals"),
-    [(600, 5000, 9000, 4), (150, 700, 100, 4), (150, 700, 100, 0), (20, 3, 100, 4), (0, 9, 100, 4), (9, 0, 100, 4)],
-    ids=["one_block", "many_blocks", "many_ties", "few_candidates", "no_queries", "no_candidates"],
+    [(600, 5000, 9000, 4), (150, 700, 9, 4), (150, 700, 100, 0), (20, 3, 100, 4), (0, 9, 100, 4), (9, 0, 100, 4)],
+    ids=["large_tiles", "small_tiles", "many_ties", "few_candidates", "no_queries", "no_candidates"],
 )
 def test_top_matches_equal_brute_force(spark, queries, candidates, tile_rows, decimals):
     asking, offered = vectors(6, queries), vectors(7, candidates)
@@ -44,3 +46,12 @@ def test_of_many_copies_the_first_ones_rank(spark):
     ones = np.ones((300, 6), np.float32)
     found = top_inner_products(factor_table(spark, "q", ones[:1]), "q", factor_table(spark, "c", ones), "c", 2, 4, 100)
     assert rows_of(found) == [("q0000", 1, "c0000", 6.0), ("q0000", 2, "c0001", 6.0)]
+
+
+def test_candidates_go_only_to_the_queries_that_point_their_way(spark, reports):
+    draw = np.random.default_rng(8)
+    tastes = (np.tile(np.eye(6), (100, 1)) + draw.normal(0, 0.02, (600, 6))).astype(np.float32)
+    found = top_inner_products(factor_table(spark, "q", tastes[::60]), "q", factor_table(spark, "c", tastes), "c", 3, 4)
+    assert {int(row.c[1:]) % 6 for row in found.collect()} == {0}
+    pairs, _, shuffled = map(int, re.findall(r"\d+", reports.messages[-1]))
+    assert pairs <= 10 * 100 and shuffled < 300

@@ -1,37 +1,36 @@
 """Exact top matches by inner product between two tables of ``factors``, without joining them pair by pair.
 
-Candidates are sorted by falling length and cut into blocks; queries are hashed into shards. A task takes one shard
-and one block, both of bounded size, multiplies them as matrices and keeps the best few matches per query.
-
-Every query first meets the block of the longest candidates, which sets the score that later matches must reach. As
-a product is at most the product of the two lengths, the query then meets only those blocks whose candidates are long
-enough to reach it, and leaves a block at the first that are too short (Teflioudi, Gemulla and Mykytiuk, "LEMP",
-SIGMOD 2015). Nothing that could rank is skipped, so where lengths are alike the arithmetic still grows with queries
-times candidates.
+Candidates are grouped into sectors by direction and length. The longest few of each direction, a set of bounded
+size, give every query a floor that its matches must reach. A query then asks only for the sectors whose ceiling
+reaches its floor, and a sector is copied only for the queries that ask for it. The two meet in tiles of bounded
+size, which are multiplied as matrices. Nothing that could rank is skipped.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillsight.functions.numeric import dot_product
-from tillsight.operators.ranking import top_ranked, with_index
-from tillsight.sources.workspace import checkpointed
+from tillsight.operators.cones import SHELLS, Cones
+from tillsight.operators.ranking import top_ranked
+from tillsight.operators.sampling import sample_exactly
+from tillsight.reporting import log
+from tillsight.sources.literals import literal_table
+from tillsight.sources.workspace import stored
 
 TILE_ROWS = 32_768
-_MIN_SHARD_ROWS = 1_000
+MAX_COUNT = 100
+_AXIS_SAMPLE = 8_192
 _MAX_TASKS = 50_000
-_MAX_LENGTH_MARKS = 1_024
 _QUERIES_PER_STEP = 256
 _MIN_STRIPES = 64
 _STRIPE_DEPTH = 32
 _SINGLE_ERROR = 4 * float(np.finfo(np.float32).eps)
 _NO_MATCHES = (np.empty(0, int), np.empty(0, int), np.empty(0))
-_TILE_SCHEMA = "query string, factors array<float>, matches array<struct<candidate: string, score: double>>"
 
 
 def top_inner_products(
@@ -45,87 +44,89 @@ def top_inner_products(
 ) -> DataFrame:
     """Each query's ``count`` best candidates, as ``query_key``, ``rank``, ``candidate_key`` and ``score``.
 
-    Both tables have a unique text key and are read several times. Scores are rounded to ``decimals`` places, and
-    ties go to the lower candidate key.
+    Both tables have a unique text key. Scores are rounded to ``decimals`` places, and ties go to the lower
+    candidate key. The log tells how many pairs were left to score and how many rows were shuffled for them.
     """
-    if not 0 < count <= tile_rows:
-        raise ValueError(f"the number of matches must be from 1 to {tile_rows}, not {count}")
+    if not 0 < count <= MAX_COUNT:
+        raise ValueError(f"the number of matches must be from 1 to {MAX_COUNT}, not {count}")
     factors = F.col("factors").cast("array<float>").alias("factors")
-    asking = queries.select(F.col(query_key).alias("query"), factors, F.lit(-math.inf).alias("floor"))
     offered = candidates.select(F.col(candidate_key).alias("candidate"), factors)
-    tiles = _Tiles(_shard_count(queries, tile_rows), count, decimals)
-
-    if offered.count() <= tile_rows:
-        matched = tiles.match(asking.withColumn("block", F.lit(0)), offered.withColumn("block", F.lit(0)), blocks=1)
-        listed = matched.select("query", F.posexplode("matches").alias("position", "match"))
-        ranked = listed.select("query", F.col("position") + 1, "match.*")
+    # Equal vectors tie for every query, so only the first ``count`` of them can ever rank.
+    contenders = stored(top_ranked(offered, ["candidate"], count, ["factors"]).drop("rank"))
+    if total := contenders.count():
+        sample = sample_exactly(contenders, "candidate", _AXIS_SAMPLE).toArrow()
+        cones = Cones.fit(_matrix(sample), math.isqrt(total))
+        placed = stored(_placed(contenders, cones))
+        asking = queries.select(F.col(query_key).alias("query"), factors)
+        matches = _matches(asking, placed, cones, count, decimals, tile_rows)
     else:
-        matched = _match_by_falling_length(asking, _blocks_by_length(offered, count, tile_rows), tiles)
-        listed = matched.select("query", F.inline("matches"))
-        ranked = top_ranked(listed, [F.desc("score"), "candidate"], count, ["query"])
+        matches = literal_table(queries.sparkSession, [], "query string, candidate string, score double")
+    ranked = top_ranked(matches, [F.desc("score"), "candidate"], count, ["query"])
     return ranked.toDF(query_key, "rank", candidate_key, "score")
 
 
-@dataclass(frozen=True)
-class _Tiles:
-    """Brings each shard of the queries that ask for a block together with a copy of that block."""
-
-    shards: int
-    count: int
-    decimals: int
-
-    def match(self, asking: DataFrame, offered: DataFrame, blocks: int) -> DataFrame:
-        count, decimals = self.count, self.decimals
-        # A tile is small but costly, so tiles are dealt out to the tasks in turn, whatever their bytes.
-        tasks = min(blocks * self.shards, _MAX_TASKS)
-
-        def tiled(rows: DataFrame, shard: Column) -> GroupedData:
-            tile = F.col("block").cast("long") * self.shards + F.col("shard")
-            placed = rows.withColumn("shard", shard).withColumns({"tile": tile, "task": (tile % tasks).cast("int")})
-            return placed.drop("block", "shard").repartitionById(tasks, "task").groupBy("task", "tile")
-
-        own_shard = F.pmod(F.xxhash64("query"), F.lit(self.shards)).cast("int")
-        every_shard = F.explode(F.sequence(F.lit(0), F.lit(self.shards - 1)))
-        pairs = tiled(asking, own_shard).cogroup(tiled(offered, every_shard))
-        return pairs.applyInArrow(lambda shard, block: _match_tile(shard, block, count, decimals), _TILE_SCHEMA)
-
-
-def _shard_count(queries: DataFrame, tile_rows: int) -> int:
-    rows, cores = queries.count(), queries.sparkSession.sparkContext.defaultParallelism
-    return max(1, math.ceil(rows / tile_rows), min(cores, rows // _MIN_SHARD_ROWS))
-
-
-def _length() -> Column:
-    return F.sqrt(dot_product(F.col("factors"), F.col("factors")))
-
-
-def _blocks_by_length(offered: DataFrame, count: int, tile_rows: int) -> DataFrame:
-    # Equal vectors tie for every query, so only the first ``count`` of them can ever rank.
-    contenders = top_ranked(offered, ["candidate"], count, ["factors"]).withColumn("length", _length())
-    numbered = with_index(contenders, [F.desc("length"), "candidate"])
-    block = F.floor(F.col("index") / tile_rows).alias("block")
-    return checkpointed(numbered.select("candidate", "factors", "length", block))
-
-
-def _match_by_falling_length(asking: DataFrame, offered: DataFrame, tiles: _Tiles) -> DataFrame:
-    block = F.col("block")
-    first = checkpointed(tiles.match(asking.withColumn("block", F.lit(0)), offered.where(block == 0), blocks=1))
-    later_blocks = offered.agg(F.max(block)).first()[0]
-    if not later_blocks:
-        return first
-
-    # One mark gives the greatest length in a run of ``stride`` blocks, which bounds the number of marks.
-    stride = math.ceil(later_blocks / _MAX_LENGTH_MARKS)
-    later = offered.where(block > 0)
-    marks = [row[1] for row in later.groupBy(F.floor((block - 1) / stride)).max("length").collect()]
-    within_reach = F.filter(F.lit(marks), lambda mark: mark * F.col("length") >= F.col("floor") - 10.0**-tiles.decimals)
-    still_asking = (
-        first.select("query", "factors", F.element_at("matches", -1)["score"].alias("floor"), _length().alias("length"))
-        .withColumn("reach", F.least(F.size(within_reach) * stride, F.lit(later_blocks)))
-        .withColumn("block", F.explode(F.when(F.col("reach") > 0, F.sequence(F.lit(1), "reach"))))
-        .select("query", "factors", "floor", "block")
-    )
-    return first.unionByName(tiles.match(still_asking, later, later_blocks))
+def _placed(contenders: DataFrame, cones: Cones) -> DataFrame:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for step in _steps(batches):
+            places = dict(zip(["sector", "length", "angle"], cones.place(_matrix(step))))
+            yield pa.record_batch({"candidate": step["candidate"], "factors": step["factors"], **places})
+
+    schema = "candidate string, factors array<float>, sector int, length double, angle double"
+    return contenders.mapInArrow(place, schema)
+
+
+def _matches(asking: DataFrame, placed: DataFrame, cones: Cones, count: int, decimals: int, tile_rows: int) -> DataFrame:
+    """Each query's best matches in every tile that it is in. Sectors and champions are bounded in number."""
+    spark = asking.sparkSession
+    extents = placed.groupBy("sector").agg(F.max("length"), F.max("angle"), F.count("*")).toArrow()
+    sectors, longest, widest, sizes = (column.to_numpy() for column in extents.columns)
+    by_cone = placed.withColumn("cone", F.floor(F.col("sector") / SHELLS))
+    champions = _matrix(top_ranked(by_cone, [F.desc("length"), "candidate"], count, ["cone"]).toArrow())
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for step in _steps(batches):
+            vectors = _matrix(step).astype(np.float64)
+            floors = np.full(len(vectors), -np.inf)
+            if len(champions) >= count:
+                floors = np.partition(vectors @ champions.T, -count)[:, -count]
+            ceilings = cones.ceilings(vectors, sectors, longest, widest)
+            row, wanted = np.nonzero(ceilings >= floors[:, None] - 10.0**-decimals - _SINGLE_ERROR * ceilings)
+            asks = step.take(row).append_column("floor", pa.array(floors[row]))
+            yield asks.append_column("sector", pa.array(sectors[wanted]))
+
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(max(cores, math.ceil(asking.count() / tile_rows)), _MAX_TASKS)
+    spread = asking.repartition(tasks, "query")
+    asks = stored(spread.mapInArrow(ask, "query string, factors array<float>, floor double, sector int"))
+
+    offered, grid, tiles, pairs, copies = dict(zip(sectors.tolist(), sizes.tolist())), [], 0, 0, 0
+    for sector, askers in sorted(asks.groupBy("sector").count().collect()):
+        height, width = math.ceil(askers / tile_rows), math.ceil(offered[sector] / tile_rows)
+        grid.append((sector, tiles, height, width))
+        tiles += height * width
+        pairs += askers * offered[sector]
+        copies += askers * width + offered[sector] * height
+    log.info("Top matches: at most %d pairs to score in %d tiles; %d rows to shuffle", pairs, tiles, copies)
+    grid = F.broadcast(literal_table(spark, grid, "sector int, first_tile long, height long, width long"))
+    # A tile is small but costly, so tiles are dealt out to the tasks in turn, whatever their bytes.
+    tile_tasks = min(max(cores, math.ceil(copies / (8 * tile_rows))), _MAX_TASKS)
+
+    def tiled(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
+        rows = rows.join(grid, "sector").withColumn(f"in_{own}", F.pmod(F.xxhash64(key), F.col(own)))
+        rows = rows.withColumn(f"in_{other}", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        tile = F.col("first_tile") + F.col("in_height") * F.col("width") + F.col("in_width")
+        kept = [name for name in (key, "factors", "floor") if name in rows.columns]
+        dealt = rows.select(*kept, tile.alias("tile"), (tile % tile_tasks).cast("int").alias("task"))
+        return dealt.repartitionById(tile_tasks, "task").groupBy("task", "tile")
+
+    both = tiled(asks, "query", "height", "width").cogroup(tiled(placed, "candidate", "width", "height"))
+    schema = "query string, candidate string, score double"
+    return both.applyInArrow(lambda shard, block: _match_tile(shard, block, count, decimals), schema)
+
+
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(start, _QUERIES_PER_STEP) for start in range(0, len(batch), _QUERIES_PER_STEP))
 
 
 def _match_tile(shard: pa.Table, block: pa.Table, count: int, decimals: int) -> pa.Table:
@@ -146,10 +147,7 @@ def _match_tile(shard: pa.Table, block: pa.Table, count: int, decimals: int) ->
             found.append((rows[kept], columns[kept], scores[kept]))
 
     rows, columns, scores = map(np.concatenate, zip(*found))
-    matched = block["candidate"].combine_chunks().take(columns)
-    entries = pa.StructArray.from_arrays([matched, scores], ["candidate", "score"])
-    offsets = np.searchsorted(rows, np.arange(shard.num_rows + 1)).astype(np.int32)
-    return shard.select(["query", "factors"]).append_column("matches", pa.ListArray.from_arrays(offsets, entries))
+    return pa.table({"query": shard["query"].take(rows), "candidate": block["candidate"].take(columns), "score": scores})
 
 
 def _shortlist(
@@ -187,5 +185,5 @@ def _shortlist(
     return rows[still_in], places[still_in]
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["factors"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return pc.list_flatten(rows["factors"]).to_numpy().reshape(rows.num_rows, -1)
