@@ -1,5 +1,7 @@
 """Helpers to build small inputs, run jobs and compare their results with independent ones."""
 
+import io
+import logging
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -13,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators.features import FeatureSet
+from tillsight.reporting import log
 from tillsight.sources.catalog import table_path
 from tillsight.sources.schemas import COLUMNS
 
@@ -48,11 +51,19 @@ def query(data_dir: str, sql: str) -> pa.Table:
 
 
 class Results:
-    """The results of jobs that are run side by side to save time. A job's failure is raised when it is asked for."""
+    """The results of jobs that are run side by side to save time, and the ``reports`` that they log.
+
+    A job's failure is raised when it is asked for.
+    """
 
     def __init__(self, jobs: Mapping[Hashable, Callable[[], DataFrame]]) -> None:
+        listener = logging.StreamHandler(io.StringIO())
+        log.setLevel(logging.INFO)
+        log.addHandler(listener)
         with ThreadPoolExecutor(6) as pool:
             self._futures = {name: pool.submit(lambda job: job().toArrow(), job) for name, job in jobs.items()}
+        log.removeHandler(listener)
+        self.reports = listener.stream.getvalue()
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, jobs: Iterable[Callable]) -> "Results":

@@ -1,5 +1,6 @@
 """The satisfaction classifiers: exact optima where they can be computed, held-out quality otherwise."""
 
+import re
 from functools import partial
 
 import numpy as np
@@ -31,6 +32,7 @@ def output_dir(tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(spark, sample_dir, output_dir):
     jobs = {
+        "gains": satisfaction_search.tuned_against_baseline,
         "full_search": satisfaction_search.tune_boosting_cross_validation,
         "tuning": satisfaction_search.satisfaction_tuning,
         "comparison": partial(satisfaction.satisfaction_model_comparison, output_dir=output_dir),
@@ -149,3 +151,30 @@ def test_the_full_search_tries_eight_boosting_settings(results):
     assert len(settings.drop_duplicates(["trees", "depth", "step_size"])) == 8
     assert settings[["validation_auc", "test_auc"]].stack().between(0.6, 0.9).all()
     assert_one_measured_winner(settings)
+
+
+def test_each_winner_is_tabulated_beside_its_baseline(results):
+    gains, compared = results["gains"].set_index(["model", "stage"]), results["comparison"].set_index("model")
+    assert dict(zip(gains.index, zip(gains.method, gains.settings_tried))) == {
+        ("forest", "baseline"): ("none", 1),
+        ("forest", "tuned"): ("cross_validation", 4),
+        ("boosted_trees", "baseline"): ("none", 1),
+        ("boosted_trees", "tuned"): ("validation_split", 4),
+    }
+    assert (gains.tn + gains.fp).nunique() == 1 and (gains.train_time > 0).all()
+    for winner in results["tuning"].query("is_best").itertuples():
+        tuned, baseline = gains.loc[winner.model, "tuned"], gains.loc[winner.model, "baseline"]
+        assert (tuned.trees, tuned.depth, tuned.auc) == pytest.approx((winner.trees, winner.depth, winner.test_auc))
+        assert list(baseline["tn":"auc"]) == pytest.approx(list(compared.loc[winner.model, "tn":"auc"]))
+
+
+def test_the_jobs_report_their_figures(results, orders):
+    test = results["boosted_trees"].query("is_test")
+    tn, fp, fn, tp = np.bincount(2 * test.label + test.prediction)
+    assert f"Confusion matrix of the test rows:\n  tn={tn}, fp={fp}, fn={fn}, tp={tp}" in results.reports
+    assert f"label_count={orders.label.sum()}, label_pct={100 * orders.label.mean():.4f}" in results.reports
+    for model, method in (("forest", "cross_validation"), ("boosted_trees", "validation_split")):
+        assert re.search(rf"Tuned {model} by {method}: 4 settings, [\d.]+ s", results.reports)
+        for name in (model, f"{model}_tuned"):
+            assert re.search(rf"model={name}, .*accuracy=0.*precision=0.*recall=0.*f1=0", results.reports)
+    assert results.reports.count("model=boosted_trees_tuned,") == 2

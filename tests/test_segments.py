@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import odd_marketplace
 from tests.support import Results, pairwise_silhouette, query, rows_of
-from tillsight.learning.clustering import fit_bisecting, fit_kmeans
+from tillsight.learning.clustering import VARIANCE_FLOOR, fit_bisecting, fit_kmeans
 from tillsight.operators.segment_quality import MAX_SEGMENTS, segment_moments
 from tillsight.plans import segments
 from tillsight.plans.customers import FIGURES, ScaledCustomers, rfm_principal_components, scaled_customers
@@ -105,6 +105,29 @@ def test_memberships_are_probabilities_that_decide_the_segment(results):
     assert (memberships.argmax(axis=1) == results["gaussian_mixture"].segment).all()
 
 
+@pytest.mark.slow
+def test_a_further_em_step_on_the_true_figures_barely_moves_the_mixture(results):
+    soft = results["gaussian_mixture"]
+    assert (soft.frequency == 1).mean() > 0.5
+    points, memberships, densities = standardised(soft), np.stack(soft.memberships), []
+    for shares in memberships.T:
+        variances, axes = np.linalg.eigh(np.cov(points.T, aweights=shares, bias=True))
+        variances = np.maximum(variances, VARIANCE_FLOOR)
+        distances = (((points - np.average(points, 0, shares)) @ axes) ** 2 / variances).sum(axis=1)
+        densities.append(np.log(shares.mean()) - (np.log(variances).sum() + distances) / 2)
+    moved = np.abs(np.exp(densities - np.logaddexp.reduce(densities)).T - memberships)
+    assert moved.max() < 0.02 and moved.mean() < 0.001
+
+
+@pytest.mark.slow
+def test_the_sweep_and_the_segments_are_reported(results):
+    for row in results["sweep"].itertuples():
+        assert f"k={row.k}, customers={row.customers}, wssse={row.wssse:.4f}, silhouette=" in results.reports
+    for (model, segment), size in results["projection"].groupby(["model", "segment"]).size().items():
+        assert f"model={model}, segment={segment}, customers={size}, recency=" in results.reports
+    assert f"strategy=win_back, customers={(results['kmeans'].segment == 0).sum()}," in results.reports
+
+
 @pytest.mark.slow
 def test_the_comparison_scores_the_segments_that_the_projection_shows(results, customers):
     compared = results["comparison"].set_index("model")
@@ -194,4 +217,4 @@ def test_quality_and_profile_of_a_segmentation_with_copies_a_loner_and_a_constan
     silhouette = pairwise_silhouette(points, given.segment.to_numpy())
     assert tuple(score_segmentation(frame).first()) == pytest.approx((8, 4, error, silhouette))
     last = rows_of(profile_segments(frame))[-1]
-    assert last == (5, "segment_5", None, 1, 12.5, 400.0, None, 1.0, None, 9.0, None)
+    assert last == (5, "Cluster 5", "", 1, 12.5, 400.0, None, 1.0, None, 9.0, None)

@@ -1,6 +1,7 @@
 """Encoding, fitting, saving and tuning, on made-up rows whose label follows from their features."""
 
-import numpy as np
+import time
+
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
@@ -9,13 +10,12 @@ from tests.support import assert_same_rows, pairwise_auc
 from tillsight.functions.draws import uniform_draw
 from tillsight.learning import learners
 from tillsight.learning.encoder import MAX_FEATURES, Encoder
-from tillsight.learning.layout import fit_slots, laid_out, light_tasks, tree_tasks
-from tillsight.learning.mllib_models import first_trees
+from tillsight.learning.layout import TASKS_SETTING, fit_slots, laid_out, light_tasks, tree_tasks
 from tillsight.learning.predictor import Predictor
 from tillsight.learning.training import TrainingData
-from tillsight.learning.tuning import Search, Setting, Validation, grid, validate
+from tillsight.learning.tuning import Search, Setting, Validation, grid, refit_best, validate
 from tillsight.operators.features import FeatureSet
-from tillsight.operators.sampling import with_test_flag
+from tillsight.operators.sampling import fold_number, with_test_flag
 from tillsight.sources.literals import literal_table
 
 FEATURES = FeatureSet(["size", "constant"], ["colour"])
@@ -49,7 +49,7 @@ def test_paired_indicators_give_the_boosted_trees_of_plain_ones(spark, data):
     vectors = [list(row.features.toArray()) for row in paired.encoder.encode(later).collect()]
     assert vectors == [[0.5, -1, 0], [0.5, 1, 0], [0.5, 0, -1], [0.5, 0, 0]]
 
-    examples = laid_out(data.encoder.encode(data.training_rows), "id", tree_tasks(data.training_count))
+    examples = laid_out(data.encoder.encode(data.training_rows), "id", tree_tasks(spark, data.training_count))
     plain = Predictor(data.encoder, learners.boosted_trees(trees=3, depth=2).fit(examples), 0.0)
     assert_same_rows(data.predictions(paired).toArrow(), data.predictions(plain).toArrow())
 
@@ -81,17 +81,21 @@ def test_a_saved_predictor_scores_like_the_fitted_one_even_after_an_observation(
     assert_same_rows(data.predictions(loaded).toArrow(), data.predictions(fitted).toArrow())
 
 
-def test_the_start_of_a_boosted_model_is_the_shorter_model(data):
-    longer, shorter = (data.fit(learners.boosted_trees(trees, depth=2)) for trees in (4, 2))
-    cut = Predictor(longer.encoder, first_trees(longer.model, 2), 0.0)
-    assert_same_rows(data.predictions(cut).toArrow(), data.predictions(shorter).toArrow())
+def test_every_setting_and_the_winner_are_fits_of_their_own(data):
+    validation = validate(data, Search(grid(trees=[2, 5], depths=[2]), folds=4, cross_validate=False))
+    is_held_out = fold_number("id", 4) == 0
+    for setting, area in validation.areas.items():
+        scored = data.predictions(data.fit(setting.learner(), ~is_held_out, one_of_many=True))
+        held_out = scored.where(is_held_out & ~F.col("is_test")).toPandas()
+        assert area == pytest.approx(pairwise_auc(held_out.label, held_out.score))
+    winner, separate = refit_best(data, validation), data.fit(validation.best.learner())
+    assert_same_rows(data.predictions(winner).toArrow(), data.predictions(separate).toArrow())
 
 
-def test_the_start_of_a_forest_averages_its_first_trees(data):
-    forest = data.fit(learners.forest(trees=6, depth=3)).model
-    vector = data.encoder.encode(data.rows).first().features
-    expected = np.mean([tree.predictProbability(vector).toArray() for tree in forest.trees[:4]], axis=0)
-    assert first_trees(forest, 4).predictProbability(vector).toArray() == pytest.approx(expected)
+def test_timed_fits_do_not_overlap(data):
+    started = time.perf_counter()
+    predictors = data.fit_all({name: learners.forest(trees=3, depth=3) for name in "abc"})
+    assert sum(predictor.seconds for predictor in predictors.values()) <= time.perf_counter() - started
 
 
 def test_validation_prefers_the_depth_that_the_label_needs(data):
@@ -118,7 +122,13 @@ def test_an_id_is_not_taken_for_a_category(spark):
 
 
 def test_large_inputs_get_many_tasks_and_one_fit_at_a_time(spark):
-    assert tree_tasks(0) == light_tasks(10) == 1
-    assert tree_tasks(10**10) == light_tasks(10**10) == 50_000
+    assert tree_tasks(spark, 0) == light_tasks(spark, 10) == 1
+    assert tree_tasks(spark, 10**10) == light_tasks(spark, 10**10) == 50_000
     slots = fit_slots(spark, 10**10)
     assert slots.acquire(blocking=False) and not slots.acquire(blocking=False)
+
+
+def test_a_session_setting_chooses_the_number_of_tasks(spark):
+    session = spark.newSession()
+    session.conf.set(TASKS_SETTING, "300")
+    assert tree_tasks(session, 10) == light_tasks(session, 10) == 300

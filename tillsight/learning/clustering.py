@@ -1,23 +1,25 @@
 """K-means, bisecting k-means and Gaussian mixtures over a few standardised columns.
 
-MLlib does the fitting. A fitted model is kept as plain numbers and assigns segments with a column expression, so
+MLlib fits the k-means. A fitted model is kept as plain numbers and assigns segments with a column expression, so
 all three kinds are applied and scored alike, and segments are numbered by their centres rather than by chance.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import cycle, islice
 from threading import Semaphore
 from typing import Protocol
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Model
-from pyspark.ml.clustering import GaussianMixture, KMeans
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.draws import SEED, uniform_draw
+from tillsight.functions.draws import SEED
 from tillsight.functions.numeric import nearest_point, position_of_largest, squared_distance, weighted_sum
 from tillsight.learning.layout import fit_slots, laid_out, light_tasks
 from tillsight.operators.scaling import Standardizer
@@ -26,10 +28,11 @@ from tillsight.operators.segment_quality import Quality, SegmentMoments, segment
 Point = Sequence[float]
 
 MAX_ITERATIONS = 100
-# The width, in standard deviations, of the noise that keeps a Gaussian from collapsing onto one shared value.
-_MIXTURE_JITTER = 0.1
-# MLlib's tolerance applies to the likelihood summed over all rows, so it has to grow with them.
-_MIXTURE_TOLERANCE_PER_ROW = 1e-5
+# Where many rows share a value, such as a count of 1, the likelihood would grow without limit as a Gaussian narrows
+# onto it. So none is narrower than this in any direction.
+VARIANCE_FLOOR = 1e-3
+# A mixture is final once an iteration adds less than this to the mean log-likelihood.
+_MIXTURE_TOLERANCE = 1e-5
 
 
 @dataclass(frozen=True)
@@ -48,7 +51,7 @@ class Points:
         """Lay out, once for all fits, rows that ``scaling`` was fitted to and applied to."""
         if not scaling.rows:
             raise ValueError("there are no rows to segment")
-        spread = laid_out(rows.select(key, *scaling.outputs), key, light_tasks(scaling.rows))
+        spread = laid_out(rows.select(key, *scaling.outputs), key, light_tasks(rows.sparkSession, scaling.rows))
         slots = fit_slots(rows.sparkSession, scaling.rows)
         return cls(spread, key, scaling.outputs, scaling.rows, not any(scaling.deviations), slots)
 
@@ -123,15 +126,39 @@ class Mixture:
             .drop("_scale")
         )
 
-    def _log_densities(self, columns: Sequence[str]) -> Column:
-        """Each component's weighted log density, up to a shared constant."""
-        densities = []
+    def expected_sums(self, points: np.ndarray) -> tuple[np.ndarray, float]:
+        """Each component's weighted sums of the products of (1, *point) with itself, and the log-likelihood."""
+        densities = np.array(
+            [level - (((points - centre) @ scaled.T) ** 2).sum(axis=1) / 2 for centre, scaled, level in self._whitened()]
+        )
+        likelihoods, extended = np.logaddexp.reduce(densities), np.column_stack([np.ones(len(points)), points])
+        sums = [(extended.T * shares) @ extended for shares in np.exp(densities - likelihoods)]
+        return np.array(sums), float(likelihoods.sum())
+
+    @classmethod
+    def of_sums(cls, sums: np.ndarray) -> "Mixture":
+        """The most likely Gaussians above the variance floor, in the order of their means."""
+        components = []
+        for own in sums:
+            size = max(own[0, 0], 1e-300)
+            mean = own[0, 1:] / size
+            variances, axes = np.linalg.eigh(own[1:, 1:] / size - np.outer(mean, mean))
+            covariance = (axes * np.maximum(variances, VARIANCE_FLOOR)) @ axes.T
+            components.append((mean.tolist(), covariance.tolist(), float(size / sums[:, 0, 0].sum())))
+        return cls(*zip(*sorted(components)))
+
+    def _whitened(self) -> Iterator[tuple[Point, np.ndarray, float]]:
+        """Each component's mean, the axes scaled to unit variance, and the weighted log density at the mean."""
         for centre, covariance, weight in zip(self.centres, self.covariances, self.weights):
             variances, axes = np.linalg.eigh(covariance)
-            variances = np.maximum(variances, _MIXTURE_JITTER**2 / 12)
-            whitening = (axes / np.sqrt(variances)).T
-            distance = sum(F.pow(weighted_sum(columns, axis) - float(axis @ centre), 2) for axis in whitening)
-            densities.append(math.log(weight) - (float(np.log(variances).sum()) + distance) / 2)
+            yield centre, (axes / np.sqrt(variances)).T, math.log(weight) - float(np.log(variances).sum()) / 2
+
+    def _log_densities(self, columns: Sequence[str]) -> Column:
+        """Each component's weighted log density, up to a shared constant."""
+        densities = [
+            level - sum(F.pow(weighted_sum(columns, axis) - float(axis @ centre), 2) for axis in scaled) / 2
+            for centre, scaled, level in self._whitened()
+        ]
         return F.array(*densities)
 
 
@@ -164,19 +191,31 @@ def fit_bisecting(points: Points, k: int, iterations: int = MAX_ITERATIONS) -> S
 
 
 def fit_mixture(points: Points, k: int, iterations: int = MAX_ITERATIONS) -> Mixture:
-    """Fit ``k`` Gaussians by expectation-maximisation.
+    """Fit ``k`` Gaussians by expectation-maximisation, starting at the k-means centres.
 
-    Where many rows share a value, such as a count of 1, the likelihood grows without limit as a component narrows
-    onto it. A little repeatable noise on the training copy puts a floor under every variance.
+    With fewer distinct points than ``k``, several Gaussians are equal.
     """
-    jittered = [F.col(name) + (uniform_draw(points.key, name) - 0.5) * _MIXTURE_JITTER for name in points.columns]
-    learner = GaussianMixture(k=k, maxIter=iterations, tol=_MIXTURE_TOLERANCE_PER_ROW * points.count, seed=SEED)
-    model = points.fit(learner, jittered)
-    components = sorted(
-        (gaussian.mean.toArray().tolist(), gaussian.cov.toArray().tolist(), weight)
-        for gaussian, weight in zip(model.gaussians, model.weights)
-    )
-    return Mixture(*zip(*components))
+    centres = list(islice(cycle(fit_kmeans(points, k).centres), k))
+    mixture, likelihood = Mixture(centres, [np.eye(len(points.columns)) / k] * k, [1 / k] * k), -math.inf
+    for _ in range(iterations):
+        before = likelihood
+        mixture, likelihood = improved_mixture(points, mixture)
+        if likelihood - before < _MIXTURE_TOLERANCE:
+            break
+    return mixture
+
+
+def improved_mixture(points: Points, mixture: Mixture) -> tuple[Mixture, float]:
+    """One EM step, and the mean log-likelihood before it. Each task returns a few sums per component."""
+
+    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [np.append(*mixture.expected_sums(batch.to_tensor().to_numpy())) for batch in batches]
+        if parts:
+            yield pa.record_batch({"sums": [sum(parts)]})
+
+    by_task = points.rows.select(*points.columns).mapInArrow(task_sums, "sums array<double>").collect()
+    totals, side = np.sum([row.sums for row in by_task], axis=0), len(points.columns) + 1
+    return Mixture.of_sums(totals[:-1].reshape(-1, side, side)), float(totals[-1]) / points.count
 
 
 def quality_of(points: Points, clustering: Clustering) -> Quality:

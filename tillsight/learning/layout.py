@@ -1,4 +1,8 @@
-"""How training rows are spread over tasks, and how many fits may read them at once."""
+"""How training rows are spread over tasks, and how many fits may read them at once.
+
+By default the number of tasks follows from the number of rows alone, so that a fit gives the same model on every
+cluster. The session setting ``spark.tillsight.trainingTasks`` replaces it, for instance by the number of cores.
+"""
 
 import math
 from threading import Semaphore
@@ -8,18 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.concurrency import MAX_CONCURRENT_JOBS
 from tillsight.sources.workspace import checkpointed
 
+TASKS_SETTING = "spark.tillsight.trainingTasks"
 _MAX_ROWS_PER_TASK = 200_000
 _CACHED_ROWS_PER_CORE = 1_000_000
 
 
-def tree_tasks(row_count: int) -> int:
+def tree_tasks(spark: SparkSession, row_count: int) -> int:
     """The number of tasks for a tree learner, whose passes do much per row."""
-    return _tasks(row_count, worth_a_task=5_000, small_fit_tasks=8)
+    return _tasks(spark, row_count, worth_a_task=5_000, small_fit_tasks=8)
 
 
-def light_tasks(row_count: int) -> int:
+def light_tasks(spark: SparkSession, row_count: int) -> int:
     """The number of tasks for linear models and clustering, whose many passes do little per row."""
-    return _tasks(row_count, worth_a_task=40_000, small_fit_tasks=4)
+    return _tasks(spark, row_count, worth_a_task=40_000, small_fit_tasks=4)
 
 
 def laid_out(rows: DataFrame, key: str, tasks: int) -> DataFrame:
@@ -37,7 +42,9 @@ def fit_slots(spark: SparkSession, row_count: int) -> Semaphore:
     return Semaphore(min(max(copies, 1), MAX_CONCURRENT_JOBS))
 
 
-def _tasks(row_count: int, worth_a_task: int, small_fit_tasks: int) -> int:
+def _tasks(spark: SparkSession, row_count: int, worth_a_task: int, small_fit_tasks: int) -> int:
     """An iterative fit pays for every task in every pass, so a small input gets few."""
+    if chosen := spark.conf.get(TASKS_SETTING, None):
+        return int(chosen)
     few = min(small_fit_tasks, math.ceil(row_count / worth_a_task))
     return max(1, few, math.ceil(row_count / _MAX_ROWS_PER_TASK))

@@ -1,12 +1,9 @@
-"""Two changes to fitted MLlib models that only their JVM classes offer."""
+"""A change to fitted MLlib models that only their JVM classes offer."""
 
 from pyspark import SparkContext
 from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.util import HasTrainingSummary
 
-Ensemble = GBTClassificationModel | RandomForestClassificationModel
-
 
 def without_summary(model: Model) -> Model:
     """Drop a model's training summary.
@@ -17,15 +14,3 @@ def without_summary(model: Model) -> Model:
     if isinstance(model, HasTrainingSummary):
         model._java_obj.setSummary(SparkContext._jvm.scala.Option.empty())
     return model
-
-
-def first_trees(model: Ensemble, count: int) -> Ensemble:
-    """The ensemble made of a model's first ``count`` trees."""
-    jvm, whole = SparkContext._jvm, model._java_obj
-    trees = whole.trees()[:count]
-    if isinstance(model, GBTClassificationModel):
-        rest = [jvm.java.util.Arrays.copyOf(whole.treeWeights(), count)]
-    else:
-        rest = [whole.numFeatures(), whole.numClasses()]
-    jvm_class = getattr(jvm.org.apache.spark.ml.classification, type(model).__name__)
-    return type(model)(jvm_class(whole.uid(), trees, *rest))

@@ -69,7 +69,7 @@ class TrainingData:
         encoder = replace(self.encoder, coding=_CODINGS.get(type(learner), Coding.PLAIN))
         examples = self._examples(encoder.coding)
         if one_of_many or not learner.hasParam("maxDepth"):
-            examples = examples.coalesce(light_tasks(self.training_count))
+            examples = examples.coalesce(light_tasks(self.rows.sparkSession, self.training_count))
         if subset is not None:
             examples = examples.where(subset)
         if isinstance(learner, Classifier):
@@ -80,8 +80,8 @@ class TrainingData:
             return Predictor(encoder, model, time.perf_counter() - started)
 
     def fit_all(self, learners: Mapping[str, Estimator]) -> dict[str, Predictor]:
-        """Fit several learners side by side. Their training times are those of sharing the cluster."""
-        return dict(zip(learners, map_concurrently(self.rows.sparkSession, self.fit, learners.values())))
+        """Fit several learners one after another, so that each training time is the model's own."""
+        return {name: self.fit(learner) for name, learner in learners.items()}
 
     def predictions(self, predictor: Predictor, subset: Column | None = None) -> DataFrame:
         """All rows, or a ``subset``, as scored by a predictor. A regressor's also get ``actual`` and ``residual``."""
@@ -106,4 +106,4 @@ class TrainingData:
         # Naive Bayes reads its input once and draws nothing at random.
         if coding == Coding.UNIT_RANGE:
             return examples
-        return laid_out(examples, self.key, tree_tasks(self.training_count))
+        return laid_out(examples, self.key, tree_tasks(self.rows.sparkSession, self.training_count))

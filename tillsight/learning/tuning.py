@@ -1,8 +1,4 @@
-"""Choosing the settings of a forest or boosted-tree classifier by the ROC area on validation folds.
-
-A forest's trees are drawn independently and boosting adds one tree at a time, so the first trees of an ensemble are
-themselves the smaller ensemble. Of settings that differ only in the number of trees, just the largest is fitted.
-"""
+"""Choosing the settings of a forest or boosted-tree classifier by the ROC area on validation folds."""
 
 import time
 from collections.abc import Mapping, Sequence
@@ -18,12 +14,11 @@ from pyspark.sql import functions as F
 
 from tillsight.concurrency import map_concurrently
 from tillsight.learning import learners
-from tillsight.learning.mllib_models import first_trees
 from tillsight.learning.predictor import Predictor
 from tillsight.learning.training import TrainingData
 from tillsight.operators.metrics import exact_auc
 from tillsight.operators.sampling import fold_number
-from tillsight.sources.workspace import checkpointed
+from tillsight.sources.workspace import stored
 
 
 class Setting(NamedTuple):
@@ -44,10 +39,6 @@ class Setting(NamedTuple):
         """The unfitted classifier."""
         return learners.forest(self.trees, self.depth) if self.step_size is None else learners.boosted_trees(*self)
 
-    def contains(self, other: "Setting") -> bool:
-        """Whether a model fitted with this setting starts with a model of ``other``."""
-        return self.trees >= other.trees and (self.depth, self.step_size) == (other.depth, other.step_size)
-
 
 def grid(trees: Sequence[int], depths: Sequence[int], step_sizes: Sequence[float | None] = (None,)) -> list[Setting]:
     """Every combination of the given values."""
@@ -64,8 +55,8 @@ class Search:
 
     @property
     def method(self) -> str:
-        """The kind of validation, in words."""
-        return f"{self.folds}-fold cross-validation" if self.cross_validate else f"1/{self.folds} validation split"
+        """The name of the kind of validation."""
+        return "cross_validation" if self.cross_validate else "validation_split"
 
 
 @dataclass(frozen=True)
@@ -86,23 +77,16 @@ def validate(data: TrainingData, search: Search) -> Validation:
     started, spark = time.perf_counter(), data.rows.sparkSession
     fold = fold_number(data.key, search.folds)
     settings = sorted(set(search.settings))
-    largest = {setting: max(other for other in settings if other.contains(setting)) for setting in settings}
-
-    def held_out_scores(trial: tuple[Setting, int]) -> list[DataFrame]:
-        fitted, held_out = trial
-        predictor = data.fit(fitted.learner(), fold != held_out, one_of_many=True)
-        scores = (
-            data.predictions(_cut_to(predictor, setting), ~F.col("is_test") & (fold == held_out)).select(
-                F.lit(position).alias("setting"), F.lit(held_out).alias("fold"), "label", "score"
-            )
-            for position, setting in enumerate(settings)
-            if largest[setting] == fitted
-        )
+
+    def held_out_scores(trial: tuple[int, int]) -> DataFrame:
+        position, held_out = trial
+        predictor = data.fit(settings[position].learner(), fold != held_out, one_of_many=True)
+        scored = data.predictions(predictor, ~F.col("is_test") & (fold == held_out))
         # One job per model keeps every task from having to load all of them.
-        return [checkpointed(frame) for frame in scores]
+        return stored(scored.select(F.lit(position).alias("setting"), F.lit(held_out).alias("fold"), "label", "score"))
 
-    trials = product(sorted(set(largest.values()), reverse=True), range(search.folds if search.cross_validate else 1))
-    scores = [frame for frames in map_concurrently(spark, held_out_scores, trials) for frame in frames]
+    trials = product(reversed(range(len(settings))), range(search.folds if search.cross_validate else 1))
+    scores = map_concurrently(spark, held_out_scores, trials)
     areas = exact_auc(reduce(DataFrame.unionByName, scores), ["setting", "fold"])
     means = areas.groupBy("setting").agg(F.avg("auc").alias("auc")).collect()
     if len(means) < len(settings) or any(row.auc is None for row in means):
@@ -110,16 +94,7 @@ def validate(data: TrainingData, search: Search) -> Validation:
     return Validation({settings[row.setting]: row.auc for row in means}, time.perf_counter() - started)
 
 
-def refit_best(data: TrainingData, validation: Validation, container: Predictor | None = None) -> Predictor:
-    """The best setting's model on all training rows, cut from a ``container`` if one that contains it is given.
-
-    Its training time includes the validation.
-    """
-    winner = _cut_to(container or data.fit(validation.best.learner()), validation.best)
+def refit_best(data: TrainingData, validation: Validation) -> Predictor:
+    """The best setting's model on all training rows. Its training time includes the validation."""
+    winner = data.fit(validation.best.learner())
     return replace(winner, seconds=validation.seconds + winner.seconds)
-
-
-def _cut_to(predictor: Predictor, setting: Setting) -> Predictor:
-    if predictor.model.getNumTrees == setting.trees:
-        return predictor
-    return replace(predictor, model=first_trees(predictor.model, setting.trees))

@@ -1,13 +1,13 @@
 """Tuning the satisfaction forest and boosted trees. Test rows only measure the winners; they never pick them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.concurrency import once_per_item, run_concurrently
+from tillsight.concurrency import run_concurrently
 from tillsight.learning.learners import CLASSIFIERS
-from tillsight.learning.predictor import Predictor
+from tillsight.learning.predictor import Predictor, training_seconds
 from tillsight.learning.training import TrainingData
 from tillsight.learning.tuning import Search, Setting, Validation, grid, refit_best, validate
 from tillsight.plans.satisfaction import held_out_quality, satisfaction_data
@@ -20,32 +20,38 @@ SEARCHES = {
 }
 FULL_BOOSTING_SEARCH = Search(grid(trees=[30, 50], depths=[4, 5], step_sizes=[0.05, 0.1]), folds=3)
 _SETTINGS_SCHEMA = "trees int, depth int, step_size double, validation_auc double, is_best boolean, test_auc double"
+_STAGES_SCHEMA = (
+    "model string, family string, stage string, method string, settings_tried int, "
+    "trees int, depth int, step_size double"
+)
 
 
 def fit_and_tune(data: TrainingData, models: Sequence[str]) -> tuple[dict[str, Predictor], dict[str, Validation]]:
-    """Fit ``models`` with standard settings while both searches run, then add each winner as ``<model>_tuned``."""
-    validations = {}
-
-    @once_per_item
-    def standard(name: str) -> Predictor:
-        return data.fit(CLASSIFIERS[name]())
+    """Fit ``models`` with standard settings, and each search's winner as ``<model>_tuned``, all timed on their own."""
+    validations = _run_searches(data)
+    return {name: fit() for name, fit in _final_fits(data, models, validations).items()}, validations
 
-    def tuned(name: str) -> Predictor:
-        search = SEARCHES[name]
-        validation = validations[name] = validate(data, search)
-        log.info("Tuned %s by %s: %d settings, %.1f s", name, search.method, len(search.settings), validation.seconds)
-        is_contained = Setting.of(CLASSIFIERS[name]()).contains(validation.best)
-        return refit_best(data, validation, standard(name) if is_contained else None)
 
-    fits = {name: partial(standard, name) for name in models}
-    fits |= {f"{name}_tuned": partial(tuned, name) for name in SEARCHES}
-    return dict(zip(fits, run_concurrently(data.rows.sparkSession, *fits.values()))), validations
+def tuned_against_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each tuned classifier beside its standard settings, with method, all test measures and training time."""
+    data = satisfaction_data(spark, data_dir)
+    predictors, validations = fit_and_tune(data, list(SEARCHES))
+    stages = []
+    for name, search in SEARCHES.items():
+        stages.append((name, name, "baseline", "none", 1, *Setting.of(CLASSIFIERS[name]())))
+        stages.append((f"{name}_tuned", name, "tuned", search.method, len(search.settings), *validations[name].best))
+    described = literal_table(spark, stages, _STAGES_SCHEMA).join(held_out_quality(data, predictors), "model")
+    timed = described.withColumn("train_time", training_seconds(predictors))
+    return timed.drop("model").withColumnRenamed("family", "model")
 
 
 def satisfaction_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the forest and the boosted trees, and compare each winner with the model's standard settings."""
     data = satisfaction_data(spark, data_dir)
-    predictors, validations = fit_and_tune(data, list(SEARCHES))
+    validations = _run_searches(data)
+    # The times of these fits aren't reported, so they may share the cluster.
+    fits = _final_fits(data, list(SEARCHES), validations)
+    predictors = dict(zip(fits, run_concurrently(spark, *fits.values())))
     areas = _test_areas(data, predictors)
     rows = [
         (name, *row, areas.get(name))
@@ -64,6 +70,21 @@ def tune_boosting_cross_validation(spark: SparkSession, data_dir: str) -> DataFr
     return literal_table(spark, _setting_rows(validation, test_auc), _SETTINGS_SCHEMA)
 
 
+def _run_searches(data: TrainingData) -> dict[str, Validation]:
+    validations = {}
+    for name, search in SEARCHES.items():
+        validation = validations[name] = validate(data, search)
+        log.info("Tuned %s by %s: %d settings, %.1f s", name, search.method, len(search.settings), validation.seconds)
+    return validations
+
+
+def _final_fits(
+    data: TrainingData, models: Sequence[str], validations: Mapping[str, Validation]
+) -> dict[str, Callable[[], Predictor]]:
+    standard = {name: partial(data.fit, CLASSIFIERS[name]()) for name in models}
+    return standard | {f"{name}_tuned": partial(refit_best, data, found) for name, found in validations.items()}
+
+
 def _test_areas(data: TrainingData, predictors: Mapping[str, Predictor]) -> dict[str, float]:
     quality = held_out_quality(data, predictors)
     report("Quality on the test rows", quality.orderBy("model"))
