@@ -55,3 +55,22 @@ def test_models_are_retrained_with_the_settings_and_replace_the_earlier_ones(spa
     options = {"output_dir": tmp_path, "training_csv": upload, "label_column": "payment_value", "settings": SMALLEST}
     assert retrain_models(spark, "unused", **options).first().total_rows == results.total_rows[2]
     assert Predictor.load(spark, str(tmp_path / "models/order_value_forest")).encoder.names == ["item_count"]
+
+
+@pytest.mark.slow
+def test_the_default_settings_learn_without_leaking_the_label(spark, sample_dir):
+    results = retrain_models(spark, sample_dir).toPandas()
+    assert list(results.test_rows / results.total_rows) == pytest.approx([0.2] * 3, abs=0.03)
+    assert results.metric_value.between([0.6, 0.6, 0.4], [0.9, 0.9, 0.98]).all()
+
+
+def test_uploaded_scores_may_be_written_as_floats_and_unusable_ones_are_reported(spark, tmp_path, reports):
+    upload, scores = tmp_path / "orders.csv", ["5", "5.0", "4.00", "2.0", "4.5", ""]
+    options = {"training_csv": str(upload), "label_column": "review_score", "settings": SMALLEST}
+    lines = [f"o{number},{scores[number % 6]},{number % 6 < 3:d}" for number in range(120)]
+    upload.write_text("\n".join(["order_id,review_score,item_count", *lines]))
+    assert [row.metric_value for row in retrain_models(spark, "unused", **options).collect()] == [1, 1]
+    assert "40 of 120 orders have no review_score" in reports.text
+    upload.write_text("order_id,review_score,item_count\no1,five,1")
+    with pytest.raises(ValueError, match="none of the 1 orders has a review_score"):
+        retrain_models(spark, "unused", **options)

@@ -21,6 +21,7 @@ from tillsight.plans.order_features import (
     SATISFACTION_FEATURES,
     with_value_label,
 )
+from tillsight.reporting import log
 from tillsight.sources.files import join_path
 from tillsight.sources.literals import literal_table
 from tillsight.sources.text_files import MISFIT, csv_header, read_csv_by_name
@@ -105,8 +106,14 @@ def retrain_models(
 
 def _retrain_satisfaction(orders: DataFrame, settings: RetrainSettings, models_dir: str) -> list[tuple]:
     features = SATISFACTION_FEATURES.among(orders.columns)
-    label = satisfaction_label(parse_score(F.col("review_score").cast("string")))
-    rows = orders.select("order_id", label.alias("label"), *features.columns)
+    # Spreadsheets and pandas write whole numbers like 5.0 as soon as one is missing.
+    score = parse_score(F.regexp_replace(F.trim(F.col("review_score").cast("string")), r"\.0*\z", ""))
+    total, usable = orders.agg(F.count("*"), F.count(score)).first()
+    if not usable:
+        raise ValueError(f"none of the {total} orders has a review_score from 1 to 5")
+    if usable < total:
+        log.warning("%d of %d orders have no review_score from 1 to 5 and count as unsatisfied", total - usable, total)
+    rows = orders.select("order_id", satisfaction_label(score).alias("label"), *features.columns)
     data = TrainingData.prepare(rows, "order_id", features, settings.test_share)
     boosting = learners.boosted_trees(settings.boosting_trees, settings.boosting_depth, settings.boosting_step)
     models = {"boosted_trees": boosting, "forest": learners.forest(settings.forest_trees, settings.forest_depth)}
