@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, plan_of, rows_of
-from tillsight.operators.joins import fits_broadcast, lookup, narrow_to, split_by_keys
+from tests.support import assert_same_rows, plan_of
+from tillsight.operators.joins import fits_broadcast, lookup
 from tillsight.sources.workspace import stored
 
 ROWS = 90_000
@@ -54,22 +54,3 @@ def test_only_a_table_within_the_threshold_is_broadcast(spark):
 def test_other_kinds_of_join_are_refused(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(skewed_rows(spark), names(spark), "key", spread_by="id", how="full")
-
-
-def test_few_keys_narrow_a_table_exactly(spark):
-    assert rows_of(narrow_to(spark.range(9), spark.range(2), "id")) == [(0,), (1,)]
-
-
-def test_keys_too_many_to_broadcast_still_rule_out_most_rows_and_no_wanted_one(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "24k")
-    wanted = session.range(5000).select(F.col("id").cast("int"))
-    assert not fits_broadcast(wanted)
-    maybe, surely_not = map(rows_of, split_by_keys(session.range(ROWS), wanted, "id"))
-    assert maybe[:5000] == rows_of(wanted) and len(maybe) < 5000 + 0.03 * ROWS
-    assert sorted(maybe + surely_not) == rows_of(session.range(ROWS))
-
-
-def test_without_broadcasts_every_row_may_be_wanted(spark_without_broadcasts):
-    maybe, surely_not = split_by_keys(spark_without_broadcasts.range(9), spark_without_broadcasts.range(2), "id")
-    assert (maybe.count(), surely_not.count()) == (9, 0)

@@ -3,15 +3,16 @@
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import odd_marketplace
-from tests.support import assert_same_rows, plan_of, query, write_tables
+from tests.support import arrow_table, assert_same_rows, plan_of, query, write_tables
 from tillsight.plans.customers import customer_figures
 from tillsight.plans.master import master_orders, master_table, order_master
 from tillsight.plans.master_refresh import refresh_order_master
 from tillsight.plans.master_sql import ORDER_MASTER
-from tillsight.sources import keyed_table
+from tillsight.sources import buckets
 
 
 def changes(refreshed):
@@ -51,6 +52,16 @@ def stored_dir(spark, tmp_path):
     return data_dir
 
 
+def test_a_master_is_refused_once_its_sources_have_changed(spark, stored_dir):
+    assert master_orders(spark, stored_dir, "order_id").count() == 153
+    all_orders = arrow_table("shop_orders", odd_marketplace.tables()["shop_orders"])
+    pq.write_table(all_orders, Path(stored_dir, "shop_orders.parquet"))
+    with pytest.raises(ValueError, match="have changed since the master"):
+        customer_figures(spark, stored_dir)
+    order_master(spark, stored_dir, output_dir=stored_dir)
+    assert master_orders(spark, stored_dir, "order_id").count() == 155
+
+
 def test_successive_merges_end_at_the_master_of_all_rows(spark, stored_dir, tmp_path):
     plain, _, bare, *_ = odd_marketplace.ORDERS
     late_reviews = [
@@ -76,7 +87,7 @@ def test_successive_merges_end_at_the_master_of_all_rows(spark, stored_dir, tmp_
 
 def test_a_stopped_merge_leaves_a_readable_table_and_can_be_run_again(spark, stored_dir, tmp_path, monkeypatch):
     arrivals = write_tables(tmp_path / "arrivals", {"shop_orders": odd_marketplace.ORDERS[:1]})
-    publish = keyed_table.publish
+    publish = buckets.publish
 
     def stop_before_the_master_changes(session, path, write):
         def write_and_stop(staging):
@@ -86,7 +97,7 @@ def test_a_stopped_merge_leaves_a_readable_table_and_can_be_run_again(spark, sto
         publish(session, path, write_and_stop if "/order_master/" in path else write)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(keyed_table, "publish", stop_before_the_master_changes)
+        patch.setattr(buckets, "publish", stop_before_the_master_changes)
         refresh_order_master(spark, stored_dir, arrivals_dir=arrivals)
     assert master_table(spark, stored_dir).read().count() == 153
     assert changes(refresh_order_master(spark, stored_dir, arrivals_dir=arrivals)) == {"plain": "inserted"}

@@ -1,14 +1,18 @@
 """The shared folder, published files, model versions and keyed tables."""
 
-import tempfile
+import re
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import arrow_table, plan_of, rows_of
+from tillsight.concurrency import run_concurrently
 from tillsight.sources import workspace
+from tillsight.sources.buckets import rows_with_keys
+from tillsight.sources.catalog import Catalog
 from tillsight.sources.files import join_path, publish, read_document, write_document
 from tillsight.sources.keyed_table import FOLD_EVERY, KeyedTable
 from tillsight.sources.literals import literal_table
@@ -30,17 +34,58 @@ def test_intermediate_results_lie_in_the_folder_that_the_session_names(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
-def test_only_a_single_machine_may_do_without_a_shared_folder(tmp_path, monkeypatch):
-    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
-    session = Mock()
-    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
-    session.sparkContext.master = "yarn"
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    session, settings = Mock(), {"spark.sql.warehouse.dir": "file:/warehouse"}
+    session.conf.get, session.sparkContext.getCheckpointDir.return_value = settings.get, None
+    session.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(session)
-    session.sparkContext.master = "local[2]"
-    folder = workspace.shared_folder(session)
-    assert Path(folder).parent == tmp_path
-    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+    settings["spark.sql.warehouse.dir"] = "hdfs:///warehouse"
+    assert workspace.shared_folder(session) == "hdfs:///warehouse/_scratch"
+
+
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def is_there(files):
+        return all(Path(name.removeprefix("file://")).exists() for name in files)
+
+    outside = workspace.stored(spark.range(3)).inputFiles()
+    with workspace.scratch_scope():
+        (inside,) = run_concurrently(spark, lambda: workspace.stored(spark.range(3)).inputFiles())
+        assert is_there(inside)
+    assert is_there(outside) and not is_there(inside)
+
+
+def bucket_filters(frame):
+    """For each scan of bucketed files, whether it is limited to one bucket."""
+    scans = [line for line in plan_of(frame).splitlines() if "FileScan" in line and "key_bucket#" in line]
+    return [bool(re.search(r"PartitionFilters: \[.*key_bucket#\d+ = \d", line)) for line in scans]
+
+
+@pytest.mark.parametrize("adds_up", [False, True])
+def test_reading_one_key_opens_one_bucket_of_each_layer(spark, tmp_path, adds_up):
+    table = KeyedTable(spark, str(tmp_path), "name", {"amount": F.sum("amount")} if adds_up else {})
+    table.upsert(pairs(spark, **{f"key{number}": number for number in range(100)}))
+    table.upsert(pairs(spark, key7=100, key8=100))
+    found = table.read(keys=pairs(spark, key7=0))
+    assert bucket_filters(found) and all(bucket_filters(found))
+    assert rows_of(found) == [("key7", 107 if adds_up else 100)]
+
+
+def test_a_bucketed_copy_prunes_its_reads_and_follows_its_source_files(spark, tmp_path):
+    source, copies = tmp_path / "my data/sellers.parquet", tmp_path / "copies"
+    source.mkdir(parents=True)
+    wanted = literal_table(spark, [["s1"]], "seller_id string")
+
+    def after_writing(name, city):
+        pq.write_table(arrow_table("sellers", [(f"s{number}", city, None) for number in range(50)]), source / name)
+        found = rows_with_keys(Catalog(spark, str(source.parent)), "sellers", "seller_id", wanted, str(copies))
+        assert bucket_filters(found) and all(bucket_filters(found))
+        return [city for _, city, _ in rows_of(found)], len(list(copies.glob("sellers/copy-*")))
+
+    assert after_writing("a.parquet", "first") == (["first"], 1)
+    assert after_writing("b.parquet", "added") == (["added", "first"], 2)
+    assert after_writing("a.parquet", "replaced") == (["added", "replaced"], 3)
 
 
 def test_an_existing_result_is_never_overwritten(spark, tmp_path):

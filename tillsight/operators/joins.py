@@ -1,10 +1,9 @@
-"""Joins that stay balanced when one key holds much of the data, and filters that spare a large table the shuffle.
+"""Joins that stay balanced when one key holds much of the data.
 
 Nothing is broadcast beyond ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +14,6 @@ _MIN_SAMPLED_ROWS = 10
 # A hot key is cut into pieces of a quarter of an even shuffle partition, so that pieces sharing one don't overfill it.
 _PIECES_PER_PARTITION = 4
 _SALT = "_salt"
-_BLOOM_BITS_PER_KEY = 3
-_BLOOM_ROW_BYTES = 24
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -57,30 +54,6 @@ def lookup(
     return salted.join(copied, [key, _SALT], how).drop(_SALT)
 
 
-def split_by_keys(frame: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Without shuffling ``frame``, split it into rows whose key ``wanted`` may have and rows whose key it lacks.
-
-    Keys too many to broadcast are stood in for by a Bloom filter with as many words as the threshold allows. The more
-    keys there are, the more rows end up in the first part without need.
-    """
-    keys, words = wanted.select(key), _broadcast_threshold(frame) // _BLOOM_ROW_BYTES
-    if fits_broadcast(keys):
-        sieve, passes = keys.toDF("_key"), F.col(key) == F.col("_key")
-    elif words > 0:
-        key_hash = _key_hash(frame, key)
-        word, bits = F.pmod(key_hash, F.lit(words)), _bloom_bits(key_hash)
-        sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        passes = (word == F.col("_word")) & (F.col("_bits").bitwiseOR(bits) == F.col("_bits"))
-    else:
-        return frame, frame.limit(0)
-    return frame.join(F.broadcast(sieve), passes, "left_semi"), frame.join(F.broadcast(sieve), passes, "left_anti")
-
-
-def narrow_to(frame: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop, while ``frame`` is scanned, rows that a later join with ``wanted`` can't match. Some of them may stay."""
-    return split_by_keys(frame, wanted, key)[0]
-
-
 def _broadcast_threshold(frame: DataFrame) -> int:
     return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
@@ -90,13 +63,6 @@ def _key_hash(frame: DataFrame, key: str) -> Column:
     return F.xxhash64(F.col(key).try_cast(dict(frame.dtypes)[key]))
 
 
-def _bloom_bits(key_hash: Column) -> Column:
-    """A 64-bit word with the few bits that a key sets."""
-    places = [F.pmod(F.hash(key_hash, F.lit(number)), F.lit(64)) for number in range(_BLOOM_BITS_PER_KEY)]
-    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
-    return reduce(lambda word, bit: word.bitwiseOR(bit), bits)
-
-
 def _salts_of_hot_keys(frame: DataFrame, key_hash: Column) -> dict[int, int]:
     """The number of salts for each key that needs several, by the key's hash, hottest first.
 

@@ -2,7 +2,7 @@
 
 An order is complete if it has a line, a purchase time, a payment value and a known person. Jobs ask for the master
 columns they need with :func:`master_orders`, which reads the stored table if the data folder has one and otherwise
-joins just the source tables behind those columns.
+joins just the source tables behind those columns. A stored master is refused once its sources have changed.
 """
 
 from collections.abc import Collection, Sequence
@@ -11,14 +11,17 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.concurrency import map_concurrently
 from tillsight.functions.marketplace import UNKNOWN, satisfaction_label
-from tillsight.operators.joins import fits_broadcast, lookup, narrow_to
+from tillsight.operators.joins import fits_broadcast, lookup
 from tillsight.plans.rollups import latest_reviews, prefix_centroids, roll_up_lines, roll_up_payments
 from tillsight.reporting import log
-from tillsight.sources.catalog import Catalog
-from tillsight.sources.files import join_path
+from tillsight.sources.buckets import rows_with_keys
+from tillsight.sources.catalog import Catalog, table_path
+from tillsight.sources.files import exists, join_path, read_document, write_document
 from tillsight.sources.keyed_table import KeyedTable
-from tillsight.sources.schemas import CATEGORY, COLUMNS
+from tillsight.sources.schemas import CATEGORY, COLUMNS, SOURCE_TABLES
+from tillsight.sources.versions import has_version, latest_version, publish_version
 from tillsight.sources.workspace import output_folder
 
 PRODUCT_NUMBERS = tuple(name for name, data_type in COLUMNS["products"].items() if data_type == "int")
@@ -43,6 +46,11 @@ DEFAULTS = {
     **dict.fromkeys(("review_score", *PRODUCT_NUMBERS), 0),
     "review_comment_message": "",
 }
+MASTER_SOURCES = tuple(name for name in SOURCE_TABLES if name != "geolocation")
+# The large tables behind an order, with the column by which its rows are found.
+_ORDER_KEYS = {"order_items": "order_id", "order_payments": "order_id", "shop_customers": "customer_id"}
+_SOURCES_FOLDER = "order_master/sources"
+_SOURCES_DOCUMENT = "sources.json"
 
 
 def master_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -50,13 +58,19 @@ def master_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, join_path(folder, "order_master"), "order_id")
 
 
+def has_stored_master(spark: SparkSession, folder: str) -> bool:
+    """Whether a master was stored in the folder, together with the note of what it was built from."""
+    return has_version(spark, join_path(folder, _SOURCES_FOLDER))
+
+
 def master_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The named master columns of every complete order, from the stored master if ``data_dir`` has one."""
+    if not has_stored_master(spark, data_dir):
+        return build_master(Catalog(spark, data_dir), columns)
+    _require_unchanged_sources(spark, data_dir)
     table = master_table(spark, data_dir)
-    if (version := table.version()) is not None:
-        log.info("Reading version %d of %s", version, table.path)
-        return table.read(version).select(*columns)
-    return build_master(Catalog(spark, data_dir), columns)
+    log.info("Reading %s", table.path)
+    return table.read().select(*columns)
 
 
 def build_master(tables: Catalog, columns: Sequence[str] = MASTER_COLUMNS) -> DataFrame:
@@ -64,19 +78,24 @@ def build_master(tables: Catalog, columns: Sequence[str] = MASTER_COLUMNS) -> Da
     return _enriched(_orders_with_lines(tables, columns).where(_is_complete())).select(*columns)
 
 
-def tables_for_orders(tables: Catalog, orders: DataFrame) -> Catalog:
-    """A catalog for building the master rows of just ``orders``.
+def record_sources(tables: Catalog, signature: int, folder: str) -> None:
+    """Note that the folder's master is current for the source files that had ``signature``."""
+    spark, document = tables.spark, {"data_dir": str(tables.data_dir), "signature": signature}
+
+    def write(path: str) -> None:
+        write_document(spark, join_path(path, _SOURCES_DOCUMENT), document)
+
+    publish_version(spark, join_path(folder, _SOURCES_FOLDER), write)
 
-    The large tables are filtered while they are scanned rather than shuffled whole.
-    """
-    keys = {
-        "order_items": "order_id",
-        "order_payments": "order_id",
-        "order_reviews": "order_id",
-        "shop_customers": "customer_id",
-    }
-    narrowed = {name: narrow_to(tables[name], orders, key) for name, key in keys.items()}
-    return tables.with_tables(shop_orders=orders, **narrowed)
+
+def tables_for_orders(tables: Catalog, orders: DataFrame, copies_dir: str) -> Catalog:
+    """A catalog of just ``orders`` with their lines, payments and customers, from the copies in ``copies_dir``."""
+
+    def narrowed(name: str) -> DataFrame:
+        return rows_with_keys(tables, name, _ORDER_KEYS[name], orders, copies_dir)
+
+    found = map_concurrently(tables.spark, narrowed, _ORDER_KEYS)
+    return tables.with_tables(shop_orders=orders, **dict(zip(_ORDER_KEYS, found)))
 
 
 def with_product_details(
@@ -98,11 +117,13 @@ def order_master(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 
     With the data folder as ``output_dir``, later jobs read the stored table instead of joining again.
     """
-    before, after = Observation(), Observation()
-    orders = _orders_with_lines(Catalog(spark, data_dir), MASTER_COLUMNS).observe(before, F.count("*").alias("orders"))
+    tables, folder = Catalog(spark, data_dir), output_folder(spark, output_dir)
+    signature, before, after = tables.signature(*MASTER_SOURCES), Observation(), Observation()
+    orders = _orders_with_lines(tables, MASTER_COLUMNS).observe(before, F.count("*").alias("orders"))
     master = _enriched(orders.where(_is_complete())).select(*MASTER_COLUMNS)
-    table = master_table(spark, output_folder(spark, output_dir))
+    table = master_table(spark, folder)
     table.replace(master.observe(after, F.count("*").alias("orders"), F.count_if(F.col("label") == 1).alias("ones")))
+    record_sources(tables, signature, folder)
 
     kept, satisfied = after.get["orders"], after.get["ones"]
     log.info("Orders with lines: %d; after dropping incomplete ones: %d", before.get["orders"], kept)
@@ -120,6 +141,18 @@ def order_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return located.select(*orders.columns, "lat", "lng")
 
 
+def _require_unchanged_sources(spark: SparkSession, folder: str) -> None:
+    """The sources are those beside the master, or else those of the folder that it was built from."""
+    newest = latest_version(spark, join_path(folder, _SOURCES_FOLDER))
+    recorded = read_document(spark, join_path(newest, _SOURCES_DOCUMENT))
+    data_dir = folder if exists(spark, table_path(folder, "shop_orders")) else recorded["data_dir"]
+    if Catalog(spark, data_dir).signature(*MASTER_SOURCES) != recorded["signature"]:
+        raise ValueError(
+            f"the tables in {data_dir} have changed since the master in {folder} was stored; "
+            "run order_master or refresh_order_master first"
+        )
+
+
 def _orders_with_lines(tables: Catalog, columns: Collection[str]) -> DataFrame:
     """Join the sources. Lookups by other keys come first, so the wide rows are shuffled only once, by order."""
     orders = (

@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.marketplace import satisfaction_label
-from tillsight.operators.joins import narrow_to
 from tillsight.plans.master import (
     DEFAULTS,
     MASTER_COLUMNS,
+    MASTER_SOURCES,
     REVIEW_FIELDS,
     build_master,
     master_table,
+    record_sources,
     tables_for_orders,
 )
 from tillsight.plans.rollups import latest_reviews, newest_review, newest_review_rows
 from tillsight.reporting import log
+from tillsight.sources.buckets import rows_with_keys
 from tillsight.sources.catalog import Catalog
 from tillsight.sources.files import join_path
 from tillsight.sources.keyed_table import KeyedTable
@@ -26,18 +28,23 @@ def merge_into_master(tables: Catalog, master_dir: str, new_orders: DataFrame, n
 
     ``tables`` holds the reviews known when the master was built, and lines, payments and lookups for the new orders.
     Only rows that differ from the stored ones are written, in one atomic step, so a merge that is repeated or was
-    stopped half way does no harm. Returns every stored order with its ``change_type``.
+    stopped half way does no harm. It reads only the buckets of the orders that it touches, in the master and in
+    bucketed copies of the large tables. Returns every stored order with its ``change_type``.
     """
-    table = master_table(tables.spark, master_dir)
-    before = table.read()
-    arrived = stored(newest_review_rows(new_reviews))
-    tables = tables.with_tables(order_reviews=tables["order_reviews"].unionByName(_remember(arrived, master_dir)))
-
-    rebuilt = build_master(tables_for_orders(tables, new_orders))
-    reviewed = _with_current_reviews(before, arrived, tables["order_reviews"]).join(new_orders, "order_id", "left_anti")
-    changes = stored(_differing_rows(stored(rebuilt.unionByName(reviewed)), before))
+    table, copies_dir = master_table(tables.spark, master_dir), join_path(master_dir, "bucketed_sources")
+    signature = tables.signature(*MASTER_SOURCES)
+    new_orders, arrived = stored(new_orders), stored(newest_review_rows(new_reviews))
+    touched = stored(new_orders.select("order_id").union(arrived.select("order_id")).distinct())
+    before = stored(table.read(keys=touched))
+    known_reviews = rows_with_keys(tables, "order_reviews", "order_id", touched, copies_dir)
+    reviews = stored(known_reviews.unionByName(_remember(arrived, master_dir).read(keys=touched)))
+
+    sources = tables_for_orders(tables, new_orders, copies_dir).with_tables(order_reviews=reviews)
+    reviewed = _with_current_reviews(before.join(new_orders, "order_id", "left_anti"), reviews)
+    changes = stored(_differing_rows(build_master(sources).unionByName(reviewed), before))
     if changed := changes.count():
         table.upsert(changes.drop("change_type"))
+    record_sources(tables, signature, master_dir)
     log.info("Upserted %d orders into %s", changed, table.path)
 
     after = table.read().select("order_id", "payment_value", *REVIEW_FIELDS, "label")
@@ -48,32 +55,34 @@ def merge_into_master(tables: Catalog, master_dir: str, new_orders: DataFrame, n
 def refresh_order_master(
     spark: SparkSession, data_dir: str, *, arrivals_dir: str, master_dir: str | None = None
 ) -> DataFrame:
-    """Merge the ``shop_orders`` and ``order_reviews`` of ``arrivals_dir`` into the data folder's stored master."""
+    """Merge the ``shop_orders`` and ``order_reviews`` of ``arrivals_dir`` into the data folder's stored master.
+
+    Rows may have been added to the data folder's tables since, but only rows of the arriving orders and reviews.
+    """
     tables, arrivals = Catalog(spark, data_dir), Catalog(spark, arrivals_dir)
     return merge_into_master(tables, master_dir or data_dir, arrivals["shop_orders"], arrivals["order_reviews"])
 
 
-def _remember(arrived: DataFrame, master_dir: str) -> DataFrame:
+def _remember(arrived: DataFrame, master_dir: str) -> KeyedTable:
     """Each order's newest review over all merges so far. Its order may only come with a later merge."""
     merged = KeyedTable(arrived.sparkSession, join_path(master_dir, "merged_reviews"), "order_id", newest_review())
     merged.upsert(arrived)
-    return merged.read()
+    return merged
 
 
-def _with_current_reviews(master: DataFrame, wanted: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The master rows of the ``wanted`` orders, with score, comment and label from the newest of ``reviews``."""
+def _with_current_reviews(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Master rows with score, comment and label from the newest of their ``reviews``."""
     current = (
-        latest_reviews(narrow_to(reviews, wanted, "order_id"))
-        .join(wanted, "order_id", "left_semi")
+        latest_reviews(reviews)
         .select("order_id", *REVIEW_FIELDS, satisfaction_label(F.col("review_score")).alias("label"))
         .fillna({name: DEFAULTS[name] for name in REVIEW_FIELDS})
     )
-    return narrow_to(master, wanted, "order_id").drop(*REVIEW_FIELDS, "label").join(current, "order_id")
+    return orders.drop(*REVIEW_FIELDS, "label").join(current, "order_id")
 
 
 def _differing_rows(candidates: DataFrame, master: DataFrame) -> DataFrame:
     """The candidates that the master lacks or holds with other values, with their ``change_type``."""
-    present = narrow_to(master, candidates, "order_id").select("order_id", F.struct(*MASTER_COLUMNS).alias("present"))
+    present = master.select("order_id", F.struct(*MASTER_COLUMNS).alias("present"))
     change_type = F.when(F.col("present").isNull(), "inserted").otherwise("updated")
     return (
         candidates.join(present, "order_id", "left")

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.sources.files import join_path
 from tillsight.sources.schemas import schema_of
@@ -27,6 +28,17 @@ class Catalog:
             return self.overrides[table]
         return self.spark.read.schema(schema_of(table)).parquet(table_path(self.data_dir, table))
 
+    def files(self, *tables: str) -> DataFrame:
+        """The ``path`` of every file of the tables, and a ``stamp`` that changes with it. No file is opened."""
+        paths = [table_path(self.data_dir, table) for table in tables]
+        listed = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        stamp = F.sha2(F.concat_ws(" ", "path", "length", F.unix_millis("modificationTime")), 256)
+        return listed.select("path", stamp.alias("stamp"))
+
+    def signature(self, *tables: str) -> int:
+        """A number that changes when a file of the tables is added, replaced, moved or removed."""
+        return self.files(*tables).agg(F.zeroifnull(F.bit_xor(F.xxhash64("stamp")))).first()[0]
+
     def with_tables(self, **tables: DataFrame) -> "Catalog":
         """The same catalog with some tables replaced, for instance by a batch of new rows."""
         return replace(self, overrides={**self.overrides, **tables})

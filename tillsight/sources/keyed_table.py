@@ -3,7 +3,7 @@
 Rewriting a large table for every small batch of changes costs too much. An upsert therefore adds a folder, a layer,
 with only its own rows, and reading combines the layers by key. Every ``FOLD_EVERY`` layers are folded into one, as
 are every ``FOLD_EVERY`` of those, so both the layers to read and the rewrites of a row grow only logarithmically.
-A table has one writer at a time.
+Layers are bucketed by key, so reading some keys opens only their buckets. A table has one writer at a time.
 """
 
 import re
@@ -15,8 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators.joins import split_by_keys
-from tillsight.sources.files import join_path, list_names, publish
+from tillsight.sources.buckets import BucketedFolder
+from tillsight.sources.files import join_path, list_names
 
 FOLD_EVERY = 8
 VERSION = "_version"
@@ -65,12 +65,18 @@ class KeyedTable:
         """Make ``rows`` the table's whole content, as a new version."""
         self._write(_Layer(0, self._next_version()), rows)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was after version ``as_of``. Later upserts don't change the result."""
+    def read(self, as_of: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or as it was after version ``as_of``; all of it, or its rows for ``keys``.
+
+        Later upserts don't change the result.
+        """
         layers = self._live_layers(as_of)
         if not layers:
             raise FileNotFoundError(f"no table is stored in {self.path}")
-        return self._merged(layers)
+        if keys is None:
+            return self._merged(layers)
+        buckets = self._open(layers[0]).buckets_of(keys)
+        return self._merged(layers, buckets).join(keys.select(self.key), self.key, "left_semi")
 
     def superseded_paths(self) -> list[str]:
         """Layers that only reads of earlier versions need. They are listed for housekeeping, never deleted here."""
@@ -99,16 +105,22 @@ class KeyedTable:
         if len(due) > 1:
             self._write(_Layer(due[0].first, version), self._merged(due))
 
-    def _merged(self, layers: list[_Layer]) -> DataFrame:
-        oldest = self.spark.read.parquet(self._path(layers[0]))
-        if len(layers) == 1:
-            return oldest
-        reader = self.spark.read.schema(oldest.schema)
-        base, *later = [reader.parquet(self._path(layer)).withColumn(VERSION, F.lit(layer.last)) for layer in layers]
-        changes = reduce(DataFrame.unionByName, later)
-        # The bulk of the oldest layer passes through without a shuffle.
-        touched, untouched = split_by_keys(base, changes, self.key)
-        return untouched.drop(VERSION).unionByName(self._one_row_per_key(touched.unionByName(changes)))
+    def _merged(self, layers: list[_Layer], buckets: set[int] | None = None) -> DataFrame:
+        """Every file is read once, and only rows of the oldest layer that may have changed are aggregated."""
+        oldest, *later = map(self._open, layers)
+        if not later:
+            return oldest.read(buckets)
+        versions = [F.lit(layer.last) for layer in layers]
+        changes = reduce(
+            DataFrame.unionByName, [one.read(buckets).withColumn(VERSION, at) for one, at in zip(later, versions[1:])]
+        )
+        if not self.combine:
+            unchanged = oldest.read(buckets).join(changes.select(self.key), self.key, "left_anti")
+            return self._one_row_per_key(changes).unionByName(unchanged)
+        wanted = set(range(oldest.buckets)) if buckets is None else buckets
+        changed = wanted & set().union(*(one.filled_buckets() for one in later))
+        touched = oldest.read(changed).withColumn(VERSION, versions[0]).unionByName(changes)
+        return self._one_row_per_key(touched).unionByName(oldest.read(wanted - changed))
 
     def _one_row_per_key(self, rows: DataFrame) -> DataFrame:
         columns = [name for name in rows.columns if name != VERSION]
@@ -116,7 +128,12 @@ class KeyedTable:
         return rows.groupBy(self.key).agg(*merged).select(columns)
 
     def _write(self, layer: _Layer, rows: DataFrame) -> None:
-        publish(self.spark, self._path(layer), rows.write.parquet)
+        """A layer that joins others takes their number of buckets."""
+        others = self._live_layers() if layer.first else []
+        BucketedFolder.write(rows, self._path(layer), self.key, self._open(others[0]).buckets if others else None)
+
+    def _open(self, layer: _Layer) -> BucketedFolder:
+        return BucketedFolder.open(self.spark, self._path(layer))
 
     def _path(self, layer: _Layer) -> str:
         return join_path(self.path, f"{layer.first:09d}-{layer.last:09d}")

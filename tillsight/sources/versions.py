@@ -16,6 +16,11 @@ def publish_version(spark: SparkSession, folder: str, write: Callable[[str], Non
     publish(spark, _version_path(folder, number), write)
 
 
+def has_version(spark: SparkSession, folder: str) -> bool:
+    """Whether any version is complete."""
+    return bool(_numbers(spark, folder))
+
+
 def latest_version(spark: SparkSession, folder: str) -> str:
     """The path of the newest complete version."""
     numbers = _numbers(spark, folder)

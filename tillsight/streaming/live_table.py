@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillsight.sources.files import join_path
 from tillsight.sources.keyed_table import KeyedTable
 from tillsight.sources.schemas import schema_of
+from tillsight.sources.workspace import scratch_scope
 
 
 def read_table_stream(
@@ -48,7 +49,8 @@ class LiveTable:
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
         """Upsert one batch of the stream, unless it is already stored."""
-        self.table.upsert(self.reduce_batch(batch), number)
+        with scratch_scope():
+            self.table.upsert(self.reduce_batch(batch), number)
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""

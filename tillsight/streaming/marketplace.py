@@ -1,4 +1,7 @@
-"""The marketplace's live tables. However its stream is cut or restarted, each ends up equal to the batch result."""
+"""The marketplace's live tables. However its stream is cut or restarted, each ends up equal to the batch result.
+
+A live table keeps bucketed copies of the tables at rest that it needs, so a batch reads only the buckets of its keys.
+"""
 
 from datetime import date
 
@@ -7,17 +10,20 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.money import money_sum
 from tillsight.learning.predictor import Predictor
-from tillsight.operators.joins import narrow_to
 from tillsight.plans.customers import PURCHASE_COLUMNS, REFERENCE_DATE, purchase_totals, with_recency
 from tillsight.plans.exploration import purchase_months
 from tillsight.plans.master import build_master, tables_for_orders
 from tillsight.plans.request_scoring import answer_satisfaction
 from tillsight.plans.rollups import latest_reviews, newest_review, roll_up_payments
+from tillsight.sources.buckets import rows_with_keys
 from tillsight.sources.catalog import Catalog
+from tillsight.sources.files import join_path
 from tillsight.sources.keyed_table import VERSION, KeyedTable
 from tillsight.sources.schemas import CUSTOMER
 from tillsight.streaming.live_table import LiveTable, read_table_stream
 
+_COPIES_FOLDER = "bucketed_sources"
+
 
 def live_latest_reviews(spark: SparkSession, table_dir: str) -> LiveTable:
     """Each order's most recent review. An older review that arrives later replaces nothing."""
@@ -28,7 +34,8 @@ def live_monthly_revenue(tables: Catalog, table_dir: str) -> LiveTable:
     """Payments and revenue by the month of purchase, which is looked up in the orders at rest."""
 
     def per_month(payments: DataFrame) -> DataFrame:
-        months = purchase_months(narrow_to(tables["shop_orders"], payments, "order_id"))
+        orders = rows_with_keys(tables, "shop_orders", "order_id", payments, join_path(table_dir, _COPIES_FOLDER))
+        months = purchase_months(orders)
         paid = roll_up_payments(payments).join(months, "order_id").withColumnRenamed("payment_value", "revenue")
         return paid.groupBy("year_month").agg(*[total.alias(name) for name, total in totals.items()])
 
@@ -40,7 +47,8 @@ def live_customer_rfm(tables: Catalog, table_dir: str, reference_date: date = RE
     """Each customer's three figures. Recency is derived on reading, so a new day doesn't touch the stored rows."""
 
     def per_customer(orders: DataFrame) -> DataFrame:
-        return purchase_totals(build_master(tables_for_orders(tables, orders), PURCHASE_COLUMNS))
+        sources = tables_for_orders(tables, orders, join_path(table_dir, _COPIES_FOLDER))
+        return purchase_totals(build_master(sources, PURCHASE_COLUMNS))
 
     totals = {
         "last_purchase_date": F.max("last_purchase_date"),
