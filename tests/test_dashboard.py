@@ -1,11 +1,13 @@
 """The whole export: it is stopped by a failing step, started again, and read by the dashboard's pages."""
 
+from datetime import date
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 
 from tests.support import query
-from tillsight.plans import baskets, dashboard, order_value, recommendations
+from tillsight.plans import baskets, dashboard, order_value, recommendations, satisfaction
 from tillsight.plans.baskets_sql import ASSOCIATION_RULES
 from tillsight.plans.customers_sql import CUSTOMER_RFM
 from tillsight.plans.recommendations_sql import RATING_ID_DICTIONARIES
@@ -42,6 +44,13 @@ def test_a_restart_builds_only_what_is_missing(export_dir, stopped_run):
     assert {path.parent.name for path in changed} == {baskets.RULES_FILE}
 
 
+def test_a_restart_with_other_inputs_is_refused(spark, tiny_dir, odd_dir, export_dir):
+    with pytest.raises(ValueError, match="the sources changed"):
+        dashboard.dashboard_export(spark, odd_dir, output_dir=export_dir)
+    with pytest.raises(ValueError, match="the reference date changed"):
+        dashboard.dashboard_export(spark, tiny_dir, output_dir=export_dir, reference_date=date(2019, 1, 1))
+
+
 def test_files_that_did_not_appear_are_named(spark, tiny_dir):
     with patch.object(dashboard, "_build"), pytest.raises(FileNotFoundError, match=", ".join(dashboard.FILE_SCHEMAS)):
         dashboard.dashboard_export(spark, tiny_dir)
@@ -57,7 +66,7 @@ def test_all_six_files_hold_each_record_once(spark, tiny_dir, export_dir, record
         "als_customer_labels.json": ids.size()["customer"],
         "als_product_labels.json": ids.size()["product"],
     }
-    assert dict(dashboard.dashboard_export(spark, "unused", output_dir=export_dir).collect()) == record_counts
+    assert dict(dashboard.dashboard_export(spark, tiny_dir, output_dir=export_dir).collect()) == record_counts
     for kind, expected in ids:
         exported = dashboard.read_export(spark, export_dir, recommendations.DICTIONARY_FILES[kind])
         indexes = dict(exported.select("original_id", "id_index").collect())
@@ -65,7 +74,7 @@ def test_all_six_files_hold_each_record_once(spark, tiny_dir, export_dir, record
 
 
 def test_the_leaderboard_ranks_measured_metrics(spark, export_dir):
-    board = dashboard.exported_leaderboard(spark, export_dir).toPandas()
+    board = dashboard.exported_leaderboard(spark, "unused", export_dir=export_dir).toPandas()
     assert len(board) == 7 * 6 + 3 * 4
     assert (board.query("metric != 'r2'").score > 0).all()
     for (_, metric), scores in board.groupby(["task", "metric"]):
@@ -73,6 +82,41 @@ def test_the_leaderboard_ranks_measured_metrics(spark, export_dir):
         assert list(scores.score[scores.is_best]) == [pytest.approx(best)]
 
 
+def test_missing_values_and_areas_of_zero_are_not_ranked(spark, tmp_path):
+    classifiers = ["model,accuracy,precision,recall,f1,auc,train_time", "b,,,,,0.7,2", "a,,,,,0.7,3", "c,,,,,0,1"]
+    (tmp_path / satisfaction.RESULTS_FILE).write_text("\n".join(classifiers))
+    (tmp_path / order_value.RESULTS_FILE).write_text("model,rmse,mae,r2,train_time")
+    board = dashboard.exported_leaderboard(spark, "unused", export_dir=tmp_path).toPandas().sort_values("rank")
+    assert board.groupby("metric").model.sum().to_dict() == {"auc": "ab", "train_time": "cba"}
+
+
+def test_the_residual_report_bins_and_summarises_the_best_regressor(spark, tiny_dir, export_dir, tmp_path):
+    report = dashboard.best_regressor_residual_report(spark, tiny_dir, output_dir=tmp_path).toPandas().sort_values("bin")
+    residuals = spark.read.parquet(str(tmp_path / order_value.BEST_PREDICTIONS_FOLDER / "*")).toPandas().residual
+    assert list(report.order_count) == list(np.histogram(residuals.clip(-500, 500), 80, (-500, 500))[0])
+    (summary,) = report.loc[:, "model":].drop_duplicates().itertuples()
+    best = dashboard.read_export(spark, export_dir, order_value.RESULTS_FILE).orderBy("r2").collect()[-1]
+    assert (summary.model, summary.rmse, summary.r2) == pytest.approx((best.model, best.rmse, best.r2), rel=0.01)
+    assert (summary.test_rows, summary.residual_stddev) == pytest.approx((len(residuals), residuals.std()))
+    closest = spark.read.csv(str(tmp_path / dashboard.CLOSEST_FILE), header=True, inferSchema=True).toPandas()
+    assert sorted(closest.abs_error) == pytest.approx(sorted(residuals.abs())[:20])
+
+
+@pytest.mark.parametrize("from_export", [True, False])
+def test_the_segment_report_describes_the_exported_customers(spark, tiny_dir, export_dir, tmp_path, from_export):
+    named = str(export_dir / dashboard.SEGMENTS_FILE) if from_export else None
+    report = dashboard.exported_segment_report(spark, tiny_dir, segments_file=named, output_dir=tmp_path, chosen=[0])
+    customers = dashboard.read_export(spark, export_dir, dashboard.SEGMENTS_FILE).toPandas()
+    rows = report.collect()
+    assert len(rows) == 3 * customers.prediction.nunique()
+    for row in rows:
+        values = customers[customers.prediction == row.segment][row.metric.capitalize()]
+        count, *statistics = values.describe()
+        assert row[4:] == pytest.approx((count, 100 * count / len(customers), *statistics))
+    sample = spark.read.csv(str(tmp_path / dashboard.SAMPLE_FILE), header=True)
+    assert sample.count() == (customers.prediction == 0).sum()
+
+
 def test_the_error_views_describe_the_best_exported_regressor(spark, export_dir):
     errors = dashboard.exported_value_errors(spark, export_dir).first()
     regressors = dashboard.read_export(spark, export_dir, order_value.RESULTS_FILE).toPandas()

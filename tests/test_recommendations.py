@@ -8,10 +8,10 @@ import pytest
 
 from tests.support import Results, query
 from tillsight.learning import factorization
-from tillsight.learning.factorization import AlsSettings
 from tillsight.learning.recommender import Recommender
 from tillsight.plans import recommendations
 from tillsight.plans.recommendations_sql import PRODUCT_RATINGS
+from tillsight.plans.uploads_sql import UPLOADED_CUSTOMER_VALIDATION
 from tillsight.sources.schemas import CUSTOMER, PRODUCT
 from tillsight.sources.workspace import stored
 
@@ -29,6 +29,7 @@ def results(spark, sample_dir, output_dir):
         "products": partial(recommendations.product_recommendations, output_dir=output_dir),
         "cards": partial(recommendations.recommendation_cards, output_dir=output_dir),
         "audiences": recommendations.product_audiences,
+        "answers": recommendations.answer_recommendation_requests,
         "holdout": recommendations.rating_model_holdout,
     }
     return Results({name: partial(job, spark, sample_dir) for name, job in jobs.items()})
@@ -76,6 +77,18 @@ def test_lists_are_the_top_of_all_scores_and_fit_the_ratings(results, ratings, a
     assert root_mean_square(rated.score - rated.rating) <= 1
 
 
+def test_every_requested_id_is_answered_and_unknown_ones_get_nothing(results, ratings, sample_dir):
+    asking = f"SELECT {CUSTOMER} FROM shop_customers UNION SELECT {CUSTOMER} FROM ({UPLOADED_CUSTOMER_VALIDATION})"
+    expected = dict.fromkeys(query(sample_dir, asking).drop_null()[CUSTOMER].to_pylist(), (False, [], []))
+    for customer, own in results["products"].sort_values("rank").groupby(CUSTOMER):
+        expected[customer] = True, list(own[PRODUCT]), list(own.score)
+    answers = [tuple(row.values()) for row in results.table("answers").to_pylist()]
+    assert sorted(answers) == sorted((customer, *answer) for customer, answer in expected.items())
+    known = ratings[CUSTOMER].nunique()
+    assert f"{len(expected) - known} of {len(expected)} requested customers have no ratings" in results.reports
+    assert f"Ratings: {len(ratings)}; customers: {known}; products: {ratings[PRODUCT].nunique()}" in results.reports
+
+
 def test_cards_go_to_the_hundred_busiest_customers(spark, results, ratings, all_scores, output_dir):
     cards = results["cards"].sort_values([CUSTOMER, "rank"])
     busiest = sorted(ratings.groupby(CUSTOMER).size().sort_values(ascending=False, kind="stable").index[:100])
@@ -89,10 +102,11 @@ def test_cards_go_to_the_hundred_busiest_customers(spark, results, ratings, all_
     assert spark.read.csv(str(output_dir / recommendations.CARDS_FILE), header=True).count() == 1000
 
 
-def test_cards_for_chosen_customers_come_from_the_saved_model(spark, sample_dir, ratings, model_dir):
+def test_cards_for_chosen_customers_come_from_the_saved_model(spark, sample_dir, ratings, model_dir, reports):
     known = ratings[CUSTOMER][0]
     cards = partial(recommendations.recommendation_cards, spark, sample_dir, model_dir=model_dir)
     assert [row[CUSTOMER] for row in cards(customers=[known, known, "stranger"], count=5).collect()] == [known] * 5
+    assert "1 of 2 requested customers have no ratings" in reports.text
     with pytest.raises(ValueError, match="5 to 20"):
         cards(count=21)
 
@@ -108,16 +122,15 @@ def test_held_out_ratings_are_predicted_only_for_known_customers_and_products(re
     assert scored.test_rmse[0] <= 2.6
 
 
-@pytest.mark.parametrize("ratings_per_task", [factorization.MAX_RATINGS_PER_TASK, 0], ids=["mllib", "in_parts"])
-def test_each_customers_factors_are_the_ridge_solution(spark, odd_dir, monkeypatch, ratings_per_task):
-    monkeypatch.setattr(factorization, "MAX_RATINGS_PER_TASK", ratings_per_task)
+def test_each_customers_factors_are_the_ridge_solution_however_the_ratings_are_split(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(factorization, "RATINGS_PER_PART", 4)
+    monkeypatch.setattr(factorization, "_RATINGS_PER_BLOCK", 50)
     given = stored(recommendations.product_ratings(spark, odd_dir))
-    model = Recommender.fit(given, AlsSettings(rank=4, iterations=2))
+    model = Recommender.fit(given)
     customers, products = factors(model.customers, CUSTOMER), factors(model.products, PRODUCT)
     for customer, own in given.toPandas().groupby(CUSTOMER):
         rated = products.loc[own[PRODUCT]].to_numpy()
-        expected = np.linalg.solve(rated.T @ rated + 0.1 * len(own) * np.eye(4), rated.T @ own.rating)
+        expected = np.linalg.solve(rated.T @ rated + 0.1 * len(own) * np.eye(20), rated.T @ own.rating)
         np.testing.assert_allclose(customers.loc[customer], expected, atol=1e-4)
 
 

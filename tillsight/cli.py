@@ -18,9 +18,9 @@ from tillsight.session import build_session
 from tillsight.sources.files import publish, require_absent
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and show or save its result. Returns the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Job] = JOBS) -> int:
+    """Run one of the jobs and show or save its result. Returns the exit status."""
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, master, settings, save, show = map(options.pop, ("job", "master", "conf", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -39,11 +39,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Job] = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="tillsight", description="Marketplace analytics on Apache Spark.")
+    parser = argparse.ArgumentParser(prog="tillsight", description="Analytics jobs on Apache Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         _add_arguments(commands.add_parser(job.__name__, help=summary, description=description), job)

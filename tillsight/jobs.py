@@ -73,6 +73,7 @@ JOBS: tuple[Job, ...] = (
     satisfaction.satisfaction_overfit_check,
     satisfaction.satisfaction_model_comparison,
     satisfaction_search.satisfaction_tuning,
+    satisfaction_search.tuned_against_baseline,
     satisfaction_search.tune_boosting_cross_validation,
     order_value.order_value_linear,
     order_value.order_value_tree,
@@ -103,6 +104,7 @@ JOBS: tuple[Job, ...] = (
     recommendations.product_recommendations,
     recommendations.product_audiences,
     recommendations.recommendation_cards,
+    recommendations.answer_recommendation_requests,
     baskets.customer_baskets,
     baskets.basket_size_histogram,
     baskets.top_basket_categories,
@@ -115,6 +117,8 @@ JOBS: tuple[Job, ...] = (
     baskets.dashboard_rule_filter,
     dashboard.dashboard_export,
     dashboard.exported_leaderboard,
+    dashboard.best_regressor_residual_report,
+    dashboard.exported_segment_report,
     dashboard.exported_value_errors,
     dashboard.exported_residual_histogram,
     dashboard.exported_closest_predictions,

@@ -150,9 +150,9 @@ def smallest_errors(predictions: DataFrame, key: str, count: int = 20) -> DataFr
 def leaderboard(
     results: DataFrame, metrics: Sequence[str], lower_is_better: Sequence[str] = (), ties: Ordering = ("model",)
 ) -> DataFrame:
-    """Turn one row per ``model`` into one per model and metric, ranked within each metric with the best marked."""
+    """Turn one row per ``model`` into one per model and measured metric, ranked within each with the best marked."""
     others = [name for name in results.columns if name not in metrics]
-    scores = stack(results, as_doubles(metrics), "metric", "score", keep=others)
+    scores = stack(results, as_doubles(metrics), "metric", "score", keep=others).dropna(subset="score")
     merit = F.round("score", _COMPARED_DECIMALS) * F.when(F.col("metric").isin(*lower_is_better), -1).otherwise(1)
     ranked = with_rank(scores, [merit.desc(), *ties], ["metric"])
     return ranked.select("model", "metric", "score", "rank", (F.col("rank") == 1).alias("is_best"))

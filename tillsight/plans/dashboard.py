@@ -1,6 +1,7 @@
 """The six files that the dashboard reads: producing them, and the tables that its pages show of them."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tillsight.concurrency import map_concurrently, run_concurrently
 from tillsight.learning.learners import CLASSIFIERS
-from tillsight.operators.metrics import leaderboard, smallest_errors
+from tillsight.operators.metrics import leaderboard, regression_quality, smallest_errors
 from tillsight.plans import baskets, order_value, recommendations, satisfaction, segments
 from tillsight.plans.customers import FIGURES, REFERENCE_DATE, scaled_customers
-from tillsight.plans.master import master_table, order_master
+from tillsight.plans.master import MASTER_SOURCES, has_stored_master, order_master
 from tillsight.plans.satisfaction_search import fit_and_tune
 from tillsight.plans.segment_views import (
     PLOT_SAMPLE_SIZE,
@@ -19,14 +20,16 @@ from tillsight.plans.segment_views import (
     sample_segments,
     score_segmentation,
     segment_boxes,
+    segment_report,
 )
 from tillsight.reporting import log
-from tillsight.sources.files import exists, join_path
+from tillsight.sources.catalog import Catalog
+from tillsight.sources.files import exists, join_path, publish, read_document, write_document
 from tillsight.sources.literals import literal_table
 from tillsight.sources.schemas import CUSTOMER, ddl
-from tillsight.sources.text_files import read_csv, read_json, write_csv
+from tillsight.sources.text_files import csv_header, read_csv, read_json, write_csv
 from tillsight.sources.versions import latest_version
-from tillsight.sources.workspace import output_folder
+from tillsight.sources.workspace import output_folder, stored
 
 SEGMENTS_FILE = "rfm_clusters.csv"
 # The header that the dashboard expects in the segments file.
@@ -44,6 +47,10 @@ FILE_SCHEMAS = {
     baskets.RULES_FILE: baskets.RULES_SCHEMA,
     **dict.fromkeys(recommendations.DICTIONARY_FILES.values(), recommendations.DICTIONARY_SCHEMA),
 }
+CLOSEST_FILE = "closest_predictions.csv"
+SAMPLE_FILE = "segment_sample.csv"
+_INPUTS_FOLDER = "inputs"
+_INPUTS_DOCUMENT = "inputs.json"
 
 
 def dashboard_export(
@@ -52,12 +59,10 @@ def dashboard_export(
     """Run the whole analysis, deliver the dashboard's six files and count their records.
 
     A file appears only once it is complete. Running again with the same ``output_dir`` after a stop builds only the
-    missing ones, from the same stored master.
+    missing ones, from the same stored master. A folder that was begun with other source files or another reference
+    date is refused.
     """
-    folder = output_folder(spark, output_dir)
-    if missing := missing_files(spark, folder):
-        log.info("To build: %s", ", ".join(missing))
-        _build(spark, _folder_with_master(spark, data_dir, folder), folder, missing, reference_date)
+    folder = _exported(spark, data_dir, output_dir, list(FILE_SCHEMAS), reference_date)
     if missing := missing_files(spark, folder):
         raise FileNotFoundError(f"{folder} lacks {', '.join(missing)}")
     counts = map_concurrently(spark, lambda name: read_export(spark, folder, name).count(), FILE_SCHEMAS)
@@ -75,11 +80,18 @@ def read_export(spark: SparkSession, export_dir: str, name: str) -> DataFrame:
     return read(spark, join_path(export_dir, name), FILE_SCHEMAS[name])
 
 
-def exported_leaderboard(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Rank the exported classifiers and regressors on each of their metrics and mark the best."""
+def exported_leaderboard(spark: SparkSession, data_dir: str, *, export_dir: str | None = None) -> DataFrame:
+    """Rank the exported classifiers and regressors on each of their metrics and mark the best.
+
+    Without an ``export_dir``, the models are first trained and their two result files written. A missing value or
+    an area that isn't positive is not ranked.
+    """
+    export_dir = export_dir or _exported(spark, data_dir, None, [satisfaction.RESULTS_FILE, order_value.RESULTS_FILE])
 
     def ranked(task: str, name: str) -> DataFrame:
         results = read_export(spark, export_dir, name)
+        if "auc" in results.columns:
+            results = results.withColumn("auc", F.when(F.col("auc") > 0, F.col("auc")))
         board = leaderboard(results, results.columns[1:], lower_is_better=["rmse", "mae", "train_time"])
         return board.select(F.lit(task).alias("task"), "*")
 
@@ -87,6 +99,45 @@ def exported_leaderboard(spark: SparkSession, export_dir: str) -> DataFrame:
     return classifiers.unionByName(ranked("order_value", order_value.RESULTS_FILE))
 
 
+def best_regressor_residual_report(
+    spark: SparkSession, data_dir: str, *, export_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Bin and summarise the test residuals of the best order value model, and write its 20 closest predictions.
+
+    Without an ``export_dir``, the regressors are first compared, which stores the best one's test predictions.
+    """
+    folder = output_folder(spark, output_dir, CLOSEST_FILE)
+    if export_dir is None:
+        order_value.order_value_model_comparison(spark, data_dir, output_dir=folder)
+    predictions = _best_predictions(spark, export_dir or folder)
+    write_csv(smallest_errors(predictions, "order_id"), join_path(folder, CLOSEST_FILE))
+    quality = regression_quality(predictions, ["model"]).withColumnRenamed("rows", "test_rows")
+    bins = order_value.bin_residuals(predictions)
+    return bins.withColumn("quality", quality.select(F.struct("*")).scalar()).select(*bins.columns, "quality.*")
+
+
+def exported_segment_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    segments_file: str | None = None,
+    output_dir: str | None = None,
+    chosen: Sequence[int] | None = None,
+) -> DataFrame:
+    """Describe every exported segment figure by figure, and write a plotting sample of the ``chosen`` ones or of all.
+
+    ``segments_file`` comes from ``customer_segmentation`` or ``dashboard_export``. Without one, the customers are
+    first segmented.
+    """
+    folder = output_folder(spark, output_dir, SAMPLE_FILE)
+    if segments_file is None:
+        segments.customer_segmentation(spark, data_dir, output_dir=folder)
+        segments_file = join_path(folder, segments.SEGMENTS_FILE)
+    customers = stored(_read_segments(spark, segments_file))
+    write_csv(sample_segments(customers, chosen), join_path(folder, SAMPLE_FILE))
+    return segment_report(customers)
+
+
 def exported_value_errors(spark: SparkSession, export_dir: str) -> DataFrame:
     """Summarise the errors of the best order value model on its test orders."""
     return order_value.summarize_errors(_best_predictions(spark, export_dir))
@@ -129,20 +180,51 @@ def _best_predictions(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def _exported_customers(spark: SparkSession, export_dir: str) -> DataFrame:
-    return read_export(spark, export_dir, SEGMENTS_FILE).toDF(CUSTOMER, *FIGURES, "segment")
+    return _read_segments(spark, join_path(export_dir, SEGMENTS_FILE))
+
+
+def _read_segments(spark: SparkSession, path: str) -> DataFrame:
+    """A segments file with the library's column names or with the dashboard's."""
+    names = [CUSTOMER, *FIGURES, "segment"]
+    header = names if "segment" in csv_header(spark, path) else SEGMENTS_COLUMNS
+    return read_csv(spark, path, ddl(dict(zip(header, SEGMENTS_COLUMNS.values())))).toDF(*names)
+
+
+def _exported(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    names: Sequence[str],
+    reference_date: date = REFERENCE_DATE,
+) -> str:
+    """Build those of the named files that the output folder lacks, and return the folder."""
+    folder = output_folder(spark, output_dir)
+    inputs = {"sources": Catalog(spark, data_dir).signature(*MASTER_SOURCES), "reference date": str(reference_date)}
+    noted = join_path(folder, _INPUTS_FOLDER)
+    if not exists(spark, noted):
+        publish(spark, noted, lambda path: write_document(spark, join_path(path, _INPUTS_DOCUMENT), inputs))
+    if changed := sorted(dict(inputs.items() - read_document(spark, join_path(noted, _INPUTS_DOCUMENT)).items())):
+        raise ValueError(f"the {' and the '.join(changed)} changed since {folder} was begun; choose another folder")
+    if missing := [name for name in missing_files(spark, folder) if name in names]:
+        log.info("To build: %s", ", ".join(missing))
+        _build(spark, _folder_with_master(spark, data_dir, folder), folder, missing, reference_date)
+    return folder
 
 
 def _folder_with_master(spark: SparkSession, data_dir: str, folder: str) -> str:
     """A folder with a stored master, so that the sources are joined once for all files."""
     for candidate in (folder, data_dir):
-        if master_table(spark, candidate).version() is not None:
+        if has_stored_master(spark, candidate):
             return candidate
     order_master(spark, data_dir, output_dir=folder)
     return folder
 
 
 def _build(spark: SparkSession, master_dir: str, folder: str, names: Sequence[str], reference_date: date) -> None:
-    """Build the named files side by side. If one fails, the others are still finished and kept."""
+    """Build the named files. If one fails, the others are still finished and kept.
+
+    The files with training times are built one after another, and the others side by side.
+    """
 
     def classifiers() -> None:
         data = satisfaction.satisfaction_data(spark, master_dir)
@@ -171,4 +253,8 @@ def _build(spark: SparkSession, master_dir: str, folder: str, names: Sequence[st
         baskets.RULES_FILE: rules,
         **dict.fromkeys(recommendations.DICTIONARY_FILES.values(), dictionaries),
     }
-    run_concurrently(spark, *dict.fromkeys(builders[name] for name in names))
+    due, timed = dict.fromkeys(builders[name] for name in names), (classifiers, regressors)
+    with ExitStack() as afterwards:
+        for build in due.keys() & timed:
+            afterwards.callback(build)
+        run_concurrently(spark, *[build for build in due if build not in timed])

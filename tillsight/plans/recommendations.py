@@ -11,6 +11,7 @@ from tillsight.learning.recommender import Recommender, id_dictionaries
 from tillsight.operators.sampling import with_test_flag
 from tillsight.operators.statistics import estimate_distinct
 from tillsight.plans.master import master_orders, with_product_details
+from tillsight.plans.uploads import parse_upload_lines
 from tillsight.reporting import log, report
 from tillsight.sources.catalog import Catalog
 from tillsight.sources.files import join_path
@@ -107,15 +108,16 @@ def recommendation_cards(
 ) -> DataFrame:
     """Write the ``count`` best products, with category and percent score, for ``customers``.
 
-    By default these are the 100 customers with the most ratings. A customer without ratings gets no cards.
+    By default these are the 100 customers with the most ratings. A customer without ratings gets no cards, and
+    a warning says how many there are.
     """
-    if count not in CARD_COUNTS:
-        raise ValueError(f"a list has {CARD_COUNTS[0]} to {CARD_COUNTS[-1]} cards, not {count}")
+    _require_list_length(count)
     folder, model = output_folder(spark, output_dir, CARDS_FILE), _recommender(spark, data_dir, model_dir)
     if customers is None:
         chosen = model.customers.where(F.col("id_index") < OFFERED_CUSTOMERS).select(CUSTOMER)
     else:
         chosen = literal_table(spark, [[customer] for customer in customers], f"{CUSTOMER} string")
+        chosen = _marked_as_known(chosen, model).select(CUSTOMER)
     best = stored(model.top_products(count, chosen, _UNROUNDED_DECIMALS))
 
     percent = F.round(F.col("score") / TOP_RATING * 100, 1)
@@ -135,6 +137,58 @@ def recommendation_cards(
     return cards
 
 
+def answer_recommendation_requests(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    customers: Sequence[str] | None = None,
+    count: int = 10,
+) -> DataFrame:
+    """Answer every requested customer id from a saved recommender, and say which ids it doesn't know.
+
+    By default, all of the shop's customers and all validly uploaded ones ask. Without a ``model_dir``, a model is
+    first fitted and saved. An unknown id gets empty lists, never substitutes.
+    """
+    _require_list_length(count)
+    if model_dir is None:
+        model_dir = join_path(output_folder(spark, output_dir), MODEL_FOLDER)
+        _recommender(spark, data_dir).save(model_dir)
+    model = Recommender.load(spark, model_dir)
+    if customers is None:
+        tables = Catalog(spark, data_dir)
+        uploaded = parse_upload_lines(tables["segment_uploads"]).select(CUSTOMER)
+        requested = tables["shop_customers"].select(CUSTOMER).union(uploaded)
+    else:
+        requested = literal_table(spark, [[customer] for customer in customers], f"{CUSTOMER} string")
+    requests = _marked_as_known(requested, model)
+
+    entries = F.sort_array(F.collect_list(F.struct("rank", PRODUCT, "score")))
+    lists = model.top_products(count, requests.select(CUSTOMER)).groupBy(CUSTOMER).agg(entries.alias("entries"))
+    return requests.join(lists, CUSTOMER, "left").select(
+        CUSTOMER,
+        "known",
+        F.coalesce(f"entries.{PRODUCT}", F.array()).alias("product_ids"),
+        F.coalesce("entries.score", F.array()).alias("scores"),
+    )
+
+
+def _require_list_length(count: int) -> None:
+    if count not in CARD_COUNTS:
+        raise ValueError(f"a list has {CARD_COUNTS[0]} to {CARD_COUNTS[-1]} products, not {count}")
+
+
+def _marked_as_known(requested: DataFrame, model: Recommender) -> DataFrame:
+    """The distinct requested ids with ``known``. Warns if the model lacks some."""
+    rated = model.customers.select(CUSTOMER, F.lit(True).alias("known"))
+    requests = stored(requested.dropna().distinct().join(rated, CUSTOMER, "left").fillna({"known": False}))
+    total, unknown = requests.agg(F.count("*"), F.count_if(~F.col("known"))).first()
+    if unknown:
+        log.warning("%d of %d requested customers have no ratings and get no products", unknown, total)
+    return requests
+
+
 def _recommender(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Recommender:
     if model_dir is not None:
         return Recommender.load(spark, model_dir)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.draws import SEED
@@ -41,14 +41,24 @@ def profile_segments(customers: DataFrame) -> DataFrame:
     sizes = customers.groupBy("segment").agg(
         F.count("*").alias("customers"), *[figure.alias(name) for name, figure in figures.items()]
     )
-    name, strategy = (F.get(F.lit(list(texts)), "segment") for texts in zip(*ROLES))
-    return sizes.select(
+    return sizes.select("segment", *_role(), "customers", percent_of_total(F.col("customers")).alias("pct"), *figures)
+
+
+def segment_report(customers: DataFrame) -> DataFrame:
+    """For each segment and figure: the segment's role, size and share, and the figure's moments and quartiles."""
+    figures = stack(customers, as_doubles(FIGURES), "metric", "value", keep=["segment"])
+    size = F.col("value_count")
+    return exact_summary(figures, "value", ["segment", "metric"]).select(
         "segment",
-        F.coalesce(name, F.format_string("segment_%d", "segment")).alias("segment_name"),
-        strategy.alias("strategy"),
-        "customers",
-        percent_of_total(F.col("customers")).alias("pct"),
-        *figures,
+        "metric",
+        *_role(),
+        size.alias("customers"),
+        (100 * size / F.sum(size).over(Window.partitionBy("metric"))).alias("pct"),
+        F.col("mean_value").alias("mean"),
+        F.col("stddev_value").alias("stddev"),
+        "min_value",
+        *QUARTILES,
+        "max_value",
     )
 
 
@@ -76,3 +86,9 @@ def sample_segments(
     """A repeatable uniform sample of the customers in the chosen ``segments``, or in all, for scatter plots."""
     chosen = customers if segments is None else customers.where(F.col("segment").isin(*segments))
     return sample_exactly(chosen.select(CUSTOMER, "segment", *FIGURES), CUSTOMER, size, seed)
+
+
+def _role() -> list[Column]:
+    name, strategy = (F.get(F.lit(list(texts)), "segment") for texts in zip(*ROLES))
+    by_number = F.format_string("Cluster %d", "segment")
+    return [F.coalesce(name, by_number).alias("segment_name"), F.coalesce(strategy, F.lit("")).alias("strategy")]
