@@ -77,9 +77,9 @@ def data_dir(request):
 
 
 @pytest.fixture(scope="module")
-def results(spark, spark_without_broadcasts, data_dir, sample_dir):
+def results(spark, spark_without_broadcasts, data_dir):
     # The sample has enough rows for hot keys to be found, so it takes the way that large tables take.
-    return Results.of(spark_without_broadcasts if data_dir == sample_dir else spark, data_dir, RESTATEMENTS)
+    return Results.of(spark_without_broadcasts if data_dir.endswith("sf0.01") else spark, data_dir, RESTATEMENTS)
 
 
 @pytest.mark.parametrize("job", RESTATEMENTS)

@@ -90,3 +90,9 @@ def test_the_comparison_repeats_the_single_models_and_keeps_the_best_predictions
     assert r_squared(kept.actual, kept.predicted) == pytest.approx(compared.r2.max())
     exported = read_csv(spark, str(output_dir / order_value.RESULTS_FILE), order_value.RESULTS_SCHEMA)
     assert dict(exported.where("train_time > 0").select("model", "rmse").collect()) == compared.rmse.to_dict()
+
+
+def test_the_intercept_and_the_forests_residuals_are_reported(results):
+    residuals = results["forest"].query("is_test").residual
+    assert f"residual_mean={residuals.mean():.4f}, residual_stddev={residuals.std():.4f}" in results.reports
+    assert "Intercept: " in results.reports
