@@ -18,6 +18,7 @@ from tillsight.llm.simhash import SimHash, near_duplicate_groups
 from tillsight.llm.substring_dedup import remove_repeated_passages
 from tillsight.llm.toxicity import fit_lexicon, score_toxicity
 from tillsight.llm.warc import read_archives, write_archives
+from tillsight.operators.sampling import sample_exactly
 from tillsight.sources.catalog import table_path
 from tillsight.sources.files import join_path
 from tillsight.sources.workspace import output_folder
@@ -89,15 +90,17 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str, *, window: int
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
-def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_toxicity(spark: SparkSession, data_dir: str, *, max_examples: int = 100_000) -> DataFrame:
     """Score every document's toxicity with a lexicon that has not seen the labels of the fifth marked ``held_out``.
 
-    A document with several labels is toxic if any of them says so.
+    The lexicon is fitted to a repeatable sample of at most ``max_examples`` labelled documents, whose labels are
+    broadcast, so no text is shuffled. A document with several labels is toxic if any of them says so.
     """
     held_out = fold_of("doc_id", 5).eqNullSafe(0)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, data_dir, "labels").where(~held_out).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    scored = score_toxicity(docs, fit_lexicon(docs.where(~held_out).join(labels, "doc_id")))
+    labels = read_table(spark, data_dir, "labels").where(~held_out & F.col("toxic").isNotNull())
+    examples = sample_exactly(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id", max_examples)
+    scored = score_toxicity(docs, fit_lexicon(docs.join(F.broadcast(examples), "doc_id")))
     predicted = (F.col("score") >= 0.5).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
