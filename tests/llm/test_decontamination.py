@@ -73,7 +73,8 @@ def test_the_distributed_svd_equals_a_dense_one(spark):
 
     queries = Passages.of_texts(pa.array([prose(-at, 30, "abc") for at in range(12)])).tfidf(idf)
     space = latent_space.fit_latent_space(column, queries, idf, rank=8, power_iterations=2)
-    corpus, own = (dense(rows.restricted(space.column_of_term), len(space.axes)) for rows in (passages.tfidf(idf), queries))
+    both = passages.tfidf(idf), queries
+    corpus, own = (dense(rows.restricted(space.column_of_term), len(space.axes)) for rows in both)
     _, values, axes = np.linalg.svd(np.vstack([corpus * np.sqrt(len(own) / len(corpus)), own]))
     np.testing.assert_allclose(space.singular_values, values[:8], rtol=1e-3)
     np.testing.assert_allclose(np.abs(space.project(queries)[:, 0]), np.abs(own @ axes[0]), atol=1e-3)

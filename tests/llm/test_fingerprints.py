@@ -24,7 +24,8 @@ def sketched(spark, pairs, scale):
 
 
 def test_at_scale_one_the_measures_are_exact(spark):
-    pairs = [(prose(1, 90), prose(1, 40) + " " + prose(2, 200)), ("A b\tc", "a B\nc"), ("a b", "b a"), ("a " * 9, "a " * 5)]
+    pairs = [(prose(1, 90), prose(1, 40) + " " + prose(2, 200)), ("A b\tc", "a B\nc")]
+    pairs += [("a b", "b a"), ("a " * 9, "a " * 5)]
     measured = sketched(spark, pairs, 1).select(F.size("left"), containment(*SIDES), resemblance(*SIDES))
     sets = [(shingles(left), shingles(right)) for left, right in pairs]
     assert measured.collect() == [(len(a), len(a & b) / len(a), len(a & b) / len(a | b)) for a, b in sets]

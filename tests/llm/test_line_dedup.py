@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import CLASHING_NAMES, ODD_TEXTS, documents
 from tests.support import rows_of
@@ -57,6 +58,7 @@ def test_lines_near_the_threshold_are_decided_exactly_where_the_sketch_errs(spar
     rows = [(line, site, 0) for line, own in sites.items() for site in own]
     lines = literal_table(spark, rows * 2, "line long, site string, id long")
     expected = {line for line, own in sites.items() if len(own) >= 400}
-    estimated = spark.sql("SELECT line FROM {t} GROUP BY 1 HAVING hll_sketch_estimate(hll_sketch_agg(site, 7)) >= 400", t=lines)
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", 7)).alias("sites")
+    estimated = lines.groupBy("line").agg(estimate).where("sites >= 400")
     assert {row.line for row in estimated.collect()} != expected
     assert {row.line for row in widespread_lines(lines, 400, sketch_bits=7).collect()} == expected

@@ -10,7 +10,7 @@ from tests.support import plan_of
 from tillsight.llm.jobs import document_secrets
 from tillsight.llm.secret_scan import scan_secrets
 
-ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE = {"assign": (ASSIGN, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)}
 
 
@@ -79,6 +79,7 @@ def test_further_formats_are_located(spark):
         "url_password": made_up(5),
         "private_key": made_up(6, 64),
     }
-    text = "é {jwt} Bearer {bearer} db://me:{url_password}@host -----BEGIN PRIVATE KEY-----\n{private_key}".format(**values)
+    text = "é {jwt} Bearer {bearer} db://me:{url_password}@host -----BEGIN PRIVATE KEY-----\n{private_key}"
+    text = text.format(**values)
     (row,) = scan_secrets(documents(spark, [(1, text, "ann")], "source string")).collect()
     assert {one.kind: text[one.start : one.end] for one in row.secrets} == values

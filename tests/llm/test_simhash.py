@@ -23,8 +23,8 @@ def fingerprint(text):
 
 def groups_by_all_pairs(codes, distance):
     """For a mapping from names to codes, each name's smallest reachable name."""
-    links = (pair for pair in combinations(codes, 2) if ((codes[pair[0]] ^ codes[pair[1]]) % 2**64).bit_count() <= distance)
-    return smallest_reachable(codes, links)
+    differences = {(one, other): (codes[one] ^ codes[other]) % 2**64 for one, other in combinations(codes, 2)}
+    return smallest_reachable(codes, (pair for pair, bits in differences.items() if bits.bit_count() <= distance))
 
 
 def code_table(spark, codes):

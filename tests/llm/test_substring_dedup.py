@@ -29,7 +29,8 @@ def patchwork(window):
 
     def stretch():
         start = draw.randrange(100)
-        return " ".join(shared[start : start + window + draw.randint(-1, 3)]) + " " + prose(draw.random(), draw.randrange(9))
+        copied = shared[start : start + window + draw.randint(-1, 3)]
+        return " ".join([*copied, prose(draw.random(), draw.randrange(9))])
 
     texts = ["\n".join(stretch() for _ in range(3)) for _ in range(70)]
     texts += [*ODD_TEXTS, "la " * 30_000, "a b c " * 25, *[prose("copy", 50)] * 30]

@@ -60,7 +60,8 @@ def test_odd_and_repeated_rows_score_zero(spark, lexicon):
 
 
 def test_a_learned_stem_catches_forms_that_training_never_saw(spark):
-    rows = [(at, f"{prose(at, 80)} {f'zorvuk{prose(at, 1)} ' * 2 * (at % 8 == 0)}", int(at % 8 == 0)) for at in range(160)]
+    rows = [(at, prose(at, 80) + f" zorvuk{prose(at, 1)}" * 2, 1) for at in range(20)]
+    rows += [(at, prose(at, 80), 0) for at in range(20, 160)]
     labelled = documents(spark, [*rows, (1, None, 1), (2, "zorvuk", None), (3, "zorvuk", 7)], "toxic int")
     held_out = [prose("a", 80) + " Z0RVUKyy zorvukww", prose("b", 80) + " idiot moron", prose("c", 80)]
     assert [row.score >= 0.5 for row in scored(spark, held_out, fit_lexicon(labelled))] == [True, True, False]

@@ -74,7 +74,8 @@ def test_base32_digests_of_other_writers_are_verified():
 
 def test_odd_pages_come_back_unchanged_from_files_that_gzip_can_read(spark, tmp_path):
     texts, folder = [*ODD_TEXTS, "a\r\n\r\nb", prose(0, 300_000)], tmp_path / "my archives"
-    write_archives(pages(spark, [(at, "x\r\nWARC-Type: é", text) for at, text in enumerate(texts)]), folder, archive_bytes=1)
+    rows = [(at, "x\r\nWARC-Type: é", text) for at, text in enumerate(texts)]
+    write_archives(pages(spark, rows), folder, archive_bytes=1)
     records = read_archives(spark, str(folder))
     assert rows_of(records.select("page_id", "payload", "payload_digest")) == [
         (at, (text or "").encode(), sha256(text or "")) for at, text in enumerate(texts)
