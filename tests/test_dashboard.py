@@ -91,7 +91,7 @@ def test_missing_values_and_areas_of_zero_are_not_ranked(spark, tmp_path):
 
 
 def test_the_residual_report_bins_and_summarises_the_best_regressor(spark, tiny_dir, export_dir, tmp_path):
-    report = dashboard.best_regressor_residual_report(spark, tiny_dir, output_dir=tmp_path).toPandas().sort_values("bin")
+    report = dashboard.best_regressor_residual_report(spark, tiny_dir, output_dir=tmp_path).orderBy("bin").toPandas()
     residuals = spark.read.parquet(str(tmp_path / order_value.BEST_PREDICTIONS_FOLDER / "*")).toPandas().residual
     assert list(report.order_count) == list(np.histogram(residuals.clip(-500, 500), 80, (-500, 500))[0])
     (summary,) = report.loc[:, "model":].drop_duplicates().itertuples()

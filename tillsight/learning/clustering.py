@@ -128,9 +128,8 @@ class Mixture:
 
     def expected_sums(self, points: np.ndarray) -> tuple[np.ndarray, float]:
         """Each component's weighted sums of the products of (1, *point) with itself, and the log-likelihood."""
-        densities = np.array(
-            [level - (((points - centre) @ scaled.T) ** 2).sum(axis=1) / 2 for centre, scaled, level in self._whitened()]
-        )
+        gaps = [((points - centre) @ scaled.T, level) for centre, scaled, level in self._whitened()]
+        densities = np.array([level - (gap**2).sum(axis=1) / 2 for gap, level in gaps])
         likelihoods, extended = np.logaddexp.reduce(densities), np.column_stack([np.ones(len(points)), points])
         sums = [(extended.T * shares) @ extended for shares in np.exp(densities - likelihoods)]
         return np.array(sums), float(likelihoods.sum())

@@ -44,7 +44,7 @@ class Cones:
         return sectors.astype(np.int32), lengths, np.arccos(cosines.max(axis=1).clip(-1, 1))
 
     def ceilings(self, queries: np.ndarray, sectors: np.ndarray, longest: np.ndarray, widest: np.ndarray) -> np.ndarray:
-        """For each query and sector, a score that no vector within the ``longest`` length and ``widest`` angle beats."""
+        """For each query and sector, the best score possible within its ``longest`` length and ``widest`` angle."""
         lengths, directions = polar(queries)
         gaps = np.arccos((directions @ self.axes.T).clip(-1, 1))[:, sectors // SHELLS] - widest - _ANGLE_SLACK
         return np.outer(lengths, longest) * np.cos(gaps.clip(0, np.pi / 2))

@@ -75,7 +75,9 @@ def _placed(contenders: DataFrame, cones: Cones) -> DataFrame:
     return contenders.mapInArrow(place, schema)
 
 
-def _matches(asking: DataFrame, placed: DataFrame, cones: Cones, count: int, decimals: int, tile_rows: int) -> DataFrame:
+def _matches(
+    asking: DataFrame, placed: DataFrame, cones: Cones, count: int, decimals: int, tile_rows: int
+) -> DataFrame:
     """Each query's best matches in every tile that it is in. Sectors and champions are bounded in number."""
     spark = asking.sparkSession
     extents = placed.groupBy("sector").agg(F.max("length"), F.max("angle"), F.count("*")).toArrow()
@@ -147,7 +149,8 @@ def _match_tile(shard: pa.Table, block: pa.Table, count: int, decimals: int) ->
             found.append((rows[kept], columns[kept], scores[kept]))
 
     rows, columns, scores = map(np.concatenate, zip(*found))
-    return pa.table({"query": shard["query"].take(rows), "candidate": block["candidate"].take(columns), "score": scores})
+    pairs = {"query": shard["query"].take(rows), "candidate": block["candidate"].take(columns)}
+    return pa.table({**pairs, "score": scores})
 
 
 def _shortlist(

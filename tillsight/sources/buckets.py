@@ -40,7 +40,8 @@ class BucketedFolder:
         folder = cls(spark, path, **layout)
 
         def fill(staging: str) -> None:
-            rows.withColumn(BUCKET, folder.bucket()).hint("rebalance", BUCKET).write.parquet(staging, partitionBy=BUCKET)
+            gathered = rows.withColumn(BUCKET, folder.bucket()).hint("rebalance", BUCKET)
+            gathered.write.parquet(staging, partitionBy=BUCKET)
             write_document(spark, join_path(staging, _DOCUMENT), layout)
 
         publish(spark, path, fill)

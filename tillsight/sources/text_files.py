@@ -88,7 +88,7 @@ def _checked_reader(spark: SparkSession, path: str, multi_line: bool) -> DataFra
 
 
 def _mixes_record_endings(spark: SparkSession, path: str) -> bool:
-    """Spark's multi-line parser takes a piece's first line ending for all. A record ends where all quotes are closed."""
+    """Spark's multi-line parser takes a piece's first line ending for all. Records end outside quotes."""
     lines = spark.read.text(path, lineSep="\n").select(
         "_metadata.file_path",
         "_metadata.file_block_start",
