@@ -105,7 +105,7 @@ def test_only_the_smaller_basket_gets_a_suggestion(results):
 
 def test_category_values_are_numbered_by_falling_count_and_then_by_name(results):
     numbers = {row[2]: row[1] for row in rows_from(results, category_value_index) if row[2] not in (None, "unknown")}
-    assert numbers == {"card": 0, "RJ": 0, "SP": 1, "books": 0, "toys": 1, "tools": 2}
+    assert numbers == {"card": 0, "10": 0, "RJ": 0, "SP": 1, "books": 0, "toys": 1, "tools": 2}
 
 
 def test_reports(results):
