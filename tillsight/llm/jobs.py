@@ -107,12 +107,18 @@ def document_toxicity(spark: SparkSession, data_dir: str, *, max_examples: int =
 
 def document_tokens(spark: SparkSession, data_dir: str, *, tokenizer_path: str | None = None) -> DataFrame:
     """Encode and decode every document, and give its token count and the digests of its ids and decoded text."""
-    vocabulary = bpe.Vocabulary.load(tokenizer_path)
-    return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), vocabulary), vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+    tokenized = with_tokens(read_table(spark, data_dir, "documents"), bpe.Vocabulary.load(tokenizer_path))
+    return tokenized.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def with_tokens(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
+    """Add ``token_ids``, their number, and digests by which a reader can check its ids and its own decoding."""
+    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).withColumns(
+        {
+            "n_tokens": F.size("token_ids").cast("long"),
+            "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256),
+            "decoded_sha256": F.sha2("decoded", 256),
+        }
     )
 
 

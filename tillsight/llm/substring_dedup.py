@@ -23,6 +23,7 @@ from tillsight.llm.words import Words, blank_separated_words, rolling_hashes
 
 # The two lowest bits of a block's key say that it is an anchor, and that its chunk has it several times.
 _IS_ANCHOR, _IS_REPEATED, _FLAG_BITS = 1, 2, 2
+_MAX_TASKS = 100_000
 _LAST_ID = np.iinfo(np.int64).max
 _BLOCKS = "chunk int, shard int, keys binary"
 _HITS = "chunk int, shard int, hits binary"
@@ -55,7 +56,7 @@ def remove_repeated_passages(
     layout = _Layout(window, (window + 1) // 2, parts)
 
     def by(part: str, frame: DataFrame) -> GroupedData:
-        return frame.repartitionById(parts, part).groupBy(part)
+        return frame.repartitionById(min(parts, _MAX_TASKS), part).groupBy(part)
 
     def chunks() -> GroupedData:
         chunk = F.pmod(F.xxhash64("id", "text"), F.lit(parts)).cast("int")
