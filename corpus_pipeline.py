@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm import bpe
 from tillsight.llm.decontamination import drop_contaminated
-from tillsight.llm.jobs import read_table
+from tillsight.llm.jobs import read_table, with_tokens
 from tillsight.llm.language_id import fit_language_model, identify_languages
 from tillsight.llm.line_dedup import remove_boilerplate_lines
 from tillsight.llm.simhash import drop_near_duplicates
@@ -61,9 +61,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row's ``token_ids`` and ``n_tokens`` in place of its text. Null and empty texts have no tokens."""
-    encoded = bpe.encode(docs, bpe.Vocabulary.load())
-    return encoded.select("doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+    """Give every row's token ids in place of its text, with digests of the ids and of their decoding.
+
+    Null and empty texts have no tokens, and repeated rows get the same ones.
+    """
+    tokenized = with_tokens(docs, bpe.Vocabulary.load())
+    return tokenized.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids", "lang", "source")
 
 
 STAGES = [

@@ -35,14 +35,15 @@ def test_intermediate_results_lie_in_the_folder_that_the_session_names(spark):
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_never_falls_back_to_a_local_folder(master):
+def test_a_cluster_never_falls_back_to_a_local_folder(master, monkeypatch):
+    monkeypatch.delenv("TILLSIGHT_SCRATCH_DIR", raising=False)
     session, settings = Mock(), {"spark.sql.warehouse.dir": "file:/warehouse"}
     session.conf.get, session.sparkContext.getCheckpointDir.return_value = settings.get, None
     session.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(session)
     settings["spark.sql.warehouse.dir"] = "hdfs:///warehouse"
-    assert workspace.shared_folder(session) == "hdfs:///warehouse/_scratch"
+    assert workspace.shared_folder(session) == "hdfs:///warehouse/scratch"
 
 
 def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):

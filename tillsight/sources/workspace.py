@@ -4,10 +4,12 @@ A scratch table belongs to the :func:`scratch_scope` in which it was made, or el
 removed when its owner ends.
 """
 
+import os
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,12 +20,16 @@ _scope: ContextVar[list[ScratchFolder]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach: the checkpoint folder, or else one in the session's warehouse."""
+    """The folder that all executors can reach.
+
+    A session without a checkpoint folder gets ``$TILLSIGHT_SCRATCH_DIR``, or else a folder in its warehouse. On a
+    cluster, neither may be on a local disk.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        folder = join_path(spark.conf.get("spark.sql.warehouse.dir"), "_scratch")
-        if folder.startswith("file:") and context.master.partition("[")[0] != "local":
+        folder = os.getenv("TILLSIGHT_SCRATCH_DIR") or join_path(spark.conf.get("spark.sql.warehouse.dir"), "scratch")
+        if urlparse(folder).scheme in ("", "file") and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
