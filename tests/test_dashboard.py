@@ -96,7 +96,7 @@ def test_the_residual_report_bins_and_summarises_the_best_regressor(spark, tiny_
     assert list(report.order_count) == list(np.histogram(residuals.clip(-500, 500), 80, (-500, 500))[0])
     (summary,) = report.loc[:, "model":].drop_duplicates().itertuples()
     best = dashboard.read_export(spark, export_dir, order_value.RESULTS_FILE).orderBy("r2").collect()[-1]
-    assert (summary.model, summary.rmse, summary.r2) == pytest.approx((best.model, best.rmse, best.r2), rel=0.01)
+    assert (summary.model, summary.rmse, summary.r2) == pytest.approx((best.model, best.rmse, best.r2))
     assert (summary.test_rows, summary.residual_stddev) == pytest.approx((len(residuals), residuals.std()))
     closest = spark.read.csv(str(tmp_path / dashboard.CLOSEST_FILE), header=True, inferSchema=True).toPandas()
     assert sorted(closest.abs_error) == pytest.approx(sorted(residuals.abs())[:20])
