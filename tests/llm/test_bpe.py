@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import CLASHING_NAMES, ODD_TEXTS, documents, prose
 from tillsight.llm import bpe
+from tillsight.llm.bpe_words import WORD_END, WordEncoder
 from tillsight.sources.literals import literal_table
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
@@ -30,6 +31,7 @@ def test_ids_and_decoded_texts_equal_the_librarys(spark, vocabulary):
     texts += ["".join(draw.choices(pieces, k=80)) for _ in range(200)]
     texts += [" ".join(sign * length for length in range(1, 40)) for sign in ("a", "!", "-", "ha", "😂")]
     texts += ["".join(chr(code) for code in range(start, 0x32000, 23) if code >> 11 != 27) for start in range(2)]
+    texts += [" ".join(f"a{chr(code) * 2}1" for code in range(0x3100))]
 
     result = bpe.decode(bpe.encode(documents(spark, enumerate(texts)), vocabulary), vocabulary).collect()
     assert len(result) == len(texts)
@@ -47,13 +49,16 @@ def test_any_list_of_merges_gives_the_ids_of_replaying_it(seed):
             parts[len(tokens)] = left, right
             tokens.append(tokens[left] + tokens[right])
     merged = {pair: token for token, pair in parts.items()}
-    encode_word = bpe.WordEncoder(bpe.Vocabulary(tokens, parts, {}, "$", ""))
-    for word in ("".join(draw.choices("aab", k=draw.randint(1, 30))) for _ in range(200)):
+    encoder = WordEncoder(dict(enumerate([*b"ab", ord("a") + WORD_END, ord("b") + WORD_END])), parts)
+    words = ["".join(draw.choices("aab", k=draw.randint(1, 30))) for _ in range(200)]
+    words += sorted(words)
+    found, bounds = encoder.encode(word.encode() for word in words)
+    for word, (start, stop) in zip(words, pairwise(bounds), strict=True):
         ids = [tokens.index(symbol) for symbol in (*word[:-1], word[-1] + "$")]
         while options := [(merged[pair], at) for at, pair in enumerate(pairwise(ids)) if pair in merged]:
             token, at = min(options)
             ids[at : at + 2] = [token]
-        assert encode_word(word) == ids
+        assert list(found[start:stop]) == ids
 
 
 def test_readable_text_is_the_normalised_input(spark, vocabulary):

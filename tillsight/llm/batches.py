@@ -30,11 +30,13 @@ def bounded_texts(arrays: Iterable[pa.Array], limit: int = BATCH_BYTES) -> Texts
             yield texts[start:stop]
 
 
-def text_function(compute: Callable[[Texts], Iterator[dict]], fields: str) -> Callable[[Column], Column]:
+def text_function(
+    compute: Callable[[Texts], Iterator[dict]], fields: str, batch_bytes: int = BATCH_BYTES
+) -> Callable[[Column], Column]:
     """A Spark function from a text to a struct. For each array of texts, ``compute`` yields the ``fields`` by name."""
 
     def over_texts(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for columns in compute(bounded_texts(arrays)):
+        for columns in compute(bounded_texts(arrays, batch_bytes)):
             yield pa.record_batch(columns).to_struct_array()
 
     return F.arrow_udf(over_texts, f"struct<{fields}>")

@@ -1,66 +1,75 @@
-"""Byte-pair encoding in one pass over each word, and decoding.
+"""Encoding texts with a lower-casing, byte-level BPE that marks word ends, and decoding them.
 
-A sequence of tokens is the BPE of its text exactly if each two neighbours are the BPE of their own text. So every
-prefix of a word has just one token that ends it and is compatible with the last token of the prefix before that.
-An automaton lists the tokens that end at each place, the one that fits is stored, and following these from the end
-of the word gives the ids that replaying all merges would give.
+The ids are exactly those of the tokenizers library. Each batch of texts is reduced to its distinct words, and only
+those are encoded, by :mod:`tillsight.llm.bpe_words`.
 """
 
 import json
 import os
 import re
-from array import array
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Regex, normalizers, pre_tokenizers
 
-from tillsight.llm.batches import Texts, text_function, unpacked
+from tillsight.llm.batches import Texts, text_function
+from tillsight.llm.bpe_words import WORD_END, WordEncoder
 from tillsight.llm.columns import named, text_or_empty, with_fields
 
 DEFAULT_FILE = "word_bpe_49k.json"
-_CACHE_ENTRIES = 2**17
-# A word's last byte is a symbol of its own. It is told from the others by this shift of its code point.
-_WORD_END_SHIFT = 0x200
+# The larger a batch, the more of its words are repeats.
+_BATCH_BYTES = 2**24
 # Byte-level vocabularies spell these bytes as themselves, and the others as the code points from 256 on.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+# Latin but for the dotted capital I, Cyrillic, dashes and quotes, kana, and common ideographs and Hangul. These never
+# compose, and every Unicode library gives them the same class and lower case.
+_OUTSIDE_STABLE_CHARACTERS = "[^!-~¡-įı-ɏЀ-ѿ‐-‧ぁ-ゖァ-ヺ一-龥가-힣]"
+_SUPPORTED_STEPS = ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"]
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A byte-level BPE with word ends. ``parts`` has the two tokens that each merged token is made of."""
+    """``tokens`` by id, the two halves of each merged token, and the ``pattern`` of a word."""
 
     tokens: Sequence[str]
     parts: Mapping[int, tuple[int, int]]
     special: Mapping[str, int]
     word_end: str
-    splitter: str
+    pattern: str
 
     @classmethod
     def load(cls, path: str | None = None) -> "Vocabulary":
-        """Read a ``tokenizer.json``, by default ``word_bpe_49k.json`` in ``$TOKENIZER_DIR``. Tasks don't need it.
-
-        The tokenizer must drop white space, mark word ends, and number its tokens in the order of their merges.
-        """
+        """Read a ``tokenizer.json``, by default ``word_bpe_49k.json`` in ``$TOKENIZER_DIR``. Tasks don't need it."""
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE), encoding="utf-8") as file:
             config = json.load(file)
         model, special = config["model"], {token["content"]: token["id"] for token in config["added_tokens"]}
-        splitter = json.dumps({**config, "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}})
-        if not model.get("end_of_word_suffix") or Tokenizer.from_str(splitter).pre_tokenizer.pre_tokenize_str(" "):
-            raise ValueError("the tokenizer must drop white space and mark the ends of words")
+        cleaning, splitting = config["normalizer"] or {}, config["pre_tokenizer"] or {}
+        steps = {step["type"]: step for step in (*cleaning.get("normalizers", []), *splitting.get("pretokenizers", []))}
+        if list(steps) != _SUPPORTED_STEPS or not model["end_of_word_suffix"]:
+            raise ValueError("the tokenizer must compose and lower the text, drop white space and mark word ends")
         ids = {**model["vocab"], **special}
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         parts = {ids[left + right]: (ids[left], ids[right]) for left, right in merges}
-        first = len(ids) - len(special) - len(merges)
-        if sorted(ids.values()) != list(range(len(ids))) or list(parts) != list(range(first, first + len(merges))):
+        if list(parts) != list(range(2 * WORD_END, len(ids) - len(special))):
             raise ValueError("the tokenizer must number its tokens in the order of their merges")
-        return cls(sorted(ids, key=ids.get), parts, special, model["end_of_word_suffix"], splitter)
+        pattern = steps["Split"]["pattern"]["Regex"]
+        return cls(sorted(ids, key=ids.get), parts, special, model["end_of_word_suffix"], pattern)
+
+    def contents(self) -> Iterator[tuple[bytes, bool]]:
+        """Each token's bytes, and whether it ends a word."""
+        as_latin_1 = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)), 256))
+        for token in self.tokens:
+            if token in self.special:
+                yield token.encode(), True
+            else:
+                stem = token.removesuffix(self.word_end)
+                yield stem.translate(as_latin_1).encode("latin-1"), stem != token
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "text") -> DataFrame:
@@ -69,8 +78,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "text") -
     Null, empty and blank texts have no tokens. A special token that is spelled out in a text gets its id. Repeated
     rows get the same ids. Other columns pass through, except one that is already called ``token_ids``.
     """
-    token_ids = text_function(partial(_encoded, vocabulary), "token_ids array<int>")
-    return with_fields(docs, token_ids(text_or_empty(text_col)))
+    singles = zip(range(2 * WORD_END), vocabulary.contents())
+    encoder = WordEncoder({token: byte + WORD_END * ends for token, ((byte,), ends) in singles}, vocabulary.parts)
+    compute = partial(_encoded, encoder, vocabulary.pattern, vocabulary.special)
+    token_ids = text_function(compute, "token_ids array<int>", _BATCH_BYTES)
+    return with_fields(docs, token_ids(F.make_valid_utf8(text_or_empty(text_col))))
 
 
 def decode(
@@ -81,106 +93,57 @@ def decode(
     With ``readable``, it is instead the normalised text, with a space between words. Ids that are null or not in
     the vocabulary are skipped, and a null list gives null.
     """
-    spellings = _hex_spellings(vocabulary) if readable else vocabulary.tokens
-    table = F.split(F.lit("\n".join(spellings)), "\n")
+    spellings = [(content + b" " * ends).hex() for content, ends in vocabulary.contents()] if readable else None
+    table = F.split(F.lit("\n".join(spellings or vocabulary.tokens)), "\n")
     tokens = F.transform(named(ids_col), lambda token: F.get(table, token))
     if readable:
         return docs.withColumn("decoded", F.rtrim(F.make_valid_utf8(F.unhex(F.array_join(tokens, "")).cast("string"))))
     return docs.withColumn("decoded", F.array_join(tokens, " "))
 
 
-class WordEncoder:
-    """Encodes single words, which are spelled in the vocabulary's byte alphabet."""
-
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        self._parts = vocabulary.parts
-        self._merged = {pair: token for token, pair in vocabulary.parts.items()}
-        self._never = len(vocabulary.tokens)
-        self._automaton = ahocorasick.Automaton()
-        reachable = set()
-        for token, spelling in enumerate(vocabulary.tokens):
-            pair = self._parts.get(token)
-            # A token can only occur if no earlier merge takes its parts apart.
-            if pair and not (reachable.issuperset(pair) and self._compatible(*pair, token)):
-                continue
-            if spelling not in vocabulary.special:
-                stem = spelling.removesuffix(vocabulary.word_end)
-                reachable.add(token)
-                self._automaton.add_word(stem if stem == spelling else _ended(stem), (token, len(stem)))
-        self._automaton.make_automaton()
-
-    def __call__(self, word: str) -> list[int]:
-        last_tokens: list[tuple[int, int]] = []
-        # The matches come by their end, and for each end from the longest to the shortest.
-        for end, match in self._automaton.iter(_ended(word)):
-            if end == len(last_tokens):
-                before = end - match[1]
-                if before < 0 or self._compatible(last_tokens[before][0], match[0], self._never):
-                    last_tokens.append(match)
-        ids, end = [], len(word) - 1
-        while end >= 0:
-            token, length = last_tokens[end]
-            ids.append(token)
-            end -= length
-        return ids[::-1]
-
-    def _compatible(self, left: int, right: int, until: int) -> bool:
-        """Whether no merge before the one that makes token ``until`` reaches across the border of two tokens.
-
-        Undoes their merges, latest first, and looks at the pair that meets at the border each time. Of two equal
-        merges, the left one happens first.
-        """
-        merged, parts = self._merged, self._parts
-        while merged.get((left, right), until) >= until:
-            if left > right:
-                if left not in parts:
-                    return True
-                until, left = left, parts[left][1]
-            elif right in parts:
-                until, right = right + 1, parts[right][0]
-            else:
-                return True
-        return False
-
-
-def _encoded(vocabulary: Vocabulary, batches: Texts) -> Iterator[dict]:
-    """White space always ends a word, so what stands between blanks is encoded on its own and remembered."""
-    splitter = Tokenizer.from_str(vocabulary.splitter)
-    normalized = splitter.normalizer.normalize_str if splitter.normalizer else str
-    words_of, encode_word = splitter.pre_tokenizer.pre_tokenize_str, lru_cache(_CACHE_ENTRIES)(WordEncoder(vocabulary))
-    longest_first = sorted(vocabulary.special, key=len, reverse=True)
-    around_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
-
-    @lru_cache(_CACHE_ENTRIES)
-    def encode_stretch(stretch: bytes) -> bytes:
-        ids = array("i")
-        for part in around_special(stretch.decode(errors="replace")):
-            if part in vocabulary.special:
-                ids.append(vocabulary.special[part])
-            else:
-                for word, _ in words_of(normalized(part)):
-                    ids.extend(encode_word(word))
-        return ids.tobytes()
-
+def _encoded(encoder: WordEncoder, pattern: str, special: Mapping[str, int], batches: Texts) -> Iterator[dict]:
+    """White space always ends a word, so each distinct stretch between blanks is split into words on its own."""
+    special_ids = pa.array([[token] for token in special.values()], pa.list_(pa.int32()))
+    special_words = pa.array(special.keys(), pa.string())
     for texts in batches:
-        cells = [b"".join(map(encode_stretch, text.split())) for text in texts.cast(pa.large_binary()).to_pylist()]
-        ids, bounds = unpacked(pa.array(cells, pa.large_binary()), np.int32)
-        yield {"token_ids": pa.ListArray.from_arrays(bounds.astype(np.int32), ids)}
+        text_stretches = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        stretches = text_stretches.flatten().dictionary_encode()
+        stretch_words = _words(stretches.dictionary, pattern, special)
+        words = stretch_words.flatten().unique().sort()
+        words = words.filter(pc.and_not(pc.not_equal(words, ""), pc.is_in(words, special_words)))
+        ids, bounds = map(np.asarray, encoder.encode(words.cast(pa.binary()).to_numpy(zero_copy_only=False)))
+
+        word_ids = pa.concat_arrays([pa.ListArray.from_arrays(bounds, ids), special_ids])
+        word = pc.index_in(stretch_words.flatten(), pa.concat_arrays([words, special_words]))
+        stretch_ids = _concatenated(word_ids.take(word), stretch_words)
+        yield {"token_ids": _concatenated(stretch_ids.take(stretches.indices), text_stretches)}
 
 
-def _ended(word: str) -> str:
-    return word[:-1] + chr(ord(word[-1]) + _WORD_END_SHIFT)
+def _words(stretches: pa.Array, pattern: str, special: Mapping[str, int]) -> pa.ListArray:
+    """Each stretch's normalised words and special tokens, perhaps among empty texts.
 
+    Where Unicode versions could disagree, the tokenizers library's own tables decide.
+    """
+    any_special = "|".join(map(re.escape, sorted(special, key=len, reverse=True))) or " "
+    normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+    splitter, around_special = pre_tokenizers.Split(Regex(pattern), "removed", True), re.compile(f"({any_special})")
+
+    def carefully(stretch: str) -> Iterator[str]:
+        for part in around_special.split(stretch):
+            if part in special:
+                yield part
+            else:
+                yield from (word for word, _ in splitter.pre_tokenize_str(normalizer.normalize_str(part)))
 
-def _hex_spellings(vocabulary: Vocabulary) -> list[str]:
-    """Each token's bytes in hex, with a space after a word's end or a special token."""
-    hidden = sorted(set(range(256)) - set(_VISIBLE_BYTES))
-    as_latin_1 = {256 + place: byte for place, byte in enumerate(hidden)}
+    is_delicate = pc.match_substring_regex(stretches, f"{_OUTSIDE_STABLE_CHARACTERS}|{any_special}")
+    delicate = np.flatnonzero(is_delicate.to_numpy(zero_copy_only=False))
+    quick = pc.split_pattern(pc.replace_substring_regex(pc.utf8_lower(stretches), pattern, r"\0 "), " ")
+    careful = pa.array([list(carefully(stretch)) for stretch in stretches.take(delicate).to_pylist()], quick.type)
+    chosen = np.arange(len(quick))
+    chosen[delicate] = len(quick) + np.arange(len(delicate))
+    return pa.concat_arrays([quick, careful]).take(chosen)
 
-    def content(token: str) -> bytes:
-        if token in vocabulary.special:
-            return token.encode() + b" "
-        stem = token.removesuffix(vocabulary.word_end)
-        return stem.translate(as_latin_1).encode("latin-1") + (b"" if stem == token else b" ")
 
-    return [content(token).hex() for token in vocabulary.tokens]
+def _concatenated(lists: pa.ListArray, grouping: pa.ListArray) -> pa.ListArray:
+    """Join ``lists``, of which there is one for each element in ``grouping``, into one for each of its rows."""
+    return pa.ListArray.from_arrays(lists.offsets.take(grouping.offsets), lists.values)
