@@ -4,19 +4,17 @@ Ratings have the dense numbers ``user`` and ``item``, their ``user_count`` and `
 ``draw`` in [0, 1). The result is a table of ``id`` and ``factors`` for each side.
 
 MLlib would hold all ratings of a best-seller in one task. Here an id's ratings are cut into parts of bounded size,
-which are dealt out to blocks. An id in one part is solved in its block. For any other, the blocks' normal equations
-are added up and solved where they are used. So an id's ``state`` is either its factors or its equations.
+which are dealt out to blocks. A block's ``share`` of an id is its factors if it has all of its ratings, and else
+normal equations. The id's home block adds those up, solves them, and sends the factors to the blocks that need them.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillsight.functions.draws import uniform_draw
@@ -26,6 +24,7 @@ RATINGS_PER_PART = 250
 _RATINGS_PER_BLOCK = 200_000
 _RATINGS_WORTH_A_TASK = 4_000
 _IDS_PER_STEP = 512
+_ITERATIONS_PER_TABLE = 3
 # All ids start near one direction. From unrelated directions, ids that share few ratings would predict about 0 for
 # each other however long the fit runs.
 _COMMON_START = 2.0
@@ -44,70 +43,82 @@ class AlsSettings:
 def factorize(ratings: DataFrame, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
     """The user and item factors of stored ``ratings``. The number of blocks changes only the order of additions."""
     total, cores = ratings.count(), ratings.sparkSession.sparkContext.defaultParallelism
-    blocks = max(1, math.ceil(total / _RATINGS_PER_BLOCK), min(cores, total // _RATINGS_WORTH_A_TASK))
+    if not total:
+        no_factors = ratings.select(F.col("user").alias("id"), F.array().cast("array<float>").alias("factors"))
+        return no_factors, no_factors
+    blocks = max(math.ceil(total / _RATINGS_PER_BLOCK), min(cores, total // _RATINGS_WORTH_A_TASK))
 
     def block(side: str) -> Column:
         part = F.floor(F.col("draw") * F.ceil(F.col(f"{side}_count") / RATINGS_PER_PART))
         return F.pmod(F.xxhash64(side, part), F.lit(blocks)).cast("int").alias("block")
 
-    # For each side, which of its blocks need which id of the other side.
-    needs = {
-        side: stored(ratings.select(F.col(other).alias("id"), block(side)).distinct())
+    def gathered(rows: DataFrame, by: Column) -> GroupedData:
+        return rows.withColumn("task", by.cast("int")).repartitionById(blocks, "task").groupBy("task")
+
+    # For each side, the blocks of the other side in which an id's factors are needed.
+    routes = {
+        side: stored(ratings.select(F.col(side).alias("id"), block(other)).distinct())
         for side, other in _OTHER_SIDE.items()
     }
 
     def solved(side: str, known: DataFrame) -> DataFrame:
-        is_split = F.col(f"{side}_count") > RATINGS_PER_PART
-        own = ratings.select(side, _OTHER_SIDE[side], "rating", is_split, block(side))
-        own, others = (
-            rows.repartitionById(blocks, "block").groupBy("block")
-            for rows in (own.toDF("id", "other", "rating", "is_split", "block"), known.join(needs[side], "id"))
+        own = ratings.select(side, _OTHER_SIDE[side], "rating", F.col(f"{side}_count") > RATINGS_PER_PART, block(side))
+        own = own.toDF("id", "other", "rating", "is_split", "block")
+        at_block, at_home = F.col("block"), F.col("id") % blocks
+        shares = gathered(own, at_block).cogroup(gathered(known, at_block)).applyInArrow(
+            lambda rated, others: _shares(rated, others, settings), "id long, share array<double>"
         )
-        shares = own.cogroup(others).applyInArrow(
-            lambda rated, states: _solve_block(rated, states, settings), "id long, state array<double>"
+        return gathered(shares, at_home).cogroup(gathered(routes[side], at_home)).applyInArrow(
+            lambda parts, wanted: _routed(parts, wanted, settings.rank), "id long, block int, factors array<float>"
         )
-        return shares.groupBy("id").agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("state")))).alias("state"))
 
     first, *rest = [uniform_draw("id", f"factor {position}") - 0.5 for position in range(settings.rank)]
-    users = needs["item"].select("id").distinct().withColumn("state", F.array(first + _COMMON_START, *rest))
-    for _ in range(settings.iterations - 1):
-        users = stored(solved("user", solved("item", users)))
+    users = routes["user"].withColumn("factors", F.array(first + _COMMON_START, *rest))
+    for iteration in range(1, settings.iterations):
+        users = solved("user", solved("item", users))
+        if iteration % _ITERATIONS_PER_TABLE == 0:
+            users = stored(users)
     items = stored(solved("item", users))
-    return _as_factors(solved("user", items), settings.rank), _as_factors(items, settings.rank)
+    return tuple(side.drop("block").dropDuplicates(["id"]) for side in (solved("user", items), items))
 
 
-def _solve_block(rated: pa.Table, states: pa.Table, settings: AlsSettings) -> pa.Table:
-    """The state of each id of a block. Ids with equally many ratings are solved together."""
-    rank, states = settings.rank, states.sort_by("id")
+def _shares(rated: pa.Table, others: pa.Table, settings: AlsSettings) -> pa.Table:
+    """A block's share of each of its ids. Ids with equally many ratings are solved together."""
+    rank, others = settings.rank, others.sort_by("id")
     rated = rated.sort_by([(name, "ascending") for name in ("id", "other", "rating")])
-    factors = _factors(states["state"].combine_chunks(), rank)
-    other = np.searchsorted(states["id"].to_numpy(), rated["other"].to_numpy())
+    factors = pc.list_flatten(others["factors"]).to_numpy().reshape(-1, rank).astype(np.float64)
+    other = np.searchsorted(others["id"].to_numpy(), rated["other"].to_numpy())
     rows = np.column_stack([factors[other], rated["rating"].to_numpy()])
     ids, starts, counts = np.unique(rated["id"].to_numpy(), return_index=True, return_counts=True)
-    is_split, results = rated["is_split"].to_numpy()[starts], []
+    is_split, shares, order = rated["is_split"].to_numpy()[starts], [], []
     for count, split in sorted(set(zip(counts.tolist(), is_split.tolist()))):
-        alike = np.flatnonzero((counts == count) & (is_split == split))
+        alike, penalty = np.flatnonzero((counts == count) & (is_split == split)), count * settings.penalty
         for some in np.array_split(alike, math.ceil(len(alike) / _IDS_PER_STEP)):
             own = rows[starts[some, None] + np.arange(count)]
-            equations = own[..., :rank].mT @ own + count * settings.penalty * np.eye(rank, rank + 1)
-            results.append(pa.table({"id": ids[some], "state": _lists(equations if split else _solution(equations))}))
-    return pa.concat_tables(results)
-
-
-def _as_factors(states: DataFrame, rank: int) -> DataFrame:
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            factors = _factors(batch["state"], rank).astype(np.float32)
-            yield pa.record_batch({"id": batch["id"], "factors": _lists(factors)})
-
-    return states.mapInArrow(solve, "id long, factors array<float>")
-
-
-def _factors(states: pa.ListArray, rank: int) -> np.ndarray:
-    is_solved, factors = states.value_lengths().to_numpy() == rank, np.empty((len(states), rank))
-    factors[is_solved] = states.filter(is_solved).flatten().to_numpy().reshape(-1, rank)
-    factors[~is_solved] = _solution(states.filter(~is_solved).flatten().to_numpy().reshape(-1, rank, rank + 1))
-    return factors
+            known = own[..., :rank]
+            if count < rank and not split:
+                # With few ratings, one equation per rating is the smaller system for the same solution.
+                share = known.mT @ np.linalg.solve(known @ known.mT + penalty * np.eye(count), own[..., rank:])
+            else:
+                equations = known.mT @ own + penalty * np.eye(rank, rank + 1)
+                share = equations if split else _solution(equations)
+            shares.append(_lists(share))
+            order.append(some)
+    return pa.table({"id": ids[np.concatenate(order)], "share": pa.concat_arrays(shares)})
+
+
+def _routed(shares: pa.Table, routes: pa.Table, rank: int) -> pa.Table:
+    """The routes of a home block's ids, each with the id's factors."""
+    ids, number = np.unique(shares["id"].to_numpy(), return_inverse=True)
+    is_whole, factors = pc.list_value_length(shares["share"]).to_numpy() == rank, np.empty((len(ids), rank), np.float32)
+    factors[number[is_whole]] = pc.list_flatten(shares["share"].filter(is_whole)).to_numpy().reshape(-1, rank)
+    split, owner = np.unique(number[~is_whole], return_inverse=True)
+    equations = np.zeros((len(split), rank, rank + 1))
+    parts = pc.list_flatten(shares["share"].filter(~is_whole)).to_numpy()
+    np.add.at(equations, owner, parts.reshape(-1, rank, rank + 1))
+    factors[split] = _solution(equations)
+    routed = _lists(factors[np.searchsorted(ids, routes["id"].to_numpy())])
+    return routes.select(["id", "block"]).append_column("factors", routed)
 
 
 def _solution(equations: np.ndarray) -> np.ndarray:
