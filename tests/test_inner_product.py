@@ -51,7 +51,8 @@ def test_of_many_copies_the_first_ones_rank(spark):
 def test_candidates_go_only_to_the_queries_that_point_their_way(spark, reports):
     draw = np.random.default_rng(8)
     tastes = (np.tile(np.eye(6), (100, 1)) + draw.normal(0, 0.02, (600, 6))).astype(np.float32)
-    found = top_inner_products(factor_table(spark, "q", tastes[::60]), "q", factor_table(spark, "c", tastes), "c", 3, 4)
+    tables = factor_table(spark, "q", tastes[::60]), "q", factor_table(spark, "c", tastes), "c"
+    found = top_inner_products(*tables, count=3, decimals=4, tile_rows=32)
     assert {int(row.c[1:]) % 6 for row in found.collect()} == {0}
     pairs, _, shuffled = map(int, re.findall(r"\d+", reports.messages[-1]))
     assert pairs <= 10 * 100 and shuffled < 300

@@ -6,9 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import Results, query
+from tests.support import Results, assert_same_rows, query
 from tillsight.learning import factorization
 from tillsight.learning.recommender import Recommender
+from tillsight.operators.inner_product import top_inner_products
 from tillsight.plans import recommendations
 from tillsight.plans.recommendations_sql import PRODUCT_RATINGS
 from tillsight.plans.uploads_sql import UPLOADED_CUSTOMER_VALIDATION
@@ -77,6 +78,12 @@ def test_lists_are_the_top_of_all_scores_and_fit_the_ratings(results, ratings, a
     assert root_mean_square(rated.score - rated.rating) <= 1
 
 
+def test_small_tiles_give_the_same_lists_on_the_fitted_factors(spark, results, model_dir):
+    model = Recommender.load(spark, model_dir)
+    tiled = top_inner_products(model.customers, CUSTOMER, model.products, PRODUCT, 10, 4, tile_rows=500)
+    assert_same_rows(tiled.toArrow(), results.table("products"))
+
+
 def test_every_requested_id_is_answered_and_unknown_ones_get_nothing(results, ratings, sample_dir):
     asking = f"SELECT {CUSTOMER} FROM shop_customers UNION SELECT {CUSTOMER} FROM ({UPLOADED_CUSTOMER_VALIDATION})"
     expected = dict.fromkeys(query(sample_dir, asking).drop_null()[CUSTOMER].to_pylist(), (False, [], []))

@@ -1,13 +1,15 @@
 """Exact top matches by inner product between two tables of ``factors``, without joining them pair by pair.
 
-Candidates are grouped into sectors by direction and length. The longest few of each direction, a set of bounded
-size, give every query a floor that its matches must reach. A query then asks only for the sectors whose ceiling
-reaches its floor, and a sector is copied only for the queries that ask for it. The two meet in tiles of bounded
-size, which are multiplied as matrices. Nothing that could rank is skipped.
+Candidates are grouped into sectors by direction and length, and small sectors are packed into blocks. The longest
+few of each direction, a set of bounded size, give every query a floor that its matches must reach. A query then asks
+only for the blocks with a sector whose ceiling reaches its floor, and a block is copied only for the queries that ask
+for it. The two meet in tiles of bounded size, which are multiplied as matrices until the remaining candidates are too
+short to rank (Teflioudi, Gemulla and Mykytiuk, "LEMP", SIGMOD 2015). Nothing that could rank is skipped.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tillsight.concurrency import run_concurrently
 from tillsight.operators.cones import SHELLS, Cones
 from tillsight.operators.ranking import top_ranked
 from tillsight.operators.sampling import sample_exactly
@@ -25,12 +28,16 @@ from tillsight.sources.workspace import stored
 TILE_ROWS = 32_768
 MAX_COUNT = 100
 _AXIS_SAMPLE = 8_192
+_BLOCKS_PER_TILE = 32
+_MIN_SHARD_ROWS = 1_000
 _MAX_TASKS = 50_000
 _QUERIES_PER_STEP = 256
 _MIN_STRIPES = 64
 _STRIPE_DEPTH = 32
 _SINGLE_ERROR = 4 * float(np.finfo(np.float32).eps)
 _NO_MATCHES = (np.empty(0, int), np.empty(0, int), np.empty(0))
+_MATCHES = "query string, candidate string, score double"
+_GRID_SCHEMA = "block long, first_tile long, height long, width long"
 
 
 def top_inner_products(
@@ -58,9 +65,11 @@ def top_inner_products(
         cones = Cones.fit(_matrix(sample), math.isqrt(total))
         placed = stored(_placed(contenders, cones))
         asking = queries.select(F.col(query_key).alias("query"), factors)
-        matches = _matches(asking, placed, cones, count, decimals, tile_rows)
+        sectors = _Sectors.of(placed, cones, count, tile_rows // _BLOCKS_PER_TILE)
+        asks = stored(_asks(asking, sectors, count, decimals))
+        matches = _matches(asks, placed, sectors, count, decimals, tile_rows)
     else:
-        matches = literal_table(queries.sparkSession, [], "query string, candidate string, score double")
+        matches = literal_table(queries.sparkSession, [], _MATCHES)
     ranked = top_ranked(matches, [F.desc("score"), "candidate"], count, ["query"])
     return ranked.toDF(query_key, "rank", candidate_key, "score")
 
@@ -75,55 +84,83 @@ def _placed(contenders: DataFrame, cones: Cones) -> DataFrame:
     return contenders.mapInArrow(place, schema)
 
 
-def _matches(
-    asking: DataFrame, placed: DataFrame, cones: Cones, count: int, decimals: int, tile_rows: int
-) -> DataFrame:
-    """Each query's best matches in every tile that it is in. Sectors and champions are bounded in number."""
-    spark = asking.sparkSession
-    extents = placed.groupBy("sector").agg(F.max("length"), F.max("angle"), F.count("*")).toArrow()
-    sectors, longest, widest, sizes = (column.to_numpy() for column in extents.columns)
-    by_cone = placed.withColumn("cone", F.floor(F.col("sector") / SHELLS))
-    champions = _matrix(top_ranked(by_cone, [F.desc("length"), "candidate"], count, ["cone"]).toArrow())
+@dataclass(frozen=True)
+class _Sectors:
+    """The extent, size and block of each filled sector, and the longest vectors of each cone. All are few."""
+
+    cones: Cones
+    numbers: np.ndarray
+    longest: np.ndarray
+    widest: np.ndarray
+    sizes: np.ndarray
+    blocks: np.ndarray
+    champions: np.ndarray
+
+    @classmethod
+    def of(cls, placed: DataFrame, cones: Cones, count: int, block_rows: int) -> "_Sectors":
+        """Sectors are packed shell by shell into blocks that are worth sending a query to."""
+        by_cone = placed.withColumn("cone", F.floor(F.col("sector") / SHELLS))
+        extents, champions = run_concurrently(
+            placed.sparkSession,
+            placed.groupBy("sector").agg(F.max("length"), F.max("angle"), F.count("*")).toArrow,
+            top_ranked(by_cone, [F.desc("length"), "candidate"], count, ["cone"]).toArrow,
+        )
+        by_shell = np.lexsort(np.divmod(extents["sector"].to_numpy(), SHELLS))
+        numbers, longest, widest, sizes = (column.to_numpy()[by_shell] for column in extents.columns)
+        blocks = np.unique((np.cumsum(sizes) - sizes) // max(block_rows, 1), return_inverse=True)[1]
+        return cls(cones, numbers, longest, widest, sizes, blocks, _matrix(champions))
+
+
+def _asks(asking: DataFrame, sectors: _Sectors, count: int, decimals: int) -> DataFrame:
+    """One row for each query and each block in which it could find a match."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block_starts = np.flatnonzero(np.diff(sectors.blocks, prepend=-1))
         for step in _steps(batches):
-            vectors = _matrix(step).astype(np.float64)
-            floors = np.full(len(vectors), -np.inf)
-            if len(champions) >= count:
-                floors = np.partition(vectors @ champions.T, -count)[:, -count]
-            ceilings = cones.ceilings(vectors, sectors, longest, widest)
-            row, wanted = np.nonzero(ceilings >= floors[:, None] - 10.0**-decimals - _SINGLE_ERROR * ceilings)
-            asks = step.take(row).append_column("floor", pa.array(floors[row]))
-            yield asks.append_column("sector", pa.array(sectors[wanted]))
+            vectors, floors = _matrix(step).astype(np.float64), np.full(len(step), -np.inf)
+            if len(sectors.champions) >= count:
+                floors = np.partition(vectors @ sectors.champions.T, -count)[:, -count]
+            by_sector = sectors.cones.ceilings(vectors, sectors.numbers, sectors.longest, sectors.widest)
+            ceilings = np.maximum.reduceat(by_sector, block_starts, axis=1)
+            row, block = np.nonzero(ceilings * (1 + _SINGLE_ERROR) >= floors[:, None] - 10.0**-decimals)
+            yield step.take(row).append_column("floor", pa.array(floors[row])).append_column("block", pa.array(block))
+
+    tasks = max(asking.sparkSession.sparkContext.defaultParallelism, math.ceil(asking.count() / TILE_ROWS))
+    spread = asking.repartition(min(tasks, _MAX_TASKS), "query")
+    return spread.mapInArrow(ask, "query string, factors array<float>, floor double, block long")
+
 
+def _matches(
+    asks: DataFrame, placed: DataFrame, sectors: _Sectors, count: int, decimals: int, tile_rows: int
+) -> DataFrame:
+    """Each query's best matches in every tile. A block's tiles form a grid of its askers by its candidates."""
+    spark, askers = asks.sparkSession, dict(asks.groupBy("block").count().collect())
     cores = spark.sparkContext.defaultParallelism
-    tasks = min(max(cores, math.ceil(asking.count() / tile_rows)), _MAX_TASKS)
-    spread = asking.repartition(tasks, "query")
-    asks = stored(spread.mapInArrow(ask, "query string, factors array<float>, floor double, sector int"))
-
-    offered, grid, tiles, pairs, copies = dict(zip(sectors.tolist(), sizes.tolist())), [], 0, 0, 0
-    for sector, askers in sorted(asks.groupBy("sector").count().collect()):
-        height, width = math.ceil(askers / tile_rows), math.ceil(offered[sector] / tile_rows)
-        grid.append((sector, tiles, height, width))
+    shard_rows = min(tile_rows, max(_MIN_SHARD_ROWS, math.ceil(sum(askers.values()) / cores)))
+    grids, tiles, pairs, copies = [], 0, 0, 0
+    for block in sorted(askers):
+        size = int(sectors.sizes[sectors.blocks == block].sum())
+        height, width = math.ceil(askers[block] / shard_rows), math.ceil(size / tile_rows)
+        grids += [(sector, block, tiles, height, width) for sector in sectors.numbers[sectors.blocks == block].tolist()]
         tiles += height * width
-        pairs += askers * offered[sector]
-        copies += askers * width + offered[sector] * height
+        pairs += askers[block] * size
+        copies += askers[block] * width + size * height
     log.info("Top matches: at most %d pairs to score in %d tiles; %d rows to shuffle", pairs, tiles, copies)
-    grid = F.broadcast(literal_table(spark, grid, "sector int, first_tile long, height long, width long"))
     # A tile is small but costly, so tiles are dealt out to the tasks in turn, whatever their bytes.
-    tile_tasks = min(max(cores, math.ceil(copies / (8 * tile_rows))), _MAX_TASKS)
+    tasks = max(min(tiles, max(cores, pairs // TILE_ROWS**2), _MAX_TASKS), 1)
 
-    def tiled(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
-        rows = rows.join(grid, "sector").withColumn(f"in_{own}", F.pmod(F.xxhash64(key), F.col(own)))
+    def tiled(rows: DataFrame, kept: list[str], own: str, other: str) -> GroupedData:
+        rows = rows.withColumn(f"in_{own}", F.pmod(F.xxhash64(kept[0]), F.col(own)))
         rows = rows.withColumn(f"in_{other}", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         tile = F.col("first_tile") + F.col("in_height") * F.col("width") + F.col("in_width")
-        kept = [name for name in (key, "factors", "floor") if name in rows.columns]
-        dealt = rows.select(*kept, tile.alias("tile"), (tile % tile_tasks).cast("int").alias("task"))
-        return dealt.repartitionById(tile_tasks, "task").groupBy("task", "tile")
-
-    both = tiled(asks, "query", "height", "width").cogroup(tiled(placed, "candidate", "width", "height"))
-    schema = "query string, candidate string, score double"
-    return both.applyInArrow(lambda shard, block: _match_tile(shard, block, count, decimals), schema)
+        dealt = rows.select(*kept, tile.alias("tile"), (tile % tasks).cast("int").alias("task"))
+        return dealt.repartitionById(tasks, "task").groupBy("task", "tile")
+
+    by_block = literal_table(spark, {grid[1:] for grid in grids}, _GRID_SCHEMA)
+    by_sector = literal_table(spark, grids, f"sector int, {_GRID_SCHEMA}")
+    shards = tiled(asks.join(F.broadcast(by_block), "block"), ["query", "factors", "floor"], "height", "width")
+    slices = tiled(placed.join(F.broadcast(by_sector), "sector"), ["candidate", "factors"], "width", "height")
+    return shards.cogroup(slices).applyInArrow(lambda shard, own: _match_tile(shard, own, count, decimals), _MATCHES)
 
 
 def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
