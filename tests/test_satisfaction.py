@@ -168,11 +168,11 @@ def test_each_winner_is_tabulated_beside_its_baseline(results):
         assert list(baseline["tn":"auc"]) == pytest.approx(list(compared.loc[winner.model, "tn":"auc"]))
 
 
-def test_the_jobs_report_their_figures(results, orders):
+def test_the_jobs_report_their_figures(results):
     test = results["boosted_trees"].query("is_test")
     tn, fp, fn, tp = np.bincount(2 * test.label + test.prediction)
     assert f"Confusion matrix of the test rows:\n  tn={tn}, fp={fp}, fn={fn}, tp={tp}" in results.reports
-    assert f"label_count={orders.label.sum()}, label_pct={100 * orders.label.mean():.4f}" in results.reports
+    assert f"label=1, label_count={test.label.sum()}, label_pct={100 * test.label.mean():.4f}" in results.reports
     for model, method in (("forest", "cross_validation"), ("boosted_trees", "validation_split")):
         assert re.search(rf"Tuned {model} by {method}: 4 settings, [\d.]+ s", results.reports)
         for name in (model, f"{model}_tuned"):
