@@ -19,7 +19,7 @@ SCHEMAS = {
     "benchmark": {"item_id": "int64", "text": "string"},
     "labels": {"doc_id": "int64", "toxic": "int32"},
 }
-ODD_TEXTS = (None, "", " \t\r\n", "one", "?!", "naïve 😀 日本語 x y", "nul\0byte", "x" * 70_000)
+ODD_TEXTS = (None, "", " \t\r\n", "one", "?!", "naïve 😀 日本語\u00a0x\u2028y", "nul\0byte", "x" * 70_000)
 # Names that the operators use for their own columns.
 CLASHING_NAMES = ("key", "row", "id", "line", "site", "code", "chunk", "label", "payload", "first", "_salt", "a.b")
 

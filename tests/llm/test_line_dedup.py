@@ -43,6 +43,12 @@ def test_the_first_document_may_keep_its_lines(spark):
     assert cleaned(spark, rows, keep_first=True) == [(None, "", 2, 2), (5, "story\nend", 2, 0), (7, "", 2, 2)]
 
 
+def test_a_very_long_copy_loses_all_its_lines(spark):
+    listing = "\n".join(map(str, range(100_000)))
+    rows = [(at, f"{listing}\nby {site}", site) for at, site in enumerate("abc")]
+    assert cleaned(spark, rows) == [(at, f"by {site}", 100_001, 100_000) for at, site in enumerate("abc")]
+
+
 def test_odd_texts_and_other_columns_pass_through(spark):
     texts = [*ODD_TEXTS, "\n".join(map(str, range(50_000)))]
     docs = documents(spark, [(at, text, "a", "old") for at, text in enumerate(texts)], "source string, n_lines string")

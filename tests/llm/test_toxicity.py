@@ -18,10 +18,10 @@ def scored(spark, texts, lexicon=ENGLISH_ABUSE):
         ("ID!OT!!! 1oser", "idiot loser"),
         ("іdіоt ТRАSH", "idiot trash"),
         ("ｍｏｒｏｎ 𝐬𝐜𝐮𝐦", "moron scum"),
-        ("mo​ro­n s̶c̶um", "moron scum"),
+        ("mo\u200bro\u00adn s\u0336c\u0336um", "moron scum"),
         ("$cum tr@sh$$$ !dumb", "scum trash dumb"),
         ("room 455, $5", "room"),
-        ("café", "CAFÉ"),
+        ("cafe\u0301", "CAFÉ"),
     ],
 )
 def test_disguises_fold_onto_the_plain_words(disguised, plain):

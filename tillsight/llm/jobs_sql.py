@@ -19,7 +19,7 @@ TEXTS_WITHOUT_BOILERPLATE = """
 WITH lines AS (
     SELECT doc_id, source, place, line, trim(line, concat(' ', chr(9), chr(11), chr(12), chr(13))) AS content
     FROM documents, unnest(string_split(nullif(text, ''), chr(10))) WITH ORDINALITY AS pieces(line, place)
-), judged AS (
+), marked AS (
     SELECT *, content <> '' AND count(DISTINCT source) OVER (PARTITION BY content) >= 5 AS is_boilerplate FROM lines
 )
 SELECT doc_id,
@@ -27,6 +27,6 @@ SELECT doc_id,
         THEN coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT is_boilerplate), '') END AS text,
     count(line) AS n_lines,
     count(line) FILTER (is_boilerplate) AS n_removed
-FROM documents LEFT JOIN judged USING (doc_id)
+FROM documents LEFT JOIN marked USING (doc_id)
 GROUP BY doc_id
 """

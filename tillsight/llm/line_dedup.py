@@ -34,26 +34,28 @@ def remove_boilerplate_lines(
     lines. A null site adds to no line's spread, but its documents are cleaned too. A null id is never the first.
     Other columns pass through, unless they have the name of one of the two counts.
     """
-    line_hashes = F.array_compact(F.array_distinct(F.transform(_lines(named(text_col)), _line_hash)))
-    site = named(site_col).cast("string").alias("site")
-    lines = stored(docs.select(row_key(id_col, text_col).alias("key"), site, F.explode(line_hashes).alias("line")))
-    lines = lines.withColumn("id", F.col("key.id"))
+    # The key has its own projection. Beside the explode, the whole text would be hashed once per line.
+    split = docs.select(row_key(id_col, text_col), named(site_col).cast("string"), _lines(named(text_col)))
+    lines = split.toDF("key", "site", "lines").select("key", "site", F.posexplode("lines").alias("place", "line"))
+    content = F.btrim("line", F.lit(_PADDING))
+    lines = stored(lines.where(content != "").withColumn("line", F.xxhash64(content))).withColumn("id", F.col("key.id"))
 
     found = lookup(lines, widespread_lines(lines, min_sites, sketch_bits), "line", spread_by="key", how="inner")
     if keep_first:
         found = found.where(F.col("id").isNull() | (F.col("id") != F.col("first_id")))
-    unwanted = stored(found.groupBy("key").agg(F.collect_set("line").alias("unwanted")))
+    unwanted = stored(found.groupBy("key").agg(F.collect_set("place").alias("unwanted")))
+
+    def remaining(own_lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(own_lines) - 1), "unwanted")
+        return F.array_join(F.transform(places, lambda place: own_lines[place]), "\n")
 
     text = F.col("row")[text_col]
-    kept = F.filter(_lines(text), lambda line: ~F.array_contains("unwanted", _line_hash(line)).eqNullSafe(True))
-    n_lines = F.when(text != "", F.size(_lines(text))).otherwise(0).cast("long")
-    cleaned = let(kept, lambda rest: F.struct(F.array_join(rest, "\n").alias("text"), F.size(rest).alias("lines")))
+    counts = {"n_lines": F.when(text != "", F.size(_lines(text))), "n_removed": F.array_size("unwanted")}
+    columns = {name: F.col("row")[name] for name in docs.columns if name.lower() not in counts}
+    columns[text_col] = F.when(F.col("unwanted").isNull(), text).otherwise(let(_lines(text), remaining))
+    columns |= {name: F.zeroifnull(count).cast("long") for name, count in counts.items()}
     rows = keyed_rows(docs, id_col, text_col).join(unwanted, "key", "left")
-    rows = rows.select("row", n_lines.alias("n_lines"), F.when(F.col("unwanted").isNotNull(), cleaned).alias("cleaned"))
-    passed = {name: F.col("row")[name] for name in docs.columns if name.lower() not in ("n_lines", "n_removed")}
-    passed[text_col] = F.coalesce("cleaned.text", text)
-    n_removed = F.zeroifnull(F.col("n_lines") - F.col("cleaned.lines")).alias("n_removed")
-    return rows.select(*[value.alias(name) for name, value in passed.items()], "n_lines", n_removed)
+    return rows.select([value.alias(name) for name, value in columns.items()])
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
@@ -76,9 +78,3 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> Data
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
-
-
-def _line_hash(line: Column) -> Column:
-    """Null for a blank line."""
-    content = F.btrim(line, F.lit(_PADDING))
-    return F.when(content != "", F.xxhash64(content))
