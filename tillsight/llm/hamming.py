@@ -3,6 +3,9 @@
 Cut the bits into ``m`` partitions and give each a threshold of -1 or more. If the thresholds add up to
 ``distance - m + 1``, a code within ``distance`` is within the threshold in at least one partition. Any such
 allocation finds every link, so each code takes the one that is estimated to bring it the fewest candidates.
+
+The index of a partition is sharded by its leading bits. A code travels only to the shards within its threshold, and
+spends the rest of the threshold there, on probes for the remaining bits. Candidates are never shuffled.
 """
 
 import math
@@ -21,10 +24,10 @@ from tillsight.operators.joins import lookup
 from tillsight.sources.workspace import stored
 
 BITS = 64
-TILE_CODES = 512
+TILE_CODES = 4096
 # Candidates are estimated from exact histograms of cells of this many bits, which are taken to be independent.
 _CELL_BITS = 11
-# A probe is shuffled, while a candidate is only compared. One probe costs about as much as this many candidates.
+# One probe costs about as much as verifying this many candidates.
 _PROBE_COST = 20
 _BATCH_VALUES = 2**19
 
@@ -55,17 +58,18 @@ class ProbePlan:
 def spanning_links(codes: DataFrame, distance: int, partitions: int = 3, tile_codes: int = TILE_CODES) -> DataFrame:
     """Pairs that connect exactly the distinct values of ``code`` that steps of at most ``distance`` bits connect.
 
-    Codes and probes meet in buckets. A crowded bucket is cut into tiles of about ``tile_codes`` a side, and a task
-    returns a spanning forest of its tiles instead of all their links. The number of ``partitions`` changes only
-    the work: three suit up to about half a billion codes, and two suit more.
+    A crowded shard is cut into tiles of about ``tile_codes`` a side, and each tile returns a spanning forest instead
+    of all its links. The number of ``partitions`` changes only the work: three suit up to about half a billion
+    codes, and two suit more.
     """
     if not 2 <= partitions <= BITS or not 0 <= distance < BITS:
         raise ValueError(f"there must be 2 to {BITS} partitions, and the distance must be from 0 to {BITS - 1}")
     codes = codes.select("code")
     plan = plan_probes(codes, distance, partitions)
+    shard_bits = min((plan.codes // tile_codes).bit_length(), BITS // partitions)
     spread = codes.repartition(int(codes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "code")
-    entries = stored(spread.mapInArrow(partial(_entries, plan), "bucket long, code long, is_probe boolean"))
-    return _tiles(entries, tile_codes).mapInArrow(partial(_verified_links, distance), "code long, linked long")
+    entries = stored(spread.mapInArrow(partial(_entries, plan, shard_bits), "shard long, code long, radius long"))
+    return _tiles(entries, tile_codes).mapInArrow(partial(_forests, plan, shard_bits), "code long, linked long")
 
 
 def plan_probes(codes: DataFrame, distance: int, partitions: int) -> ProbePlan:
@@ -95,7 +99,8 @@ def plan_probes(codes: DataFrame, distance: int, partitions: int) -> ProbePlan:
 def group_correlated_bits(covariance: np.ndarray, partitions: int) -> list[np.ndarray]:
     """Partitions of equal size, each grown by the bit that is most correlated with those that it already has.
 
-    That gathers the skew in few partitions, which the codes with common values there then leave out.
+    That gathers the skew in few partitions, which the codes with common values there then leave out. The least
+    correlated bits come first.
     """
     deviations = np.sqrt(np.maximum(covariance.diagonal(), 1e-12))
     strength = np.abs(covariance) / np.outer(deviations, deviations) * (1 - np.eye(BITS))
@@ -104,7 +109,7 @@ def group_correlated_bits(covariance: np.ndarray, partitions: int) -> list[np.nd
         group = [free.pop(strength[np.ix_(free, free)].sum(axis=1).argmax())]
         while len(group) < size:
             group.append(free.pop(strength[np.ix_(free, group)].sum(axis=1).argmax()))
-        groups.append(np.array(group))
+        groups.append(np.array(group[::-1]))
     return groups
 
 
@@ -146,69 +151,76 @@ def _shares_by_distance(histogram: np.ndarray, distance: int) -> np.ndarray:
     return shares
 
 
-def _entries(plan: ProbePlan, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each code as a member of its own bucket in every partition, and as a probe of those within its thresholds."""
+def _flips(width: int, count: int) -> np.ndarray:
+    """All values of ``width`` bits of which ``count`` are set."""
+    return np.array([sum(1 << bit for bit in some) for some in combinations(range(width), count)], np.int64)
+
+
+def _neighbours(values: np.ndarray, radii: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """In bounded batches: the numbers of values, a neighbour within the radius of each, and its distance."""
+    for far in range(min(radii.max(initial=-1), width) + 1):
+        flips, reaching = _flips(width, far), np.flatnonzero(radii >= far)
+        for some in np.array_split(reaching, math.ceil(len(reaching) * len(flips) / _BATCH_VALUES)):
+            yield some.repeat(len(flips)), (values[some, None] ^ flips).ravel(), far
 
-    def rows(buckets: np.ndarray, codes: np.ndarray, is_probe: bool) -> pa.RecordBatch:
-        return pa.record_batch({"bucket": buckets, "code": codes, "is_probe": np.full(len(codes), is_probe)})
 
+def _entries(plan: ProbePlan, shard_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each code as a member of one shard per partition, with radius -1, and as a probe with the radius it has left."""
     for batch in batches:
         codes = batch["code"].to_numpy()
         bits = bit_matrix(codes)
         for number, (partition, thresholds) in enumerate(zip(plan.partitions, cheapest_thresholds(plan.costs(bits)))):
-            buckets = _values(bits, partition) | number << 32
-            yield rows(buckets, codes, False)
-            for far in range(thresholds.max(initial=-1) + 1):
-                flips = np.array([sum(1 << bit for bit in some) for some in combinations(range(len(partition)), far)])
-                probing = np.flatnonzero(thresholds >= far)
-                for part in np.array_split(probing, math.ceil(len(probing) * len(flips) / _BATCH_VALUES)):
-                    yield rows((buckets[part, None] ^ flips).ravel(), codes[part].repeat(len(flips)), True)
+            home = _values(bits, partition[:shard_bits]) | number << 32
+            yield pa.record_batch({"shard": home, "code": codes, "radius": np.full(len(codes), -1)})
+            for code, shards, far in _neighbours(home, thresholds, shard_bits):
+                yield pa.record_batch({"shard": shards, "code": codes[code], "radius": thresholds[code] - far})
 
 
 def _tiles(entries: DataFrame, tile_codes: int) -> DataFrame:
-    """Lists of ``probes`` and ``members`` that together pair every probe with every member of its bucket."""
-    is_probe, code = F.col("is_probe"), F.col("code")
-    buckets = entries.groupBy("bucket").agg(
+    """Lists of ``probes`` and ``members`` that together bring every probe to every member of its ``shard``."""
+    is_probe = F.col("radius") >= 0
+    shapes = entries.groupBy("shard").agg(
         F.ceil(F.count_if(is_probe) / tile_codes).alias("rows"),
         F.ceil(F.count_if(~is_probe) / tile_codes).alias("columns"),
-        # Both ends of a link find it, so it is enough that the greater one does.
-        (F.max(F.when(is_probe, code)) > F.min(F.when(~is_probe, code))).alias("has_candidates"),
     )
-    shapes = stored(buckets.where("has_candidates").drop("has_candidates"))
-    placed = stored(lookup(entries, shapes, "bucket", spread_by="code", how="inner"))
+    placed = lookup(entries, stored(shapes.where("rows > 0 AND columns > 0")), "shard", spread_by="code", how="inner")
 
     def strips(side: DataFrame, own: str, other: str, name: str) -> DataFrame:
-        strip = F.pmod(F.xxhash64(code), F.col(f"{own}s")).alias(own)
-        lists = side.groupBy("bucket", strip, f"{other}s").agg(F.collect_list(code).alias(name))
-        return lists.select("bucket", own, name, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other))
+        strip = F.pmod(F.xxhash64("code"), F.col(f"{own}s")).alias(own)
+        lists = side.groupBy("shard", strip, f"{other}s").agg(F.collect_list(F.struct("code", "radius")).alias(name))
+        return lists.select("shard", own, name, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other))
 
     probes = strips(placed.where(is_probe), "row", "column", "probes")
     members = strips(placed.where(~is_probe), "column", "row", "members")
-    return probes.join(members.hint("merge"), ["bucket", "row", "column"]).select("probes", "members")
-
-
-def _verified_links(distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        all_heights, all_widths = (column.value_lengths().to_numpy().astype(np.int64) for column in batch.columns)
-        for start, stop in bounded_ranges(all_heights * all_widths, _BATCH_VALUES):
-            heights, widths = all_heights[start:stop], all_widths[start:stop]
-            probes, members = (column.flatten().to_numpy() for column in batch[start:stop].columns)
-            probe, place = ragged(widths.repeat(heights))
-            member = (np.cumsum(widths) - widths).repeat(heights)[probe] + place
-            close = np.bitwise_count((probes[probe] ^ members[member]).view(np.uint64)) <= distance
-            codes, node = np.unique(np.concatenate([probes, members]), return_inverse=True)
-            roots = _roots(len(codes), node[probe[close]], node[len(probes) + member[close]])
-            linked = roots != np.arange(len(codes))
-            yield pa.record_batch({"code": codes[linked], "linked": codes[roots[linked]]})
-
-
-def _roots(nodes: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The smallest node that each node of a small graph can reach."""
-    roots = np.arange(nodes)
-    while (apart := ones != others).any():
-        ones, others = ones[apart], others[apart]
+    return probes.join(members.hint("merge"), ["shard", "row", "column"]).select("shard", "probes", "members")
+
+
+def _forests(plan: ProbePlan, shard_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Probe each tile's sorted members, verify the candidates, and link every code to the least that it reaches."""
+    for shard, probe_list, member_list in (tile for batch in batches for tile in zip(*batch.columns)):
+        probes, radii, members, _ = map(np.asarray, (*probe_list.values.flatten(), *member_list.values.flatten()))
+        rest = plan.partitions[shard.as_py() >> 32][shard_bits:]
+        codes, nodes = np.unique(np.concatenate([probes, members]), return_inverse=True)
+        values, roots = _values(bit_matrix(codes), rest), np.arange(len(codes))
+        probing, indexed = np.split(nodes, [len(probes)])
+        indexed = indexed[np.argsort(values[indexed])]
+        for probe, keys, _ in _neighbours(values[probing], radii, len(rest)):
+            firsts = np.searchsorted(values[indexed], keys)
+            counts = np.searchsorted(values[indexed], keys, side="right") - firsts
+            for start, stop in bounded_ranges(counts, _BATCH_VALUES):
+                key, place = ragged(counts[start:stop])
+                ones, others = probing[probe[start + key]], indexed[firsts[start + key] + place]
+                close = np.bitwise_count((codes[ones] ^ codes[others]).view(np.uint64)) <= plan.distance
+                roots = _united(roots, ones[close], others[close])
+        linked = roots != np.arange(len(codes))
+        yield pa.record_batch({"code": codes[linked], "linked": codes[roots[linked]]})
+
+
+def _united(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The smallest node that each node of a small graph can reach, after more links are added."""
+    while (apart := roots[ones] != roots[others]).any():
+        ones, others = roots[ones[apart]], roots[others[apart]]
         np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
         while (roots != roots[roots]).any():
             roots = roots[roots]
-        ones, others = roots[ones], roots[others]
     return roots
