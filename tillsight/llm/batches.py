@@ -6,10 +6,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_BYTES = 2**21
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 _SEGMENT_VALUES = 2**14
 _PARTIAL_SUMS_PER_CORE = 3
 
@@ -28,12 +29,20 @@ def bounded_texts(arrays: Iterable[pa.Array], limit: int = BATCH_BYTES) -> Texts
         texts = array.fill_null("")
         for start, stop in bounded_ranges(pc.binary_length(texts).to_numpy(), limit):
             yield texts[start:stop]
+        # Workers are reused, and Arrow would keep their peak memory for good.
+        pa.default_memory_pool().release_unused()
 
 
 def text_function(
     compute: Callable[[Texts], Iterator[dict]], fields: str, batch_bytes: int = BATCH_BYTES
 ) -> Callable[[Column], Column]:
-    """A Spark function from a text to a struct. For each array of texts, ``compute`` yields the ``fields`` by name."""
+    """A Spark function from a text to a struct. For each array of texts, ``compute`` yields the ``fields`` by name.
+
+    An Arrow batch is held several times outside the JVM's heap, so the session's limit for it is lowered to 8 MB
+    unless one was chosen.
+    """
+    settings = SparkSession.active().conf
+    settings.set(_TRANSFER_SETTING, settings.get(_TRANSFER_SETTING, _TRANSFER_BYTES))
 
     def over_texts(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for columns in compute(bounded_texts(arrays, batch_bytes)):

@@ -13,7 +13,7 @@ from functools import lru_cache
 # A word's last byte is a symbol of its own, which is greater by this much.
 WORD_END = 256
 _SYMBOLS = 2 * WORD_END
-_REMEMBERED_PAIRS = 2**18
+_REMEMBERED_PAIRS = 2**17
 
 
 class WordEncoder:
