@@ -56,7 +56,9 @@ def drop_near_duplicates(
     """
     _, groups = _fingerprints_and_groups(docs, settings, id_col, text_col)
     firsts = groups.where(F.col("code") == F.col("root")).select("first.key")
-    rows = keyed_rows(docs, id_col, text_col).join(firsts, "key", "left_semi")
+    # With keys of exactly the same type, the window can use the partitioning of the join.
+    rows = keyed_rows(docs, id_col, text_col).withColumn("key", F.col("key").cast(firsts.schema["key"].dataType))
+    rows = rows.join(firsts, "key")
     copy = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
     return rows.withColumn("copy", copy).where(F.col("copy") == 1).select("row.*")
 
