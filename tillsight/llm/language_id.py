@@ -24,6 +24,7 @@ from tillsight.sources.workspace import stored
 UNDETERMINED = "und"
 MAX_ORDER = 6
 MAX_LANGUAGES = 2000
+_LEVELS_PER_DOUBLING = 8
 
 
 @dataclass(frozen=True)
@@ -148,8 +149,9 @@ def _count_floors(edges: DataFrame, max_edges: int) -> dict[str, int]:
     languages = edges.select("lang").distinct().count()
     if languages > MAX_LANGUAGES:
         raise ValueError(f"there are {languages} language labels, but at most {MAX_LANGUAGES} are supported")
-    at_least_as_common = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("n")))
-    levels = edges.groupBy("lang", "n").count().withColumn("edges", at_least_as_common)
+    level = F.floor(_LEVELS_PER_DOUBLING * F.log2("n")).alias("level")
+    levels = edges.groupBy("lang", level).agg(F.count("*").alias("edges"), F.min("n").alias("n"))
+    levels = levels.withColumn("edges", F.sum("edges").over(Window.partitionBy("lang").orderBy(F.desc("level"))))
     return dict(levels.where(F.col("edges") * languages <= max_edges).groupBy("lang").agg(F.min("n")).collect())
 
 
