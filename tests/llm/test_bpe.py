@@ -26,7 +26,8 @@ def library():
 
 def test_ids_and_decoded_texts_equal_the_librarys(spark, vocabulary):
     draw, tokenizer = random.Random(2), library()
-    pieces = [*"aab'stdΣİß日😀.!=1²٣ \t\n\x1c\x85\xa0\u0301\u200b\u2028\ufeff", "<|endoftext|>", "<|ENDOFTEXT|>", "</w>", "'ll"]
+    pieces = [*"aab'stdΣİß日😀.!=1²٣ \t\n\x1c\x85\xa0\u0301\u200b\u2028\ufeff"]
+    pieces += ["<|endoftext|>", "<|ENDOFTEXT|>", "</w>", "'ll"]
     texts = [*ODD_TEXTS, *ODD_TEXTS[:4], prose(1, 30_000), " ".join(vocabulary.tokens[::7]).replace("</w>", "")]
     texts += ["".join(draw.choices(pieces, k=80)) for _ in range(200)]
     texts += [" ".join(sign * length for length in range(1, 40)) for sign in ("a", "!", "-", "ha", "😂")]
