@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import random
+import tracemalloc
 from itertools import accumulate
 
 import pytest
@@ -31,9 +32,11 @@ def altered(member, old, new):
     return gzip.compress(gzip.decompress(member).replace(old, new))
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 3, 2**16])
 @pytest.mark.parametrize("read_bytes", [1, 7, len(GOOD), 2**14])
-def test_records_are_framed_by_length_wherever_the_reads_end(monkeypatch, read_bytes):
+def test_records_are_framed_by_length_wherever_the_reads_end(monkeypatch, read_bytes, piece_bytes):
     monkeypatch.setattr(warc_records, "READ_BYTES", read_bytes)
+    monkeypatch.setattr(warc_records, "PIECE_BYTES", piece_bytes)
     blocks = [b"intact", b"", b"\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n", GOOD, random.Random(0).randbytes(9000)]
     members = [gzip_record({"WARC-Type": "resource"}, block) for block in blocks]
     records = list(read_records(io.BytesIO(b"".join(members))))
@@ -46,7 +49,10 @@ def test_records_are_framed_by_length_wherever_the_reads_end(monkeypatch, read_b
     [
         (altered(GOOD, b"intact", b"intacT"), "bad_block_digest"),
         (altered(GOOD, b"Length: 6", b"Length: 5"), "bad_length"),
+        (altered(GOOD, b"Length: 6", b"Length: 600000000000"), "bad_length"),
         (altered(GOOD, b"Length: 6", b"Length: six"), "bad_header"),
+        (gzip_record({"Remark": "x" * warc_records.MAX_HEAD_BYTES}, b"intact"), "bad_header"),
+        (gzip_record({"Content-Type": "application/http"}, b"x" * (warc_records.MAX_HEAD_BYTES + 1)), "bad_header"),
         (gzip.compress(b"no record"), "bad_header"),
         (gzip_record({"WARC-Payload-Digest": "sha256:00"}, b"intact"), "bad_payload_digest"),
         (GOOD[:-8] + bytes(8), "corrupt_gzip"),
@@ -63,6 +69,29 @@ def test_a_file_may_be_cut_short_or_empty():
     assert statuses() == []
 
 
+def test_a_record_that_is_cut_anywhere_counts_as_truncated():
+    assert {tuple(statuses(GOOD, GOOD[:cut])) for cut in range(1, len(GOOD))} == {("ok", "truncated")}
+
+
+@pytest.mark.parametrize("understated", [False, True])
+def test_a_huge_member_is_verified_in_little_memory(understated):
+    block = bytes(2**25)
+    member = gzip_record({"WARC-Type": "resource"}, block)
+    if understated:
+        member = altered(member, b"Length: %d" % len(block), b"Length: 9")
+    archive = io.BytesIO(member + GOOD)
+    tracemalloc.start()
+    try:
+        huge, following = read_records(archive, keep_payloads=understated)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    expected = ("bad_length", None, None) if understated else ("ok", len(block), hashlib.sha256(block).hexdigest())
+    assert (huge.status, huge.payload_bytes, huge.payload_digest) == expected
+    assert (following.status, following.offset) == ("ok", len(member))
+    assert peak < 2**20
+
+
 def test_base32_digests_of_other_writers_are_verified():
     headers = {
         "Content-Type": "application/http; msgtype=response",

@@ -91,7 +91,8 @@ def read_archives(spark: SparkSession, path: str, *, with_content: bool = True)
 
     ``status`` is "ok" or names the damage, and whatever a damaged record doesn't reveal is null. ``payload_bytes``
     and ``payload_digest`` (hex SHA-256) describe the full payload; for a revisit they are what it states of the
-    payload that it refers to. ``with_content`` adds all ``headers`` and the ``payload``, which a revisit lacks.
+    payload that it refers to. ``with_content`` adds all ``headers`` and the ``payload``, which a revisit lacks;
+    without it, payloads are only hashed as they stream by, so a record may be larger than a task's memory.
     """
     schema = pa.schema(field for field in _RECORD_FIELDS if with_content or field.name not in _CONTENT_FIELDS)
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True).select("path")
@@ -145,7 +146,7 @@ def _read_partition(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Ite
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
         store, location = _located(path)
         with store.open_input_file(location) as archive:
-            for record in read_records(archive):
+            for record in read_records(archive, keep_payloads="payload" in schema.names):
                 rows.append(_record_row(path, record))
                 held += len(record.payload or b"")
                 if held >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
@@ -156,12 +157,6 @@ def _read_partition(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Ite
 
 def _record_row(path: str, record: Record) -> dict:
     headers = record.headers
-    if record.payload is None:
-        algorithm, _, stated = headers.get("warc-payload-digest", "").lower().partition(":")
-        size = whole_number(record.http_headers.get("content-length"))
-        digest = stated if algorithm == "sha256" and len(stated) == 64 else None
-    else:
-        size, digest = len(record.payload), hashlib.sha256(record.payload).hexdigest()
     return {
         "archive": path,
         "offset": record.offset,
@@ -170,8 +165,8 @@ def _record_row(path: str, record: Record) -> dict:
         "url": headers.get("warc-target-uri"),
         "page_id": whole_number(headers.get("page-id")),
         "refers_to": whole_number(headers.get("refers-to-page-id")),
-        "payload_bytes": size,
-        "payload_digest": digest,
+        "payload_bytes": record.payload_bytes,
+        "payload_digest": record.payload_digest,
         "headers": headers,
         "payload": record.payload,
     }

@@ -9,6 +9,8 @@ from typing import BinaryIO
 
 OK = "ok"
 READ_BYTES = 2**14
+PIECE_BYTES = 2**16
+MAX_HEAD_BYTES = 2**22
 _GZIP = 16 + zlib.MAX_WBITS
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
@@ -17,15 +19,85 @@ _ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 @dataclass(frozen=True)
 class Record:
-    """The record at byte ``offset`` of an archive. Header names are in lower case."""
+    """The record at byte ``offset`` of an archive. Header names are in lower case.
+
+    ``payload_bytes`` and ``payload_digest`` (hex SHA-256) are measured, or for a revisit stated by its headers.
+    """
 
     offset: int
     status: str
     headers: Mapping[str, str] = field(default_factory=dict)
     http_headers: Mapping[str, str] = field(default_factory=dict)
+    payload_bytes: int | None = None
+    payload_digest: str | None = None
     payload: bytes | None = None
 
 
+class _Member:
+    """The content of one gzip member, inflated a piece at a time. ``pending`` was read from the file but not used."""
+
+    def __init__(self, archive: BinaryIO, pending: bytes) -> None:
+        self.pending = pending
+        self._archive, self._inflater, self._ahead = archive, zlib.decompressobj(_GZIP), b""
+
+    def read(self, limit: int) -> bytes:
+        """Up to ``limit`` bytes, and none only at the member's end. Raises EOFError if the file ends before that."""
+        inflater = self._inflater
+        while not self._ahead and not inflater.eof:
+            compressed = self.pending or self._archive.read(READ_BYTES)
+            self._ahead = inflater.decompress(compressed, PIECE_BYTES)
+            self.pending = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
+            if not (compressed or self._ahead or inflater.eof):
+                raise EOFError
+        piece, self._ahead = self._ahead[:limit], self._ahead[limit:]
+        return piece
+
+    def pieces(self, length: int) -> Iterator[bytes]:
+        """The next ``length`` bytes, or as many as the member has."""
+        while length and (piece := self.read(length)):
+            length -= len(piece)
+            yield piece
+
+    def head(self, limit: int) -> bytes:
+        """The lines up to and including the first blank one, but at most ``limit`` bytes."""
+        head = b""
+        for piece in self.pieces(limit):
+            head, blank_line, rest = (head + piece).partition(_BLANK_LINE)
+            if blank_line:
+                self._ahead = rest + self._ahead
+                return head + blank_line
+        return head
+
+    def finish(self) -> None:
+        """Skip the rest, so that the member's checksum is verified."""
+        while self.read(PIECE_BYTES):
+            pass
+
+
+class _Digest:
+    """The running SHA-256 of some content, and what it takes to verify a ``stated`` digest like ``sha1:<base 32>``."""
+
+    def __init__(self, stated: str | None) -> None:
+        self.algorithm, _, self.stated = (stated or "").lower().replace("-", "").partition(":")
+        self._hashes = {name: hashlib.new(name) for name in {"sha256", self.algorithm} if name in _ALGORITHMS}
+        self.size = 0
+
+    def update(self, piece: bytes) -> None:
+        self.size += len(piece)
+        for running in self._hashes.values():
+            running.update(piece)
+
+    def sha256(self) -> str:
+        return self._hashes["sha256"].hexdigest()
+
+    def is_wrong(self) -> bool:
+        """Whether the stated value is the digest neither in hex nor in base 32. An unknown algorithm proves nothing."""
+        if self.algorithm not in self._hashes:
+            return False
+        digest, stated = self._hashes[self.algorithm].digest(), self.stated.rstrip("=")
+        return stated != digest.hex() and stated != base64.b32encode(digest).decode().lower().rstrip("=")
+
+
 def gzip_record(headers: Mapping[str, object], block: bytes) -> bytes:
     """One record as a gzip member. The block's length and digest are added, and headers that are None left out."""
     framing = {"WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
@@ -33,28 +105,24 @@ def gzip_record(headers: Mapping[str, object], block: bytes) -> bytes:
     return zlib.compress("\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE, wbits=_GZIP)
 
 
-def read_records(archive: BinaryIO) -> Iterator[Record]:
-    """Read an archive from front to back, holding one record at a time.
+def read_records(archive: BinaryIO, *, keep_payloads: bool = True) -> Iterator[Record]:
+    """Read an archive from front to back. Without ``keep_payloads``, memory is bounded however large a record is.
 
-    A record's status is "ok" or names its damage: "corrupt_gzip", "truncated", "bad_header", "bad_length",
-    "bad_block_digest" or "bad_payload_digest". Reading goes on at the next gzip member.
+    A record's status is "ok" or names its damage: "corrupt_gzip", "truncated", "bad_header" (also for headers of
+    over 4 MiB), "bad_length", "bad_block_digest" or "bad_payload_digest". Reading goes on at the next gzip member.
     """
     offset, pending = 0, b""
     while pending := pending or archive.read(READ_BYTES):
-        member, parts, fed, damage = zlib.decompressobj(_GZIP), [], 0, "truncated"
+        member = _Member(archive, pending)
         try:
-            while pending and not member.eof:
-                parts.append(member.decompress(pending))
-                fed += len(pending)
-                pending = member.unused_data if member.eof else archive.read(READ_BYTES)
-        except zlib.error:
-            damage = "corrupt_gzip"
-        if member.eof:
-            yield _parsed(offset, b"".join(parts))
-            offset += fed - len(pending)
-        else:
-            yield Record(offset, damage)
+            record = _parsed(offset, member, keep_payloads)
+            member.finish()
+        except (EOFError, zlib.error) as error:
+            record = Record(offset, "truncated" if isinstance(error, EOFError) else "corrupt_gzip")
             offset, pending = _next_member(archive, offset + 1)
+        else:
+            offset, pending = archive.tell() - len(member.pending), member.pending
+        yield record
 
 
 def _next_member(archive: BinaryIO, offset: int) -> tuple[int, bytes]:
@@ -70,26 +138,35 @@ def _next_member(archive: BinaryIO, offset: int) -> tuple[int, bytes]:
     return offset, b""
 
 
-def _parsed(offset: int, content: bytes) -> Record:
-    head, _, rest = content.partition(_BLANK_LINE)
+def _parsed(offset: int, member: _Member, keep_payload: bool) -> Record:
+    head = member.head(MAX_HEAD_BYTES)
     headers = _fields(head)
     length = whole_number(headers.get("content-length"))
-    if not head.startswith(b"WARC/") or length is None or length < 0:
+    if not head.startswith(b"WARC/") or len(head) == MAX_HEAD_BYTES or length is None or length < 0:
         return Record(offset, "bad_header")
-    if rest[length:] != _BLANK_LINE:
+    is_http = headers.get("content-type", "").startswith("application/http")
+    http_head = member.head(min(length, MAX_HEAD_BYTES)) if is_http else b""
+    if len(http_head) == MAX_HEAD_BYTES:
+        return Record(offset, "bad_header", headers)
+
+    block, payload, kept = _Digest(headers.get("warc-block-digest")), _Digest(headers.get("warc-payload-digest")), []
+    block.update(http_head)
+    for piece in member.pieces(length - len(http_head)):
+        block.update(piece)
+        payload.update(piece)
+        if keep_payload:
+            kept.append(piece)
+    if b"".join(member.pieces(len(_BLANK_LINE) + 1)) != _BLANK_LINE:
         return Record(offset, "bad_length", headers)
 
-    block = payload = rest[:length]
-    http_head, status = b"", OK
-    if headers.get("content-type", "").startswith("application/http"):
-        http_head, _, payload = block.partition(_BLANK_LINE)
+    status, http_headers = "bad_block_digest" if block.is_wrong() else OK, _fields(http_head)
     if headers.get("warc-type") == "revisit":
-        payload = None
-    if _contradicts(headers.get("warc-block-digest"), block):
-        status = "bad_block_digest"
-    elif payload is not None and _contradicts(headers.get("warc-payload-digest"), payload):
+        digest = payload.stated if payload.algorithm == "sha256" and len(payload.stated) == 64 else None
+        return Record(offset, status, headers, http_headers, whole_number(http_headers.get("content-length")), digest)
+    if status == OK and payload.is_wrong():
         status = "bad_payload_digest"
-    return Record(offset, status, headers, _fields(http_head), payload)
+    content = b"".join(kept) if keep_payload else None
+    return Record(offset, status, headers, http_headers, payload.size, payload.sha256(), content)
 
 
 def whole_number(value: str | None) -> int | None:
@@ -100,14 +177,5 @@ def whole_number(value: str | None) -> int | None:
 
 def _fields(head: bytes) -> dict[str, str]:
     """The ``name: value`` lines after the first line. An indented line continues the one before it."""
-    lines = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")[1:]
+    lines = head.rstrip().decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")[1:]
     return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
-
-
-def _contradicts(stated: str | None, content: bytes) -> bool:
-    """Whether a digest like ``sha1:<base 32>`` or ``sha256:<hex>`` is wrong. An unknown algorithm proves nothing."""
-    algorithm, _, value = (stated or "").lower().replace("-", "").partition(":")
-    if algorithm not in _ALGORITHMS:
-        return False
-    digest = hashlib.new(algorithm, content).digest()
-    return value != digest.hex() and value.rstrip("=") != base64.b32encode(digest).decode().lower().rstrip("=")
