@@ -2,10 +2,12 @@
 
 import random
 from functools import cache
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import rows_of
@@ -52,6 +54,23 @@ def test_quotes_and_paraphrases_are_found_and_clean_texts_left_alone(spark, rule
     assert [(at, flag, [leak.item_id for leak in leaks]) for at, flag, leaks in rows_of(found)] == sorted(expected)
 
 
+def test_blocks_that_share_a_pass_find_the_same_leaks_in_fewer_scans(spark, monkeypatch):
+    docs = documents(spark, [(at, inside(at, f"{item} {ITEMS[at + 30]}")) for at, item in enumerate(ITEMS[:30])])
+    items, sums = benchmark(spark, list(enumerate(ITEMS[:60]))), Mock(wraps=latent_space.distributed_sum)
+    monkeypatch.setattr(latent_space, "distributed_sum", sums)
+
+    def leaks_and_scans(blocks_per_pass):
+        sums.reset_mock()
+        found = find_leaks(docs, items, LeakRules(rank=12, blocks_per_pass=blocks_per_pass))
+        return rows_of(found.select("doc_id", F.sort_array("leaks.item_id"))), sums.call_count
+
+    (apart, many), (paired, fewer), (together, fewest) = map(leaks_and_scans, (1, 2, 8))
+    assert apart == paired == together == [(at, [at, at + 30]) for at in range(30)]
+    assert (many, fewer, fewest) == (4, 3, 2)
+    with pytest.raises(ValueError, match="blocks_per_pass"):
+        LeakRules(blocks_per_pass=0)
+
+
 def test_the_answer_decides_a_loose_paraphrase_and_long_items_are_found_in_part(spark):
     question, long_item = " ".join(f"word{at}" for at in range(30)), prose("long", 3000)
     loose = " ".join(question.split()[::2])
@@ -72,7 +91,8 @@ def test_the_distributed_svd_equals_a_dense_one(spark):
     assert idf[term] == pytest.approx(1 + np.log((1 + len(passages.text)) / (1 + holding)))
 
     queries = Passages.of_texts(pa.array([prose(-at, 30, "abc") for at in range(12)])).tfidf(idf)
-    space = latent_space.fit_latent_space(column, queries, idf, rank=8, power_iterations=2)
+    others = Passages.of_texts(pa.array([prose("other", 50, "abcd")])).tfidf(idf)
+    _, space = latent_space.fit_latent_spaces(column, [others, queries], idf, rank=8, power_iterations=2)
     both = passages.tfidf(idf), queries
     corpus, own = (dense(rows.restricted(space.column_of_term), len(space.axes)) for rows in both)
     _, values, axes = np.linalg.svd(np.vstack([corpus * np.sqrt(len(own) / len(corpus)), own]))

@@ -4,7 +4,7 @@ Corpus passages are compared with the items' passages by cosine in a latent sema
 candidate are then checked against the item by their longest common subsequence (LCS) and by the item's answer.
 
 The benchmark is the query set. It is taken in blocks of bounded size, each with its own space, that travel to the
-texts; the texts are never shuffled.
+texts, several in each pass; the texts are never shuffled.
 """
 
 import math
@@ -12,7 +12,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -29,7 +29,8 @@ from tillsight.llm.latent_space import (
     TERMS,
     LatentSpace,
     Passages,
-    fit_latent_space,
+    SparseMatrix,
+    fit_latent_spaces,
     inverse_passage_frequencies,
     passage_count,
 )
@@ -51,6 +52,9 @@ class LeakRules:
     A passage is a candidate from ``min_cosine`` on, on a scale where the item's own passage has 1. It is a leak if
     its LCS with the item has ``min_share`` of the item's IDF weight, or ``min_share_with_answer`` of it next to the
     answer, or if the two share ``min_run`` words in a row. Items under ``min_item_words`` prove nothing.
+
+    ``blocks_per_pass`` doesn't change the result. That many blocks of ``4 * rank`` benchmark passages share the
+    reading and cutting of the corpus; at the default rank, each takes up to about 50 MB in a task.
     """
 
     rank: int = 128
@@ -60,6 +64,11 @@ class LeakRules:
     min_share_with_answer: float = 0.4
     min_run: int = 13
     min_item_words: int = 8
+    blocks_per_pass: int = 8
+
+    def __post_init__(self) -> None:
+        if self.rank < 1 or self.blocks_per_pass < 1 or self.power_iterations < 0:
+            raise ValueError("rank and blocks_per_pass must be at least 1, and power_iterations at least 0")
 
 
 class _Part(NamedTuple):
@@ -76,7 +85,6 @@ class _Block:
 
     parts: Sequence[_Part]
     passages: Passages
-    idf: np.ndarray
     space: LatentSpace
     directions: np.ndarray
 
@@ -137,15 +145,28 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules, id_col: str,
     texts = rows.select("text")
     idf = inverse_passage_frequencies(texts)
 
-    def search(parts: Sequence[_Part]) -> DataFrame:
+    def search(part_sets: Sequence[Sequence[_Part]]) -> DataFrame:
+        blocks = list(_fitted_blocks(part_sets, texts, idf, rules))
+        return rows.mapInArrow(partial(_search, blocks, idf, rules, to_arrow_schema(schema)), schema)
+
+    waiting = _blocks_of_parts(benchmark, rules)
+    passes = iter(lambda: list(islice(waiting, rules.blocks_per_pass)), [])
+    return stored_together(docs.sparkSession, map(search, passes), schema)
+
+
+def _fitted_blocks(
+    part_sets: Sequence[Sequence[_Part]], texts: DataFrame, idf: np.ndarray, rules: LeakRules
+) -> Iterator[_Block]:
+    def passages_of(parts: Sequence[_Part]) -> Passages:
         bounds = np.cumsum([0, *(len(part.words) for part in parts)])
-        passages = Passages.of_words(np.concatenate([part.words for part in parts]), bounds)
-        space = fit_latent_space(texts, passages.tfidf(idf), idf, rules.rank, rules.power_iterations)
-        points = space.project(passages.tfidf(idf))
-        block = _Block(parts, passages, idf, space, points.T / np.maximum((points**2).sum(axis=1), 1e-9))
-        return rows.mapInArrow(partial(_search, block, rules, to_arrow_schema(schema)), schema)
+        return Passages.of_words(np.concatenate([part.words for part in parts]), bounds)
 
-    return stored_together(docs.sparkSession, map(search, _blocks_of_parts(benchmark, rules)), schema)
+    passage_sets = [passages_of(parts) for parts in part_sets]
+    query_sets = [passages.tfidf(idf) for passages in passage_sets]
+    spaces = fit_latent_spaces(texts, query_sets, idf, rules.rank, rules.power_iterations)
+    for parts, passages, queries, space in zip(part_sets, passage_sets, query_sets, spaces):
+        points = space.project(queries)
+        yield _Block(parts, passages, space, points.T / np.maximum((points**2).sum(axis=1), 1e-9))
 
 
 def _blocks_of_parts(benchmark: DataFrame, rules: LeakRules) -> Iterator[list[_Part]]:
@@ -175,7 +196,7 @@ def _parts(item_id: Any, text: str, answer: str | None, min_words: int) -> list[
 
 
 def _search(
-    block: _Block, rules: LeakRules, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    blocks: Sequence[_Block], idf: np.ndarray, rules: LeakRules, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = batch["key"]
@@ -183,18 +204,23 @@ def _search(
             words = plain_words(texts)
             hashes, best = words.hashes(), {}
             by_text = [hashes[start:stop] for start, stop in pairwise(words.bounds)]
-            for text, part, start, cosine in _candidates(block, Passages.of_words(hashes, words.bounds), rules):
-                share = best.get((text, part), {}).get("lcs_share", 0)
-                leak = share < 1 and _verified(block.parts[part], by_text[text], start, block.idf, rules)
-                if leak and leak["lcs_share"] > share:
-                    best[text, part] = {"key": keys[text].as_py(), "cosine": min(cosine, 1.0), **leak}
+            passages = Passages.of_words(hashes, words.bounds)
+            tfidf = passages.tfidf(idf)
+            for number, block in enumerate(blocks):
+                for text, part, start, cosine in _candidates(block, passages, tfidf, rules):
+                    share = best.get((text, number, part), {}).get("lcs_share", 0)
+                    leak = share < 1 and _verified(block.parts[part], by_text[text], start, idf, rules)
+                    if leak and leak["lcs_share"] > share:
+                        best[text, number, part] = {"key": keys[text].as_py(), "cosine": min(cosine, 1.0), **leak}
             yield pa.RecordBatch.from_pylist(list(best.values()), schema)
             keys = keys[len(texts) :]
 
 
-def _candidates(block: _Block, passages: Passages, rules: LeakRules) -> Iterator[tuple[int, int, int, float]]:
+def _candidates(
+    block: _Block, passages: Passages, tfidf: SparseMatrix, rules: LeakRules
+) -> Iterator[tuple[int, int, int, float]]:
     """Text, part, the word at which the part would start in the text, and cosine; the most similar come first."""
-    cosines = block.space.project(passages.tfidf(block.idf)) @ block.directions
+    cosines = block.space.project(tfidf) @ block.directions
     own, theirs = np.divmod(np.flatnonzero(cosines >= rules.min_cosine), cosines.shape[1])
     order = np.argsort(-cosines[own, theirs], kind="stable")
     own, theirs = own[order], theirs[order]

@@ -4,7 +4,7 @@ The passage-by-term matrix is never stored. Each pass rebuilds its rows from the
 its share of a product whose size depends on the vocabulary and the rank (Halko, Martinsson and Tropp, 2011).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -134,35 +134,55 @@ def inverse_passage_frequencies(texts: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + totals[TERMS]) / (1 + totals[:TERMS]))).astype(np.float32)
 
 
-def fit_latent_space(
-    texts: DataFrame, queries: SparseMatrix, idf: np.ndarray, rank: int, power_iterations: int = 0, seed: int = 0
-) -> LatentSpace:
-    """The SVD of all passages of ``texts`` stacked on the TF-IDF rows of ``queries``, over the queries' terms.
+def fit_latent_spaces(
+    texts: DataFrame,
+    query_sets: Sequence[SparseMatrix],
+    idf: np.ndarray,
+    rank: int,
+    power_iterations: int = 0,
+    seed: int = 0,
+) -> list[LatentSpace]:
+    """For each set of TF-IDF rows, the SVD of all passages of ``texts`` stacked on those queries, over their terms.
 
     No other term can add to a cosine with a query. The corpus rows are scaled to weigh as much together as the
-    queries do, so the space tells the queries apart however large the corpus is. A Nyström sketch of the Gram
-    matrix takes one pass over the texts, and each power iteration one more.
+    queries do, so the space tells the queries apart however large the corpus is. The Nyström sketches of all Gram
+    matrices take one pass over the texts together, and each power iteration one more.
     """
-    terms = np.unique(queries.columns)
-    column_of_term = np.full(TERMS, -1, np.int32)
-    column_of_term[terms] = np.arange(len(terms))
+    columns = [_numbered_terms(queries) for queries in query_sets]
 
-    def gram_product(basis: np.ndarray) -> np.ndarray:
-        compact = basis.astype(np.float32)
+    def gram_products(bases: Sequence[np.ndarray]) -> list[np.ndarray]:
+        compact = [basis.astype(np.float32) for basis in bases]
 
         def products(arrays: Texts) -> Iterator[np.ndarray]:
             for batch in bounded_texts(arrays):
-                rows = Passages.of_texts(batch).tfidf(idf).restricted(column_of_term)
-                yield np.append(rows.gram_product(compact), rows.height)
+                rows = Passages.of_texts(batch).tfidf(idf)
+                shares = [rows.restricted(own).gram_product(basis).ravel() for own, basis in zip(columns, compact)]
+                yield np.concatenate([*shares, [rows.height]], dtype=np.float32)
+
+        ends = np.cumsum([basis.size for basis in bases])
+        *totals, (passages,) = np.split(distributed_sum(texts, products, int(ends[-1]) + 1), ends)
+        return [
+            total.reshape(basis.shape) * queries.height / max(passages, 1) + queries.restricted(own).gram_product(basis)
+            for total, basis, queries, own in zip(totals, bases, query_sets, columns)
+        ]
+
+    sketches = [np.random.default_rng(seed).standard_normal((own.max() + 1, rank + _OVERSAMPLING)) for own in columns]
+    for _ in range(power_iterations + 1):
+        bases = [np.ascontiguousarray(np.linalg.qr(sketch).Q) for sketch in sketches]
+        sketches = gram_products(bases)
+    return [_space_of_sketch(own, basis, sketch, rank) for own, basis, sketch in zip(columns, bases, sketches)]
 
-        totals = distributed_sum(texts, products, basis.size + 1)
-        corpus = totals[:-1].reshape(basis.shape) * queries.height / max(totals[-1], 1)
-        return corpus + queries.restricted(column_of_term).gram_product(basis)
 
-    sketch = np.random.default_rng(seed).standard_normal((len(terms), rank + _OVERSAMPLING))
-    for _ in range(power_iterations + 1):
-        basis = np.ascontiguousarray(np.linalg.qr(sketch).Q)
-        sketch = gram_product(basis)
+def _numbered_terms(queries: SparseMatrix) -> np.ndarray:
+    """A column number for each term of the queries, and -1 for all other terms."""
+    terms = np.unique(queries.columns)
+    column_of_term = np.full(TERMS, -1, np.int32)
+    column_of_term[terms] = np.arange(len(terms))
+    return column_of_term
+
+
+def _space_of_sketch(column_of_term: np.ndarray, basis: np.ndarray, sketch: np.ndarray, rank: int) -> LatentSpace:
+    """The leading axes of a Gram matrix whose product with the orthonormal ``basis`` is ``sketch``."""
     strengths, directions = np.linalg.eigh(basis.T @ sketch)
     real = strengths > 1e-6 * strengths.max()
     factor = sketch @ directions[:, real] / np.sqrt(strengths[real])
