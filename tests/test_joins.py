@@ -1,10 +1,12 @@
 """Lookups give the result of a plain join and stay balanced under a hot key."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, plan_of
-from tillsight.operators.joins import fits_broadcast, lookup
+from tillsight.operators.joins import KeySample, fits_broadcast, lookup
 from tillsight.sources.workspace import stored
 
 ROWS = 90_000
@@ -36,6 +38,19 @@ def test_a_hot_key_may_be_an_array(spark_without_broadcasts):
     assert_same_rows(found.toArrow(), rows.join(table, "key", "left").toArrow())
 
 
+def test_lookups_by_two_keys_share_one_sampling_pass(spark_without_broadcasts):
+    spark = spark_without_broadcasts
+    rows = skewed_rows(spark).withColumn("other", F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")))
+    table, other_table = names(spark), names(spark).toDF("other", "other_name")
+    sample = KeySample(rows, "key", "other")
+    found = lookup(rows, table, "key", spread_by="id", keys_like=sample)
+    with patch.object(type(rows), "collect", side_effect=AssertionError("sampled again")):
+        found = lookup(found, other_table, "other", spread_by="id", keys_like=sample)
+    # Of 32 pieces, a half for the hot value of one key, and a third for each of the other's two.
+    assert list(sample.salts.values()) == pytest.approx([16, 11, 11], abs=2)
+    assert_same_rows(found.toArrow(), rows.join(table, "key", "left").join(other_table, "other", "left").toArrow())
+
+
 def test_hot_and_null_keys_are_spread_over_the_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

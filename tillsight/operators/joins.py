@@ -4,6 +4,7 @@ Nothing is broadcast beyond ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
 import math
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,34 @@ _PIECES_PER_PARTITION = 4
 _SALT = "_salt"
 
 
+class KeySample:
+    """The hot values in some key columns of a table. One pass finds them all, when a lookup first needs any."""
+
+    def __init__(self, frame: DataFrame, *keys: str) -> None:
+        self._frame, self._types = frame, dict(frame.select(*keys).dtypes)
+
+    def key_hash(self, key: str) -> Column:
+        """The hash of a key's name and its value in the sampled type, as an int and an equal bigint hash apart."""
+        return F.xxhash64(F.lit(key), F.col(key).try_cast(self._types[key]))
+
+    @cached_property
+    def salts(self) -> dict[int, int]:
+        """The number of salts for each value that needs several, by its hash, hottest first.
+
+        Salts follow a value's share of the sample, so all copies together are about as many as there are pieces.
+        """
+        keys, hashes = len(self._types), F.array(*map(self.key_hash, self._types))
+        sample = self._frame.select(hashes.alias("hashes")).sample(_SAMPLE_FRACTION, seed=0)
+        counted = sample.select(F.explode("hashes").alias("key_hash")).rollup("key_hash").count()
+        # The rollup's grand total has a null hash and the greatest count, so it comes first.
+        counts = counted.orderBy(F.desc("count"), "key_hash").limit(keys * MAX_HOT_KEYS + 1).collect()
+        if not counts:
+            return {}
+        pieces = _PIECES_PER_PARTITION * int(self._frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        piece_rows = max(counts[0]["count"] / keys / pieces, _MIN_SAMPLED_ROWS)
+        return {hashed: math.ceil(count / piece_rows) for hashed, count in counts[1:] if count > piece_rows}
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate of ``frame`` is within the broadcast threshold."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _broadcast_threshold(frame)
@@ -28,7 +57,7 @@ def lookup(
     *,
     spread_by: str,
     how: str = "left",
-    keys_like: DataFrame | None = None,
+    keys_like: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on ``key``; ``how`` is "left" or "inner".
 
@@ -37,13 +66,15 @@ def lookup(
     copied to each of its salts. The result is that of a plain join either way.
 
     Hot keys are sought in ``keys_like`` if given: a table with the same key mix that is cheaper to scan than ``rows``.
+    Lookups by several keys of one table can share a :class:`KeySample` of it instead.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a lookup is 'left' or 'inner', not {how!r}")
     if fits_broadcast(table):
         return rows.join(table, key, how)
-    key_hash = _key_hash(rows, key)
-    hot = _salts_of_hot_keys(rows if keys_like is None else keys_like, key_hash)
+    if not isinstance(keys_like, KeySample):
+        keys_like = KeySample(rows if keys_like is None else keys_like, key)
+    key_hash, hot = keys_like.key_hash(key), keys_like.salts
     if not hot:
         return rows.join(table, key, how)
 
@@ -56,23 +87,3 @@ def lookup(
 
 def _broadcast_threshold(frame: DataFrame) -> int:
     return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _key_hash(frame: DataFrame, key: str) -> Column:
-    """The hash of ``key`` in the type it has in ``frame``, since an int and an equal bigint hash differently."""
-    return F.xxhash64(F.col(key).try_cast(dict(frame.dtypes)[key]))
-
-
-def _salts_of_hot_keys(frame: DataFrame, key_hash: Column) -> dict[int, int]:
-    """The number of salts for each key that needs several, by the key's hash, hottest first.
-
-    Salts follow a key's share of a sample, so all copies together are about as many as there are pieces.
-    """
-    sample = frame.select(key_hash.alias("key_hash")).sample(_SAMPLE_FRACTION, seed=0)
-    # The rollup's grand total has a null hash and the greatest count, so it comes first.
-    counts = sample.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash").limit(MAX_HOT_KEYS + 1).collect()
-    if not counts:
-        return {}
-    pieces = _PIECES_PER_PARTITION * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece_rows = max(counts[0]["count"] / pieces, _MIN_SAMPLED_ROWS)
-    return {hashed: math.ceil(count / piece_rows) for hashed, count in counts[1:] if count > piece_rows}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillsight.concurrency import map_concurrently
 from tillsight.functions.marketplace import UNKNOWN, satisfaction_label
-from tillsight.operators.joins import fits_broadcast, lookup
+from tillsight.operators.joins import KeySample, fits_broadcast, lookup
 from tillsight.plans.rollups import latest_reviews, prefix_centroids, roll_up_lines, roll_up_payments
 from tillsight.reporting import log
 from tillsight.sources.buckets import rows_with_keys
@@ -99,7 +99,7 @@ def tables_for_orders(tables: Catalog, orders: DataFrame, copies_dir: str) -> Ca
 
 
 def with_product_details(
-    rows: DataFrame, tables: Catalog, *, spread_by: str, keys_like: DataFrame | None = None, translate: bool = True
+    rows: DataFrame, tables: Catalog, *, spread_by: str, keys_like: KeySample | None = None, translate: bool = True
 ) -> DataFrame:
     """Add the catalogue entry of each row's product and, if ``translate`` is set, its English category name."""
     with_entries = partial(lookup, rows, key="product_id", spread_by=spread_by, keys_like=keys_like)
@@ -168,12 +168,12 @@ def _orders_with_lines(tables: Catalog, columns: Collection[str]) -> DataFrame:
 
 def _described_lines(tables: Catalog, columns: Collection[str]) -> DataFrame:
     items = tables["order_items"]
-    lines = roll_up_lines(items)
+    lines, sample = roll_up_lines(items), KeySample(items, "product_id", "seller_id")
     if any(name in columns for name in _PRODUCT_COLUMNS):
         translate = CATEGORY in columns
-        lines = with_product_details(lines, tables, spread_by="order_id", keys_like=items, translate=translate)
+        lines = with_product_details(lines, tables, spread_by="order_id", keys_like=sample, translate=translate)
     if any(name in columns for name in _SELLER_COLUMNS):
-        lines = lookup(lines, tables["sellers"], "seller_id", spread_by="order_id", keys_like=items)
+        lines = lookup(lines, tables["sellers"], "seller_id", spread_by="order_id", keys_like=sample)
     return lines
 
 
