@@ -68,3 +68,8 @@ def test_lines_near_the_threshold_are_decided_exactly_where_the_sketch_errs(spar
     estimated = lines.groupBy("line").agg(estimate).where("sites >= 400")
     assert {row.line for row in estimated.collect()} != expected
     assert {row.line for row in widespread_lines(lines, 400, sketch_bits=7).collect()} == expected
+
+
+def test_a_site_with_an_empty_name_counts_but_a_null_one_does_not(spark):
+    rows = [(1, "shared\nalmost", "a"), (2, "shared\nalmost", "b"), (3, "shared\nown", ""), (4, "almost", None)]
+    assert [row[1] for row in cleaned(spark, rows)] == ["almost", "almost", "own", "almost"]

@@ -67,7 +67,9 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> Data
     """
     margin = _DOUBT * 1.04 / math.sqrt(2**sketch_bits) * min_sites
     sites, first_id = F.col("sites"), F.min("id").alias("first_id")
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("sites")
+    # The sketch skips empty texts, but a site with an empty name is a site.
+    never_empty = F.concat(F.lit("/"), F.col("site").cast("string"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(never_empty, sketch_bits)).alias("sites")
     likely = stored(lines.groupBy("line").agg(estimate, first_id).where(sites >= min_sites - margin))
 
     doubtful = likely.where(sites <= min_sites + margin).select("line")
