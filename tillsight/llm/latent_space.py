@@ -16,11 +16,11 @@ from tillsight.llm.words import plain_words
 
 PASSAGE_WORDS = 32
 STRIDE = PASSAGE_WORDS // 2
-# Words are hashed onto this many terms.
+# Words are hashed onto this many terms, which is a power of two.
 TERMS = 2**18
 _OVERSAMPLING = 8
 _GROUP_ENTRIES = 16
-_BATCH_GROUPS = 128
+_BATCH_GROUPS = 32
 
 
 @dataclass(frozen=True)
@@ -79,10 +79,11 @@ class Passages:
         strides = per_text + (lengths > 0)
         first_stride = np.cumsum(strides) - strides
         padded = np.full((strides.sum(), STRIDE), TERMS, np.int32)
-        padded.ravel()[np.arange(len(hashes)) + (first_stride * STRIDE - bounds[:-1]).repeat(lengths)] = hashes % TERMS
+        slots = np.arange(len(hashes)) + (first_stride * STRIDE - bounds[:-1]).repeat(lengths)
+        padded.ravel()[slots] = hashes.astype(np.int32) & (TERMS - 1)
         text, number = ragged(per_text)
-        terms = np.hstack([padded[first_stride[text] + number], padded[first_stride[text] + number + 1]])
-        terms = np.sort(terms, axis=1).ravel()
+        halves = (first_stride[text] + number)[:, None] + np.arange(2)
+        terms = np.sort(padded.take(halves, axis=0).reshape(-1, PASSAGE_WORDS), axis=1).ravel()
         is_new = run_starts(terms)
         is_new[::PASSAGE_WORDS] = True
         heads = np.flatnonzero(is_new)

@@ -11,7 +11,7 @@ from tillsight.llm.batches import ragged, unpacked
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # The increment and the multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_A, _MIX_B = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
-_IS_WORD_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
+_IS_WORD_BYTE = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -31,12 +31,15 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A hash of each word's bytes, which are taken eight at a time."""
         lengths = self.ends - self.starts
-        pieces = (lengths + 7) >> 3
-        word, piece = ragged(pieces)
         eights = np.ndarray(len(self.data), "<u8", np.append(self.data, np.zeros(8, np.uint8)), strides=1)
+        totals = mixed(eights[self.starts] & _LOW_BYTES.take(lengths, mode="clip"))
+
+        longer = np.flatnonzero(lengths > 8)
+        owner, earlier = ragged((lengths[longer] - 1) >> 3)
+        word, piece = longer[owner], earlier + 1
         values = eights[self.starts[word] + 8 * piece] & _LOW_BYTES.take(lengths[word] - 8 * piece, mode="clip")
-        totals = np.cumsum(mixed(values + piece.astype(np.uint64) * _GOLDEN))[np.cumsum(pieces) - 1]
-        return mixed(np.diff(totals, prepend=np.uint64(0)) + lengths.astype(np.uint64))
+        np.add.at(totals, word, mixed(values + piece.astype(np.uint64) * _GOLDEN))
+        return mixed(totals + lengths.astype(np.uint64))
 
 
 def blank_separated_words(data: np.ndarray, text_bounds: np.ndarray) -> Words:
@@ -47,7 +50,7 @@ def blank_separated_words(data: np.ndarray, text_bounds: np.ndarray) -> Words:
 def plain_words(texts: pa.Array) -> Words:
     """Lower-case words without the common punctuation marks. Each Chinese or Japanese character is one word."""
     data, text_bounds = unpacked(pc.utf8_lower(texts))
-    in_word = _IS_WORD_BYTE.take(data)
+    in_word = np.frombuffer(bytearray(data).translate(_IS_WORD_BYTE), bool)
     leads = np.flatnonzero(data >= 0xC2)
     first, second = data[leads], data[leads + 1]
     # In UTF-8: Latin-1 signs, then general and CJK punctuation, then kana and ideographs.
@@ -69,9 +72,12 @@ def rolling_hashes(hashes: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one."""
-    values = (values ^ (values >> 30)) * _MIX_A
-    values = (values ^ (values >> 27)) * _MIX_B
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= _MIX_A
+    values ^= values >> 27
+    values *= _MIX_B
+    values ^= values >> 31
+    return values
 
 
 def _runs(data: np.ndarray, text_bounds: np.ndarray, in_word: np.ndarray, breaks: np.ndarray) -> Words:
