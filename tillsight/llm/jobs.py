@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillsight.llm import bpe
 from tillsight.llm.columns import BLANKS, fold_of
 from tillsight.llm.decontamination import LeakRules, find_leaks
+from tillsight.llm.fingerprints import SCALE, with_sketches
 from tillsight.llm.language_id import fit_language_model, identify_languages
 from tillsight.llm.line_dedup import remove_boilerplate_lines
 from tillsight.llm.secret_scan import BASE_RULES, scan_secrets
@@ -64,6 +65,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
 
 
+def document_sketches(spark: SparkSession, data_dir: str, *, scale: int = SCALE) -> DataFrame:
+    """Give every document's sketch, from which its overlap with any other text can be estimated without the texts."""
+    return with_sketches(read_table(spark, data_dir, "documents"), scale=scale).select("doc_id", "sketch")
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every document's credentials as ``kind:start:end``, and count those that look live or are examples."""
     kinds = [rule.kind for rule in BASE_RULES]
@@ -135,6 +141,7 @@ JOBS = (
     near_duplicates,
     repeated_passage_removal,
     benchmark_leaks,
+    document_sketches,
     document_secrets,
     document_toxicity,
     document_tokens,
