@@ -121,3 +121,10 @@ def test_plain_words_ignore_case_and_punctuation_and_never_span_texts():
     words = plain_words(pa.array(["«Été», it’s—42", "", "日本。go"]))
     spelled = [words.data[start:end].tobytes().decode() for start, end in zip(words.starts, words.ends)]
     assert (spelled, words.counts.tolist()) == (["été", "it", "s", "42", "日", "本", "go"], [4, 0, 3])
+
+
+def test_a_words_hash_depends_on_each_of_its_bytes_and_not_on_its_neighbours():
+    spelled = [("a" * at + "b").ljust(length, "a") for length in range(1, 27) for at in range(length)]
+    hashes = plain_words(pa.array([" ".join(spelled)])).hashes().tolist()
+    assert len(set(hashes)) == len(spelled)
+    assert plain_words(pa.array(spelled[::-1])).hashes().tolist() == hashes[::-1]
