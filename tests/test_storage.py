@@ -137,3 +137,12 @@ def test_reading_what_was_never_written_says_so(spark, tmp_path):
         KeyedTable(spark, str(tmp_path), "name").read()
     with pytest.raises(FileNotFoundError, match="nothing has been saved"):
         latest_version(spark, str(tmp_path))
+
+
+def test_checkpoints_follow_the_sessions_folder_rather_than_an_earlier_one(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    assert workspace.checkpointed(spark.range(3)).count() == 3
+    assert not list(tmp_path.rglob("part-*"))
+    chosen = spark.sparkContext.getCheckpointDir()
+    workspace.checkpointed(spark.range(3))
+    assert spark.conf.get("spark.checkpoint.dir") in chosen and spark.sparkContext.getCheckpointDir() == chosen

@@ -35,6 +35,12 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies below it, however the two are spelled."""
+    inner, outer = (_file_system(spark, one).makeQualified(_hadoop_path(spark, one)) for one in (path, folder))
+    return join_path(inner.toString(), "").startswith(join_path(outer.toString(), ""))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     return _file_system(spark, path).exists(_hadoop_path(spark, path))

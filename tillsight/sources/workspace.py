@@ -14,24 +14,25 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillsight.sources.files import ScratchFolder, join_path, require_absent
+from tillsight.sources.files import ScratchFolder, is_within, join_path, require_absent
 
 _scope: ContextVar[list[ScratchFolder]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach.
+    """The folder that all executors can reach. The context's checkpoints are directed there too.
 
     A session without a checkpoint folder gets ``$TILLSIGHT_SCRATCH_DIR``, or else a folder in its warehouse. On a
     cluster, neither may be on a local disk.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
         folder = os.getenv("TILLSIGHT_SCRATCH_DIR") or join_path(spark.conf.get("spark.sql.warehouse.dir"), "scratch")
         if urlparse(folder).scheme in ("", "file") and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    if context.getCheckpointDir() is None:
+    if in_use is None or not is_within(spark, in_use, folder):
         context.setCheckpointDir(folder)
     return folder
 
