@@ -20,7 +20,7 @@ def made_up(seed, length=24):
 
 def base_spans(text):
     found = [
-        (match.start(group), rule, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rule, f"{kind}:{match.start()}:{match.end()}")
         for rule, (kind, (pattern, group, least)) in enumerate(BASE.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -72,6 +72,12 @@ def test_owners_tell_examples_from_live_credentials(request, session):
     }
 
 
+def test_an_assignment_spans_its_keyword_and_its_value(spark):
+    (row,) = scan_secrets(documents(spark, [(1, 'é token = "' + "0f" * 8, "ann")], "source string")).collect()
+    found = [(one.kind, one.start, one.value_start, one.end) for one in row.secrets]
+    assert found == [("assign", 2, 11, 27), ("hex", 11, 11, 27)]
+
+
 def test_further_formats_are_located(spark):
     values = {
         "jwt": f"eyJ{made_up(1)}.{made_up(2)}.{made_up(3)}",
