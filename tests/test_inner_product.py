@@ -56,3 +56,11 @@ def test_candidates_go_only_to_the_queries_that_point_their_way(spark, reports):
     assert {int(row.c[1:]) % 6 for row in found.collect()} == {0}
     pairs, _, shuffled = map(int, re.findall(r"\d+", reports.messages[-1]))
     assert pairs <= 10 * 100 and shuffled < 300
+
+
+def test_a_query_is_shuffled_once_however_many_blocks_it_wants(spark, reports):
+    tastes = np.random.default_rng(9).normal(size=(6000, 20)).astype(np.float32)
+    tables = factor_table(spark, "q", tastes[:900]), "q", factor_table(spark, "c", tastes), "c"
+    assert top_inner_products(*tables, count=3, decimals=4).count() == 900 * 3
+    pairs, _, shuffled = map(int, re.findall(r"\d+", reports.messages[-1]))
+    assert pairs > 900 * 3000 and shuffled <= 900 + 6000

@@ -2,22 +2,26 @@
 
 Candidates are grouped into sectors by direction and length, and small sectors are packed into blocks. The longest
 few of each direction, a set of bounded size, give every query a floor that its matches must reach. A query then asks
-only for the blocks with a sector whose ceiling reaches its floor, and a block is copied only for the queries that ask
-for it. The two meet in tiles of bounded size, which are multiplied as matrices until the remaining candidates are too
-short to rank (Teflioudi, Gemulla and Mykytiuk, "LEMP", SIGMOD 2015). Nothing that could rank is skipped.
+only for the blocks with a sector whose ceiling reaches its floor. It travels once to each slab, a run of many blocks,
+with a note of those that it wants there. A task holds a tile of boundedly many candidates, and multiplies the passing
+queries with their blocks, except for candidates that are too short to rank (Teflioudi, Gemulla and Mykytiuk, "LEMP",
+SIGMOD 2015). Nothing that could rank is skipped.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.concurrency import run_concurrently
+from tillsight.functions.arrays import row_lists, runs
 from tillsight.operators.cones import SHELLS, Cones
 from tillsight.operators.ranking import top_ranked
 from tillsight.operators.sampling import sample_exactly
@@ -25,10 +29,16 @@ from tillsight.reporting import log
 from tillsight.sources.literals import literal_table
 from tillsight.sources.workspace import stored
 
-TILE_ROWS = 32_768
+TILE_ROWS = 262_144
 MAX_COUNT = 100
 _AXIS_SAMPLE = 8_192
-_BLOCKS_PER_TILE = 32
+_BLOCKS_PER_TILE = 64
+# A slab's blocks are the bits of one long. It is smaller than a tile, as its last sector may reach beyond its end.
+_BLOCKS_PER_SLAB = 60
+_ASKERS_PER_TASK = 32_768
+_TILES_PER_CORE = 2
+_PAIRS_WORTH_A_TASK = 2**30
+_MIN_BLOCK_ROWS = 1_024
 _MIN_SHARD_ROWS = 1_000
 _MAX_TASKS = 50_000
 _QUERIES_PER_STEP = 256
@@ -37,7 +47,7 @@ _STRIPE_DEPTH = 32
 _SINGLE_ERROR = 4 * float(np.finfo(np.float32).eps)
 _NO_MATCHES = (np.empty(0, int), np.empty(0, int), np.empty(0))
 _MATCHES = "query string, candidate string, score double"
-_GRID_SCHEMA = "block long, first_tile long, height long, width long"
+_GRID_SCHEMA = "slab int, first_tile long, height long, width long"
 
 
 def top_inner_products(
@@ -86,19 +96,20 @@ def _placed(contenders: DataFrame, cones: Cones) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Sectors:
-    """The extent, size and block of each filled sector, and the longest vectors of each cone. All are few."""
+    """Each filled sector's extent, size, slab and block's bit, and the longest vectors of each cone. All are few."""
 
     cones: Cones
     numbers: np.ndarray
     longest: np.ndarray
     widest: np.ndarray
     sizes: np.ndarray
-    blocks: np.ndarray
+    slabs: np.ndarray
+    bits: np.ndarray
     champions: np.ndarray
 
     @classmethod
     def of(cls, placed: DataFrame, cones: Cones, count: int, block_rows: int) -> "_Sectors":
-        """Sectors are packed shell by shell into blocks that are worth sending a query to."""
+        """Sectors are packed shell by shell into blocks, and those into slabs that are worth sending a query to."""
         by_cone = placed.withColumn("cone", F.floor(F.col("sector") / SHELLS))
         extents, champions = run_concurrently(
             placed.sparkSession,
@@ -107,91 +118,129 @@ class _Sectors:
         )
         by_shell = np.lexsort(np.divmod(extents["sector"].to_numpy(), SHELLS))
         numbers, longest, widest, sizes = (column.to_numpy()[by_shell] for column in extents.columns)
-        blocks = np.unique((np.cumsum(sizes) - sizes) // max(block_rows, 1), return_inverse=True)[1]
-        return cls(cones, numbers, longest, widest, sizes, blocks, _matrix(champions))
+        block_rows = max(min(block_rows, max(sizes.sum() // _BLOCKS_PER_SLAB + 1, _MIN_BLOCK_ROWS)), 1)
+        slabs, blocks = np.divmod((np.cumsum(sizes) - sizes) // block_rows, _BLOCKS_PER_SLAB)
+        slabs = np.unique(slabs, return_inverse=True)[1]
+        return cls(cones, numbers, longest, widest, sizes, slabs, 1 << blocks, _matrix(champions))
 
 
 def _asks(asking: DataFrame, sectors: _Sectors, count: int, decimals: int) -> DataFrame:
-    """One row for each query and each block in which it could find a match."""
+    """One row per query. For each slab, ``wanted`` has a bit for every block in which it could find a match."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block_starts = np.flatnonzero(np.diff(sectors.blocks, prepend=-1))
+        slab_starts = np.flatnonzero(np.diff(sectors.slabs, prepend=-1))
         for step in _steps(batches):
             vectors, floors = _matrix(step).astype(np.float64), np.full(len(step), -np.inf)
             if len(sectors.champions) >= count:
                 floors = np.partition(vectors @ sectors.champions.T, -count)[:, -count]
-            by_sector = sectors.cones.ceilings(vectors, sectors.numbers, sectors.longest, sectors.widest)
-            ceilings = np.maximum.reduceat(by_sector, block_starts, axis=1)
-            row, block = np.nonzero(ceilings * (1 + _SINGLE_ERROR) >= floors[:, None] - 10.0**-decimals)
-            yield step.take(row).append_column("floor", pa.array(floors[row])).append_column("block", pa.array(block))
-
-    tasks = max(asking.sparkSession.sparkContext.defaultParallelism, math.ceil(asking.count() / TILE_ROWS))
+            ceilings = sectors.cones.ceilings(vectors, sectors.numbers, sectors.longest, sectors.widest)
+            reached = ceilings * (1 + _SINGLE_ERROR) >= floors[:, None] - 10.0**-decimals
+            wanted = np.bitwise_or.reduceat(reached * sectors.bits, slab_starts, axis=1)
+            pairs = np.add.reduceat(reached * sectors.sizes, slab_starts, axis=1)
+            found = {"floor": floors, "wanted": row_lists(wanted), "pairs": row_lists(pairs)}
+            yield pa.record_batch({"query": step["query"], "factors": step["factors"], **found})
+
+    tasks = max(asking.sparkSession.sparkContext.defaultParallelism, math.ceil(asking.count() / _ASKERS_PER_TASK))
     spread = asking.repartition(min(tasks, _MAX_TASKS), "query")
-    return spread.mapInArrow(ask, "query string, factors array<float>, floor double, block long")
+    schema = "query string, factors array<float>, floor double, wanted array<long>, pairs array<long>"
+    return spread.mapInArrow(ask, schema)
 
 
 def _matches(
     asks: DataFrame, placed: DataFrame, sectors: _Sectors, count: int, decimals: int, tile_rows: int
 ) -> DataFrame:
-    """Each query's best matches in every tile. A block's tiles form a grid of its askers by its candidates."""
-    spark, askers = asks.sparkSession, dict(asks.groupBy("block").count().collect())
-    cores = spark.sparkContext.defaultParallelism
-    shard_rows = min(tile_rows, max(_MIN_SHARD_ROWS, math.ceil(sum(askers.values()) / cores)))
-    grids, tiles, pairs, copies = [], 0, 0, 0
-    for block in sorted(askers):
-        size = int(sectors.sizes[sectors.blocks == block].sum())
-        height, width = math.ceil(askers[block] / shard_rows), math.ceil(size / tile_rows)
-        grids += [(sector, block, tiles, height, width) for sector in sectors.numbers[sectors.blocks == block].tolist()]
+    """Each query's best matches in every tile. A slab's tiles form a grid of its askers by its wanted candidates.
+
+    Askers stream past a tile's candidates, so they are divided only to share out the work among the cores.
+    """
+    spark, by_slab = asks.sparkSession, F.posexplode(F.arrays_zip("wanted", "pairs")).alias("slab", "ask")
+    asks = asks.select("*", by_slab).select("query", "factors", "floor", "slab", "ask.*").where(F.col("wanted") != 0)
+    demands = sorted(asks.groupBy("slab").agg(F.count("*"), F.bit_or("wanted"), F.sum("pairs")).collect())
+    pairs, shares = sum(demand[-1] for demand in demands), _TILES_PER_CORE * spark.sparkContext.defaultParallelism
+    grids, tiles, copies = [], 0, 0
+    for slab, askers, wanted, own_pairs in demands:
+        is_wanted = (sectors.slabs == slab) & (sectors.bits & wanted != 0)
+        size = int(sectors.sizes[is_wanted].sum())
+        width = math.ceil(size / tile_rows)
+        height = math.ceil(min(askers / _MIN_SHARD_ROWS, shares * own_pairs / pairs / width))
+        members = zip(sectors.numbers[is_wanted].tolist(), sectors.bits[is_wanted].tolist())
+        grids += [(sector, bit, slab, tiles, height, width) for sector, bit in members]
         tiles += height * width
-        pairs += askers[block] * size
-        copies += askers[block] * width + size * height
+        copies += askers * width + size * height
     log.info("Top matches: at most %d pairs to score in %d tiles; %d rows to shuffle", pairs, tiles, copies)
-    # A tile is small but costly, so tiles are dealt out to the tasks in turn, whatever their bytes.
-    tasks = max(min(tiles, max(cores, pairs // TILE_ROWS**2), _MAX_TASKS), 1)
 
-    def tiled(rows: DataFrame, kept: list[str], own: str, other: str) -> GroupedData:
+    def tiled(rows: DataFrame, kept: list[str], own: str, other: str) -> DataFrame:
         rows = rows.withColumn(f"in_{own}", F.pmod(F.xxhash64(kept[0]), F.col(own)))
         rows = rows.withColumn(f"in_{other}", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         tile = F.col("first_tile") + F.col("in_height") * F.col("width") + F.col("in_width")
-        dealt = rows.select(*kept, tile.alias("tile"), (tile % tasks).cast("int").alias("task"))
-        return dealt.repartitionById(tasks, "task").groupBy("task", "tile")
+        return rows.select(*kept, tile.alias("tile"))
 
-    by_block = literal_table(spark, {grid[1:] for grid in grids}, _GRID_SCHEMA)
-    by_sector = literal_table(spark, grids, f"sector int, {_GRID_SCHEMA}")
-    shards = tiled(asks.join(F.broadcast(by_block), "block"), ["query", "factors", "floor"], "height", "width")
-    slices = tiled(placed.join(F.broadcast(by_sector), "sector"), ["candidate", "factors"], "width", "height")
-    return shards.cogroup(slices).applyInArrow(lambda shard, own: _match_tile(shard, own, count, decimals), _MATCHES)
+    slab_grids = literal_table(spark, {grid[2:] for grid in grids}, _GRID_SCHEMA)
+    sector_grids = literal_table(spark, grids, f"sector int, bit long, {_GRID_SCHEMA}")
+    asking, offered = asks.join(F.broadcast(slab_grids), "slab"), placed.join(F.broadcast(sector_grids), "sector")
+    shards = tiled(asking, ["query", "factors", "floor", "wanted"], "height", "width")
+    slices = tiled(offered, ["candidate", "factors", "bit", "length"], "width", "height")
+    # A tile is small but costly, so tiles are dealt out to the tasks in turn, whatever their bytes.
+    tasks = max(min(tiles, max(shares, pairs // _PAIRS_WORTH_A_TASK), _MAX_TASKS), 1)
+    rows = slices.unionByName(shards, allowMissingColumns=True)
+    dealt = rows.repartitionById(tasks, (F.col("tile") % tasks).cast("int"))
+    ordered = dealt.sortWithinPartitions("tile", F.asc_nulls_last("bit"), F.desc("length"), "wanted")
+    return ordered.mapInArrow(lambda batches: _match_tiles(batches, count, decimals), _MATCHES)
 
 
-def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from (batch.slice(start, _QUERIES_PER_STEP) for start in range(0, len(batch), _QUERIES_PER_STEP))
 
 
-def _match_tile(shard: pa.Table, block: pa.Table, count: int, decimals: int) -> pa.Table:
-    """For each query of the shard, the block's best matches that could reach the query's ``floor``, best first."""
-    block = block.sort_by("candidate")
-    found = [_NO_MATCHES]
-    if shard.num_rows and block.num_rows:
-        asking, offered, floors = _matrix(shard), _matrix(block), shard["floor"].to_numpy()
-        by_length = np.argsort(-np.linalg.norm(offered, axis=1))
-        longest_first = offered[by_length]
-        for start in range(0, shard.num_rows, _QUERIES_PER_STEP):
-            part = slice(start, start + _QUERIES_PER_STEP)
-            rows, places = _shortlist(asking[part], longest_first, floors[part], count, decimals)
-            rows, columns = rows + start, by_length[places]
-            scores = np.einsum("ij,ij->i", asking[rows], offered[columns], dtype=np.float64).round(decimals)
-            order = np.lexsort((columns, -scores, rows))
-            kept = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < count]
-            found.append((rows[kept], columns[kept], scores[kept]))
-
-    rows, columns, scores = map(np.concatenate, zip(*found))
-    pairs = {"query": shard["query"].take(rows), "candidate": block["candidate"].take(columns)}
-    return pa.table({**pairs, "score": scores})
+@dataclass(frozen=True)
+class _Tile:
+    """Candidates block by block, longest first within each. ``ranks`` are their places in the order of the keys."""
+
+    keys: pa.Array
+    ranks: np.ndarray
+    vectors: np.ndarray
+    lengths: np.ndarray
+    blocks: list[tuple[int, slice]]
+
+    @classmethod
+    def of(cls, batches: Iterable[pa.RecordBatch]) -> "_Tile":
+        """The tile of rows that are in this order already."""
+        rows = pa.Table.from_batches(batches)
+        keys, blocks = rows["candidate"].combine_chunks(), list(runs(rows["bit"].to_numpy()))
+        return cls(keys, pc.rank(keys).to_numpy(), _matrix(rows), rows["length"].to_numpy(), blocks)
+
+
+def _match_tiles(batches: Iterator[pa.RecordBatch], count: int, decimals: int) -> Iterator[pa.RecordBatch]:
+    """Rows come tile by tile, candidates first. Only one tile's candidates are held."""
+    pieces = (
+        (divmod(kind, 2), batch[run])
+        for batch in batches
+        for kind, run in runs(2 * batch["tile"].to_numpy() + batch["bit"].is_null().to_numpy(zero_copy_only=False))
+    )
+    held = {}
+    for (number, is_asking), group in groupby(pieces, itemgetter(0)):
+        rows = map(itemgetter(1), group)
+        if not is_asking:
+            held.clear()
+            held[number] = _Tile.of(rows)
+        elif number in held:
+            yield from (_best_matches(step, held[number], count, decimals) for step in _steps(rows))
+
+
+def _best_matches(step: pa.RecordBatch, tile: _Tile, count: int, decimals: int) -> pa.RecordBatch:
+    """For each query, the tile's best matches that could reach the query's ``floor``, best first."""
+    asking = _matrix(step)
+    rows, places = _shortlist(asking, step["wanted"].to_numpy(), step["floor"].to_numpy(), tile, count, decimals)
+    scores = np.einsum("ij,ij->i", asking[rows], tile.vectors[places], dtype=np.float64).round(decimals)
+    order = np.lexsort((tile.ranks[places], -scores, rows))
+    kept = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < count]
+    pairs = {"query": step["query"].take(rows[kept]), "candidate": tile.keys.take(places[kept])}
+    return pa.record_batch({**pairs, "score": scores[kept]})
 
 
 def _shortlist(
-    asking: np.ndarray, longest_first: np.ndarray, floors: np.ndarray, count: int, decimals: int
+    asking: np.ndarray, wanted: np.ndarray, floors: np.ndarray, tile: _Tile, count: int, decimals: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Positions of a few query-candidate pairs, among them all that can rank, found in single precision.
 
@@ -199,17 +248,17 @@ def _shortlist(
     ``count``-th best of them is a lower bound of the score that a match needs, and stripes below it aren't searched.
     """
     lengths, stripes = np.linalg.norm(asking, axis=1), max(_MIN_STRIPES, 2 * count)
-    step = stripes * _STRIPE_DEPTH
+    step, longest = stripes * _STRIPE_DEPTH, max(tile.lengths[run.start] for _, run in tile.blocks)
     # How far rounding and single precision can move one score against another.
-    slack = 10.0**-decimals + _SINGLE_ERROR * asking.shape[1] * lengths * np.linalg.norm(longest_first[0])
+    slack = 10.0**-decimals + _SINGLE_ERROR * asking.shape[1] * lengths * longest
     needed = (floors - slack).astype(np.float32)
     peaks = np.full((len(asking), stripes), -np.inf, np.float32)
     found = [_NO_MATCHES]
-    for start in range(0, len(longest_first), step):
-        active = np.flatnonzero(lengths * np.linalg.norm(longest_first[start]) >= needed)
+    for bit, start, end in ((bit, at, run.stop) for bit, run in tile.blocks for at in range(run.start, run.stop, step)):
+        active = np.flatnonzero((wanted & bit != 0) & (lengths * tile.lengths[start] >= needed))
         if not len(active):
-            break
-        scores = longest_first[start : start + step] @ asking[active].T
+            continue
+        scores = tile.vectors[start : min(start + step, end)] @ asking[active].T
         if len(scores) % stripes:
             scores = np.pad(scores, [(0, -len(scores) % stripes), (0, 0)], constant_values=-np.inf)
         dealt = scores.reshape(-1, stripes, len(active))
