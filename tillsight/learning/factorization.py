@@ -1,34 +1,50 @@
 """Alternating least squares on explicit ratings, with each id's penalty weighted by its number of ratings.
 
-Ratings have the dense numbers ``user`` and ``item``, their ``user_count`` and ``item_count``, a ``rating`` and a
-``draw`` in [0, 1). The result is a table of ``id`` and ``factors`` for each side.
+Ratings have the dense numbers ``user`` and ``item``, their ``user_count`` and ``item_count``, and a ``rating``.
+The result is a table of ``id`` and ``factors`` for each side.
 
-MLlib would hold all ratings of a best-seller in one task. Here an id's ratings are cut into parts of bounded size,
-which are dealt out to blocks. A block's ``share`` of an id is its factors if it has all of its ratings, and else
-normal equations. The id's home block adds those up, solves them, and sends the factors to the blocks that need them.
+Every id has a home block, which holds its ratings and solves its factors. In each half of an iteration, a block sends
+every other block one packed message with the factors that it needs.
+
+MLlib would hold all ratings of a best-seller in one task. Here the ratings of such a hot id stay at the homes of
+their other ids, which send it their part of its normal equations. Its own home only adds those up.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tillsight.functions.arrays import row_lists, runs
 from tillsight.functions.draws import uniform_draw
 from tillsight.sources.workspace import stored
 
 RATINGS_PER_PART = 250
 _RATINGS_PER_BLOCK = 200_000
 _RATINGS_WORTH_A_TASK = 4_000
-_IDS_PER_STEP = 512
-_ITERATIONS_PER_TABLE = 3
+_RATINGS_PER_STEP = 4_096
+# Equations are only smaller than the factors behind them if each block has some dozens of the id's ratings.
+_BLOCKS_PER_PART = 8
+_ITERATIONS_PER_TABLE = 5
 # All ids start near one direction. From unrelated directions, ids that share few ratings would predict about 0 for
 # each other however long the fit runs.
 _COMMON_START = 2.0
 _OTHER_SIDE = {"item": "user", "user": "item"}
+_MESSAGES = "task int, sender int, is_equations boolean, number_type string, ids binary, numbers binary"
+_MESSAGE_TYPES = {
+    "task": pa.int32(),
+    "sender": pa.int32(),
+    "is_equations": pa.bool_(),
+    "number_type": pa.string(),
+    "ids": pa.binary(),
+    "numbers": pa.binary(),
+}
 
 
 @dataclass(frozen=True)
@@ -40,6 +56,14 @@ class AlsSettings:
     penalty: float = 0.1
 
 
+class _Solved(NamedTuple):
+    """The sorted ids of a block, their factors, and which of them have ratings that only other blocks hold."""
+
+    ids: np.ndarray
+    factors: np.ndarray
+    is_hot: np.ndarray
+
+
 def factorize(ratings: DataFrame, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
     """The user and item factors of stored ``ratings``. The number of blocks changes only the order of additions."""
     total, cores = ratings.count(), ratings.sparkSession.sparkContext.defaultParallelism
@@ -47,84 +71,146 @@ def factorize(ratings: DataFrame, settings: AlsSettings) -> tuple[DataFrame, Dat
         no_factors = ratings.select(F.col("user").alias("id"), F.array().cast("array<float>").alias("factors"))
         return no_factors, no_factors
     blocks = max(math.ceil(total / _RATINGS_PER_BLOCK), min(cores, total // _RATINGS_WORTH_A_TASK))
+    hot_count = min(RATINGS_PER_PART * max(blocks / _BLOCKS_PER_PART, 1), _RATINGS_PER_BLOCK)
+
+    # The ratings of a repeated pair act like their mean with a weight.
+    merged = F.avg("rating").alias("rating"), F.count("*").alias("weight")
+    hottest = F.when(F.col("item_count") >= F.col("user_count"), "item").otherwise("user")
+    hot_side = F.when(F.greatest("item_count", "user_count") > hot_count, hottest).otherwise("").alias("hot_side")
+    pairs = stored(ratings.groupBy("user", "item", hot_side).agg(*merged))
+
+    def gathered(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(blocks, "task").groupBy("task")
+
+    def at_home(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("task", (F.col("id") % blocks).cast("int"))
 
-    def block(side: str) -> Column:
-        part = F.floor(F.col("draw") * F.ceil(F.col(f"{side}_count") / RATINGS_PER_PART))
-        return F.pmod(F.xxhash64(side, part), F.lit(blocks)).cast("int").alias("block")
-
-    def gathered(rows: DataFrame, by: Column) -> GroupedData:
-        return rows.withColumn("task", by.cast("int")).repartitionById(blocks, "task").groupBy("task")
-
-    # For each side, the blocks of the other side in which an id's factors are needed.
-    routes = {
-        side: stored(ratings.select(F.col(side).alias("id"), block(other)).distinct())
-        for side, other in _OTHER_SIDE.items()
-    }
-
-    def solved(side: str, known: DataFrame) -> DataFrame:
-        own = ratings.select(side, _OTHER_SIDE[side], "rating", F.col(f"{side}_count") > RATINGS_PER_PART, block(side))
-        own = own.toDF("id", "other", "rating", "is_split", "block")
-        at_block, at_home = F.col("block"), F.col("id") % blocks
-        shares = gathered(own, at_block).cogroup(gathered(known, at_block)).applyInArrow(
-            lambda rated, others: _shares(rated, others, settings), "id long, share array<double>"
+    def held_by(side: str) -> GroupedData:
+        other, hot = _OTHER_SIDE[side], F.col("hot_side")
+        held = pairs.where(hot != side).select(side, other, "rating", "weight", hot == other)
+        return gathered(at_home(held.toDF("id", "other", "rating", "weight", "other_is_hot")))
+
+    def answered(side: str, messages: DataFrame) -> DataFrame:
+        return held_by(side).cogroup(gathered(messages)).applyInArrow(
+            lambda rated, inbox: _outbox(rated, _solved(rated, inbox, settings), blocks, settings.penalty), _MESSAGES
         )
-        return gathered(shares, at_home).cogroup(gathered(routes[side], at_home)).applyInArrow(
-            lambda parts, wanted: _routed(parts, wanted, settings.rank), "id long, block int, factors array<float>"
+
+    def factors(side: str, messages: DataFrame) -> DataFrame:
+        return held_by(side).cogroup(gathered(messages)).applyInArrow(
+            lambda rated, inbox: _factor_table(_solved(rated, inbox, settings)), "id long, factors array<float>"
         )
 
     first, *rest = [uniform_draw("id", f"factor {position}") - 0.5 for position in range(settings.rank)]
-    users = routes["user"].withColumn("factors", F.array(first + _COMMON_START, *rest))
-    for iteration in range(1, settings.iterations):
-        users = solved("user", solved("item", users))
-        if iteration % _ITERATIONS_PER_TABLE == 0:
-            users = stored(users)
-    items = stored(solved("item", users))
-    return tuple(side.drop("block").dropDuplicates(["id"]) for side in (solved("user", items), items))
-
-
-def _shares(rated: pa.Table, others: pa.Table, settings: AlsSettings) -> pa.Table:
-    """A block's share of each of its ids. Ids with equally many ratings are solved together."""
-    rank, others = settings.rank, others.sort_by("id")
-    rated = rated.sort_by([(name, "ascending") for name in ("id", "other", "rating")])
-    factors = pc.list_flatten(others["factors"]).to_numpy().reshape(-1, rank).astype(np.float64)
-    other = np.searchsorted(others["id"].to_numpy(), rated["other"].to_numpy())
-    rows = np.column_stack([factors[other], rated["rating"].to_numpy()])
-    ids, starts, counts = np.unique(rated["id"].to_numpy(), return_index=True, return_counts=True)
-    is_split, shares, order = rated["is_split"].to_numpy()[starts], [], []
-    for count, split in sorted(set(zip(counts.tolist(), is_split.tolist()))):
-        alike, penalty = np.flatnonzero((counts == count) & (is_split == split)), count * settings.penalty
-        for some in np.array_split(alike, math.ceil(len(alike) / _IDS_PER_STEP)):
-            own = rows[starts[some, None] + np.arange(count)]
-            known = own[..., :rank]
-            if count < rank and not split:
+    users = ratings.select("user", F.col("user_count") > hot_count).toDF("id", "is_hot").distinct()
+    starts = at_home(users).repartitionById(blocks, "task").withColumn("factors", F.array(first + _COMMON_START, *rest))
+    to_items = held_by("user").cogroup(starts.groupBy("task")).applyInArrow(
+        lambda rated, own: _outbox(rated, _started(own), blocks, settings.penalty), _MESSAGES
+    )
+    for remaining in reversed(range(settings.iterations - 1)):
+        to_users = answered("item", to_items)
+        to_items = answered("user", to_users if remaining % _ITERATIONS_PER_TABLE else stored(to_users))
+    return factors("user", answered("item", to_items)), factors("item", to_items)
+
+
+def _started(starts: pa.Table) -> _Solved:
+    starts = starts.sort_by("id")
+    factors = pc.list_flatten(starts["factors"]).to_numpy().reshape(starts.num_rows, -1)
+    return _Solved(starts["id"].to_numpy(), factors, starts["is_hot"].to_numpy())
+
+
+def _solved(rated: pa.Table, inbox: pa.Table, settings: AlsSettings) -> _Solved:
+    """The factors of a block's ids. Ids with equally many ratings are solved together, a few at a time."""
+    rank, rated = settings.rank, rated.sort_by([("id", "ascending"), ("other", "ascending")])
+    others, other_factors = _received(inbox, False, (rank,))
+    owners, parts = _received(inbox, True, (rank, rank + 1))
+    hot, owner = np.unique(owners, return_inverse=True)
+    sums = np.zeros((len(hot), rank, rank + 1))
+    np.add.at(sums, owner, parts)
+
+    by_id = np.argsort(others)
+    other = by_id[np.searchsorted(others[by_id], rated["other"].to_numpy())]
+    values, weights = rated["rating"].to_numpy(), rated["weight"].to_numpy()
+    held, starts, counts = np.unique(rated["id"].to_numpy(), return_index=True, return_counts=True)
+    ids, kinds = np.union1d(held, hot), 2 * counts + np.isin(held, hot)
+    factors = np.empty((len(ids), rank), np.float32)
+    for kind in np.unique(kinds).tolist():
+        (count, is_hot), alike = divmod(kind, 2), np.flatnonzero(kinds == kind)
+        for some in np.array_split(alike, min(math.ceil(len(alike) * count / _RATINGS_PER_STEP), len(alike))):
+            at = starts[some, None] + np.arange(count)
+            own = _weighted_rows(other_factors[other[at]], values[at], weights[at])
+            known, penalty = own[..., :rank], settings.penalty * weights[at].sum(axis=1)[:, None, None]
+            if is_hot:
+                sums[np.searchsorted(hot, held[some])] += _equations(own, penalty)
+            elif count < rank:
                 # With few ratings, one equation per rating is the smaller system for the same solution.
-                share = known.mT @ np.linalg.solve(known @ known.mT + penalty * np.eye(count), own[..., rank:])
+                duals = np.linalg.solve(known @ known.mT + penalty * np.eye(count), own[..., rank:])
+                factors[np.searchsorted(ids, held[some])] = (known.mT @ duals)[..., 0]
             else:
-                equations = known.mT @ own + penalty * np.eye(rank, rank + 1)
-                share = equations if split else _solution(equations)
-            shares.append(_lists(share))
-            order.append(some)
-    return pa.table({"id": ids[np.concatenate(order)], "share": pa.concat_arrays(shares)})
-
-
-def _routed(shares: pa.Table, routes: pa.Table, rank: int) -> pa.Table:
-    """The routes of a home block's ids, each with the id's factors."""
-    ids, number = np.unique(shares["id"].to_numpy(), return_inverse=True)
-    is_whole, factors = pc.list_value_length(shares["share"]).to_numpy() == rank, np.empty((len(ids), rank), np.float32)
-    factors[number[is_whole]] = pc.list_flatten(shares["share"].filter(is_whole)).to_numpy().reshape(-1, rank)
-    split, owner = np.unique(number[~is_whole], return_inverse=True)
-    equations = np.zeros((len(split), rank, rank + 1))
-    parts = pc.list_flatten(shares["share"].filter(~is_whole)).to_numpy()
-    np.add.at(equations, owner, parts.reshape(-1, rank, rank + 1))
-    factors[split] = _solution(equations)
-    routed = _lists(factors[np.searchsorted(ids, routes["id"].to_numpy())])
-    return routes.select(["id", "block"]).append_column("factors", routed)
+                factors[np.searchsorted(ids, held[some])] = _solution(_equations(own, penalty))
+    factors[np.searchsorted(ids, hot)] = _solution(sums)
+    return _Solved(ids, factors, np.isin(ids, hot))
+
+
+def _received(inbox: pa.Table, is_equations: bool, shape: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and numbers of one kind of message, in the order of their senders so that sums are repeatable."""
+    ids, numbers = [np.empty(0, np.int64)], [np.empty(0, np.float32)]
+    for at in np.argsort(inbox["sender"].to_numpy()).tolist():
+        if inbox["is_equations"][at].as_py() == is_equations:
+            ids.append(np.frombuffer(inbox["ids"][at].as_buffer(), np.int64))
+            numbers.append(np.frombuffer(inbox["numbers"][at].as_buffer(), inbox["number_type"][at].as_py()))
+    return np.concatenate(ids), np.concatenate(numbers).reshape(-1, *shape)
+
+
+def _outbox(rated: pa.Table, own: _Solved, blocks: int, penalty: float) -> pa.Table:
+    """All that the other side's blocks need from this one."""
+    schema = pa.schema(_MESSAGE_TYPES)
+
+    def packed(task: int, ids: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
+        cells = task, int(own.ids[0] % blocks), numbers.ndim == 3, numbers.dtype.str, ids.tobytes(), numbers.tobytes()
+        return pa.record_batch([[cell] for cell in cells], schema=schema)
+
+    kinds = _factor_messages(rated, own, blocks), _equation_messages(rated, own, blocks, penalty)
+    return pa.Table.from_batches([packed(*message) for messages in kinds for message in messages], schema)
+
+
+def _factor_messages(rated: pa.Table, own: _Solved, blocks: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """An id's factors go once to each block that holds a rating of it; a hot id's go to all."""
+    is_shared, size = ~rated["other_is_hot"].to_numpy(), len(own.ids)
+    wanted = rated["other"].to_numpy() % blocks * size + np.searchsorted(own.ids, rated["id"].to_numpy())
+    everywhere = np.arange(blocks)[:, None] * size + np.flatnonzero(own.is_hot)
+    tasks, places = np.divmod(np.union1d(wanted[is_shared], everywhere), size)
+    for task, some in runs(tasks):
+        yield task, own.ids[places[some]], own.factors[places[some]]
+
+
+def _equation_messages(
+    rated: pa.Table, own: _Solved, blocks: int, penalty: float
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """This block's part of the normal equations of the other side's hot ids."""
+    rated = rated.filter(rated["other_is_hot"])
+    ids, others, values, weights = (rated[name].to_numpy() for name in ("id", "other", "rating", "weight"))
+    order, places = np.lexsort((ids, others, others % blocks)), np.searchsorted(own.ids, ids)
+
+    def part(at: np.ndarray) -> np.ndarray:
+        return _equations(_weighted_rows(own.factors[places[at]], values[at], weights[at]), penalty * weights[at].sum())
+
+    for task, some in runs(others[order] % blocks):
+        parts = {other: part(order[some][run]) for other, run in runs(others[order[some]])}
+        yield task, np.array(list(parts), np.int64), np.stack(list(parts.values()))
+
+
+def _weighted_rows(factors: np.ndarray, ratings: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.concatenate([factors, ratings[..., None]], axis=-1) * np.sqrt(weights)[..., None]
+
+
+def _equations(rows: np.ndarray, penalty: np.ndarray | float) -> np.ndarray:
+    rank = rows.shape[-1] - 1
+    return rows[..., :rank].mT @ rows + penalty * np.eye(rank, rank + 1)
 
 
 def _solution(equations: np.ndarray) -> np.ndarray:
     return np.linalg.solve(equations[..., :-1], equations[..., -1:])[..., 0]
 
 
-def _lists(values: np.ndarray) -> pa.ListArray:
-    offsets = np.arange(len(values) + 1, dtype=np.int32) * math.prod(values.shape[1:])
-    return pa.ListArray.from_arrays(offsets, values.ravel())
+def _factor_table(solved: _Solved) -> pa.Table:
+    return pa.table({"id": solved.ids, "factors": row_lists(solved.factors)})

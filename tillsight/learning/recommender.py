@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.concurrency import map_concurrently, run_concurrently
-from tillsight.functions.draws import uniform_draw
 from tillsight.functions.numeric import dot_product
 from tillsight.learning.factorization import AlsSettings, factorize
 from tillsight.operators.inner_product import top_inner_products
@@ -49,11 +48,10 @@ class Recommender:
             dictionaries.where(F.col("kind") == kind).drop("kind").withColumnRenamed("original_id", name)
             for kind, name in ID_COLUMNS.items()
         )
-        numbered = ratings
+        numbered = ratings.select(CUSTOMER, PRODUCT, "rating", F.hash("order_id").alias("spread"))
         for ids in (customers.toDF(CUSTOMER, "user", "user_count"), products.toDF(PRODUCT, "item", "item_count")):
-            numbered = lookup(numbered, ids, ids.columns[0], spread_by="order_id", keys_like=ratings)
-        numbered = numbered.withColumn("draw", uniform_draw("order_id", "part"))
-        factors = factorize(stored(numbered.drop("order_id", CUSTOMER, PRODUCT)), settings)
+            numbered = lookup(numbered, ids, ids.columns[0], spread_by="spread", keys_like=ratings)
+        factors = factorize(stored(numbered.drop("spread", CUSTOMER, PRODUCT)), settings)
 
         def beside_ids(side: tuple[DataFrame, DataFrame]) -> DataFrame:
             ids, fitted = side
