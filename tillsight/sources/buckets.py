@@ -12,10 +12,13 @@ from pyspark.sql.types import StructType
 
 from tillsight.sources.catalog import Catalog
 from tillsight.sources.files import join_path, list_names, publish, read_document, write_document
+from tillsight.sources.key_filter import KeyFilter
 from tillsight.sources.schemas import schema_of
 
 BUCKET = "key_bucket"
 _DOCUMENT = "_layout.json"
+# Each task writes a file per bucket. Only beyond this many is a shuffle cheaper than the small files.
+_MAX_FILES_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -40,8 +43,10 @@ class BucketedFolder:
         folder = cls(spark, path, **layout)
 
         def fill(staging: str) -> None:
-            gathered = rows.withColumn(BUCKET, folder.bucket()).hint("rebalance", BUCKET)
-            gathered.write.parquet(staging, partitionBy=BUCKET)
+            placed = rows.withColumn(BUCKET, folder.bucket())
+            if buckets > _MAX_FILES_PER_TASK:
+                placed = placed.hint("rebalance", BUCKET)
+            placed.write.parquet(staging, partitionBy=BUCKET)
             write_document(spark, join_path(staging, _DOCUMENT), layout)
 
         publish(spark, path, fill)
@@ -78,12 +83,12 @@ def rows_with_keys(tables: Catalog, table: str, key: str, wanted: DataFrame, cop
     Each source file is copied the first time that it is seen, and again if it, or a file that was copied with it,
     changes or goes. A table that the catalog overrides has no files and is filtered as it is.
     """
-    keys = wanted.select(key)
+    keys = KeyFilter(wanted, key)
     parts = [] if table in tables.overrides else _current_copy(tables, table, key, join_path(copies_dir, table))
     if not parts:
-        return tables[table].join(keys, key, "left_semi")
-    buckets = parts[0].buckets_of(keys)
-    return reduce(DataFrame.unionByName, [part.read(buckets) for part in parts]).join(keys, key, "left_semi")
+        return keys.matching(tables[table])
+    buckets = parts[0].buckets_of(wanted)
+    return keys.matching(reduce(DataFrame.unionByName, [part.read(buckets) for part in parts]))
 
 
 def _current_copy(tables: Catalog, table: str, key: str, folder: str) -> list[BucketedFolder]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillsight.sources.buckets import BucketedFolder
 from tillsight.sources.files import join_path, list_names
+from tillsight.sources.key_filter import KeyFilter
 
 FOLD_EVERY = 8
 VERSION = "_version"
@@ -76,7 +77,7 @@ class KeyedTable:
         if keys is None:
             return self._merged(layers)
         buckets = self._open(layers[0]).buckets_of(keys)
-        return self._merged(layers, buckets).join(keys.select(self.key), self.key, "left_semi")
+        return KeyFilter(keys, self.key).matching(self._merged(layers, buckets))
 
     def superseded_paths(self) -> list[str]:
         """Layers that only reads of earlier versions need. They are listed for housekeeping, never deleted here."""
