@@ -156,6 +156,8 @@ def _matches(
     spark, by_slab = asks.sparkSession, F.posexplode(F.arrays_zip("wanted", "pairs")).alias("slab", "ask")
     asks = asks.select("*", by_slab).select("query", "factors", "floor", "slab", "ask.*").where(F.col("wanted") != 0)
     demands = sorted(asks.groupBy("slab").agg(F.count("*"), F.bit_or("wanted"), F.sum("pairs")).collect())
+    if not demands:
+        return literal_table(spark, [], _MATCHES)
     pairs, shares = sum(demand[-1] for demand in demands), _TILES_PER_CORE * spark.sparkContext.defaultParallelism
     grids, tiles, copies = [], 0, 0
     for slab, askers, wanted, own_pairs in demands:
