@@ -52,3 +52,15 @@ def test_factors_go_once_to_each_block_in_single_precision():
     messages = sent(np.repeat(np.arange(1000), 6), np.tile(np.arange(6), 1000), blocks=2)
     assert messages["task"].to_pylist() == [0, 1]
     assert messages.nbytes < 2 * 1000 * 90
+
+
+def test_a_full_block_is_solved_without_a_copy_of_the_factors_for_each_rating():
+    users, items = np.divmod(np.arange(200_000), 40)
+    rated, inbox = held(users, items), sent(items, users, blocks=1)
+    tracemalloc.start()
+    try:
+        solved = factorization._solved(rated, inbox, AlsSettings())
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert solved.factors.shape == (5000, 20) and peak < 200_000 * 80
