@@ -62,6 +62,16 @@ class Encoder:
         indicators = [" or ".join(names[at : at + step]) for names in groups for at in range(0, len(names), step)]
         return [*self.ranges, *indicators, *[f"tokens={term}" for term in self.term_weights]]
 
+    @property
+    def category_sizes(self) -> list[int]:
+        """The number of indicators of each category."""
+        return [len(names) for names in self._indicators_by_column().values()]
+
+    def compact_columns(self) -> list[Column]:
+        """The numbers, then one column per category: which of its indicators is set, from 1, or 0 for none."""
+        values = [_value_number(column, names) for column, names in self._indicators_by_column().items()]
+        return [column.alias(f"_{at}") for at, column in enumerate([*map(self._number, self.ranges), *values])]
+
     def keeping(self, names: Collection[str]) -> "Encoder":
         """The same encoding with only the named numbers and indicators."""
         ranges = {name: bounds for name, bounds in self.ranges.items() if name in names}
@@ -101,9 +111,13 @@ class Encoder:
         return weigher.transform(counter.transform(rows))
 
 
+def _value_number(column: str, indicators: list[str]) -> Column:
+    return F.array_position(F.lit(indicators), indicator_name(column))
+
+
 def _paired(column: str, indicators: list[str]) -> Column:
     """An array with one entry per two indicators: -1 if the row sets the first of them, 1 if the second, else 0."""
-    number = F.array_position(F.lit(indicators), indicator_name(column))
+    number = _value_number(column, indicators)
     sign = F.when(number == 0, 0.0).when(number % 2 == 1, -1.0).otherwise(1.0)
     zeros = F.array_repeat(F.lit(0.0), math.ceil(len(indicators) / 2) - 1)
     return F.array_insert(zeros, F.greatest(F.ceil(number / 2), F.lit(1)).cast("int"), sign)

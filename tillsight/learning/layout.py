@@ -15,6 +15,7 @@ from tillsight.sources.workspace import checkpointed
 TASKS_SETTING = "spark.tillsight.trainingTasks"
 _MAX_ROWS_PER_TASK = 200_000
 _CACHED_ROWS_PER_CORE = 1_000_000
+_MAX_BINNED_ROWS_PER_TASK = 4_000_000
 
 
 def tree_tasks(spark: SparkSession, row_count: int) -> int:
@@ -27,6 +28,12 @@ def light_tasks(spark: SparkSession, row_count: int) -> int:
     return _tasks(spark, row_count, worth_a_task=40_000, small_fit_tasks=4)
 
 
+def histogram_tasks(spark: SparkSession, row_count: int) -> int:
+    """The number of tasks for passes over binned rows. These draw nothing at random, so they may follow the cores."""
+    one_wave = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / _MAX_ROWS_PER_TASK))
+    return max(1, one_wave, math.ceil(row_count / _MAX_BINNED_ROWS_PER_TASK))
+
+
 def laid_out(rows: DataFrame, key: str, tasks: int) -> DataFrame:
     """A checkpoint of ``rows``, spread evenly by their unique ``key`` in an order that depends only on the rows.
 

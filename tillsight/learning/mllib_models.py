@@ -1,8 +1,41 @@
-"""A change to fitted MLlib models that only their JVM classes offer."""
+"""What MLlib offers only through its JVM classes or its saved models."""
+
+import json
+import math
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark import SparkContext
 from pyspark.ml import Model
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.util import HasTrainingSummary
+from pyspark.sql import DataFrame, SparkSession
+
+from tillsight.sources.files import join_path, write_document
+from tillsight.sources.literals import literal_table
+from tillsight.sources.workspace import scratch_folder
+
+_SAVED_TREES = "treeID int, metadata string, weights double"
+_SAVED_NODES = (
+    "treeID int, nodeData struct<id int, prediction double, impurity double, impurityStats array<double>, "
+    "rawCount bigint, gain double, leftChild int, rightChild int, "
+    "split struct<featureIndex int, leftCategoriesOrThreshold array<double>, numCategories int>>"
+)
+
+
+class TreeNode(NamedTuple):
+    """The number of rows in a node, the sum of their targets and, unless it is a leaf, how it splits them."""
+
+    rows: float
+    total: float
+    position: int = -1
+    threshold: float | None = None
+    gain: float = -1.0
+
+    @property
+    def mean(self) -> float:
+        """What the node predicts."""
+        return self.total / self.rows
 
 
 def without_summary(model: Model) -> Model:
@@ -14,3 +47,53 @@ def without_summary(model: Model) -> Model:
     if isinstance(model, HasTrainingSummary):
         model._java_obj.setSummary(SparkContext._jvm.scala.Option.empty())
     return model
+
+
+def threshold_sample(rows: DataFrame, share: float, seed: int) -> DataFrame:
+    """The rows from which a tree learner with this seed takes its thresholds. ``DataFrame.sample`` draws others."""
+    if share >= 1:
+        return rows
+    spark, draw = rows.sparkSession, SparkContext._jvm.org.apache.spark.util.random.XORShiftRandom(seed).nextInt()
+    sample = rows._jdf.javaRDD().sample(False, share, draw)
+    return DataFrame(spark._jsparkSession.createDataFrame(sample, rows._jdf.schema()), spark)
+
+
+def boosted_model(
+    spark: SparkSession,
+    learner: GBTClassifier,
+    trees: Sequence[Mapping[int, TreeNode]],
+    weights: Sequence[float],
+    feature_count: int,
+) -> GBTClassificationModel:
+    """The model that consists of ``trees``, loaded from the tables in which MLlib saves one.
+
+    A tree's root is node 1, and the children of node n are 2n and 2n + 1. The variance within a node is left as NaN;
+    neither scores nor importances depend on it.
+    """
+
+    def described(kind: str, **settings: float) -> dict:
+        names = {"class": f"org.apache.spark.ml.{kind}", "uid": learner.uid, "sparkVersion": spark.version}
+        return {**names, "timestamp": 0, "paramMap": settings, "defaultParamMap": {"impurity": "variance"}}
+
+    chosen = {param.name: learner.getOrDefault(param) for param in learner.params if learner.isSet(param)}
+    sizes = {"numFeatures": feature_count, "numTrees": len(trees)}
+    ensemble = described("classification.GBTClassificationModel", **chosen) | sizes
+    member = json.dumps(described("regression.DecisionTreeRegressionModel", maxDepth=learner.getMaxDepth()))
+    members = [(number, member, weight) for number, weight in enumerate(weights)]
+    nodes = [(number, node) for number, tree in enumerate(trees) for node in _saved_nodes(tree)]
+    with scratch_folder(spark) as path:
+        write_document(spark, join_path(path, "metadata", "part-00000"), ensemble)
+        for name, rows, schema in (("treesMetadata", members, _SAVED_TREES), ("data", nodes, _SAVED_NODES)):
+            literal_table(spark, rows, schema).coalesce(1).write.parquet(join_path(path, name))
+        return GBTClassificationModel.load(path)
+
+
+def _saved_nodes(tree: Mapping[int, TreeNode]) -> list[tuple]:
+    """Saved nodes are numbered depth first, which is the text order of the binary node numbers."""
+    ids, saved = {at: number for number, at in enumerate(sorted(tree, key=bin))}, []
+    for at, number in ids.items():
+        node, children = tree[at], (ids.get(2 * at, -1), ids.get(2 * at + 1, -1))
+        split = node.position, [] if node.threshold is None else [node.threshold], -1
+        sums = [node.rows, node.total, math.nan]
+        saved.append((number, node.mean, math.nan, sums, int(node.rows), node.gain, *children, split))
+    return saved

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.concurrency import map_concurrently, once_per_item
+from tillsight.learning.boosting import boost, is_plain_boosting
 from tillsight.learning.encoder import Coding, Encoder
 from tillsight.learning.layout import fit_slots, laid_out, light_tasks, tree_tasks
 from tillsight.learning.mllib_models import without_summary
@@ -19,6 +20,8 @@ from tillsight.operators.features import FeatureSet
 from tillsight.operators.sampling import TEST_SHARE, with_test_flag
 from tillsight.sources.workspace import checkpointed
 
+# With fewer rows, MLlib boosts fast enough, and nodes get so small that its choice among equal splits shows in scores.
+MIN_BINNED_ROWS = 200_000
 # Declaring two classes spares every classifier a pass to count them.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _CODINGS = {NaiveBayes: Coding.UNIT_RANGE, GBTClassifier: Coding.PAIRED}
@@ -35,6 +38,7 @@ class TrainingData:
         self.test_count = test_count
         self._fit_slots = fit_slots(rows.sparkSession, training_count)
         self._examples = once_per_item(self._encode_examples)
+        self._compact_examples = once_per_item(self._lay_out_compactly)
 
     @classmethod
     def prepare(cls, rows: DataFrame, key: str, features: FeatureSet, test_share: float = TEST_SHARE) -> "TrainingData":
@@ -67,11 +71,11 @@ class TrainingData:
         A fit that is ``one_of_many`` running side by side gets fewer tasks, since together they fill the cores.
         """
         encoder = replace(self.encoder, coding=_CODINGS.get(type(learner), Coding.PLAIN))
-        examples = self._examples(encoder.coding)
-        if one_of_many or not learner.hasParam("maxDepth"):
-            examples = examples.coalesce(light_tasks(self.rows.sparkSession, self.training_count))
-        if subset is not None:
-            examples = examples.where(subset)
+        if self.can_boost(learner):
+            examples, started = self.compact_examples(subset, one_of_many), time.perf_counter()
+            (model,) = boost(examples, encoder, [learner]).models()
+            return Predictor(encoder, model, time.perf_counter() - started)
+        examples = self._chosen(self._examples(encoder.coding), subset, one_of_many or not learner.hasParam("maxDepth"))
         if isinstance(learner, Classifier):
             examples = examples.withMetadata("label", _BINARY_LABEL)
         with self._fit_slots:
@@ -79,6 +83,15 @@ class TrainingData:
             model = without_summary(learner.fit(examples))
             return Predictor(encoder, model, time.perf_counter() - started)
 
+    def can_boost(self, learner: Estimator) -> bool:
+        """Whether the learner is fitted by :func:`boost` rather than by MLlib."""
+        return self.training_count >= MIN_BINNED_ROWS and is_plain_boosting(learner) and not self.encoder.term_weights
+
+    def compact_examples(self, subset: Column | None = None, one_of_many: bool = False) -> DataFrame:
+        """The label and the encoder's compact columns of the rows that :meth:`fit` reads, in the same layout."""
+        examples = self._compact_examples(tree_tasks(self.rows.sparkSession, self.training_count))
+        return self._chosen(examples, subset, one_of_many).drop(self.key)
+
     def fit_all(self, learners: Mapping[str, Estimator]) -> dict[str, Predictor]:
         """Fit several learners one after another, so that each training time is the model's own."""
         return {name: self.fit(learner) for name, learner in learners.items()}
@@ -101,6 +114,14 @@ class TrainingData:
 
         return reduce(DataFrame.unionByName, map_concurrently(self.rows.sparkSession, scored_by, predictors))
 
+    def _chosen(self, examples: DataFrame, subset: Column | None, in_few_tasks: bool) -> DataFrame:
+        if in_few_tasks:
+            examples = examples.coalesce(light_tasks(self.rows.sparkSession, self.training_count))
+        return examples if subset is None else examples.where(subset)
+
+    def _lay_out_compactly(self, tasks: int) -> DataFrame:
+        return laid_out(self.training_rows.select(self.key, "label", *self.encoder.compact_columns()), self.key, tasks)
+
     def _encode_examples(self, coding: Coding) -> DataFrame:
         examples = replace(self.encoder, coding=coding).encode(self.training_rows).select(self.key, "label", "features")
         # Naive Bayes reads its input once and draws nothing at random.

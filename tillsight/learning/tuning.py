@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillsight.concurrency import map_concurrently
 from tillsight.learning import learners
+from tillsight.learning.boosting import boost
 from tillsight.learning.predictor import Predictor
 from tillsight.learning.training import TrainingData
 from tillsight.operators.metrics import exact_auc
@@ -85,8 +86,17 @@ def validate(data: TrainingData, search: Search) -> Validation:
         # One job per model keeps every task from having to load all of them.
         return stored(scored.select(F.lit(position).alias("setting"), F.lit(held_out).alias("fold"), "label", "score"))
 
-    trials = product(reversed(range(len(settings))), range(search.folds if search.cross_validate else 1))
-    scores = map_concurrently(spark, held_out_scores, trials)
+    def boosted_scores(held_out: int) -> DataFrame:
+        examples = data.compact_examples(fold != held_out, one_of_many=True)
+        fits = boost(examples, data.encoder, [setting.learner() for setting in settings])
+        scored = fits.scores(data.compact_examples(fold == held_out))
+        return stored(scored.select(F.col("model").alias("setting"), F.lit(held_out).alias("fold"), "label", "score"))
+
+    folds = range(search.folds if search.cross_validate else 1)
+    if all(data.can_boost(setting.learner()) for setting in settings):
+        scores = map_concurrently(spark, boosted_scores, folds)
+    else:
+        scores = map_concurrently(spark, held_out_scores, product(reversed(range(len(settings))), folds))
     areas = exact_auc(reduce(DataFrame.unionByName, scores), ["setting", "fold"])
     means = areas.groupBy("setting").agg(F.avg("auc").alias("auc")).collect()
     if len(means) < len(settings) or any(row.auc is None for row in means):

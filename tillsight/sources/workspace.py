@@ -67,6 +67,16 @@ def scratch_scope() -> Iterator[None]:
             folder.release()
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new shared folder that is removed when the block ends."""
+    folder = ScratchFolder(spark, _application_folder(spark))
+    try:
+        yield folder.path
+    finally:
+        folder.release()
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and fix its rows, partitions and row order for all later passes."""
     shared_folder(frame.sparkSession)
