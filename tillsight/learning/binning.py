@@ -1,10 +1,11 @@
-"""The splits that boosted trees choose from, and rows reduced to one small bin number per input column.
+"""The splits that trees choose from, and rows reduced to one small bin number per input column.
 
 Rows have a ``label`` and the columns of :meth:`Encoder.compact_columns`. The splits are those that MLlib would try on
-the paired feature vectors, but a category is one column however many values it has.
+the plain or paired feature vectors, but a category is one column however many values it has.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -44,7 +45,9 @@ class Binning:
     positions: int
 
     @classmethod
-    def fit(cls, rows: DataFrame, row_count: int, encoder: Encoder, max_bins: int, seed: int) -> "Binning":
+    def fit(
+        cls, rows: DataFrame, row_count: int, encoder: Encoder, max_bins: int, seed: int, paired: bool = True
+    ) -> "Binning":
         """Place the thresholds at the quantiles of a bounded sample."""
         share = min(max(max_bins**2, _THRESHOLD_SAMPLE_ROWS) / row_count, 1.0)
         sample = [column.to_numpy() for column in threshold_sample(rows.drop("label"), share, seed).toArrow().columns]
@@ -59,13 +62,21 @@ class Binning:
             for high, cut in enumerate(found)
         ]
         sizes = dict(enumerate(encoder.category_sizes, len(thresholds)))
-        pairs = [(column, first) for column, size in sizes.items() for first in range(1, size + 1, 2)]
-        for position, (column, first) in enumerate(pairs, len(thresholds)):
-            for cut in cuts((sample[column] == first + 1) * 1.0 - (sample[column] == first)):
-                value = first + (cut >= 0)
+        firsts = [(column, first) for column, size in sizes.items() for first in range(1, size + 1, 1 + paired)]
+        for position, (column, first) in enumerate(firsts, len(thresholds)):
+            is_first = (sample[column] == first) * 1.0
+            for cut in cuts((sample[column] == first + 1) - is_first if paired else is_first):
+                value = first + (paired and cut >= 0)
                 splits.append(Split(position, cut, column, value, value, cut >= 0))
         widths = [size + 1 for size in (*map(len, thresholds), *sizes.values())]
-        return cls(thresholds, widths, splits, len(thresholds) + len(pairs))
+        return cls(thresholds, widths, splits, len(thresholds) + len(firsts))
+
+    @cached_property
+    def cell_ranges(self) -> np.ndarray:
+        """Three lines: each split's ``low`` and ``high`` among the bins of all columns, and its ``to_right``."""
+        starts = np.cumsum([0, *self.widths])
+        ranges = [(starts[one.column] + one.low, starts[one.column] + one.high, one.to_right) for one in self.splits]
+        return np.array(ranges, int).reshape(-1, 3).T
 
     @property
     def bin_type(self) -> np.dtype:

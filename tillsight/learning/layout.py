@@ -28,9 +28,9 @@ def light_tasks(spark: SparkSession, row_count: int) -> int:
     return _tasks(spark, row_count, worth_a_task=40_000, small_fit_tasks=4)
 
 
-def histogram_tasks(spark: SparkSession, row_count: int) -> int:
+def histogram_tasks(spark: SparkSession, row_count: int, worth_a_task: int = _MAX_ROWS_PER_TASK) -> int:
     """The number of tasks for passes over binned rows. These draw nothing at random, so they may follow the cores."""
-    one_wave = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / _MAX_ROWS_PER_TASK))
+    one_wave = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / worth_a_task))
     return max(1, one_wave, math.ceil(row_count / _MAX_BINNED_ROWS_PER_TASK))
 
 

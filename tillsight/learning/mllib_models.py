@@ -6,8 +6,15 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark import SparkContext
-from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel
 from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,18 +31,24 @@ _SAVED_NODES = (
 
 
 class TreeNode(NamedTuple):
-    """The number of rows in a node, the sum of their targets and, unless it is a leaf, how it splits them."""
+    """The number of rows in a node, the sum of their targets and, unless it is a leaf, how it splits them.
+
+    A leaf that replaces two with the same mean keeps that as ``merged_mean``, since its own may round otherwise.
+    """
 
     rows: float
     total: float
     position: int = -1
     threshold: float | None = None
     gain: float = -1.0
+    merged_mean: float | None = None
 
     @property
     def mean(self) -> float:
         """What the node predicts."""
-        return self.total / self.rows
+        if self.merged_mean is not None:
+            return self.merged_mean
+        return self.total / self.rows if self.rows else 0.0
 
 
 def without_summary(model: Model) -> Model:
@@ -65,35 +78,63 @@ def boosted_model(
     weights: Sequence[float],
     feature_count: int,
 ) -> GBTClassificationModel:
-    """The model that consists of ``trees``, loaded from the tables in which MLlib saves one.
+    """The boosted model that consists of ``trees``."""
+    return _loaded(spark, GBTClassificationModel, learner, trees, weights, feature_count)
+
+
+def forest_model(
+    spark: SparkSession, learner: Estimator, trees: Sequence[Mapping[int, TreeNode]], feature_count: int
+) -> Model:
+    """The classifying or regressing forest that consists of ``trees``."""
+    classifies = isinstance(learner, RandomForestClassifier)
+    model_type = RandomForestClassificationModel if classifies else RandomForestRegressionModel
+    return _loaded(spark, model_type, learner, trees, [1.0] * len(trees), feature_count)
+
+
+def _loaded(
+    spark: SparkSession,
+    model_type: type,
+    learner: Estimator,
+    trees: Sequence[Mapping[int, TreeNode]],
+    weights: Sequence[float],
+    feature_count: int,
+) -> Model:
+    """An ensemble, loaded from the tables in which MLlib saves one.
 
     A tree's root is node 1, and the children of node n are 2n and 2n + 1. The variance within a node is left as NaN;
     neither scores nor importances depend on it.
     """
+    by_class = model_type is RandomForestClassificationModel
+    impurity = "gini" if by_class else "variance"
+    member_type = DecisionTreeClassificationModel if by_class else DecisionTreeRegressionModel
 
-    def described(kind: str, **settings: float) -> dict:
-        names = {"class": f"org.apache.spark.ml.{kind}", "uid": learner.uid, "sparkVersion": spark.version}
-        return {**names, "timestamp": 0, "paramMap": settings, "defaultParamMap": {"impurity": "variance"}}
+    def described(kind: type, **settings: float) -> dict:
+        name = f"{kind.__module__.replace('pyspark', 'org.apache.spark')}.{kind.__name__}"
+        names = {"class": name, "uid": learner.uid, "sparkVersion": spark.version}
+        return {**names, "timestamp": 0, "paramMap": settings, "defaultParamMap": {"impurity": impurity}}
 
     chosen = {param.name: learner.getOrDefault(param) for param in learner.params if learner.isSet(param)}
-    sizes = {"numFeatures": feature_count, "numTrees": len(trees)}
-    ensemble = described("classification.GBTClassificationModel", **chosen) | sizes
-    member = json.dumps(described("regression.DecisionTreeRegressionModel", maxDepth=learner.getMaxDepth()))
+    sizes = {"numFeatures": feature_count, "numTrees": len(trees)} | ({"numClasses": 2} if by_class else {})
+    ensemble = described(model_type, **chosen) | sizes
+    member = json.dumps(described(member_type, maxDepth=learner.getMaxDepth()))
     members = [(number, member, weight) for number, weight in enumerate(weights)]
-    nodes = [(number, node) for number, tree in enumerate(trees) for node in _saved_nodes(tree)]
+    nodes = [(number, node) for number, tree in enumerate(trees) for node in _saved_nodes(tree, by_class)]
     with scratch_folder(spark) as path:
         write_document(spark, join_path(path, "metadata", "part-00000"), ensemble)
         for name, rows, schema in (("treesMetadata", members, _SAVED_TREES), ("data", nodes, _SAVED_NODES)):
             literal_table(spark, rows, schema).coalesce(1).write.parquet(join_path(path, name))
-        return GBTClassificationModel.load(path)
+        return model_type.load(path)
 
 
-def _saved_nodes(tree: Mapping[int, TreeNode]) -> list[tuple]:
+def _saved_nodes(tree: Mapping[int, TreeNode], by_class: bool) -> list[tuple]:
     """Saved nodes are numbered depth first, which is the text order of the binary node numbers."""
     ids, saved = {at: number for number, at in enumerate(sorted(tree, key=bin))}, []
     for at, number in ids.items():
         node, children = tree[at], (ids.get(2 * at, -1), ids.get(2 * at + 1, -1))
         split = node.position, [] if node.threshold is None else [node.threshold], -1
-        sums = [node.rows, node.total, math.nan]
-        saved.append((number, node.mean, math.nan, sums, int(node.rows), node.gain, *children, split))
+        if by_class:
+            labels = float(node.mean > 0.5), 2 * node.mean * (1 - node.mean), [node.rows - node.total, node.total]
+        else:
+            labels = node.mean, math.nan, [node.rows, node.total, math.nan]
+        saved.append((number, *labels, int(node.rows), node.gain, *children, split))
     return saved

@@ -1,7 +1,7 @@
 """Labelled rows that are split and encoded once, and then shared by every model fitted to them."""
 
 import time
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.concurrency import map_concurrently, once_per_item
-from tillsight.learning.boosting import boost, is_plain_boosting
+from tillsight.learning.boosting import BoostedFits, boost, is_plain_boosting
 from tillsight.learning.encoder import Coding, Encoder
+from tillsight.learning.forests import ForestFits, grow_forests, is_plain_forest
 from tillsight.learning.layout import fit_slots, laid_out, light_tasks, tree_tasks
 from tillsight.learning.mllib_models import without_summary
 from tillsight.learning.predictor import Predictor
@@ -20,7 +21,7 @@ from tillsight.operators.features import FeatureSet
 from tillsight.operators.sampling import TEST_SHARE, with_test_flag
 from tillsight.sources.workspace import checkpointed
 
-# With fewer rows, MLlib boosts fast enough, and nodes get so small that its choice among equal splits shows in scores.
+# With fewer rows, MLlib is fast enough, and nodes get so small that its choice among equal splits shows in scores.
 MIN_BINNED_ROWS = 200_000
 # Declaring two classes spares every classifier a pass to count them.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -71,9 +72,9 @@ class TrainingData:
         A fit that is ``one_of_many`` running side by side gets fewer tasks, since together they fill the cores.
         """
         encoder = replace(self.encoder, coding=_CODINGS.get(type(learner), Coding.PLAIN))
-        if self.can_boost(learner):
+        if self.can_bin(learner):
             examples, started = self.compact_examples(subset, one_of_many), time.perf_counter()
-            (model,) = boost(examples, encoder, [learner]).models()
+            (model,) = self.fit_binned(examples, [learner]).models()
             return Predictor(encoder, model, time.perf_counter() - started)
         examples = self._chosen(self._examples(encoder.coding), subset, one_of_many or not learner.hasParam("maxDepth"))
         if isinstance(learner, Classifier):
@@ -83,9 +84,17 @@ class TrainingData:
             model = without_summary(learner.fit(examples))
             return Predictor(encoder, model, time.perf_counter() - started)
 
-    def can_boost(self, learner: Estimator) -> bool:
-        """Whether the learner is fitted by :func:`boost` rather than by MLlib."""
-        return self.training_count >= MIN_BINNED_ROWS and is_plain_boosting(learner) and not self.encoder.term_weights
+    def can_bin(self, learner: Estimator) -> bool:
+        """Whether the learner is fitted by :meth:`fit_binned` rather than by MLlib."""
+        is_plain = is_plain_boosting(learner) or is_plain_forest(learner, self.encoder)
+        return self.training_count >= MIN_BINNED_ROWS and is_plain and not self.encoder.term_weights
+
+    def fit_binned(self, examples: DataFrame, learners: Sequence[Estimator]) -> BoostedFits | ForestFits:
+        """Fit ensembles of one kind to :meth:`compact_examples`, from histograms."""
+        if isinstance(learners[0], GBTClassifier):
+            return boost(examples, self.encoder, learners)
+        with self._fit_slots:
+            return grow_forests(examples, self.encoder, learners)
 
     def compact_examples(self, subset: Column | None = None, one_of_many: bool = False) -> DataFrame:
         """The label and the encoder's compact columns of the rows that :meth:`fit` reads, in the same layout."""

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tillsight.concurrency import map_concurrently
 from tillsight.learning import learners
-from tillsight.learning.boosting import boost
 from tillsight.learning.predictor import Predictor
 from tillsight.learning.training import TrainingData
 from tillsight.operators.metrics import exact_auc
@@ -78,6 +77,7 @@ def validate(data: TrainingData, search: Search) -> Validation:
     started, spark = time.perf_counter(), data.rows.sparkSession
     fold = fold_number(data.key, search.folds)
     settings = sorted(set(search.settings))
+    candidates = [setting.learner() for setting in settings]
 
     def held_out_scores(trial: tuple[int, int]) -> DataFrame:
         position, held_out = trial
@@ -86,15 +86,15 @@ def validate(data: TrainingData, search: Search) -> Validation:
         # One job per model keeps every task from having to load all of them.
         return stored(scored.select(F.lit(position).alias("setting"), F.lit(held_out).alias("fold"), "label", "score"))
 
-    def boosted_scores(held_out: int) -> DataFrame:
+    def binned_scores(held_out: int) -> DataFrame:
         examples = data.compact_examples(fold != held_out, one_of_many=True)
-        fits = boost(examples, data.encoder, [setting.learner() for setting in settings])
+        fits = data.fit_binned(examples, candidates)
         scored = fits.scores(data.compact_examples(fold == held_out))
         return stored(scored.select(F.col("model").alias("setting"), F.lit(held_out).alias("fold"), "label", "score"))
 
     folds = range(search.folds if search.cross_validate else 1)
-    if all(data.can_boost(setting.learner()) for setting in settings):
-        scores = map_concurrently(spark, boosted_scores, folds)
+    if len(set(map(type, candidates))) == 1 and all(map(data.can_bin, candidates)):
+        scores = map_concurrently(spark, binned_scores, folds)
     else:
         scores = map_concurrently(spark, held_out_scores, product(reversed(range(len(settings))), folds))
     areas = exact_auc(reduce(DataFrame.unionByName, scores), ["setting", "fold"])
