@@ -75,3 +75,10 @@ def test_forests_with_huge_histograms_or_other_settings_stay_with_mllib(spark):
         assert not data.can_bin(learners.forest(trees=300, depth=8))
         assert not data.can_bin(learners.forest(trees=2, depth=9))
         assert not data.can_bin(RandomForestClassifier(subsamplingRate=0.5))
+
+
+def test_the_forests_of_a_search_get_the_areas_of_separate_mllib_fits(spark):
+    data, search = labelled(spark, 9_000), Search(grid(trees=[3, 6], depths=[2, 4]), folds=2)
+    with from_histograms(), without_mllibs_passes(learners.forest()):
+        together = validate(data, search).areas
+    assert together == pytest.approx(validate(data, search).areas, abs=1e-12, rel=0)
