@@ -82,3 +82,13 @@ def test_the_forests_of_a_search_get_the_areas_of_separate_mllib_fits(spark):
     with from_histograms(), without_mllibs_passes(learners.forest()):
         together = validate(data, search).areas
     assert together == pytest.approx(validate(data, search).areas, abs=1e-12, rel=0)
+
+
+@pytest.mark.parametrize(("rows", "forest"), [(labelled, learners.forest), (priced, learners.regression_forest)])
+def test_a_saved_forest_scores_like_mllibs(spark, tmp_path, rows, forest):
+    data, learner = rows(spark, 3_000), forest(trees=5, depth=3)
+    with from_histograms(), without_mllibs_passes(learner):
+        data.fit(learner).save(spark, str(tmp_path))
+    fits = Predictor.load(spark, str(tmp_path)), data.fit(learner)
+    mine, theirs = (data.predictions(fit).toArrow().sort_by("id") for fit in fits)
+    assert mine.equals(theirs)
