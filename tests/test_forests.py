@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.test_boosting import FEATURES, by_mllib, from_histograms, labelled
 from tillsight.functions.draws import uniform_draw
-from tillsight.learning import learners
+from tillsight.learning import forest_draws, learners
 from tillsight.learning.layout import TASKS_SETTING
 from tillsight.learning.predictor import Predictor
 from tillsight.learning.training import TrainingData
@@ -92,3 +92,13 @@ def test_a_saved_forest_scores_like_mllibs(spark, tmp_path, rows, forest):
     fits = Predictor.load(spark, str(tmp_path)), data.fit(learner)
     mine, theirs = (data.predictions(fit).toArrow().sort_by("id") for fit in fits)
     assert mine.equals(theirs)
+
+
+def test_folds_and_later_forests_share_their_draws_until_one_needs_more(spark):
+    data = labelled(spark, 6_000)
+    with from_histograms(), patch.object(forest_draws, "resample_counts", wraps=forest_draws.resample_counts) as drawn:
+        validate(data, Search(grid(trees=[3, 11], depths=[1]), folds=2))
+        assert_mllibs_forest(data, learners.forest(trees=11, depth=2))
+        assert drawn.call_count == 1
+        assert_mllibs_forest(data, learners.forest(trees=23, depth=1))
+        assert drawn.call_count == 2

@@ -1,25 +1,64 @@
 """The random draws of a seeded MLlib forest, so that a seed means the same forest however its trees are grown."""
 
 import json
+import math
 from collections.abc import Collection, Sequence
+from threading import Lock
 
 import numpy as np
-from pyspark import RDD, SparkContext
+from pyspark import RDD, SparkContext, StorageLevel
 from pyspark.sql import SparkSession
 
+from tillsight.sources.workspace import shared_folder
+
 _HASH_SEED = 0x3C074A61
+_DRAWS_PER_ARRAY = 50_000
+
+
+class ResampleDraws:
+    """The resample counts of all forests that are fitted to ``row_count`` rows, or to folds of them.
+
+    A partition's sequence of counts depends only on its number and the seed. It is drawn once, and a forest with
+    fewer trees or rows reads less of it.
+    """
+
+    def __init__(self, spark: SparkSession, row_count: int) -> None:
+        self._spark, self._row_count, self._lock = spark, row_count, Lock()
+        self._drawn: dict[tuple[int, int], tuple[np.ndarray, RDD]] = {}
+
+    def covering(self, sizes: Sequence[int], trees: int, seed: int) -> RDD:
+        """A checkpoint of :func:`resample_counts` that is long enough for partitions of these ``sizes``."""
+        key, rows = (len(sizes), seed), np.array(sizes)
+        with self._lock:
+            if key not in self._drawn or (self._drawn[key][0] < rows * trees).any():
+                if rows.sum() < self._row_count:
+                    # What the partitions hold with all folds in them, and a margin for chance.
+                    rows = rows * (self._row_count / rows.sum())
+                    rows += 4 * np.sqrt(rows)
+                self._drawn[key] = rows * trees, self._checkpointed(resample_counts(self._spark, rows * trees, seed))
+            return self._drawn[key][1]
+
+    def _checkpointed(self, draws: RDD) -> RDD:
+        shared_folder(self._spark)
+        draws.persist(StorageLevel.DISK_ONLY).checkpoint()
+        try:
+            draws.count()
+        finally:
+            draws.unpersist()
+        return draws
 
 
-def resample_counts(spark: SparkSession, vectors: Sequence[int], length: int, seed: int) -> RDD:
-    """How often each row is in each tree's resample, row after row, in that many ``vectors`` for each partition."""
-    mllib = SparkContext._jvm.org.apache.spark.mllib
-    poisson = mllib.random.PoissonGenerator(1.0)
-    draws = mllib.random.RandomRDDs.randomVectorRDD(spark._jsc.sc(), poisson, sum(vectors), length, len(vectors), seed)
+def resample_counts(spark: SparkSession, lengths: Sequence[float], seed: int) -> RDD:
+    """How often each row is in each tree's resample, row after row: arrays with ``lengths`` or more per partition."""
+    mllib, arrays = SparkContext._jvm.org.apache.spark.mllib, [math.ceil(size / _DRAWS_PER_ARRAY) for size in lengths]
+    poisson, context = mllib.random.PoissonGenerator(1.0), spark._jsc.sc()
+    draws = mllib.random.RandomRDDs.randomVectorRDD(context, poisson, sum(arrays), _DRAWS_PER_ARRAY, len(arrays), seed)
     # A forest seeds each partition by its number, which the generator has no argument for.
     partitions = draws.partitions()
-    for number, size in enumerate(vectors):
+    for number, size in enumerate(arrays):
         partitions[number] = mllib.rdd.RandomRDDPartition(number, size, poisson, seed + number + 1)
-    return RDD(mllib.api.python.SerDe.javaToPython(draws.toJavaRDD()), spark.sparkContext)
+    vectors = RDD(mllib.api.python.SerDe.javaToPython(draws.toJavaRDD()), spark.sparkContext)
+    return vectors.map(lambda vector: vector.toArray().astype(np.uint8))
 
 
 def feature_subsets(nodes: int, features: int, size: int, seed: int) -> np.ndarray:

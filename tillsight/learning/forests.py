@@ -6,10 +6,11 @@ A cell of a histogram is a complex number: the count of rows, and as its imagina
 """
 
 import math
+from collections import deque
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, islice
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillsight.learning.binning import Binning, Split
 from tillsight.learning.encoder import Encoder
-from tillsight.learning.forest_draws import feature_subsets, next_turns, resample_counts
+from tillsight.learning.forest_draws import ResampleDraws, feature_subsets, next_turns
 from tillsight.learning.forest_trees import Shortlist, Tree
 from tillsight.learning.layout import histogram_tasks
 from tillsight.learning.mllib_models import forest_model
@@ -30,8 +31,7 @@ from tillsight.learning.mllib_models import forest_model
 Forest = RandomForestClassifier | RandomForestRegressor
 
 _FREE_SETTINGS = ("numTrees", "maxDepth", "featureSubsetStrategy", "seed")
-_ROWS_PER_DRAW = 500
-_DRAWS_PER_BLOCK = 500
+_ROWS_PER_BLOCK = 250_000
 _ROWS_PER_STRETCH = 8_192
 # A row's place in a level fits a byte, and the histograms of a level fit 128 MB.
 _MAX_DEPTH = 8
@@ -126,7 +126,7 @@ def is_plain_forest(learner: object, encoder: Encoder) -> bool:
     )
 
 
-def grow_forests(rows: DataFrame, encoder: Encoder, learners: Sequence[Forest]) -> ForestFits:
+def grow_forests(rows: DataFrame, encoder: Encoder, learners: Sequence[Forest], draws: ResampleDraws) -> ForestFits:
     """Fit plain forests that differ only in size to all ``rows`` of a ``label`` and the encoder's compact columns.
 
     Forests with equally many trees make the same draws, so they share the passes for the levels they have in common.
@@ -151,20 +151,24 @@ def grow_forests(rows: DataFrame, encoder: Encoder, learners: Sequence[Forest])
     try:
         sizes = blocks.mapPartitions(lambda some: [sum(len(block.labels) for block in some)]).collect()
         deepest = {learner.getNumTrees(): learner for learner in sorted(learners, key=lambda one: one.getMaxDepth())}
-        grown = {count: _grown_trees(spark, blocks, sizes, binning, learner) for count, learner in deepest.items()}
+        counts = draws.covering(sizes, max(deepest), learners[0].getSeed())
+        grown = {
+            trees: _grown_trees(_resampled(spark, blocks, sizes, trees, counts), binning, learner)
+            for trees, learner in deepest.items()
+        }
     finally:
         blocks.unpersist()
     return ForestFits(spark, binning, learners, [grown[learner.getNumTrees()] for learner in learners])
 
 
-def _grown_trees(spark: SparkSession, blocks: RDD, sizes: list[int], binning: Binning, learner: Forest) -> list[Tree]:
+def _grown_trees(resampled: RDD, binning: Binning, learner: Forest) -> list[Tree]:
     count, depth, seed = learner.getNumTrees(), learner.getMaxDepth(), learner.getSeed()
     classifies = isinstance(learner, RandomForestClassifier)
     takes_a_third = not classifies and learner.getFeatureSubsetStrategy() == "auto"
     subset_size = math.ceil(binning.positions / 3 if takes_a_third else math.sqrt(binning.positions))
     subsets = feature_subsets(count * 2**depth, binning.positions, subset_size, seed)
     trees, turns = [Tree(binning, depth, classifies) for _ in range(count)], list(reversed(range(count)))
-    resampled = _resampled(spark, blocks, sizes, count, seed).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    resampled.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     tasks = min(resampled.getNumPartitions(), count)
     try:
         while turns:
@@ -188,22 +192,30 @@ def _grown_trees(spark: SparkSession, blocks: RDD, sizes: list[int], binning: Bi
     return trees
 
 
-def _resampled(spark: SparkSession, blocks: RDD, sizes: list[int], trees: int, seed: int) -> RDD:
+def _resampled(spark: SparkSession, blocks: RDD, sizes: list[int], trees: int, draws: RDD) -> RDD:
     """Each block with its resample, in tasks that hold equally many partitions."""
 
-    def by_block(partition: int, draws: Iterator) -> Iterator[_Resample]:
-        lines = (draw.toArray().astype(np.uint8).reshape(-1, trees).T.copy() for draw in draws)
-        while some := list(islice(lines, _DRAWS_PER_BLOCK)):
-            yield _Resample(partition, np.hstack(some))
+    def by_block(partition: int, arrays: Iterator[np.ndarray]) -> Iterator[_Resample]:
+        rest = np.empty(0, np.uint8)
+        for start in range(0, sizes[partition], _ROWS_PER_BLOCK):
+            counts, filled = np.empty((trees, min(_ROWS_PER_BLOCK, sizes[partition] - start)), np.uint8), 0
+            while filled < counts.shape[1]:
+                while len(rest) < trees:
+                    rest = np.concatenate([rest, next(arrays)])
+                rows = min(len(rest) // trees, counts.shape[1] - filled)
+                counts[:, filled : filled + rows] = rest[: rows * trees].reshape(rows, trees).T
+                rest, filled = rest[rows * trees :], filled + rows
+            yield _Resample(partition, counts)
+        # Spark reuses a Python worker only if it has read all its input.
+        deque(arrays, maxlen=0)
 
-    draws = resample_counts(spark, [math.ceil(size / _ROWS_PER_DRAW) for size in sizes], _ROWS_PER_DRAW * trees, seed)
     partitions_per_task = math.ceil(len(sizes) / histogram_tasks(spark, sum(sizes), worth_a_task=40_000))
     return blocks.zip(draws.mapPartitionsWithIndex(by_block)).coalesce(math.ceil(len(sizes) / partitions_per_task))
 
 
 def _blocks(binning: Binning, batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
     """A partition's rows in their order. All blocks but the last are full, so that they line up with the draws."""
-    parts, room = [], _ROWS_PER_DRAW * _DRAWS_PER_BLOCK
+    parts, room = [], _ROWS_PER_BLOCK
     for batch in batches:
         while len(batch):
             part, batch = batch[:room], batch[room:]
@@ -211,7 +223,7 @@ def _blocks(binning: Binning, batches: Iterator[pa.RecordBatch]) -> Iterator[_Bl
             room -= len(part)
             if not room:
                 yield _Block(*map(np.hstack, zip(*parts)))
-                parts, room = [], _ROWS_PER_DRAW * _DRAWS_PER_BLOCK
+                parts, room = [], _ROWS_PER_BLOCK
     if parts:
         yield _Block(*map(np.hstack, zip(*parts)))
 

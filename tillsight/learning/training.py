@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillsight.concurrency import map_concurrently, once_per_item
 from tillsight.learning.boosting import BoostedFits, boost, is_plain_boosting
 from tillsight.learning.encoder import Coding, Encoder
+from tillsight.learning.forest_draws import ResampleDraws
 from tillsight.learning.forests import ForestFits, grow_forests, is_plain_forest
 from tillsight.learning.layout import fit_slots, laid_out, light_tasks, tree_tasks
 from tillsight.learning.mllib_models import without_summary
@@ -40,6 +41,7 @@ class TrainingData:
         self._fit_slots = fit_slots(rows.sparkSession, training_count)
         self._examples = once_per_item(self._encode_examples)
         self._compact_examples = once_per_item(self._lay_out_compactly)
+        self._resample_draws = ResampleDraws(rows.sparkSession, training_count)
 
     @classmethod
     def prepare(cls, rows: DataFrame, key: str, features: FeatureSet, test_share: float = TEST_SHARE) -> "TrainingData":
@@ -94,7 +96,7 @@ class TrainingData:
         if isinstance(learners[0], GBTClassifier):
             return boost(examples, self.encoder, learners)
         with self._fit_slots:
-            return grow_forests(examples, self.encoder, learners)
+            return grow_forests(examples, self.encoder, learners, self._resample_draws)
 
     def compact_examples(self, subset: Column | None = None, one_of_many: bool = False) -> DataFrame:
         """The label and the encoder's compact columns of the rows that :meth:`fit` reads, in the same layout."""
