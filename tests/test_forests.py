@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.test_boosting import FEATURES, by_mllib, from_histograms, labelled
 from tillsight.functions.draws import uniform_draw
 from tillsight.learning import forest_draws, learners
+from tillsight.learning.binning import crossed, uncrossed
 from tillsight.learning.layout import TASKS_SETTING
 from tillsight.learning.predictor import Predictor
 from tillsight.learning.training import TrainingData
@@ -102,3 +103,13 @@ def test_folds_and_later_forests_share_their_draws_until_one_needs_more(spark):
         assert drawn.call_count == 1
         assert_mllibs_forest(data, learners.forest(trees=23, depth=1))
         assert drawn.call_count == 2
+
+
+def test_a_few_cross_tables_give_the_histograms_of_all_columns():
+    widths, random = [3, 32, 5, 300, 2], np.random.default_rng(0)
+    bins = np.array([random.integers(width, size=2_000) for width in widths], np.uint16)
+    shapes, cells = crossed(widths, bins, max_cells=600)
+    assert shapes == [[3, 32, 5], [300, 2]]
+    tables = [np.bincount(line, minlength=np.prod(shape)) for line, shape in zip(cells, shapes)]
+    by_column = [np.bincount(line, minlength=width) for line, width in zip(bins, widths)]
+    assert uncrossed(shapes, tables).tolist() == [np.concatenate(by_column).tolist()]

@@ -4,6 +4,8 @@ Rows have a ``label`` and the columns of :meth:`Encoder.compact_columns`. The sp
 the plain or paired feature vectors, but a category is one column however many values it has.
 """
 
+import math
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -90,6 +92,61 @@ class Binning:
         return np.array(lines).astype(self.bin_type)
 
 
+class Router:
+    """Sends binned rows down trees as bit masks, depth first so that the masks stay in the processor's cache.
+
+    A tree's route has the number of each node's split, from 1, or 0 for a leaf; a negative number swaps the sides.
+    """
+
+    def __init__(self, splits: Sequence[Split], bins: np.ndarray, routes: Iterable[np.ndarray]) -> None:
+        self._size = bins.shape[1]
+        used = set(np.unique(np.concatenate(list(routes))).tolist()) - {0}
+        right = {number: np.packbits(splits[number - 1].goes_right(bins)) for number in set(map(abs, used))}
+        self._sides = {side: right[side] if side > 0 else ~right[-side] for side in used}
+
+    def places(self, route: np.ndarray) -> np.ndarray:
+        """Where each row arrives in the level below the route, from 0. Below a leaf, rows keep to the left."""
+        sides, everyone = route.tolist(), np.full(math.ceil(self._size / 8), 255, np.uint8)
+        turns = [np.zeros_like(everyone) for _ in range(len(sides).bit_length() - 1)]
+        pending = [(1, everyone)] if turns else []
+        while pending:
+            node, reach = pending.pop()
+            if sides[node]:
+                turning = reach & self._sides[sides[node]]
+                turns[node.bit_length() - 1] |= turning
+                if 2 * node < len(sides):
+                    reach ^= turning
+                    pending += (2 * node, reach), (2 * node + 1, turning)
+        places = np.zeros(self._size, np.uint8)
+        for turning in turns:
+            places += places
+            places += np.unpackbits(turning, count=self._size)
+        return places
+
+
+def crossed(widths: Sequence[int], bins: np.ndarray, max_cells: int) -> tuple[list[list[int]], list[np.ndarray]]:
+    """The shapes of small cross tables of neighbouring columns that cover all columns, and each row's cell in each."""
+    shapes, cells = [], []
+    for width, line in zip(widths, bins):
+        if shapes and math.prod(shapes[-1]) * width <= max_cells:
+            shapes[-1].append(width)
+            cells[-1] = cells[-1] * np.uint16(width) + line
+        else:
+            shapes.append([width])
+            cells.append(line)
+    return shapes, cells
+
+
+def uncrossed(shapes: Sequence[Sequence[int]], tables: Iterable[np.ndarray]) -> np.ndarray:
+    """For each node, the sums by bin of all columns, from the nodes' :func:`crossed` tables."""
+    by_column = [
+        np.einsum(table.reshape(-1, *shape), range(len(shape) + 1), [0, axis + 1])
+        for table, shape in zip(tables, shapes)
+        for axis in range(len(shape))
+    ]
+    return np.hstack(by_column)
+
+
 def _quantile_cuts(sample: np.ndarray, expected_size: float, bins: int) -> list[float]:
     """Midpoints between values that give about equal bins. What the sample lacks of its expected size counts as 0."""
     values, counts = np.unique(sample[sample != 0], return_counts=True)

@@ -18,7 +18,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from tillsight.learning.binning import Binning, Split
+from tillsight.learning.binning import Binning, Split, crossed, uncrossed
 from tillsight.learning.encoder import Encoder
 from tillsight.learning.layout import histogram_tasks
 from tillsight.learning.mllib_models import TreeNode, boosted_model
@@ -200,7 +200,7 @@ def _histograms(widths: Sequence[int], wanted: Mapping[int, tuple], block: _Bloc
     Neighbouring columns are counted together in a cross table. Its cells are complex numbers, so that one addition
     serves both the count and the sum.
     """
-    shapes, cells = _crossed(widths, block.bins)
+    shapes, cells = crossed(widths, block.bins, _MAX_CROSSED_CELLS)
     node_count = sum(len(nodes) for _, nodes in wanted.values())
     tables = [np.zeros((node_count, math.prod(shape)), complex) for shape in shapes]
     by_node = zip(*tables)
@@ -211,28 +211,10 @@ def _histograms(widths: Sequence[int], wanted: Mapping[int, tuple], block: _Bloc
             terms = 1 + 1j * block.targets(model, rows)
             for table, line in zip(next(by_node), cells):
                 np.add.at(table, (line.take(rows) if splits else line).astype(np.intp), terms)
-    by_column = [
-        np.einsum(table.reshape(-1, *shape), range(len(shape) + 1), [0, axis + 1])
-        for table, shape in zip(tables, shapes)
-        for axis in range(len(shape))
-    ]
-    sums = np.hstack(by_column)
+    sums = uncrossed(shapes, tables)
     return np.stack([sums.real, sums.imag], axis=1)
 
 
-def _crossed(widths: Sequence[int], bins: np.ndarray) -> tuple[list[list[int]], list[np.ndarray]]:
-    """The shapes of small cross tables that cover all columns, and each row's cell in each."""
-    shapes, cells = [], []
-    for width, line in zip(widths, bins):
-        if shapes and math.prod(shapes[-1]) * width <= _MAX_CROSSED_CELLS:
-            shapes[-1].append(width)
-            cells[-1] = cells[-1] * np.uint16(width) + line
-        else:
-            shapes.append([width])
-            cells.append(line)
-    return shapes, cells
-
-
 def _advanced(trees: Mapping[int, _Grown], block: _Block) -> _Block:
     margins = {model: block.margins.get(model, 0.0) + tree.outputs(block.bins) for model, tree in trees.items()}
     return block._replace(margins=margins)

@@ -21,7 +21,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from tillsight.learning.binning import Binning, Split
+from tillsight.learning.binning import Binning, Router, crossed, uncrossed
 from tillsight.learning.encoder import Encoder
 from tillsight.learning.forest_draws import ResampleDraws, feature_subsets, next_turns
 from tillsight.learning.forest_trees import Shortlist, Tree
@@ -33,6 +33,9 @@ Forest = RandomForestClassifier | RandomForestRegressor
 _FREE_SETTINGS = ("numTrees", "maxDepth", "featureSubsetStrategy", "seed")
 _ROWS_PER_BLOCK = 250_000
 _ROWS_PER_STRETCH = 8_192
+_CROSSED_CELLS_PER_LEVEL = 8_192
+# Far more than a block's rows are drawn in all, so that one double holds two such counts exactly.
+_COUNT_BASE = 2.0**26
 # A row's place in a level fits a byte, and the histograms of a level fit 128 MB.
 _MAX_DEPTH = 8
 _MAX_LEVEL_CELLS = 2**23
@@ -52,35 +55,6 @@ class _Resample(NamedTuple):
     counts: np.ndarray
 
 
-class _Router:
-    """Sends a block's rows down trees, given as :meth:`Tree.route` describes them."""
-
-    def __init__(self, splits: Sequence[Split], bins: np.ndarray, routes: Iterable[np.ndarray]) -> None:
-        self._size = bins.shape[1]
-        self._used = np.unique(np.concatenate(list(routes)))
-        self._sides = np.zeros((len(self._used), math.ceil(self._size / 8)), np.uint8)
-        for line, side in zip(self._sides, self._used):
-            if side:
-                right = np.packbits(splits[abs(side) - 1].goes_right(bins))
-                line[:] = right if side > 0 else ~right
-
-    def places(self, route: np.ndarray) -> np.ndarray:
-        """Where each row arrives in the level below the route, from 0."""
-        places = np.zeros(self._size, np.uint8)
-        reach = np.full((1, self._sides.shape[1]), 255, np.uint8)
-        sides, first = np.searchsorted(self._used, route), 1
-        while first < len(route):
-            turning = self._sides[sides[first : 2 * first]]
-            turning &= reach
-            places += places
-            places += np.unpackbits(np.bitwise_or.reduce(turning), count=self._size)
-            first *= 2
-            if first < len(route):
-                reach ^= turning
-                reach = np.stack([reach, turning], axis=1).reshape(first, -1)
-        return places
-
-
 @dataclass(frozen=True)
 class ForestFits:
     """The trees of several learners that were fitted to the same rows."""
@@ -103,7 +77,7 @@ class ForestFits:
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _blocks(binning, batches):
-                router = _Router(binning.splits, block.bins, (route for trees in ensembles for route, _ in trees))
+                router = Router(binning.splits, block.bins, (route for trees in ensembles for route, _ in trees))
                 labels = block.labels.astype(np.int32)
                 for model, trees in enumerate(ensembles):
                     total = sum(votes.take(router.places(route)) for route, votes in trees)
@@ -173,7 +147,7 @@ def _grown_trees(resampled: RDD, binning: Binning, learner: Forest) -> list[Tree
     try:
         while turns:
             routes = {number: trees[number].route_to_count() for number in turns}
-            by_task = resampled.mapPartitions(partial(_histograms, binning, routes))
+            by_task = resampled.mapPartitions(partial(_histograms, binning, routes, classifies))
             histograms, shortlists = by_task.reduceByKey(np.add, tasks).collectAsMap(), {}
             for number in turns:
                 drawn, subsets = np.split(subsets, [len(trees[number].open)])
@@ -228,23 +202,39 @@ def _blocks(binning: Binning, batches: Iterator[pa.RecordBatch]) -> Iterator[_Bl
         yield _Block(*map(np.hstack, zip(*parts)))
 
 
-def _histograms(binning: Binning, routes: Mapping[int, np.ndarray], resampled: Iterator[tuple]) -> Iterator[tuple]:
+def _histograms(
+    binning: Binning, routes: Mapping[int, np.ndarray], classifies: bool, resampled: Iterator[tuple]
+) -> Iterator[tuple]:
     """By tree, the histogram of its root, or else of the smaller child of every node on its route's last level."""
-    *starts, cells = np.cumsum([0, *binning.widths])
-    tables = {tree: np.zeros(math.ceil(len(route) / 2) * cells, complex) for tree, route in routes.items()}
+    nodes = math.ceil(max(map(len, routes.values())) / 2)
+    tables = {tree: np.zeros((nodes, sum(binning.widths)), complex) for tree in routes}
     for block, (_, counts) in resampled:
-        router = _Router(binning.splits, block.bins, routes.values())
-        by_row = np.ascontiguousarray(block.bins.T)
+        router = Router(binning.splits, block.bins, routes.values())
+        shapes, cells = crossed(binning.widths, block.bins, _CROSSED_CELLS_PER_LEVEL // nodes)
+        by_row = np.stack(cells, axis=1).astype(np.min_scalar_type(nodes * max(map(math.prod, shapes))))
+        values = 1 + _COUNT_BASE * block.labels if classifies else block.labels
         for tree, route in routes.items():
-            places, is_drawn = router.places(route), counts[tree, : len(by_row)] > 0
-            for rows in _stretches(is_drawn & (places & 1).view(bool) if len(route) > 1 else is_drawn):
-                offsets = (places.take(rows) >> 1).astype(np.intp) * cells
-                terms = counts[tree].take(rows).astype(complex)
-                terms.imag = terms.real * block.labels.take(rows)
-                for start, line in zip(starts, by_row.take(rows, axis=0).T):
-                    np.add.at(tables[tree][start:], offsets + line if len(route) > 2 else line.astype(np.intp), terms)
+            places, is_drawn = router.places(route), counts[tree] > 0
+            rows = np.flatnonzero(is_drawn & (places & 1).view(bool) if len(route) > 1 else is_drawn)
+            weights = counts[tree].take(rows).astype(float)
+            terms = [weights * values.take(rows)] if classifies else [weights * values.take(rows), weights]
+            sums = _sums_by_bin(shapes, by_row.take(rows, axis=0), places.take(rows) >> 1, nodes, terms)
+            totals, sizes = np.divmod(sums[0].astype(int), int(_COUNT_BASE)) if classifies else sums
+            tables[tree].real += sizes
+            tables[tree].imag += totals
     for tree in routes:
-        yield tree, tables.pop(tree).reshape(-1, cells)
+        yield tree, tables.pop(tree)
+
+
+def _sums_by_bin(
+    shapes: Sequence[Sequence[int]], by_row: np.ndarray, places: np.ndarray, nodes: int, terms: Sequence[np.ndarray]
+) -> list[np.ndarray]:
+    """The sums of each line of ``terms`` by node and bin, given each row's node and its cell in every cross table."""
+    places, tables = places.astype(by_row.dtype), []
+    for size, line in zip(map(math.prod, shapes), by_row.T):
+        cells = (places * size + line).astype(np.intp)
+        tables.append([np.bincount(cells, weights, nodes * size) for weights in terms])
+    return [uncrossed(shapes, of_terms) for of_terms in zip(*tables)]
 
 
 def _recounted(binning: Binning, shortlists: Mapping[int, Shortlist], resampled: Iterator[tuple]) -> Iterator[tuple]:
@@ -257,7 +247,7 @@ def _recounted(binning: Binning, shortlists: Mapping[int, Shortlist], resampled:
     for partition, blocks in groupby(resampled, lambda pair: pair[1].partition):
         tables = {tree: np.zeros(len(shortlist.places) * width, complex) for tree, shortlist in shortlists.items()}
         for block, (_, counts) in blocks:
-            router = _Router(binning.splits, block.bins, (shortlist.route for shortlist in shortlists.values()))
+            router = Router(binning.splits, block.bins, (shortlist.route for shortlist in shortlists.values()))
             for tree, shortlist in shortlists.items():
                 _recount(tables[tree], block, counts[tree], router.places(shortlist.route), shortlist)
         yield from ((tree, (partition, table.reshape(-1, width))) for tree, table in tables.items())
