@@ -8,14 +8,14 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
-from tests.test_boosting import FEATURES, by_mllib, from_histograms, labelled
+from tests.test_boosting import FEATURES, by_mllib, from_histograms, labelled, scores
 from tillsight.functions.draws import uniform_draw
 from tillsight.learning import forest_draws, learners
 from tillsight.learning.binning import crossed, uncrossed
 from tillsight.learning.layout import TASKS_SETTING
 from tillsight.learning.predictor import Predictor
 from tillsight.learning.training import TrainingData
-from tillsight.learning.tuning import Search, grid, validate
+from tillsight.learning.tuning import Search, Setting, Validation, grid, refit_best_beside, validate
 from tillsight.operators.features import FeatureSet
 
 
@@ -113,3 +113,15 @@ def test_a_few_cross_tables_give_the_histograms_of_all_columns():
     tables = [np.bincount(line, minlength=np.prod(shape)) for line, shape in zip(cells, shapes)]
     by_column = [np.bincount(line, minlength=width) for line, width in zip(bins, widths)]
     assert uncrossed(shapes, tables).tolist() == [np.concatenate(by_column).tolist()]
+
+
+@pytest.mark.parametrize(
+    ("best", "baseline"), [(Setting(4, 1), Setting(4, 2)), (Setting(2, 1, 0.05), Setting(3, 2, 0.1))]
+)
+def test_a_winner_and_its_baseline_share_passes_and_score_like_separate_fits(spark, best, baseline):
+    data = labelled(spark, 3_000)
+    with from_histograms(), patch.object(data, "fit_binned", wraps=data.fit_binned) as fit_binned:
+        together = refit_best_beside(data, Validation({best: 0.7}, seconds=0.0), baseline.learner())
+    assert fit_binned.call_count == 1
+    for fit, setting in zip(together, (best, baseline), strict=True):
+        np.testing.assert_allclose(scores(data, fit), scores(data, data.fit(setting.learner())), atol=1e-12, rtol=0)

@@ -73,11 +73,9 @@ class TrainingData:
 
         A fit that is ``one_of_many`` running side by side gets fewer tasks, since together they fill the cores.
         """
-        encoder = replace(self.encoder, coding=_CODINGS.get(type(learner), Coding.PLAIN))
         if self.can_bin(learner):
-            examples, started = self.compact_examples(subset, one_of_many), time.perf_counter()
-            (model,) = self.fit_binned(examples, [learner]).models()
-            return Predictor(encoder, model, time.perf_counter() - started)
+            return self._binned_predictors(self.compact_examples(subset, one_of_many), [learner])[0]
+        encoder = self._encoder_for(learner)
         examples = self._chosen(self._examples(encoder.coding), subset, one_of_many or not learner.hasParam("maxDepth"))
         if isinstance(learner, Classifier):
             examples = examples.withMetadata("label", _BINARY_LABEL)
@@ -86,6 +84,12 @@ class TrainingData:
             model = without_summary(learner.fit(examples))
             return Predictor(encoder, model, time.perf_counter() - started)
 
+    def fit_together(self, learners: Sequence[Estimator]) -> list[Predictor]:
+        """Fit ensembles of one kind and seed side by side. From histograms, they share their passes and their time."""
+        if all(map(self.can_bin, learners)):
+            return self._binned_predictors(self.compact_examples(), learners)
+        return map_concurrently(self.rows.sparkSession, self.fit, learners)
+
     def can_bin(self, learner: Estimator) -> bool:
         """Whether the learner is fitted by :meth:`fit_binned` rather than by MLlib."""
         is_plain = is_plain_boosting(learner) or is_plain_forest(learner, self.encoder)
@@ -125,6 +129,14 @@ class TrainingData:
 
         return reduce(DataFrame.unionByName, map_concurrently(self.rows.sparkSession, scored_by, predictors))
 
+    def _encoder_for(self, learner: Estimator) -> Encoder:
+        return replace(self.encoder, coding=_CODINGS.get(type(learner), Coding.PLAIN))
+
+    def _binned_predictors(self, examples: DataFrame, learners: Sequence[Estimator]) -> list[Predictor]:
+        encoder, started = self._encoder_for(learners[0]), time.perf_counter()
+        models = list(self.fit_binned(examples, learners).models())
+        return [Predictor(encoder, model, time.perf_counter() - started) for model in models]
+
     def _chosen(self, examples: DataFrame, subset: Column | None, in_few_tasks: bool) -> DataFrame:
         if in_few_tasks:
             examples = examples.coalesce(light_tasks(self.rows.sparkSession, self.training_count))

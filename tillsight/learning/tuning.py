@@ -106,5 +106,10 @@ def validate(data: TrainingData, search: Search) -> Validation:
 
 def refit_best(data: TrainingData, validation: Validation) -> Predictor:
     """The best setting's model on all training rows. Its training time includes the validation."""
-    winner = data.fit(validation.best.learner())
-    return replace(winner, seconds=validation.seconds + winner.seconds)
+    return refit_best_beside(data, validation)[0]
+
+
+def refit_best_beside(data: TrainingData, validation: Validation, *others: Estimator) -> list[Predictor]:
+    """The model of :func:`refit_best`, and then those of ``others`` of its kind, fitted in the same passes."""
+    winner, *rest = data.fit_together([validation.best.learner(), *others])
+    return [replace(winner, seconds=validation.seconds + winner.seconds), *rest]

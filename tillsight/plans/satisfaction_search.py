@@ -1,15 +1,15 @@
 """Tuning the satisfaction forest and boosted trees. Test rows only measure the winners; they never pick them."""
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.concurrency import run_concurrently
+from tillsight.concurrency import map_concurrently
 from tillsight.learning.learners import CLASSIFIERS
 from tillsight.learning.predictor import Predictor, training_seconds
 from tillsight.learning.training import TrainingData
-from tillsight.learning.tuning import Search, Setting, Validation, grid, refit_best, validate
+from tillsight.learning.tuning import Search, Setting, Validation, grid, refit_best, refit_best_beside, validate
 from tillsight.plans.satisfaction import held_out_quality, satisfaction_data
 from tillsight.reporting import log, report
 from tillsight.sources.literals import literal_table
@@ -29,7 +29,8 @@ _STAGES_SCHEMA = (
 def fit_and_tune(data: TrainingData, models: Sequence[str]) -> tuple[dict[str, Predictor], dict[str, Validation]]:
     """Fit ``models`` with standard settings, and each search's winner as ``<model>_tuned``, all timed on their own."""
     validations = _run_searches(data)
-    return {name: fit() for name, fit in _final_fits(data, models, validations).items()}, validations
+    standard = data.fit_all({name: CLASSIFIERS[name]() for name in models})
+    return standard | {f"{name}_tuned": refit_best(data, found) for name, found in validations.items()}, validations
 
 
 def tuned_against_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,10 +50,12 @@ def satisfaction_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the forest and the boosted trees, and compare each winner with the model's standard settings."""
     data = satisfaction_data(spark, data_dir)
     validations = _run_searches(data)
-    # The times of these fits aren't reported, so they may share the cluster.
-    fits = _final_fits(data, list(SEARCHES), validations)
-    predictors = dict(zip(fits, run_concurrently(spark, *fits.values())))
-    areas = _test_areas(data, predictors)
+
+    def winner_and_baseline(name: str) -> list[tuple[str, Predictor]]:
+        return list(zip((f"{name}_tuned", name), refit_best_beside(data, validations[name], CLASSIFIERS[name]())))
+
+    # The times of these fits aren't reported, so they may share the cluster and their passes.
+    areas = _test_areas(data, dict(chain(*map_concurrently(spark, winner_and_baseline, SEARCHES))))
     rows = [
         (name, *row, areas.get(name))
         for name, validation in sorted(validations.items())
@@ -78,13 +81,6 @@ def _run_searches(data: TrainingData) -> dict[str, Validation]:
     return validations
 
 
-def _final_fits(
-    data: TrainingData, models: Sequence[str], validations: Mapping[str, Validation]
-) -> dict[str, Callable[[], Predictor]]:
-    standard = {name: partial(data.fit, CLASSIFIERS[name]()) for name in models}
-    return standard | {f"{name}_tuned": partial(refit_best, data, found) for name, found in validations.items()}
-
-
 def _test_areas(data: TrainingData, predictors: Mapping[str, Predictor]) -> dict[str, float]:
     quality = held_out_quality(data, predictors)
     report("Quality on the test rows", quality.orderBy("model"))
