@@ -1,6 +1,7 @@
 """Forests from histograms are MLlib's, on made-up rows whose label follows from their features by chance."""
 
 import re
+from dataclasses import replace
 from unittest.mock import patch
 
 import numpy as np
@@ -125,3 +126,18 @@ def test_a_winner_and_its_baseline_share_passes_and_score_like_separate_fits(spa
     assert fit_binned.call_count == 1
     for fit, setting in zip(together, (best, baseline), strict=True):
         np.testing.assert_allclose(scores(data, fit), scores(data, data.fit(setting.learner())), atol=1e-12, rtol=0)
+
+
+@pytest.mark.parametrize(("rows", "forest"), [(labelled, learners.forest), (priced, learners.regression_forest)])
+def test_a_loaded_forest_scores_odd_rows_in_batches_like_its_mllib_model(spark, tmp_path, rows, forest):
+    data = rows(spark, 3_000)
+    with from_histograms():
+        data.fit(forest(trees=6, depth=4)).save(spark, str(tmp_path))
+    loaded = Predictor.load(spark, str(tmp_path))
+    sizes = [None, np.nan, np.inf, -np.inf, *loaded.scorer.binning.thresholds[-1]]
+    size = F.get(F.lit(sizes), (F.col("id") % len(sizes)).cast("int"))
+    odd = data.rows.withColumns({"size": size, "shop": F.col("shop") * 2})
+    with patch.object(type(loaded.model), "transform", side_effect=AssertionError("a walk per row and tree")):
+        mine = loaded.predict(odd).select("id", "score" if rows is labelled else "predicted")
+    theirs = replace(loaded, scorer=None).predict(odd).select(*mine.columns)
+    assert sorted(mine.collect()) == sorted(theirs.collect())

@@ -5,7 +5,7 @@ the plain or paired feature vectors, but a category is one column however many v
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillsight.learning.encoder import Encoder
-from tillsight.learning.mllib_models import threshold_sample
+from tillsight.learning.mllib_models import TreeNode, threshold_sample
 
 _THRESHOLD_SAMPLE_ROWS = 10_000
 
@@ -73,6 +73,23 @@ class Binning:
         widths = [size + 1 for size in (*map(len, thresholds), *sizes.values())]
         return cls(thresholds, widths, splits, len(thresholds) + len(firsts))
 
+    @classmethod
+    def of_trees(cls, trees: Iterable[Mapping[int, TreeNode]], encoder: Encoder) -> "Binning":
+        """Just the splits that finished trees make on the encoder's plain vectors."""
+        cuts = {(node.position, node.threshold) for tree in trees for node in tree.values() if node.position >= 0}
+        thresholds, splits = [[] for _ in encoder.ranges], []
+        sizes = dict(enumerate(encoder.category_sizes, len(thresholds)))
+        indicators = [(column, value) for column, size in sizes.items() for value in range(1, size + 1)]
+        for position, cut in sorted(cuts):
+            if position < len(thresholds):
+                splits.append(Split(position, cut, position, 0, len(thresholds[position]), False))
+                thresholds[position].append(cut)
+            else:
+                column, value = indicators[position - len(thresholds)]
+                splits.append(Split(position, cut, column, value, value, True))
+        widths = [size + 1 for size in (*map(len, thresholds), *sizes.values())]
+        return cls(thresholds, widths, splits, len(thresholds) + len(indicators))
+
     @cached_property
     def cell_ranges(self) -> np.ndarray:
         """Three lines: each split's ``low`` and ``high`` among the bins of all columns, and its ``to_right``."""
@@ -87,7 +104,11 @@ class Binning:
 
     def bins(self, batch: pa.RecordBatch) -> np.ndarray:
         """The bins of a batch of rows, with one line per column."""
-        lines = [column.to_numpy() for column in batch.drop_columns("label").columns]
+        return self.column_bins(batch.drop_columns("label").columns)
+
+    def column_bins(self, columns: Sequence[pa.Array]) -> np.ndarray:
+        """The bins of the encoder's compact columns, with one line for each."""
+        lines = [column.to_numpy() for column in columns]
         lines[: len(self.thresholds)] = map(np.searchsorted, self.thresholds, lines)
         return np.array(lines).astype(self.bin_type)
 

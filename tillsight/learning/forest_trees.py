@@ -111,15 +111,6 @@ class Tree:
                 found[at] = TreeNode(rows[at], totals[at], split.position, split.threshold, float(self._gains[at]))
         return found
 
-    def votes(self, depth: int) -> np.ndarray:
-        """For each place below the route to ``depth``, its leaf's share of label 0 plus i times that of label 1."""
-        votes = np.zeros(2**depth, complex)
-        for at, node in self.nodes(depth).items():
-            if node.threshold is None and node.rows:
-                width = 2 ** (depth + 1 - at.bit_length())
-                votes[at * width - len(votes) :][:width] = complex((node.rows - node.total) / node.rows, node.mean)
-        return votes
-
     def _with_siblings(self, counted: np.ndarray) -> np.ndarray:
         """A sibling has what is left of its parent's histogram."""
         pairs = np.stack([self._histograms - counted, counted], axis=1)

@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from tillsight.learning.binning import Binning, Router, crossed, uncrossed
 from tillsight.learning.encoder import Encoder
 from tillsight.learning.forest_draws import ResampleDraws, feature_subsets, next_turns
+from tillsight.learning.forest_scorer import ForestScorer
 from tillsight.learning.forest_trees import Shortlist, Tree
 from tillsight.learning.layout import histogram_tasks
-from tillsight.learning.mllib_models import forest_model
+from tillsight.learning.mllib_models import TreeNode, forest_model
 
 Forest = RandomForestClassifier | RandomForestRegressor
 
@@ -62,26 +63,27 @@ class ForestFits:
     spark: SparkSession
     binning: Binning
     learners: Sequence[Forest]
-    ensembles: Sequence[Sequence[Tree]]
+    ensembles: Sequence[Sequence[Mapping[int, TreeNode]]]
 
     def models(self) -> Iterator[Model]:
         """Each learner's MLlib model, which reads plain feature vectors."""
         for learner, trees in zip(self.learners, self.ensembles):
-            nodes = [tree.nodes(learner.getMaxDepth()) for tree in trees]
-            yield forest_model(self.spark, learner, nodes, self.binning.positions)
+            yield forest_model(self.spark, learner, trees, self.binning.positions)
+
+    def scorers(self) -> Iterator[ForestScorer]:
+        """For each learner, what gives the scores of its model without feature vectors."""
+        for learner, trees in zip(self.learners, self.ensembles):
+            yield ForestScorer.of(self.binning, trees, isinstance(learner, RandomForestClassifier))
 
     def scores(self, rows: DataFrame) -> DataFrame:
         """For each compact row and each ``model``, by position: the ``label`` and, as ``score``, its chance to be 1."""
-        binning, depths = self.binning, [learner.getMaxDepth() for learner in self.learners]
-        ensembles = [[(tree.route(at), tree.votes(at)) for tree in trees] for at, trees in zip(depths, self.ensembles)]
+        binning, scorers = self.binning, list(self.scorers())
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _blocks(binning, batches):
-                router = Router(binning.splits, block.bins, (route for trees in ensembles for route, _ in trees))
                 labels = block.labels.astype(np.int32)
-                for model, trees in enumerate(ensembles):
-                    total = sum(votes.take(router.places(route)) for route, votes in trees)
-                    chances = total.imag / (total.real + total.imag)
+                for model, scorer in enumerate(scorers):
+                    chances = scorer.scores(block.bins)
                     yield pa.record_batch({"model": np.full(len(labels), model), "label": labels, "score": chances})
 
         return rows.mapInArrow(score, "model long, label int, score double")
@@ -132,7 +134,8 @@ def grow_forests(rows: DataFrame, encoder: Encoder, learners: Sequence[Forest],
         }
     finally:
         blocks.unpersist()
-    return ForestFits(spark, binning, learners, [grown[learner.getNumTrees()] for learner in learners])
+    ensembles = [[tree.nodes(one.getMaxDepth()) for tree in grown[one.getNumTrees()]] for one in learners]
+    return ForestFits(spark, binning, learners, ensembles)
 
 
 def _grown_trees(resampled: RDD, binning: Binning, learner: Forest) -> list[Tree]:

@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark import SparkContext
@@ -91,6 +91,25 @@ def forest_model(
     return _loaded(spark, model_type, learner, trees, [1.0] * len(trees), feature_count)
 
 
+def saved_forest(spark: SparkSession, path: str, by_class: bool) -> list[dict[int, TreeNode]]:
+    """The trees of the forest that MLlib saved in ``path``."""
+    table = spark.read.schema(_SAVED_NODES).parquet(join_path(path, "data")).toArrow()
+    saved = {(row["treeID"], row["nodeData"]["id"]): row["nodeData"] for row in table.to_pylist()}
+
+    def nodes(tree: int, number: int, at: int) -> Iterator[tuple[int, TreeNode]]:
+        node = saved[tree, number]
+        (first, total, *_), split = node["impurityStats"], node["split"]
+        rows = first + total if by_class else first
+        if node["leftChild"] < 0:
+            yield at, TreeNode(rows, total, merged_mean=None if by_class else node["prediction"])
+        else:
+            yield at, TreeNode(rows, total, split["featureIndex"], split["leftCategoriesOrThreshold"][0], node["gain"])
+            yield from nodes(tree, node["leftChild"], 2 * at)
+            yield from nodes(tree, node["rightChild"], 2 * at + 1)
+
+    return [dict(nodes(tree, 0, 1)) for tree in sorted({tree for tree, _ in saved})]
+
+
 def _loaded(
     spark: SparkSession,
     model_type: type,

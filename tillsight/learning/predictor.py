@@ -1,5 +1,6 @@
 """A fitted classifier or regressor together with the encoding it was trained on."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
@@ -8,7 +9,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.learning.binning import Binning
 from tillsight.learning.encoder import Encoder
+from tillsight.learning.forest_scorer import ForestScorer
+from tillsight.learning.mllib_models import saved_forest
 from tillsight.operators.ranking import top_ranked
 from tillsight.reporting import log
 from tillsight.sources.files import join_path, read_document, write_document
@@ -34,11 +38,15 @@ _MODEL_TYPES = {
 
 @dataclass(frozen=True)
 class Predictor:
-    """An MLlib model, its encoder, and the seconds that training took."""
+    """An MLlib model, its encoder, and the seconds that training took.
+
+    A forest that was grown from histograms also has a ``scorer``, which gives the model's scores at less cost per row.
+    """
 
     encoder: Encoder
     model: Model
     seconds: float
+    scorer: ForestScorer | None = None
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Score a batch or stream of rows.
@@ -46,11 +54,19 @@ class Predictor:
         A regressor adds ``predicted``. A classifier adds ``prediction`` and ``score``, which is the probability of
         label 1, or the signed margin for a support vector machine.
         """
-        scored = self.model.transform(self.encoder.encode(rows))
-        if not isinstance(self.model, classification.ClassificationModel):
-            return scored.select(*rows.columns, F.col("prediction").alias("predicted"))
-        source, boundary = ("probability", 0.5) if "probability" in scored.columns else ("rawPrediction", 0.0)
-        scored = scored.select(*rows.columns, vector_to_array(F.col(source))[1].alias("score"))
+        classifies, boundary = isinstance(self.model, classification.ClassificationModel), 0.5
+        scored = rows if self.scorer else self.model.transform(self.encoder.encode(rows))
+        if self.scorer:
+            outcome = self.scorer.column(self.encoder.compact_columns())
+        elif classifies:
+            source, boundary = ("probability", 0.5) if "probability" in scored.columns else ("rawPrediction", 0.0)
+            outcome = vector_to_array(F.col(source))[1]
+        else:
+            outcome = F.col("prediction")
+        if not classifies:
+            # No prediction is null, and this keeps the schema saying so.
+            return scored.select(*rows.columns, F.coalesce(outcome, F.lit(math.nan)).alias("predicted"))
+        scored = scored.select(*rows.columns, outcome.alias("score"))
         return scored.withColumn("prediction", (F.col("score") > boundary).cast("int"))
 
     def top_features(self, spark: SparkSession, count: int) -> DataFrame:
@@ -65,7 +81,7 @@ class Predictor:
         def write(path: str) -> None:
             self.model.save(join_path(path, MLLIB_FOLDER))
             document = {"type": type(self.model).__name__, "encoder": asdict(self.encoder), "seconds": self.seconds}
-            write_document(spark, join_path(path, _DOCUMENT), document)
+            write_document(spark, join_path(path, _DOCUMENT), document | {"has_scorer": self.scorer is not None})
 
         publish_version(spark, folder, write)
         log.info("Saved %s", folder)
@@ -80,7 +96,12 @@ class Predictor:
         """Load one particular version."""
         document = read_document(spark, join_path(path, _DOCUMENT))
         model = _MODEL_TYPES[document["type"]].load(join_path(path, MLLIB_FOLDER))
-        return cls(Encoder(**document["encoder"]), model, document["seconds"])
+        encoder, scorer = Encoder(**document["encoder"]), None
+        if document.get("has_scorer"):
+            classifies = isinstance(model, classification.ClassificationModel)
+            trees = saved_forest(spark, join_path(path, MLLIB_FOLDER), classifies)
+            scorer = ForestScorer.of(Binning.of_trees(trees, encoder), trees, classifies)
+        return cls(encoder, model, document["seconds"], scorer)
 
 
 def training_seconds(predictors: Mapping[str, Predictor]) -> Column:

@@ -4,6 +4,7 @@ import time
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
+from itertools import zip_longest
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import Classifier, GBTClassifier, NaiveBayes
@@ -134,8 +135,9 @@ class TrainingData:
 
     def _binned_predictors(self, examples: DataFrame, learners: Sequence[Estimator]) -> list[Predictor]:
         encoder, started = self._encoder_for(learners[0]), time.perf_counter()
-        models = list(self.fit_binned(examples, learners).models())
-        return [Predictor(encoder, model, time.perf_counter() - started) for model in models]
+        fits = self.fit_binned(examples, learners)
+        pairs = list(zip_longest(fits.models(), fits.scorers() if isinstance(fits, ForestFits) else ()))
+        return [Predictor(encoder, model, time.perf_counter() - started, scorer) for model, scorer in pairs]
 
     def _chosen(self, examples: DataFrame, subset: Column | None, in_few_tasks: bool) -> DataFrame:
         if in_few_tasks:
