@@ -13,6 +13,7 @@ from tests.test_boosting import FEATURES, by_mllib, from_histograms, labelled, s
 from tillsight.functions.draws import uniform_draw
 from tillsight.learning import forest_draws, learners
 from tillsight.learning.binning import crossed, uncrossed
+from tillsight.learning.encoder import Encoder
 from tillsight.learning.layout import TASKS_SETTING
 from tillsight.learning.predictor import Predictor
 from tillsight.learning.training import TrainingData
@@ -141,3 +142,13 @@ def test_a_loaded_forest_scores_odd_rows_in_batches_like_its_mllib_model(spark,
         mine = loaded.predict(odd).select("id", "score" if rows is labelled else "predicted")
     theirs = replace(loaded, scorer=None).predict(odd).select(*mine.columns)
     assert sorted(mine.collect()) == sorted(theirs.collect())
+
+
+def test_labels_of_both_signs_get_mllibs_regression_forest_without_feature_vectors(spark):
+    rows = priced(spark, 3_000).rows.drop("is_test")
+    data = TrainingData.prepare(rows.withColumn("label", F.col("label") - 25), "id", FEATURES)
+    with from_histograms():
+        assert_mllibs_forest(data, learners.regression_forest(trees=21, depth=4))
+        with patch.object(Encoder, "encode", side_effect=AssertionError("a vector per row")):
+            predictions = data.predictions(data.fit(learners.regression_forest(trees=2, depth=1)))
+    assert predictions.where(F.col("residual").isNotNull()).count() == 3_000

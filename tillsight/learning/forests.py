@@ -248,36 +248,37 @@ def _recounted(binning: Binning, shortlists: Mapping[int, Shortlist], resampled:
     """
     width = max([2, *binning.widths[: len(binning.thresholds)]])
     for partition, blocks in groupby(resampled, lambda pair: pair[1].partition):
-        tables = {tree: np.zeros(len(shortlist.places) * width, complex) for tree, shortlist in shortlists.items()}
+        tables = {tree: np.zeros((len(listed.places) + 1, width), complex) for tree, listed in shortlists.items()}
         for block, (_, counts) in blocks:
             router = Router(binning.splits, block.bins, (shortlist.route for shortlist in shortlists.values()))
             for tree, shortlist in shortlists.items():
                 _recount(tables[tree], block, counts[tree], router.places(shortlist.route), shortlist)
-        yield from ((tree, (partition, table.reshape(-1, width))) for tree, table in tables.items())
+        yield from ((tree, (partition, table[:-1])) for tree, table in tables.items())
 
 
 def _recount(table: np.ndarray, block: _Block, counts: np.ndarray, places: np.ndarray, shortlist: Shortlist) -> None:
-    """Add each drawn row to every feature listed for its node."""
-    spans, width = np.bincount(shortlist.places, minlength=len(shortlist.route)), len(table) // len(shortlist.places)
-    firsts, lines, values = spans.cumsum() - spans, shortlist.columns * len(places), shortlist.values
-    for rows in _stretches(counts[: len(places)] > 0):
-        nodes = places.take(rows).astype(np.intp)
-        for rank in range(spans.max()):
-            is_listed = (spans > rank).take(nodes)
-            rows, nodes = rows[is_listed], nodes[is_listed]
-            if not len(rows):
-                break
-            listed, labels = (firsts + rank).take(nodes), block.labels.take(rows)
-            bins, value = block.bins.take(lines.take(listed) + rows), values.take(listed)
-            terms = (counts.take(rows) * labels).astype(complex)
-            terms.imag = terms.real * labels
-            np.add.at(table, listed * width + np.where(value, bins == value, bins), terms)
-
-
-def _stretches(is_wanted: np.ndarray) -> Iterator[np.ndarray]:
-    """The numbers of the wanted rows, in stretches that stay in the processor's cache."""
-    rows = np.flatnonzero(is_wanted)
-    return (rows[start : start + _ROWS_PER_STRETCH] for start in range(0, len(rows), _ROWS_PER_STRETCH))
+    """Add each row to every feature listed for its node, or to the table's spare last line if there is none.
+
+    Most nodes list one feature, so the first pass takes the rows as they lie. Those that weren't drawn add zero.
+    """
+    spans = np.bincount(shortlist.places, minlength=len(shortlist.route))
+    firsts, rows, labels = spans.cumsum() - spans, np.arange(len(places)), block.labels
+    for rank in range(spans.max()):
+        if rank:
+            kept = np.flatnonzero((spans > rank).take(places) & (counts > 0))
+            rows, labels, counts, places = (line.take(kept) for line in (rows, labels, counts, places))
+        listed = np.where(spans > rank, firsts + rank, len(shortlist.places))
+        starts, lines = listed * table.shape[1], shortlist.columns.take(listed, mode="clip") * len(block.labels)
+        values = shortlist.values.take(listed, mode="clip").astype(block.bins.dtype)
+        for start in range(0, len(rows), _ROWS_PER_STRETCH):
+            stretch = slice(start, start + _ROWS_PER_STRETCH)
+            nodes = places[stretch].astype(np.intp)
+            bins, value = block.bins.take(lines.take(nodes) + rows[stretch]), values.take(nodes)
+            terms = np.empty(len(nodes), complex)
+            terms.real = weighted = counts[stretch] * labels[stretch]
+            terms.imag = weighted * labels[stretch]
+            bins = bins * (value == 0) + ((bins == value) & (value > 0))
+            np.add.at(table.ravel(), starts.take(nodes) + bins, terms)
 
 
 def _added_in_order(by_partition: Iterable[tuple[int, np.ndarray]]) -> np.ndarray:
