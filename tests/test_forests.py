@@ -19,6 +19,7 @@ from tillsight.learning.predictor import Predictor
 from tillsight.learning.training import TrainingData
 from tillsight.learning.tuning import Search, Setting, Validation, grid, refit_best_beside, validate
 from tillsight.operators.features import FeatureSet
+from tillsight.plans.request_scoring import ORDER_VALUE_FORM, answer_order_value
 
 
 def without_mllibs_passes(learner):
@@ -152,3 +153,17 @@ def test_labels_of_both_signs_get_mllibs_regression_forest_without_feature_vecto
         with patch.object(Encoder, "encode", side_effect=AssertionError("a vector per row")):
             predictions = data.predictions(data.fit(learners.regression_forest(trees=2, depth=1)))
     assert predictions.where(F.col("residual").isNotNull()).count() == 3_000
+
+
+def test_value_requests_get_mllibs_answers_from_a_loaded_forest_in_batches(spark, tmp_path):
+    form = replace(ORDER_VALUE_FORM, models={"forest": lambda: learners.regression_forest(trees=4, depth=3)})
+    fields = {name: F.round(1.1 * high * uniform_draw("id", name)) for name, (_, high) in form.limits.items()}
+    fields |= {name: (F.col("id") % (3 + at)).cast("string") for at, name in enumerate(form.categories)}
+    rows = spark.range(300).withColumns(fields | dict.fromkeys(["order_id", "request_id"], F.col("id")))
+    with from_histograms():
+        form.train(rows.withColumn("label", F.col("item_count") + 9.9 * (1 + F.col("id") % 3)), "forest", str(tmp_path))
+    loaded, requests = Predictor.load(spark, str(tmp_path)), rows.union(rows)
+    with patch.object(type(loaded.model), "transform", side_effect=AssertionError("a walk per row and tree")):
+        answers = sorted(answer_order_value(requests, loaded).collect())
+    assert len(answers) == 300 and {answer.accepted for answer in answers} == {True, False}
+    assert answers == sorted(answer_order_value(requests, replace(loaded, scorer=None)).collect())
